@@ -1,0 +1,29 @@
+"""Plain SQL statements of what the queries return, in DuckDB's dialect.
+
+A query's definition lies beside its module, in a file named after its function. Definitions are
+written independently of the Spark code, and the tests hold each query to its own.
+"""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+# Relations that every definition may use, each defined by a file in the plans package.
+SHARED_RELATIONS = ("facts", "links")
+
+
+def sql_definition(query: Callable) -> str | None:
+    """One statement over the input tables that computes ``query``; None if it has no definition.
+
+    Columns whose values are not fixed, such as surrogate keys, are left out of a definition.
+    """
+    own = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    if not own.exists():
+        return None
+    plans = Path(__file__).with_name("plans")
+    shared = ",\n".join(f"{name} AS (\n{_text(plans / f'{name}.sql')})" for name in SHARED_RELATIONS)
+    return f"WITH {shared}\nSELECT * FROM (\n{_text(own)})"
+
+
+def _text(path: Path) -> str:
+    return path.read_text(encoding="utf-8")

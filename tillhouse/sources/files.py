@@ -1,0 +1,80 @@
+"""Small file operations on whichever file system Spark itself would use for a location."""
+
+import posixpath
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. Methods take paths relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = str(location)
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def path(self, name: str) -> str:
+        """The full location of ``name``, as Spark's readers and writers take it."""
+        return posixpath.join(self.location, name)
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
+    def is_folder(self, name: str) -> bool:
+        return self._files.getFileStatus(self._at(name)).isDirectory()
+
+    def names(self, name: str = "") -> list[str]:
+        """The entries of a subfolder in name order; none if it does not exist."""
+        if not self.exists(name):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all. Raise ``FileExistsError`` if it exists."""
+        draft = self._at(f"{name}.{uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self._rename(draft, self._at(name))
+
+    def _rename(self, origin, target) -> None:
+        if self._files.exists(target) or not self._files.rename(origin, target):
+            raise FileExistsError(target.toString())
+
+    def _at(self, name: str):
+        return self._hadoop_path(self.path(name))
+
+
+class OwnFolder(Folder):
+    """A new folder with a random name inside ``parent``.
+
+    Nothing else can have written to it, which makes it the only kind of path that the library
+    ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid4().hex}"
+        super().__init__(spark, posixpath.join(str(parent), self.name))
+
+    def take_over(self, location: str) -> None:
+        """Become the folder now at ``location``, which must be on the same file system."""
+        self._files.mkdirs(self._at("").getParent())
+        self._rename(self._hadoop_path(location), self._at(""))
+
+    def remove(self) -> None:
+        self._files.delete(self._at(""), True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder now and have it removed when the Spark application ends."""
+        self._files.mkdirs(self._at(""))
+        self._files.deleteOnExit(self._at(""))

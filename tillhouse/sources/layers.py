@@ -1,0 +1,21 @@
+"""Setting up the tables of a layer, and filling stored tables from another source."""
+
+from collections.abc import Iterable
+
+from tillhouse.model.table import Table, TableSource
+from tillhouse.model.warehouse import LAYERS
+from tillhouse.session import run_for_each
+from tillhouse.sources.store import TableStore
+
+
+def create_tables(layer: str, store: TableStore) -> None:
+    """Create the empty, typed tables of ``branch``, ``dwh`` or ``dm``. Existing ones stay."""
+    with store.change() as change:
+        for table in LAYERS[layer]:
+            change.create(table)
+
+
+def copy_tables(source: TableSource, store: TableStore, tables: Iterable[Table]) -> None:
+    """Append ``tables`` to ``store`` exactly as they are. Nothing is checked, so orphans stay."""
+    with store.change() as change:
+        run_for_each(store.spark, tables, lambda table: change.append(table, source.read(table)))

@@ -1,0 +1,52 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.errors import TillhouseError
+from tillhouse.sources.files import OwnFolder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise TillhouseError("set spark.checkpoint.dir to a folder that all executors share")
+
+
+def scratch_location(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until the Spark application ends."""
+    folder = OwnFolder(spark, shared_folder(spark), "tillhouse-")
+    folder.remove_at_exit()
+    return folder.location
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them from a scratch table.
+
+    This cuts the lineage, fixes values that a second evaluation could change, and shows Spark the
+    true size when it decides whether to broadcast the result.
+    """
+    return _write_and_read(rows.sparkSession, rows, scratch_location(rows.sparkSession))
+
+
+@contextmanager
+def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but read through ``spark`` and removed when the block ends."""
+    folder = OwnFolder(spark, shared_folder(spark), "tillhouse-")
+    try:
+        yield _write_and_read(spark, rows, folder.location)
+    finally:
+        folder.remove()
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
+    rows.write.mode("append").parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)

@@ -1,0 +1,323 @@
+"""Parquet tables that change together: write new folders, check them, then publish a pointer.
+
+Every write goes to a new ``<table>/batch=<id>`` folder. A small JSON file under ``_versions``
+lists the folders that make up each table, and readers follow the newest such file. Publishing is
+one rename, so readers see all of a job's tables or none, a failed job changes nothing, and a job
+can rewrite a table that it is reading. Published files are never changed or removed.
+
+A store takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
+from functools import lru_cache
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.errors import ConcurrentChange, SchemaMismatch
+from tillhouse.model.table import Table
+from tillhouse.sources.files import Folder, OwnFolder
+from tillhouse.sources.scratch import scratch_location
+
+logger = logging.getLogger(__name__)
+
+VERSIONS = "_versions"
+
+# Upserted rows are kept beside their table until they amount to this share of it.
+MAX_PATCH_SHARE = 0.2
+CACHED_SCANS = 32
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One written folder, with its number of rows and its highest surrogate key."""
+
+    folder: str
+    rows: int
+    last_key: int
+
+
+@dataclass(frozen=True)
+class Listing:
+    """The folders of one table. Rows in ``patch`` stand in for rows with the same business key."""
+
+    ddl: str
+    batches: tuple[Batch, ...] = ()
+    patch: tuple[Batch, ...] = ()
+    last_key: int = 0
+
+    @property
+    def folders(self) -> set[str]:
+        return {batch.folder for batch in self.batches + self.patch}
+
+    @classmethod
+    def from_json(cls, entry: dict[str, Any]) -> Listing:
+        batches = tuple(Batch(**batch) for batch in entry["batches"])
+        patch = tuple(Batch(**batch) for batch in entry["patch"])
+        return cls(entry["ddl"], batches, patch, entry["last_key"])
+
+
+class Snapshot:
+    """One version of a store. It reads the same whatever is published later.
+
+    ``notes`` holds a few values that jobs publish along with their rows, such as how far they got.
+    """
+
+    def __init__(
+        self, store: TableStore, version: int, listings: dict[str, Listing], notes: dict[str, Any]
+    ):
+        self.spark = store.spark
+        self.version = version
+        self.notes = notes
+        self.listings = listings
+        self._folder = store.folder
+        self._scan = store.scan
+
+    def listing(self, table: Table) -> Listing:
+        listing = self.listings.get(table.name, Listing(table.ddl))
+        if listing.ddl != table.ddl:
+            raise SchemaMismatch(f"{table.name} is stored as ({listing.ddl}), not ({table.ddl})")
+        return listing
+
+    def has_rows(self, table: Table) -> bool:
+        return bool(self.listing(table).batches)
+
+    def row_count(self, table: Table) -> int:
+        listing = self.listing(table)
+        return self.read(table).count() if listing.patch else _row_count(listing.batches)
+
+    def last_key(self, table: Table) -> int:
+        """The highest surrogate key that ``table`` has ever held. Keys are never reused."""
+        return self.listing(table).last_key
+
+    def read(self, table: Table) -> DataFrame:
+        listing = self.listing(table)
+        return self._patched(table, listing.batches, listing.patch)
+
+    def read_after(self, table: Table, key: int) -> DataFrame:
+        """The rows whose surrogate key lies above ``key``. Older folders are not even listed."""
+        listing = self.listing(table)
+        newer = [batch for batch in listing.batches if batch.last_key > key]
+        return self._patched(table, newer, listing.patch).where(F.col(table.surrogate) > key)
+
+    def _patched(self, table: Table, batches: Sequence[Batch], patch: Sequence[Batch]) -> DataFrame:
+        rows = self._scan(table, batches)
+        return _overlay(table, rows, self._scan(table, patch)) if patch else rows
+
+
+class Change(Snapshot):
+    """The next version while it is being written. It reads its own writes; nobody else does.
+
+    Different tables may be written from different threads. Rows that come without a surrogate key
+    get one above :meth:`last_key`.
+    """
+
+    def __init__(self, store: TableStore):
+        self.before = store.snapshot()
+        super().__init__(
+            store, self.before.version + 1, dict(self.before.listings), dict(self.before.notes)
+        )
+        self._written: list[tuple[Table, OwnFolder]] = []
+
+    def create(self, table: Table) -> None:
+        """Record ``table`` with its schema and no rows, unless it already exists."""
+        self.listings[table.name] = self.listing(table)
+
+    def append(self, table: Table, rows: DataFrame) -> int:
+        """Add ``rows`` to ``table`` and return how many there were."""
+        added = self._write(table, rows)
+        self._update(table, batches=self.listing(table).batches + added)
+        return _row_count(added)
+
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Make ``rows`` the whole of ``table`` and return how many there are."""
+        written = self._write(table, rows)
+        self._update(table, batches=written, patch=())
+        return _row_count(written)
+
+    def upsert(self, table: Table, rows: DataFrame) -> int:
+        """Store ``rows`` as new rows or in place of those with their business key; count them.
+
+        A few changes do not rewrite a large table. They are folded in once enough have gathered.
+        """
+        written = self._write(table, rows)
+        listing = self.listing(table)
+        if not written:
+            return 0
+        if not listing.batches:
+            self._update(table, batches=written)
+        elif _row_count(listing.patch + written) > MAX_PATCH_SHARE * _row_count(listing.batches):
+            self.replace(table, _overlay(table, self.read(table), self._scan(table, written)))
+        elif listing.patch:
+            merged = self._patched(table, listing.patch, written)
+            self._update(table, patch=self._write(table, merged))
+        else:
+            self._update(table, patch=written)
+        return _row_count(written)
+
+    def adopt(self, table: Table, location: str, rows: int) -> None:
+        """Append a folder that this run wrote for a table without surrogate keys, by moving it."""
+        folder = self._new_folder(table)
+        folder.take_over(location)
+        self._update(table, batches=(*self.listing(table).batches, Batch(folder.name, rows, 0)))
+
+    def clear(self, table: Table) -> None:
+        """Empty ``table``, keeping its schema."""
+        self._update(table, batches=(), patch=())
+
+    def written_tables(self) -> list[Table]:
+        """The tables that hold rows written by this change."""
+        tables = dict.fromkeys(table for table, _ in self._written)
+        return [table for table in tables if self._own(table)]
+
+    def new_rows(self, table: Table) -> DataFrame:
+        """The rows of ``table`` that this change wrote."""
+        return self._scan(table, self._own(table))
+
+    def old_rows(self, table: Table) -> DataFrame | None:
+        """The rows of ``table`` that stay as an earlier change wrote them; None without any."""
+        listing, own = self.listing(table), self._own(table)
+        batches = [batch for batch in listing.batches if batch not in own]
+        if not batches:
+            return None
+        if set(listing.patch).isdisjoint(own):
+            return self._patched(table, batches, listing.patch)
+        patch = self._scan(table, listing.patch)
+        return self._scan(table, batches).join(patch, list(table.key), "left_anti")
+
+    def _own(self, table: Table) -> list[Batch]:
+        listing, folders = self.listing(table), {folder.name for _, folder in self._written}
+        return [batch for batch in listing.batches + listing.patch if batch.folder in folders]
+
+    def _update(self, table: Table, **fields: Any) -> None:
+        self.listings[table.name] = replace(self.listing(table), **fields)
+
+    def _new_folder(self, table: Table) -> OwnFolder:
+        folder = OwnFolder(self.spark, self._folder.path(table.name), f"batch=v{self.version}-")
+        self._written.append((table, folder))
+        return folder
+
+    def _write(self, table: Table, rows: DataFrame) -> tuple[Batch, ...]:
+        """Write ``rows`` to a new folder and return it as a batch, or no batch if it is empty."""
+        folder = self._new_folder(table)
+        if table.partition_by:
+            rows = rows.hint("rebalance", *table.partition_by)
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+        rows = table.conform(_with_surrogate_keys(table, rows, self.last_key(table)))
+
+        written = Observation()
+        highest = F.coalesce(F.max(table.surrogate or F.lit(0)), F.lit(0))
+        rows = rows.observe(written, F.count("*").alias("rows"), highest.alias("last_key"))
+        rows.write.parquet(folder.location, partitionBy=list(table.partition_by))
+
+        batch = Batch(folder.name, **written.get)
+        logger.info("wrote %d rows of %s", batch.rows, table.name)
+        if not batch.rows:
+            return ()
+        self._update(table, last_key=max(self.last_key(table), batch.last_key))
+        return (batch,)
+
+    def _remove_unlisted(self, published: Snapshot) -> None:
+        """Remove the folders of this change that did not become part of ``published``."""
+        for table, folder in self._written:
+            if folder.name not in published.listings.get(table.name, Listing(table.ddl)).folders:
+                folder.remove()
+
+
+class TableStore:
+    """A folder of tables that are published together: a warehouse, or one branch."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.folder = Folder(spark, location)
+        self._newest = 0
+        # Written folders never change, so the listing of their files can be used again.
+        self._open = lru_cache(CACHED_SCANS)(self._open)
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> TableStore:
+        """An empty store that lasts until the Spark application ends."""
+        return cls(spark, scratch_location(spark))
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The given version, or the newest. Version 0 is the empty store."""
+        version = self._newest_version() if version is None else version
+        if version == 0:
+            return Snapshot(self, 0, {}, {})
+        saved = json.loads(self.folder.read_text(_version_file(version)))
+        listings = {name: Listing.from_json(entry) for name, entry in saved["tables"].items()}
+        return Snapshot(self, version, listings, saved["notes"])
+
+    def read(self, table: Table) -> DataFrame:
+        """The newest rows of ``table``. Use :meth:`snapshot` to read several tables as one."""
+        return self.snapshot().read(table)
+
+    def scan(self, table: Table, batches: Sequence[Batch]) -> DataFrame:
+        """The rows in some of the folders of ``table``."""
+        return self._open(table, tuple(batch.folder for batch in batches))
+
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """Publish everything written in the block as one version, or nothing if it raises."""
+        change = Change(self)
+        try:
+            yield change
+        except BaseException:
+            change._remove_unlisted(change.before)
+            raise
+        change._remove_unlisted(change)
+        if (change.listings, change.notes) != (change.before.listings, change.before.notes):
+            self._publish(change)
+
+    def _open(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
+        if not folders:
+            return table.empty(self.spark)
+        base = self.folder.path(table.name)
+        reader = self.spark.read.schema(table.ddl).option("basePath", base)
+        return reader.parquet(*(f"{base}/{name}" for name in folders)).selectExpr(*table.columns)
+
+    def _newest_version(self) -> int:
+        if not self._newest:
+            published = [name for name in self.folder.names(VERSIONS) if name.endswith(".json")]
+            self._newest = int(published[-1].removesuffix(".json")) if published else 0
+        while self.folder.exists(_version_file(self._newest + 1)):
+            self._newest += 1
+        return self._newest
+
+    def _publish(self, change: Change) -> None:
+        tables = {name: asdict(listing) for name, listing in change.listings.items()}
+        text = json.dumps({"tables": tables, "notes": change.notes})
+        try:
+            self.folder.publish_text(_version_file(change.version), text)
+        except FileExistsError as taken:
+            raise ConcurrentChange(f"{taken} was published by another writer") from taken
+
+
+def _version_file(version: int) -> str:
+    return f"{VERSIONS}/{version:012d}.json"
+
+
+def _row_count(batches: Sequence[Batch]) -> int:
+    return sum(batch.rows for batch in batches)
+
+
+def _overlay(table: Table, rows: DataFrame, newer: DataFrame) -> DataFrame:
+    kept = rows.join(newer, list(table.key), "left_anti")
+    return kept.unionByName(newer, allowMissingColumns=True).selectExpr(*table.columns)
+
+
+def _with_surrogate_keys(table: Table, rows: DataFrame, last_key: int) -> DataFrame:
+    """Each task draws keys from a range of its own: unique without a shuffle, but with gaps."""
+    if not table.surrogate:
+        return rows
+    key = F.monotonically_increasing_id() + (last_key + 1)
+    if table.surrogate in rows.columns:
+        key = F.coalesce(table.surrogate, key)
+    return rows.withColumn(table.surrogate, key)
