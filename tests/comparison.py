@@ -6,6 +6,8 @@ import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tillhouse.catalogue import with_shared_relations
+
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
@@ -19,6 +21,13 @@ def open_tables(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def over_facts(data_dir: str, result: DataFrame, sql: str) -> list[tuple]:
+    """Run ``sql`` over the input tables, their ``facts`` and ``links``, and a Spark ``result``."""
+    with open_tables(data_dir) as database:
+        database.register("result", result.toArrow())
+        return database.sql(with_shared_relations(sql)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """Same columns, types and rows. Only surrogate keys may be missing from the SQL."""
     with open_tables(data_dir) as database:
@@ -44,7 +53,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
             assert actual_row == expected_row
         assert len(actual_rows) == len(expected_rows)
         for column in close:
-            got, wanted = (np.array(rows(table, [column]), float) for table in ("actual", "expected"))
+            got, wanted = (np.array(rows(side, [column]), float) for side in ("actual", "expected"))
             np.testing.assert_allclose(got, wanted, rtol=1e-9)
 
 

@@ -9,6 +9,7 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import total
 from tillhouse.model.table import Table, TableSource
 from tillhouse.operators.groups import union_all
+from tillhouse.operators.joins import join_summary
 from tillhouse.sources.store import TableStore
 
 CHANGE_MARK = Table(
@@ -64,10 +65,9 @@ def mark_misses(feed: DataFrame) -> DataFrame:
         .select(*day, F.max("latest").over(earlier_days).alias("mark"))
     )
     is_missed = F.expr("mark IS NOT NULL AND (modifieddate IS NULL OR modifieddate <= mark)")
+    deliveries = arrivals.select("feed_id", *day, "modifieddate", "line_amount").distinct()
     return (
-        arrivals.select("feed_id", *day, "modifieddate", "line_amount")
-        .distinct()
-        .join(marks, day)
+        join_summary(deliveries, marks, day)
         .groupBy(*day, "mark")
         .agg(
             F.count("*").alias("deliveries"),

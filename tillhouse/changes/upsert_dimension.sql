@@ -1,5 +1,6 @@
 WITH winners AS (
-    SELECT DISTINCT ON (branch_code, customer_id) branch_code, customer_id, customer_name AS new_name
+    SELECT DISTINCT ON (branch_code, customer_id)
+           branch_code, customer_id, customer_name AS new_name
     FROM customer_delta
     WHERE customer_name IS NOT NULL
     ORDER BY modifieddate DESC NULLS LAST, delta_id DESC

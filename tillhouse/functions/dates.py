@@ -35,8 +35,7 @@ def week_parts(monday: Column | str) -> dict[str, Column]:
 
 def each_day(first: Column, last: Column, step: int = 1) -> Column:
     """One row for every ``step``-th day up to ``last``; none if a bound is null or reversed."""
-    days = F.sequence(F.unix_date(first), F.unix_date(last), F.lit(step))
-    return F.explode(F.when(first <= last, F.transform(days, F.date_from_unix_date)))
+    return F.explode(F.when(first <= last, F.sequence(first, last, F.expr(f"INTERVAL {step} DAY"))))
 
 
 def utc_date(instant: Column | str) -> Column:

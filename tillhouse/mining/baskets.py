@@ -1,4 +1,8 @@
-"""Products that are bought together. A basket is the distinct products of one sale's facts."""
+"""Products that are bought together.
+
+``baskets`` arguments come from ``tillhouse.plans.sales.sale_baskets``. They are read several times,
+so pass a stored or materialized table.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +15,6 @@ from tillhouse.operators.joins import join_summary
 from tillhouse.sources.scratch import materialize
 
 
-def baskets_of(facts: DataFrame) -> DataFrame:
-    """One row per branch, sale and product, written down because all mining reads it repeatedly."""
-    return materialize(facts.select(*SALE_KEY, "product_id").distinct())
-
-
 def pair_rules(baskets: DataFrame, min_together: int = 3) -> DataFrame:
     """The pairs that share enough baskets, with the confidence in each direction and the lift."""
     pairs = _with_basket_counts(shared_baskets(baskets, min_together), _per_product(baskets))
@@ -55,7 +54,9 @@ def affinity_groups(baskets: DataFrame, min_together: int = 3, one_in: int = 10)
 def frequent_sets(
     baskets: DataFrame, min_support: int = 5, one_in: int = 2000, max_size: int = 4
 ) -> DataFrame:
-    """The sets of 2 to ``max_size`` products found in ``min_support`` and ``one_in`` so many baskets.
+    """The sets of 2 to ``max_size`` products that enough baskets hold, with that ``support``.
+
+    Enough is at least ``min_support``, and at least ``one_in`` so many of the branch's baskets.
 
     Sets grow one product at a time, and only by a product that forms a frequent pair with each
     member. They grow from rarer to more common products, so that a best seller, which pairs with

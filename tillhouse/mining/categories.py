@@ -27,7 +27,7 @@ def suggest_categories(products: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def word_rules(links: DataFrame) -> DataFrame:
-    """Per ``word``, its commonest ``category_name`` and the share of its products that are in it."""
+    """Per ``word``, its commonest ``category_name`` and the share of its products in that."""
     labelled = links.groupBy(*PRODUCT_KEY, "product_name").agg(
         F.collect_list("category_name").alias("categories")
     )

@@ -44,7 +44,7 @@ def forecast_revenue(orders: DataFrame, first_monday: date, weeks: int = 12) ->
         return F.when(F.col("week").between(-count, -1), F.col(value))
 
     branch = Window.partitionBy("branch_code")
-    baseline = F.sum(in_last(BASELINE_WEEKS, "revenue")).over(branch).cast("double") / BASELINE_WEEKS
+    baseline = ratio(F.sum(in_last(BASELINE_WEEKS, "revenue")).over(branch), F.lit(BASELINE_WEEKS))
     level = ratio(*(F.sum(in_last(LEVEL_WEEKS, c)).over(branch) for c in ("revenue", "season")))
     has_season = F.min(in_last(LEVEL_WEEKS, "season")).over(branch) > 0
     forecast = F.when(has_season, level * F.col("season")).otherwise(baseline)

@@ -32,7 +32,8 @@ def shared_baskets(baskets: DataFrame, at_least: int, block_size: int = BLOCK_SI
         return _counted(_pairs_of_small(baskets)).where(F.col("together") >= at_least)
 
     large = materialize(baskets.join(large_sales, SALE_KEY))
-    sat_out = materialize(top_per_key(large, PRODUCT_KEY, [F.desc("size"), "sale_id"], at_least - 1))
+    largest_first = [F.desc("size"), "sale_id"]
+    sat_out = materialize(top_per_key(large, PRODUCT_KEY, largest_first, at_least - 1))
     taking_part = large.join(sat_out, [*SALE_KEY, "product_id"], "left_anti")
     pairs = _pairs_of_small(baskets.join(large_sales, SALE_KEY, "left_anti"))
     found = materialize(_counted(pairs.union(_pairs_by_block(taking_part, block_size))))

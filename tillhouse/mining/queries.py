@@ -5,7 +5,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.mining.baskets import affinity_groups, baskets_of, frequent_sets, pair_rules
+from tillhouse.mining.baskets import affinity_groups, frequent_sets, pair_rules
 from tillhouse.mining.categories import suggest_categories
 from tillhouse.mining.forecast import forecast_revenue
 from tillhouse.mining.identity import identity_clusters
@@ -14,9 +14,10 @@ from tillhouse.mining.repeat import repeat_purchase_odds
 from tillhouse.mining.segments import segment_customers
 from tillhouse.model.branch import BRANCH_CUSTOMER, BRANCH_PRODUCT
 from tillhouse.model.period import Period
-from tillhouse.plans.sales import known_links, sale_facts, sale_orders
+from tillhouse.plans.sales import known_links, sale_baskets, sale_facts, sale_orders
 from tillhouse.reports.customers import customer_activity
 from tillhouse.sources.parquet import DataFolder
+from tillhouse.sources.scratch import materialize
 
 # By default the models learn only up to these points, so that what came later can test them.
 FORECAST_FROM = date(2025, 11, 3)
@@ -26,17 +27,17 @@ LINKS_KNOWN_BEFORE = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least three baskets, with confidence and lift."""
-    return pair_rules(baskets_of(sale_facts(DataFolder(spark, data_dir))))
+    return pair_rules(_baskets(spark, data_dir))
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of two to four products that are often bought together: candidates for bundles."""
-    return frequent_sets(baskets_of(sale_facts(DataFolder(spark, data_dir))))
+    return frequent_sets(_baskets(spark, data_dir))
 
 
 def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sold product's family: all that it is linked to by being bought together."""
-    return affinity_groups(baskets_of(sale_facts(DataFolder(spark, data_dir))))
+    return affinity_groups(_baskets(spark, data_dir))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +80,7 @@ def recommend_products(
     source = DataFolder(spark, data_dir)
     facts = sale_facts(source).where(F.col("sale_date") < sold_before)
     return recommend(facts, known_links(source))
+
+
+def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(sale_baskets(DataFolder(spark, data_dir)))

@@ -1,20 +1,13 @@
-"""Checking new rows against every declared constraint, with one shuffle for all tables.
+"""Checking new rows against every declared constraint, with one scan per table and one shuffle.
 
 Parquet enforces nothing, so each job calls :func:`enforce` before its rows are published.
 
-All four kinds of constraint come down to how often a value may occur. Rows put forward their
-values along with an allowance, and a value is at fault if it occurs more often than its highest
-allowance:
+Every constraint comes down to how often a value may occur. Rows put forward their values, each
+with an allowance, and a value is at fault if it occurs more often than its highest allowance:
 
-==============================  ==========
-value                           allowance
-==============================  ==========
-a unique key                    once
-a child's foreign key           never
-the same key in a parent row    any number
-the key of a row with a null    never
-or a value outside its domain
-==============================  ==========
+* a unique key may occur once;
+* a foreign key may never occur, unless a parent row allows it any number of times;
+* the key of a row with a null, or with a value outside its domain, may never occur.
 
 Counting is an aggregation, so a key that most rows refer to is reduced before the shuffle.
 """
@@ -32,9 +25,15 @@ from tillhouse.sources.store import Change
 
 NEVER, ONCE, ANY_NUMBER = 0, 1, 2**63 - 1
 
+# A value is carried as up to three ids, and one text for any further columns.
+ID_SLOTS = ("id1", "id2", "id3")
+
+# Gives the rows that a table already holds, or None if there are none.
+OldRows = Callable[[Table], DataFrame | None]
+
 
 class Constraint(NamedTuple):
-    """One declared rule: ``kind`` is not_null, domain, unique or foreign_key."""
+    """One declared rule. Those on a single row have the SQL condition ``broken_when``."""
 
     table: Table
     kind: str
@@ -55,42 +54,33 @@ def constraints_of(table: Table) -> Iterator[Constraint]:
         yield Constraint(table, "foreign_key", link.columns, parent=link.parent)
 
 
-def violations(
-    new: Mapping[Table, DataFrame], old: Callable[[Table], DataFrame | None]
-) -> DataFrame:
-    """What adding the ``new`` rows would break, as one row per broken constraint.
+def violations(new: Mapping[Table, DataFrame], old: OldRows) -> DataFrame:
+    """What adding the ``new`` rows to the ``old`` would break, as one row per broken constraint.
 
-    ``old`` gives the rows that a table already holds, or None if there are none; faults among
-    those alone are not reported. The columns are ``table_name``, ``constraint``, ``columns``,
-    ``violations`` (the number of keys at fault) and one such key as an ``example``. A row with
-    several bad values is reported for the first.
+    The columns are ``table_name``, ``constraint``, ``columns``, ``violations`` (the number of keys
+    at fault) and one such key as an ``example``. A row with several bad values is reported for the
+    first. Faults among the old rows alone are not reported.
     """
     rules = [rule for table in new for rule in constraints_of(table)]
-    at_fault = (
-        union_all(_occurrences(rules, new, old))
-        .groupBy("rule", "ids", "text")
-        .agg(F.expr("count(*) > max(allowance) AS too_often"))
-        .where("too_often")
-    )
-    names = ", ".join(
-        f"array('{rule.table.name}', '{rule.kind}', '{', '.join(rule.columns)}')" for rule in rules
+    numbers = {rule: number for number, rule in enumerate(rules)}
+    tables = dict.fromkeys([*new, *(rule.parent for rule in rules if rule.parent)])
+    values = union_all(
+        part for table in tables for part in _values(table, new.get(table), old(table), numbers)
     )
-    example = "concat_ws(', ', nullif(text, ''), CAST(ids AS array<string>))"
+    names = [f"'{rule.table.name}|{rule.kind}|{', '.join(rule.columns)}'" for rule in rules]
+    example = f"concat_ws(', ', text, {', '.join(f'string({slot})' for slot in ID_SLOTS)})"
     return (
-        at_fault.groupBy("rule")
+        values.groupBy("rule", "text", *ID_SLOTS)
+        .agg(F.expr("count(*) > max(allowance) AS at_fault"))
+        .where("at_fault AND rule IS NOT NULL")
+        .groupBy(F.expr(f"split(array({', '.join(names)})[rule], '[|]') AS name"))
         .agg(F.expr("count(*) AS violations"), F.expr(f"min({example}) AS example"))
-        .withColumn("name", F.expr(f"array({names})[rule]"))
-        .selectExpr(
-            "name[0] AS table_name",
-            "name[1] AS constraint",
-            "name[2] AS columns",
-            "violations",
-            "example",
-        )
+        .selectExpr("name[0]", "name[1]", "name[2]", "violations", "example")
+        .toDF("table_name", "constraint", "columns", "violations", "example")
     )
 
 
-def require_valid(new: Mapping[Table, DataFrame], old: Callable[[Table], DataFrame | None]) -> None:
+def require_valid(new: Mapping[Table, DataFrame], old: OldRows) -> None:
     """Raise ``ConstraintViolation`` if :func:`violations` finds anything."""
     broken = violations(new, old).collect() if new else []
     if broken:
@@ -103,50 +93,39 @@ def enforce(change: Change) -> None:
     require_valid(new, change.old_rows)
 
 
-def _occurrences(
-    rules: Sequence[Constraint],
-    new: Mapping[Table, DataFrame],
-    old: Callable[[Table], DataFrame | None],
+def _values(
+    table: Table, new: DataFrame | None, old: DataFrame | None, numbers: Mapping[Constraint, int]
 ) -> Iterator[DataFrame]:
-    numbered = list(enumerate(rules))
-    for table in dict.fromkeys([*new, *(rule.parent for rule in rules if rule.parent)]):
-        own = [(n, rule) for n, rule in numbered if rule.table is table]
-        keys = [(n, rule) for n, rule in own if not rule.broken_when]
-        as_parent = [_value(n, rule, ANY_NUMBER) for n, rule in numbered if rule.parent is table]
-
-        if table in new:
-            values = [_value(n, rule, NEVER if rule.parent else ONCE) for n, rule in keys]
-            yield _put_forward(new[table], values + as_parent)
-            yield _bad_rows(table, new[table], {n: r.broken_when for n, r in own if r.broken_when})
-
-        stored = old(table)
-        if stored is None:
-            continue
+    """The values that the new and the old rows of one table put forward."""
+    own = {rule: number for rule, number in numbers.items() if rule.table is table}
+    unique = {r: _value(n, table, r.columns, ONCE) for r, n in own.items() if r.kind == "unique"}
+    referring = {rule: number for rule, number in numbers.items() if rule.parent is table}
+    as_parent = [_value(n, table, rule.columns, ANY_NUMBER) for rule, n in referring.items()]
+
+    if new is not None:
+        as_child = [_value(n, table, rule.columns, NEVER) for rule, n in own.items() if rule.parent]
+        cases = (f"WHEN {rule.broken_when} THEN {n}" for rule, n in own.items() if rule.broken_when)
+        bad_row = _value(f"CASE {' '.join(cases)} END", table, table.key, NEVER)
+        yield _put_forward(new, [bad_row, *unique.values(), *as_child, *as_parent])
+    if old is not None:
         if as_parent:
-            yield _put_forward(stored, as_parent)
-        for n, rule in keys:
-            if rule.kind == "unique":
-                clashing = stored.join(new[table], list(rule.columns), "left_semi")
-                yield _put_forward(clashing, [_value(n, rule, ONCE)])
-
-
-def _bad_rows(table: Table, rows: DataFrame, tests: Mapping[int, str]) -> DataFrame:
-    """The filter reaches Parquet, whose statistics clear a sound file without reading its rows."""
-    first_broken = " ".join(f"WHEN {test} THEN {number}" for number, test in tests.items())
-    row_key = Constraint(table, "unique", table.key)
-    bad = rows.where(" OR ".join(tests.values()))
-    return _put_forward(bad, [_value(f"CASE {first_broken} END", row_key, NEVER)])
-
-
-def _value(number: int | str, rule: Constraint, allowance: int) -> str:
-    """SQL for one occurrence. Ids stay numbers, and any other columns become one text."""
-    ids = [column for column in rule.columns if rule.table.types[column] == ID]
-    texts = [f"string({column})" for column in rule.columns if column not in ids] or ["''"]
-    text = texts[0] if len(texts) == 1 else f"to_json(array({', '.join(texts)}))"
-    return (
-        f"struct({number} AS rule, CAST(array({', '.join(ids)}) AS array<bigint>) AS ids, "
-        f"{text} AS text, {allowance}L AS allowance)"
-    )
+            yield _put_forward(old, as_parent)
+        for rule, value in unique.items():
+            yield _put_forward(old.join(new, list(rule.columns), "left_semi"), [value])
+
+
+def _value(rule: int | str, table: Table, columns: Sequence[str], allowance: int) -> str:
+    """SQL for one value that a row puts forward under a numbered rule."""
+    ids = [column for column in columns if table.types[column] == ID][: len(ID_SLOTS)]
+    texts = [f"string({column})" for column in columns if column not in ids] or ["string(NULL)"]
+    fields = {
+        "rule": rule,
+        "text": texts[0] if len(texts) == 1 else f"to_json(array({', '.join(texts)}))",
+        **dict.fromkeys(ID_SLOTS, "bigint(NULL)"),
+        **dict(zip(ID_SLOTS, ids)),
+        "allowance": f"{allowance}L",
+    }
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
 def _put_forward(rows: DataFrame, values: Sequence[str]) -> DataFrame:

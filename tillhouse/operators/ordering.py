@@ -18,11 +18,12 @@ PLACE = "_place"
 
 
 def in_one_run(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort a table that grows only with the branches or the calendar into a single partition.
+    """Sort an aggregate that grows only with the branches or the calendar in a single partition.
 
-    Stored like this it becomes one file, with consecutive surrogate keys in ``order``.
+    Stored like this it becomes one file, with consecutive surrogate keys in ``order``. Only the
+    stage after the last shuffle is narrowed, so the aggregation itself stays parallel.
     """
-    return rows.repartition(1).sortWithinPartitions(*order)
+    return rows.coalesce(1).sortWithinPartitions(*order)
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

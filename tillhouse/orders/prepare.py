@@ -34,7 +34,7 @@ def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def with_line_totals(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """Set each ``total_amount`` to the sum of the sale's lines; keep the ``old_total`` beside it."""
+    """Set each ``total_amount`` to the sum of the sale's lines, keeping the ``old_total``."""
     totals = {
         "line_count": or_zero("line_count", "bigint"),
         "old_total": F.col("total_amount"),

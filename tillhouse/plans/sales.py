@@ -93,6 +93,13 @@ def sale_orders(source: TableSource) -> DataFrame:
     return line_totals(lines).join(headers, SALE_KEY)
 
 
+def sale_baskets(source: TableSource) -> DataFrame:
+    """The distinct products among each sale's facts: one row per branch, sale and product."""
+    lines = source.read(BRANCH_SALE_ITEM).select(*SALE_KEY, "product_id").distinct()
+    lines = lines.join(source.read(BRANCH_PRODUCT), PRODUCT_KEY, "left_semi")
+    return lines.join(known_sales(source), SALE_KEY, "left_semi")
+
+
 def judged_lines(source: TableSource) -> DataFrame:
     """Every line with the first ``problem`` that keeps it from being a fact; null for facts.
 

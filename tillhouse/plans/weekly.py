@@ -1,6 +1,6 @@
 """The weekly sales measures, and the weeks they are reported for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import each_day, week_start
@@ -16,20 +16,46 @@ def weeks_touched(spark: SparkSession, period: Period) -> DataFrame:
     return spark.range(1, numPartitions=1).select(mondays.alias("week_start_date"))
 
 
-def weekly_measures(sales: DataFrame, branch: str, customer: str) -> DataFrame:
-    """The mart's six measures for each ``branch`` and ``week_start_date`` that has sales.
+def measures_of_orders(orders: DataFrame) -> DataFrame:
+    """The mart's six measures per ``branch_code`` and ``week_start_date``, from whole orders."""
+    return _with_averages(
+        _by_week(orders, "branch_code").agg(
+            *_sums(),
+            F.count("*").cast("int").alias("orders_count"),
+            F.count_distinct("customer_id").cast("int").alias("customers_count"),
+        )
+    )
+
 
-    ``sales`` holds lines or whole orders, with ``sale_id``, ``sale_date``, ``quantity`` and
-    ``line_amount``. ``branch`` and ``customer`` name the columns that identify those two.
+def measures_of_facts(facts: DataFrame) -> DataFrame:
+    """The mart's six measures per ``branch_key`` and ``week_start_date``, from stored facts.
+
+    Lines loaded at different times need not agree on their sale's date or customer, so both counts
+    are distinct counts. The sums are taken apart from them; together, every distinct id would drag
+    two wide decimals through the shuffle, which costs more than a second narrow scan.
     """
-    sums = sales.groupBy(branch, week_start("sale_date").alias("week_start_date")).agg(
-        total("line_amount", WEEK_AMOUNT).alias("revenue_total"),
-        total("quantity", WEEK_QUANTITY).alias("items_qty_total"),
+    weeks = _by_week(facts, "branch_key")
+    counts = weeks.agg(
         F.count_distinct("sale_id").cast("int").alias("orders_count"),
-        F.count_distinct(customer).cast("int").alias("customers_count"),
+        F.count_distinct("customer_key").cast("int").alias("customers_count"),
     )
+    return _with_averages(weeks.agg(*_sums()).join(counts, ["branch_key", "week_start_date"]))
+
+
+def _by_week(sales: DataFrame, branch: str) -> GroupedData:
+    return sales.groupBy(branch, week_start("sale_date").alias("week_start_date"))
+
+
+def _sums() -> list[Column]:
+    return [
+        total("line_amount", WEEK_AMOUNT).alias("revenue_total"),
+        total("quantity", WEEK_QUANTITY).alias("items_qty_total"),
+    ]
+
+
+def _with_averages(weeks: DataFrame) -> DataFrame:
     orders = F.col("orders_count")
-    return sums.withColumns(
+    return weeks.withColumns(
         {
             "avg_check": average(F.col("revenue_total"), orders, WEEK_AMOUNT),
             "avg_items_per_order": average(F.col("items_qty_total"), orders, WEEK_QUANTITY),

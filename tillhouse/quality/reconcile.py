@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero, total
+from tillhouse.functions.money import total
 from tillhouse.model.table import TableSource
 from tillhouse.model.warehouse import FACT, FACT_WEEK_SALES
+from tillhouse.operators.groups import union_all
 from tillhouse.plans.sales import judged_lines
 from tillhouse.plans.star import with_branch_code
-from tillhouse.plans.weekly import weekly_measures
+from tillhouse.plans.weekly import measures_of_orders
 
 DROP_REASONS = ("no_sale", "no_customer", "no_product")
 
@@ -27,45 +28,34 @@ def reconcile_layers(source: TableSource, star: TableSource) -> DataFrame:
     Each layer is measured from its own table. After a complete load and refresh, ``source_amount``
     is ``fact_revenue`` plus ``dropped_amount``, and ``mart_revenue`` equals ``fact_revenue``.
     """
-    problem = F.col("problem")
-    lines = (
-        judged_lines(source)
-        .groupBy("branch_code")
-        .agg(
-            F.count("*").alias("source_lines"),
-            total("line_amount").alias("source_amount"),
-            *(F.count_if(problem == reason).alias(reason) for reason in DROP_REASONS),
-            total(F.when(problem.isNotNull(), F.col("line_amount"))).alias("dropped_amount"),
-        )
+    facts, weeks = (with_branch_code(star.read(table), star) for table in (FACT, FACT_WEEK_SALES))
+    amounts = union_all(
+        [
+            judged_lines(source).selectExpr("branch_code", "line_amount AS in_source", "problem"),
+            facts.selectExpr("branch_code", "line_amount AS in_facts"),
+            weeks.selectExpr("branch_code", "revenue_total AS in_mart"),
+        ]
     )
-
-    def measured(rows: DataFrame, amount: str, count_as: str, sum_as: str) -> DataFrame:
-        sums = rows.groupBy("branch_key").agg(
-            F.count("*").alias(count_as), F.sum(amount).alias(sum_as)
-        )
-        return with_branch_code(sums, star).drop("branch_key")
-
-    facts = measured(star.read(FACT), "line_amount", "fact_rows", "fact_revenue")
-    weeks = measured(star.read(FACT_WEEK_SALES), "revenue_total", "mart_weeks", "mart_revenue")
-    return (
-        lines.join(facts, "branch_code", "left")
-        .join(weeks, "branch_code", "left")
-        .withColumns({count: or_zero(count, "bigint") for count in ("fact_rows", "mart_weeks")})
-        .withColumns({amount: or_zero(amount) for amount in ("fact_revenue", "mart_revenue")})
+    return amounts.groupBy("branch_code").agg(
+        F.count("in_source").alias("source_lines"),
+        total("in_source").alias("source_amount"),
+        *(F.count_if(F.col("problem") == reason).alias(reason) for reason in DROP_REASONS),
+        total(F.when(F.isnotnull("problem"), F.col("in_source"))).alias("dropped_amount"),
+        F.count("in_facts").alias("fact_rows"),
+        total("in_facts").alias("fact_revenue"),
+        F.count("in_mart").alias("mart_weeks"),
+        total("in_mart").alias("mart_revenue"),
     )
 
 
-def stale_weeks(mart: DataFrame, sales: DataFrame) -> DataFrame:
-    """The weeks that ``mart`` has wrong (``stale``) or lacks (``missing``), with both figures.
-
-    ``sales`` are the current facts or orders, by ``branch_code`` and ``customer_id``.
-    """
+def stale_weeks(mart: DataFrame, orders: DataFrame) -> DataFrame:
+    """The weeks of ``orders`` that ``mart`` has wrong (``stale``) or lacks (``missing``)."""
     week = ["branch_code", "week_start_date"]
 
     def figures(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*week, F.struct(*COMPARED_MEASURES.values()).alias(name))
 
-    current = figures(weekly_measures(sales, "branch_code", "customer_id"), "current")
+    current = figures(measures_of_orders(orders), "current")
     compared = current.join(figures(mart, "stored"), week, "left")
     return compared.where(~F.col("stored").eqNullSafe(F.col("current"))).select(
         *week,

@@ -15,7 +15,8 @@ WITH known AS (
     LEFT JOIN branch_product USING (branch_code, product_id)
 )
 SELECT feed_id, branch_code,
-       coalesce(fault, if(feed_id = min(feed_id) OVER same_line, 'accepted', 'duplicate')) AS status,
+       coalesce(fault, if(feed_id = min(feed_id) OVER same_line, 'accepted', 'duplicate'))
+           AS status,
        copies
 FROM judged
 WINDOW same_line AS (PARTITION BY fault, branch_code, sale_id, sale_item_id)

@@ -70,7 +70,7 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_customers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a customer sketch per branch and day, and estimate weeks, months and years from them."""
+    """Store a customer sketch per branch and day; estimate weeks, months and years from them."""
     store = TableStore.temporary(spark)
     sketches = estimates.daily_customer_sketches(sale_orders(DataFolder(spark, data_dir)))
     with store.change() as change:

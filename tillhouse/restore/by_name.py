@@ -110,7 +110,7 @@ def _plan(
 
 
 def _directory(table: Table, records: DataFrame, held: DataFrame) -> DataFrame:
-    """The ``new_id`` of each match value after the merge, and the record it is ``inserted_from``."""
+    """The ``new_id`` of every match value after the merge, and the id it is ``inserted_from``."""
     on, (id_column,) = MATCH_ON[table], table.key
     known = held.groupBy(*on).agg(F.min(id_column).alias("new_id"))
     firsts = records.groupBy(*on).agg(F.min(id_column).alias(id_column))
@@ -145,7 +145,9 @@ def _log_outcomes(
     log: TableStore, plan: dict[Table, DataFrame], branch_code: str, run_at: datetime
 ) -> DataFrame:
     entries = [
-        rows.selectExpr(f"'{table.name}' AS entity", f"{table.key[0]} AS old_id", "new_id", "outcome")
+        rows.selectExpr(
+            f"'{table.name}' AS entity", f"{table.key[0]} AS old_id", "new_id", "outcome"
+        )
         for table, rows in plan.items()
         if table is not PRODUCT_CATEGORY
     ]

@@ -36,9 +36,9 @@ def restore_losses(source: TableSource) -> DataFrame:
     )
     facts = lines.where(F.isnull("problem"))
     sold = facts.select(*PRODUCT_KEY).distinct()
-    categories = source.read(BRANCH_CATEGORY)
+    categories, links = source.read(BRANCH_CATEGORY), source.read(BRANCH_PRODUCT_CATEGORY)
 
-    links = with_flag(source.read(BRANCH_PRODUCT_CATEGORY), categories, CATEGORY_KEY, "has_category")
+    links = with_flag(links, categories, CATEGORY_KEY, "has_category")
     links = with_flag(links, sold, PRODUCT_KEY, "is_sold")
     totals = facts.groupBy(*SALE_KEY).agg(F.sum("line_amount").alias("restored_total"))
     sales = source.read(BRANCH_SALE).join(totals, SALE_KEY, "left")

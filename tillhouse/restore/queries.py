@@ -52,7 +52,7 @@ def recovery_drill(
 def delete_matching(
     spark: SparkSession, data_dir: str, branch_code: str = "west", period: Period = YEAR_TO_DATE
 ) -> DataFrame:
-    """Clear one branch's sales in a period from stored copies; list all branches' remaining rows."""
+    """Clear one branch's sales in a period from stored copies; list what remains of them all."""
     source, folders = DataFolder(spark, data_dir), BranchFolders(spark, scratch_location(spark))
     amounts = {BRANCH_SALE: "total_amount", BRANCH_SALE_ITEM: "line_amount"}
     folders.distribute({table: source.read(table) for table in amounts}, checked=False)

@@ -12,7 +12,7 @@ from tillhouse.operators.constraints import enforce, require_valid
 from tillhouse.operators.groups import union_all
 from tillhouse.session import run_for_each
 from tillhouse.sources.files import Folder, OwnFolder
-from tillhouse.sources.parquet import DataFolder
+from tillhouse.sources.parquet import DataFolder, holds_plain_tables
 from tillhouse.sources.store import TableStore
 
 FOLDER_PREFIX = "branch_"
@@ -113,7 +113,7 @@ class BranchFolders:
 
     def _open(self, branch_code: str) -> TableSource:
         store = self.store(branch_code)
-        is_export = any(name.endswith(".parquet") for name in store.folder.names())
+        is_export = holds_plain_tables(store.folder)
         return DataFolder(self.spark, store.folder.location, verify=True) if is_export else store
 
 
@@ -130,7 +130,7 @@ def _stage(table: Table, rows: DataFrame, staging: Folder) -> DataFrame:
 
 def _rows_per_branch(tables: Mapping[Table, DataFrame]) -> dict[str, dict[str, int]]:
     labelled = union_all(
-        rows.select("branch_code", F.lit(table.name).alias("name")) for table, rows in tables.items()
+        rows.selectExpr("branch_code", f"'{table.name}' AS name") for table, rows in tables.items()
     )
     counts: dict[str, dict[str, int]] = {}
     for code, name, rows in labelled.groupBy("branch_code", "name").count().collect():

@@ -14,5 +14,6 @@ SELECT line_id, branch_code,
        END AS status,
        CASE WHEN status = 'ok' THEN id::BIGINT END AS product_id,
        CASE WHEN status = 'ok' THEN name END AS product_name,
-       CASE WHEN status = 'ok' THEN round(price::DECIMAL(30, 3), 2)::DECIMAL(12, 2) END AS list_price
+       CASE WHEN status = 'ok' THEN round(price::DECIMAL(30, 3), 2)::DECIMAL(12, 2) END
+           AS list_price
 FROM fields

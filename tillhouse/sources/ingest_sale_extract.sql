@@ -1,7 +1,8 @@
 WITH fields AS (
     SELECT DISTINCT line_id, branch_code, string_split(raw_line, '|') AS parts,
            try_cast(regexp_extract(parts[1], '^ *([0-9]{1,18}) *$', 1) AS BIGINT) AS sale,
-           try_cast(regexp_extract(parts[2], '^ *([0-9]{4}-[0-9]{2}-[0-9]{2}) *$', 1) AS DATE) AS sold,
+           try_cast(regexp_extract(parts[2], '^ *([0-9]{4}-[0-9]{2}-[0-9]{2}) *$', 1)
+                    AS DATE) AS sold,
            try_cast(regexp_extract(parts[3], '^ *([0-9]{1,18}) *$', 1) AS BIGINT) AS customer,
            try_cast(regexp_extract(parts[4], '^ *0*([0-9]+(\.[0-9]{1,3})?)[0-9]* *$', 1)
                     AS DECIMAL(30, 3)) AS amount

@@ -1,4 +1,4 @@
-"""Setting up the tables of a layer, and filling stored tables from another source."""
+"""Looking after a store's tables as a whole: creating, copying, compacting and querying them."""
 
 from collections.abc import Iterable
 
@@ -15,7 +15,40 @@ def create_tables(layer: str, store: TableStore) -> None:
             change.create(table)
 
 
+def existing_tables(store: TableStore) -> list[Table]:
+    """The tables of any layer that ``store`` has."""
+    stored = store.snapshot().listings
+    return [table for layer in LAYERS.values() for table in layer if table.name in stored]
+
+
 def copy_tables(source: TableSource, store: TableStore, tables: Iterable[Table]) -> None:
     """Append ``tables`` to ``store`` exactly as they are. Nothing is checked, so orphans stay."""
     with store.change() as change:
         run_for_each(store.spark, tables, lambda table: change.append(table, source.read(table)))
+
+
+def register_views(store: TableStore) -> None:
+    """Make the newest version of the store's tables available to Spark SQL under their names."""
+    snapshot = store.snapshot()
+    for table in existing_tables(store):
+        snapshot.read(table).createOrReplaceTempView(table.name)
+
+
+def compact_tables(store: TableStore, tables: Iterable[Table], min_folders: int = 2) -> None:
+    """Merge the small folders that frequent appends leave behind. Rows and keys do not change."""
+    with store.change() as change:
+        run_for_each(store.spark, tables, lambda table: change.compact(table, min_folders))
+
+
+def unused_folders(store: TableStore) -> list[str]:
+    """The folders that the newest version does not need: replaced ones, and those of crashed jobs.
+
+    The library never removes them, since it cannot know who still reads an older version. An
+    operator can, while no job is running and no recovery is waiting to be resumed.
+    """
+    return [
+        store.folder.path(f"{name}/{folder}")
+        for name, listing in store.snapshot().listings.items()
+        for folder in store.folder.names(name)
+        if folder not in listing.folders
+    ]

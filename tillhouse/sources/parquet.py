@@ -7,6 +7,11 @@ from tillhouse.model.table import Table
 from tillhouse.sources.files import Folder
 
 
+def holds_plain_tables(folder: Folder) -> bool:
+    """Whether ``folder`` is laid out as a :class:`DataFolder`."""
+    return any(name.endswith(".parquet") for name in folder.names())
+
+
 class DataFolder:
     """A folder where inputs land, with one ``<table>.parquet`` file or folder per table.
 

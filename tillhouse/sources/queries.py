@@ -35,7 +35,7 @@ def create_tables(spark: SparkSession, data_dir: str, branch_code: str = "west")
     for layer, store in stores.items():
         layers.create_tables(layer, store)
     return union_all(
-        table_row_counts(store.snapshot(), LAYERS[layer]).selectExpr(f"'{layer}' AS layer", "*")
+        table_row_counts(store, layers.existing_tables(store)).selectExpr(f"'{layer}' layer", "*")
         for layer, store in stores.items()
     )
 

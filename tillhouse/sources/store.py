@@ -32,6 +32,7 @@ VERSIONS = "_versions"
 
 # Upserted rows are kept beside their table until they amount to this share of it.
 MAX_PATCH_SHARE = 0.2
+SMALL_BATCH_ROWS = 100_000_000
 CACHED_SCANS = 32
 
 
@@ -133,7 +134,8 @@ class Change(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` to ``table`` and return how many there were."""
         added = self._write(table, rows)
-        self._update(table, batches=self.listing(table).batches + added)
+        if added:
+            self._update(table, batches=self.listing(table).batches + added)
         return _row_count(added)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
@@ -168,6 +170,14 @@ class Change(Snapshot):
         folder.take_over(location)
         self._update(table, batches=(*self.listing(table).batches, Batch(folder.name, rows, 0)))
 
+    def compact(self, table: Table, min_folders: int) -> None:
+        """Rewrite the small folders of ``table`` as one, if there are ``min_folders`` of them."""
+        batches = self.listing(table).batches
+        small = [batch for batch in batches if batch.rows < SMALL_BATCH_ROWS]
+        if len(small) >= min_folders:
+            large = tuple(batch for batch in batches if batch not in small)
+            self._update(table, batches=large + self._write(table, self._scan(table, small)))
+
     def clear(self, table: Table) -> None:
         """Empty ``table``, keeping its schema."""
         self._update(table, batches=(), patch=())

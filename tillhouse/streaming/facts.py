@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, FACT
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT
 from tillhouse.operators.constraints import enforce
 from tillhouse.operators.inserting import insert_ignore
 from tillhouse.plans.star import with_branch_key, with_date_key, with_key
@@ -20,14 +20,14 @@ from tillhouse.warehouse.mart import catch_up_mart
 def stream_facts(
     feed: DataFrame, warehouse: TableStore, every: str | None = None, with_mart: bool = True
 ) -> StreamingQuery:
-    """Load a stream of feed rows and, ``with_mart``, recompute the weeks that each batch touches."""
+    """Load a stream of feed rows and, ``with_mart``, recompute the weeks each batch touches."""
 
     def load(store: TableStore, deliveries: DataFrame) -> None:
         load_deliveries(store, deliveries)
         if with_mart:
             catch_up_mart(store)
 
-    return start_stream("facts", feed, warehouse, load, every)
+    return start_stream("facts", feed, warehouse, load, every, (FACT, DIM_DATE, FEED_QUARANTINE))
 
 
 def load_deliveries(warehouse: TableStore, deliveries: DataFrame) -> int:
@@ -44,9 +44,11 @@ def load_deliveries(warehouse: TableStore, deliveries: DataFrame) -> int:
 
         with scratch_table(change.spark, rows.withColumn("status", status)) as judged:
             valid, invalid = judged.where("status IS NULL"), judged.where("status IS NOT NULL")
+            # Counting the stored days in keeps the calendar free of gaps between batches.
+            days = valid.select("sale_date").union(change.read(DIM_DATE).select("full_date"))
             run_together(
                 change.spark,
-                lambda: add_days(change, valid),
+                lambda: add_days(change, days),
                 lambda: insert_ignore(change, FEED_QUARANTINE, invalid),
             )
             columns = [column for column in FACT.columns if column != FACT.surrogate]

@@ -48,10 +48,10 @@ def stream_pairs(
             lines.select(*WAITING_LINES.columns, F.lit(False).alias("is_header")),
         ]
     )
-    return start_stream("pairs", arrivals, store, _pair_arrivals, every)
+    return start_stream("pairs", arrivals, store, _pair_up, every, (KNOWN_HEADERS, PAIRED_LINES))
 
 
-def _pair_arrivals(store: TableStore, arrivals: DataFrame) -> None:
+def _pair_up(store: TableStore, arrivals: DataFrame) -> None:
     with store.change() as change:
         insert_ignore(change, KNOWN_HEADERS, arrivals.where("is_header"))
         headers = change.read(KNOWN_HEADERS)

@@ -38,7 +38,9 @@ def merge_catalogue(store: TableStore, products: DataFrame) -> None:
     _merge_newer(store, products.withColumn("delta_id", F.lit(None).cast(ID)))
 
 
-def stream_products(deltas: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def stream_products(
+    deltas: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Merge a stream of product versions. Incomplete ones and negative prices are ignored."""
 
     def merge(target: TableStore, versions: DataFrame) -> None:

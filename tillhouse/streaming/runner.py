@@ -1,13 +1,17 @@
 """Starting a stream whose batches are applied to a table store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.model.table import Table
+from tillhouse.sources.layers import compact_tables
 from tillhouse.sources.scratch import scratch_table
 from tillhouse.sources.store import TableStore
 
+MAX_SMALL_FOLDERS = 32
+
 
 def start_stream(
     name: str,
@@ -15,12 +19,13 @@ def start_stream(
     store: TableStore,
     apply_batch: Callable[[TableStore, DataFrame], None],
     every: str | None = None,
+    appends_to: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Apply each batch of ``stream`` to ``store``, going on from where ``name`` last stopped.
 
     With an interval such as ``"1 minute"`` the query runs until it is stopped. Without one it ends
     after the files that have arrived so far. Progress is kept inside the store, with the tables
-    that it describes.
+    that it describes. The tables that it ``appends_to`` are compacted from time to time.
 
     Each batch is written down first. ``apply_batch`` can then use it many times without rerunning
     the stream's plan, and Spark knows its size when deciding whether to broadcast it.
@@ -29,6 +34,7 @@ def start_stream(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with scratch_table(store.spark, batch) as rows:
             apply_batch(store, rows)
+        compact_tables(store, appends_to, MAX_SMALL_FOLDERS)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

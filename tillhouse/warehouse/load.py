@@ -22,7 +22,7 @@ from tillhouse.model.branch import (
 from tillhouse.model.table import Table, TableSource
 from tillhouse.model.warehouse import DIM_BRANCH, DIM_CUSTOMER, DIM_PRODUCT, FACT, STAR_TABLES
 from tillhouse.operators.constraints import enforce
-from tillhouse.operators.joins import unused_by
+from tillhouse.operators.joins import join_summary
 from tillhouse.plans.sales import sale_facts
 from tillhouse.plans.star import with_branch_code, with_branch_key, with_date_key, with_key
 from tillhouse.session import run_for_each, run_together
@@ -146,7 +146,8 @@ def add_facts(change: Change, sales: DataFrame, lines: DataFrame, match: Match)
         lines = lines.join(stored, list(FACT.key), "left_anti")
     lines = with_key(lines, change, DIM_PRODUCT, "list_price")
     if match is Match.SALE_PRODUCT:
-        lines = unused_by(lines, stored, ["sale_id", "product_key"])
+        seen = stored.select("sale_id", "product_key").distinct()
+        lines = join_summary(lines, seen, seen.columns, "left_anti")
 
     # Customers are looked up once per header rather than once per line.
     headers = with_key(with_branch_key(sales, change), change, DIM_CUSTOMER)
@@ -165,6 +166,8 @@ def _add_all_dimensions(
     change: Change, source: TableSource, first_branches: Sequence[str]
 ) -> list[int]:
     """Extend the five dimensions; the counts come in the order of :class:`LoadCounts`."""
+    for table in STAR_TABLES:
+        change.create(table)
     rows = {table: source.read(table) for table in CHAIN_TABLES}
     branches_and_days = run_together(
         change.spark,

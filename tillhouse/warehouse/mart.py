@@ -18,7 +18,7 @@ from tillhouse.operators.groups import union_all
 from tillhouse.operators.ordering import in_one_run
 from tillhouse.plans.sales import sale_orders
 from tillhouse.plans.star import with_branch_code, with_branch_key, with_sale_date
-from tillhouse.plans.weekly import weekly_measures, weeks_touched
+from tillhouse.plans.weekly import measures_of_facts, measures_of_orders, weeks_touched
 from tillhouse.sources.store import Change, Snapshot, TableStore
 from tillhouse.warehouse.dimensions import add_branches
 from tillhouse.warehouse.load import LoadCounts, Match, incremental_load
@@ -134,14 +134,12 @@ def mart_with_new_facts(star: Snapshot, since: Snapshot) -> DataFrame:
 
 
 def _stored_measures(star: TableSource, wanted_days: Column) -> DataFrame:
-    facts = with_sale_date(star.read(FACT), star).where(wanted_days)
-    return weekly_measures(facts, "branch_key", "customer_key")
+    return measures_of_facts(with_sale_date(star.read(FACT), star).where(wanted_days))
 
 
 def _source_measures(change: Change, source: TableSource, wanted_days: Column) -> DataFrame:
     add_branches(change, source.read(BRANCH_SALE))
-    orders = sale_orders(source).where(wanted_days)
-    return with_branch_key(weekly_measures(orders, "branch_code", "customer_id"), change)
+    return with_branch_key(measures_of_orders(sale_orders(source).where(wanted_days)), change)
 
 
 def _missing_weeks(mondays: DataFrame, stored: DataFrame) -> DataFrame:

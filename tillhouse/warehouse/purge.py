@@ -55,5 +55,6 @@ def retire_from_catalogue(
         DIM_PRODUCT: with_branch_key(products, warehouse),
         DIM_CATEGORY: with_branch_key(categories, warehouse),
     }
-    refused = delete_rows(warehouse, STAR_TABLES, requests)[DIM_PRODUCT].where("outcome = 'refused'")
+    verdicts = delete_rows(warehouse, STAR_TABLES, requests)
+    refused = verdicts[DIM_PRODUCT].where("outcome = 'refused'")
     return with_branch_code(refused, warehouse).select(*PRODUCT_KEY, "reference_count")
