@@ -28,7 +28,9 @@ def as_rows(spark, baskets):
 
 def brute_force(baskets, size):
     return Counter(
-        (code, chosen) for (code, _), items in baskets.items() for chosen in combinations(items, size)
+        (code, chosen)
+        for (code, _), items in baskets.items()
+        for chosen in combinations(items, size)
     )
 
 

@@ -37,7 +37,8 @@ def test_new_rows_are_judged_against_old_ones_but_old_faults_are_not_reported(sp
     def sales(*pairs):
         return frame(spark, SALE, [(*pair, "2025-01-01", "1", *AUDIT) for pair in pairs])
 
-    old = {CUSTOMER: frame(spark, CUSTOMER, [(1, "A", *AUDIT)]), SALE: sales((1, 1), (2, 7), (2, 7))}
+    customers = frame(spark, CUSTOMER, [(1, "A", *AUDIT)])
+    old = {CUSTOMER: customers, SALE: sales((1, 1), (2, 7), (2, 7))}
     found = violations({SALE: sales((1, 1), (3, 1), (4, 8))}, old.get)
     assert values(found, "constraint", "example") == [("foreign_key", "8"), ("unique", "1")]
 

@@ -24,12 +24,13 @@ def test_forecast_beats_the_baseline_on_held_out_weeks(spark, large_dir):
         large_dir,
         weeks,
         """
-        SELECT count(*), count(*) FILTER (actual_revenue <> actual OR abs(baseline_revenue - base) > 1e-6),
+        SELECT count(*),
+               count(*) FILTER (actual_revenue <> actual OR abs(baseline_revenue - base) > 1e-6),
                sum(abs(baseline_revenue - actual)), sum(abs(forecast_revenue - actual))
         FROM (
             SELECT result.*,
-                   coalesce(sum(line_amount) FILTER (sale_date - week_start_date BETWEEN 0 AND 6), 0)
-                       AS actual,
+                   coalesce(sum(line_amount)
+                            FILTER (sale_date - week_start_date BETWEEN 0 AND 6), 0) AS actual,
                    sum(line_amount) FILTER (DATE '2025-11-03' - sale_date BETWEEN 1 AND 56) / 8
                        AS base
             FROM result JOIN facts USING (branch_code) GROUP BY ALL
@@ -143,7 +144,8 @@ def test_recommendations_are_complete_and_beat_plain_popularity(spark, large_dir
             SELECT branch_code, customer_id, product_id, min(sale_date) < '2025-10-01' AS is_known
             FROM facts GROUP BY ALL
         ), popular AS (
-            SELECT branch_code, product_id, count(*) AS buyers FROM bought WHERE is_known GROUP BY ALL
+            SELECT branch_code, product_id, count(*) AS buyers
+            FROM bought WHERE is_known GROUP BY ALL
         ), candidates AS (
             SELECT branch_code, customer_id, product_id, is_known IS FALSE AS is_hit,
                    row_number() OVER (PARTITION BY branch_code, customer_id

@@ -57,15 +57,25 @@ def test_group_totals_equal_a_plain_window(skewed):
     assert values(result, *skewed.columns, "lowest", "size") == values(expected)
 
 
-def test_first_and_last_per_key_put_nulls_before_values_and_keep_whole_rows(spark):
-    rows = [("a", None, 9, None), ("a", 1, 1, "x"), ("a", 1, 2, "y"), (None, 5, 3, "z")]
-    versions = frame(spark, "key string, time bigint, id bigint, label string", rows * 2)
-    assert values(groups.first_per_key(versions, ["key"], "time", "id")) == [rows[3], rows[0]]
-    assert values(groups.last_per_key(versions, ["key"], "time", "id")) == [rows[3], rows[2]]
+@pytest.mark.parametrize("order", [["time"], ["time", "id"]])
+def test_first_and_last_per_key_put_nulls_before_values_and_keep_whole_rows(spark, order):
+    first, middle, last = ("a", None, 9, None), ("a", 1, 2, "x"), ("a", 2, 1, None)
+    alone = (None, None, 3, "z")
+    shape = "key string, time bigint, id bigint, label string"
+    versions = frame(spark, shape, [middle, first, last, alone] * 2)
+    assert values(groups.first_per_key(versions, ["key"], *order)) == [alone, first]
+    assert values(groups.last_per_key(versions, ["key"], *order)) == [alone, last]
+
+
+def test_later_order_columns_break_ties(spark):
+    versions = frame(spark, "key string, time bigint, id bigint", [("a", 1, n) for n in (2, 3, 1)])
+    assert values(groups.first_per_key(versions, ["key"], "time", "id")) == [("a", 1, 1)]
+    assert values(groups.last_per_key(versions, ["key"], "time", "id")) == [("a", 1, 3)]
 
 
 def test_as_of_join_takes_the_version_in_force_and_keeps_every_row(spark):
-    prices = frame(spark, "id bigint, day date, price int", [(1, "2025-01-02", 5), (1, "2025-01-04", 6)])
+    changes = [(1, "2025-01-02", 5), (1, "2025-01-04", 6)]
+    prices = frame(spark, "id bigint, day date, price int", changes)
     expected = [
         (None, "2025-01-05", None),
         (1, None, None),

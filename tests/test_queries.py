@@ -13,8 +13,10 @@ BUILD_STORES = {
     "branch_scan",
     "create_tables",
     "delete_cascade",
+    "fact_slice",
     "full_load",
     "load_bridge",
+    "mart_evict",
     "reconcile_layers",
     "recovery_drill",
     "restore_branch",

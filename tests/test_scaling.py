@@ -48,7 +48,8 @@ def hot(spark):
     ids=["summary", "not_stored", "as_of"],
 )
 def test_hot_key_is_split_even_against_an_aggregated_side(as_if_huge, hot, join):
-    joined = join(hot, hot.groupBy("key").agg(F.min("day").alias("since"), F.max("id").alias("top")))
+    summary = hot.groupBy("key").agg(F.min("day").alias("since"), F.max("id").alias("top"))
+    joined = join(hot, summary)
     joined.collect()
     assert "skew=true" in plan_of(joined)
 
@@ -74,4 +75,5 @@ def test_fact_slice_prunes_months_and_pushes_the_branch_down(warehouse):
 def test_order_totals_read_only_the_columns_they_use(spark, sample_dir):
     revenue = sale_orders(DataFolder(spark, sample_dir)).agg(F.sum("line_amount"))
     scan = re.search(rf"{BRANCH_SALE_ITEM.name}.*?ReadSchema: (\S+)", plan_of(revenue), re.DOTALL)
-    assert set(re.findall(r"(\w+):", scan[1])) == {"branch_code", "sale_id", "product_id", "line_amount"}
+    columns = set(re.findall(r"(\w+):", scan[1]))
+    assert columns == {"branch_code", "sale_id", "product_id", "line_amount"}

@@ -76,7 +76,8 @@ def test_small_upserts_leave_the_table_in_place_until_they_add_up(spark, store):
     append(store, items(spark, range(20)))
     original = store.snapshot().listing(ITEMS).batches
     expected = dict.fromkeys(range(20), "old")
-    for ids, label, is_rewritten in (([1], "a", False), ([1, 50], "b", False), ([2, 3, 4], "c", True)):
+    upserts = [([1], "a", False), ([1, 50], "b", False), ([2, 3, 4], "c", True)]
+    for ids, label, is_rewritten in upserts:
         with store.change() as change:
             assert change.upsert(ITEMS, items(spark, ids, label)) == len(ids)
         expected |= dict.fromkeys(ids, label)

@@ -76,7 +76,9 @@ def test_lines_wait_for_their_header_across_restarts(run, store):
     def arrival(sale_ids, lines):
         return {
             BRANCH_SALE: [(sale, 7, "2025-01-01", "1", *AUDIT, "west") for sale in sale_ids],
-            BRANCH_SALE_ITEM: [(n, sale, 1, "1", "1", "1", *AUDIT, code) for code, sale, n in lines],
+            BRANCH_SALE_ITEM: [
+                (line, sale, 1, "1", "1", "1", *AUDIT, code) for code, sale, line in lines
+            ],
         }
 
     first = arrival([1], [("west", 1, 10), ("west", 2, 20), ("east", 1, 30)])

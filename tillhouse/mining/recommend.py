@@ -4,12 +4,12 @@ A customer is taken to pick a shelf, either a favourite category or the shop at
 product on it by popularity. A product's score is how likely that makes it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.model.branch import CUSTOMER_KEY, PRODUCT_KEY
-from tillhouse.operators.groups import top_per_key
-from tillhouse.operators.joins import not_stored
+from tillhouse.operators.groups import top_per_key, union_all
+from tillhouse.operators.joins import not_stored, with_flag
 from tillhouse.operators.ordering import number_rows
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
@@ -20,7 +20,7 @@ WHOLE_SHOP = "all"
 
 FAVOURITE_CATEGORIES = 3
 # The shop at large weighs as much as this many products bought from one category.
-WHOLE_SHOP_WEIGHT = 8.0
+WHOLE_SHOP_WEIGHT = 8
 RANKS_PER_ROW = 1024
 
 
@@ -31,78 +31,96 @@ def recommend(facts: DataFrame, links: DataFrame, count: int = 10) -> DataFrame:
     work per customer constant; those who have bought most of that are served from further back.
     """
     siblings = F.count("*").over(Window.partitionBy(*PRODUCT_KEY))
-    places = links.select(
+    shelved = links.select(
         *PRODUCT_KEY, F.expr("string(category_id) AS shelf"), (1 / siblings).alias("share")
     )
     bought, places = run_together(
         facts.sparkSession,
         lambda: materialize(facts.select(*PURCHASE_KEY).distinct()),
-        lambda: materialize(places),
+        lambda: materialize(shelved),
     )
     popularity = materialize(bought.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("buyers")))
     fronts = materialize(_shelf_fronts(popularity, places, depth=2 * count))
 
-    scored = (
-        _tastes(bought, places)
-        .join(fronts, SHELF_KEY)
-        .groupBy(*PURCHASE_KEY)
-        .agg(F.sum(F.col("taste") * F.col("appeal")).alias("score"))
-        .join(bought, PURCHASE_KEY, "left_anti")
+    on_show = with_flag(bought, fronts.select(*PRODUCT_KEY).distinct(), PRODUCT_KEY, "is_on_show")
+    owners = on_show.groupBy(*CUSTOMER_KEY).agg(
+        F.count("*").alias("owned"),
+        F.collect_list(F.when(F.col("is_on_show"), F.col("product_id"))).alias("owned_on_show"),
     )
-    # Rounding makes ties independent of the order in which the terms were added.
-    best = top_per_key(scored, CUSTOMER_KEY, [F.round("score", 12).desc(), "product_id"], count)
-    best = materialize(best.select(*CUSTOMER_KEY, "position", "product_id"))
-    return best.unionByName(_top_up(best, bought, popularity, count))
+    best = F.slice(F.array_except("offers", "owned_on_show"), 1, count).alias("best")
+    lists = _offers(_tastes(bought, places), fronts).join(owners, CUSTOMER_KEY)
+    lists = materialize(lists.select(*CUSTOMER_KEY, "owned", best))
+
+    listed = lists.select(*CUSTOMER_KEY, F.posexplode("best").alias("index", "product_id"))
+    listed = listed.selectExpr(*CUSTOMER_KEY, "index + 1 AS position", "product_id")
+    return listed.union(_top_up(lists.where(F.size("best") < count), bought, popularity, count))
 
 
 def _shelf_fronts(popularity: DataFrame, places: DataFrame, depth: int) -> DataFrame:
-    """The most bought products of each shelf, with their share of it as ``appeal``."""
-    in_categories = places.join(popularity, PRODUCT_KEY)
-    stock = in_categories.selectExpr(*PRODUCT_KEY, "shelf", "share * buyers AS weight").union(
-        popularity.select(*PRODUCT_KEY, F.lit(WHOLE_SHOP), F.col("buyers").cast("double"))
-    )
-    totals = stock.groupBy(*SHELF_KEY).agg(F.sum("weight").alias("total"))
-    fronts = top_per_key(stock, SHELF_KEY, [F.desc("weight"), "product_id"], depth)
-    return fronts.join(totals, SHELF_KEY).selectExpr(
-        *SHELF_KEY, "product_id", "weight / total AS appeal"
+    """The most bought products of each shelf, with their share of it and of the whole shop."""
+    at_large = popularity.withColumns({"shelf": F.lit(WHOLE_SHOP), "share": F.lit(1.0)})
+    stock = union_all([places.join(popularity, PRODUCT_KEY), at_large])
+    stock = stock.withColumn("weight", F.col("share") * F.col("buyers"))
+    shops = popularity.groupBy("branch_code").agg(F.sum("buyers").alias("in_shop"))
+    return (
+        top_per_key(stock, SHELF_KEY, [F.desc("weight"), "product_id"], depth)
+        .join(stock.groupBy(*SHELF_KEY).agg(F.sum("weight").alias("on_shelf")), SHELF_KEY)
+        .join(shops, "branch_code")
+        .selectExpr(
+            *SHELF_KEY, "product_id", "weight / on_shelf AS of_shelf", "buyers / in_shop AS of_shop"
+        )
     )
 
 
 def _tastes(bought: DataFrame, places: DataFrame) -> DataFrame:
-    """Each customer's shelves, with the number of products they bought there as ``taste``."""
-    per_shelf = bought.join(places, PRODUCT_KEY).groupBy(*CUSTOMER_KEY, "shelf")
+    """Each customer's favourite shelves with their ``taste`` for them, and the shop at large."""
+    per_shelf = bought.join(places, PRODUCT_KEY, "left").groupBy(*CUSTOMER_KEY, "shelf")
+    # Rounding makes ties independent of the order in which the shares were added.
     tastes = per_shelf.agg(F.round(F.sum("share"), 6).alias("taste"))
-    favourites = top_per_key(tastes, CUSTOMER_KEY, [F.desc("taste"), "shelf"], FAVOURITE_CATEGORIES)
-    everyone = bought.select(*CUSTOMER_KEY).distinct()
-    at_large = everyone.select(*CUSTOMER_KEY, F.lit(WHOLE_SHOP), F.lit(WHOLE_SHOP_WEIGHT))
-    return favourites.drop("position").union(at_large)
+    shelves = F.collect_list(F.when(F.isnotnull("shelf"), F.struct("taste", "shelf")))
+    favourites = F.slice(F.sort_array(shelves, asc=False), 1, FAVOURITE_CATEGORIES)
+    at_large = F.struct(F.lit(0.0).alias("taste"), F.lit(WHOLE_SHOP).alias("shelf"))
+    chosen = tastes.groupBy(*CUSTOMER_KEY).agg(F.array_append(favourites, at_large).alias("chosen"))
+    return chosen.select(*CUSTOMER_KEY, F.inline("chosen"))
+
+
+def _offers(tastes: DataFrame, fronts: DataFrame) -> DataFrame:
+    """Per customer, the ids at the front of their shelves, best first."""
+
+    def scored(product: Column) -> Column:
+        score = F.col("taste") * product.of_shelf + WHOLE_SHOP_WEIGHT * product.of_shop
+        return F.struct((-score).alias("rank"), product.product_id.alias("product_id"))
+
+    front = F.collect_list(F.struct("product_id", "of_shelf", "of_shop")).alias("front")
+    ranked = F.sort_array(F.flatten(F.collect_list(F.transform("front", scored))))
+    return (
+        tastes.join(materialize(fronts.groupBy(*SHELF_KEY).agg(front)), SHELF_KEY)
+        .groupBy(*CUSTOMER_KEY)
+        .agg(ranked["product_id"].alias("offers"))
+    )
 
 
-def _top_up(best: DataFrame, bought: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Fill short lists with the most popular remaining products.
+def _top_up(short: DataFrame, bought: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """Fill ``short`` lists with the most popular remaining products.
 
     Someone who has bought n products finds ``count`` others among the n + ``count`` most popular,
     so the search is complete although its work grows only with the purchases.
     """
-    tally = bought.selectExpr(*CUSTOMER_KEY, "1 AS owned", "0 AS listed").union(
-        best.selectExpr(*CUSTOMER_KEY, "0", "1")
-    )
-    tally = tally.groupBy(*CUSTOMER_KEY).agg(*(F.sum(c).alias(c) for c in ("owned", "listed")))
     ranked = number_rows(popularity, ["branch_code", F.desc("buyers"), "product_id"], "rank")
     first_ranks = ranked.groupBy("branch_code").agg(F.min("rank").alias("first"))
 
     # The ranks are listed in two steps, so that one customer's millions spread over many tasks.
     offers = (
-        tally.where(F.col("listed") < count)
-        .join(F.broadcast(first_ranks), "branch_code")
+        short.join(F.broadcast(first_ranks), "branch_code")
         .withColumn("last", F.col("first") + F.col("owned") + (count - 1))
         .withColumn("start", F.explode(F.sequence("first", "last", F.lit(RANKS_PER_ROW))))
         .repartition(*CUSTOMER_KEY, "start")
         .withColumn("stop", F.least("last", F.col("start") + (RANKS_PER_ROW - 1)))
-        .select(*CUSTOMER_KEY, "listed", F.explode(F.sequence("start", "stop")).alias("rank"))
+        .select(*CUSTOMER_KEY, "best", F.explode(F.sequence("start", "stop")).alias("rank"))
         .join(ranked, ["branch_code", "rank"])
+        .where("NOT array_contains(best, product_id)")
     )
-    fresh = not_stored(materialize(offers), bought.union(best.select(*PURCHASE_KEY)), PURCHASE_KEY)
-    position = (F.col("listed") + F.col("position")).cast("int").alias("position")
+    fresh = not_stored(materialize(offers), bought, PURCHASE_KEY)
     filled = top_per_key(fresh, CUSTOMER_KEY, ["rank"], count)
-    return filled.select(*CUSTOMER_KEY, position, "product_id").where(F.col("position") <= count)
+    filled = filled.selectExpr(*CUSTOMER_KEY, "size(best) + position AS position", "product_id")
+    return filled.where(F.col("position") <= count)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 1024
+LOWEST_BIGINT = -(2**63)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,9 +29,13 @@ def _pick(
     rows: DataFrame, keys: Sequence[str], choose: Callable, order: Sequence[Column | str]
 ) -> DataFrame:
     """An aggregate instead of a window, so each task passes on one candidate per key."""
-    others = F.struct(*(column for column in rows.columns if column not in keys))
-    chosen = rows.groupBy(*keys).agg(choose(others, F.struct(*order)).alias("_chosen"))
-    return chosen.select(*keys, "_chosen.*")
+    others = [column for column in rows.columns if column not in keys]
+    if [kind for _, kind in rows.select(*order).dtypes] == ["bigint"]:
+        # Without structs, Spark can aggregate numbers and dates in a hash table and skip the sort.
+        rank = F.coalesce(*order, F.lit(LOWEST_BIGINT))
+        return rows.groupBy(*keys).agg(*(choose(column, rank).alias(column) for column in others))
+    chosen = choose(F.struct(*others), F.struct(*order)).alias("_chosen")
+    return rows.groupBy(*keys).agg(chosen).select(*keys, "_chosen.*")
 
 
 def top_per_key(

@@ -78,7 +78,7 @@ def with_members(rows: DataFrame, star: TableSource, *dimensions: Table) -> Data
 
 def described_facts(star: TableSource, facts: DataFrame | None = None) -> DataFrame:
     """Stored facts, by default all, with their branch code, date, ids and names."""
-    facts = star.read(FACT) if facts is None else facts
+    facts = star.read(FACT) if facts is None else facts.select(*FACT.columns)
     named = with_members(facts, star, DIM_CUSTOMER, DIM_PRODUCT)
     dated = with_sale_date(with_branch_code(named, star), star)
     return dated.withColumnRenamed("sale_date", "full_date")

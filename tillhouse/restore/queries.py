@@ -15,9 +15,11 @@ from tillhouse.model.incoming import RESTORE_REQUEST
 from tillhouse.model.period import Period
 from tillhouse.model.warehouse import RESTORE_LOG
 from tillhouse.operators.groups import union_all
+from tillhouse.plans import star
 from tillhouse.plans.records import list_records
 from tillhouse.plans.sales import known_links, sale_facts
 from tillhouse.restore import by_id, by_name, clearing, log, losses, recovery, requests
+from tillhouse.restore.rebuild import find_branch_key
 from tillhouse.sources.branches import BranchFolders, BranchStore, OneBranch
 from tillhouse.sources.parquet import DataFolder
 from tillhouse.sources.scratch import scratch_location
@@ -27,6 +29,15 @@ from tillhouse.warehouse.queries import YEAR_TO_DATE
 DRILL_DAY = Period(date(2025, 6, 23), date(2025, 6, 23))
 
 
+def fact_slice(
+    spark: SparkSession, data_dir: str, branch_code: str = "west", period: Period = YEAR_TO_DATE
+) -> DataFrame:
+    """Load the warehouse, and return the facts that a restore of this branch and period reads."""
+    stored = scratch_warehouse(spark, DataFolder(spark, data_dir)).snapshot()
+    facts = star.fact_slice(stored, find_branch_key(stored, branch_code), period)
+    return star.described_facts(stored, facts).select(*star.FACT_COLUMNS)
+
+
 def restore_branch(
     spark: SparkSession, data_dir: str, branch_code: str = "west", period: Period = YEAR_TO_DATE
 ) -> DataFrame:

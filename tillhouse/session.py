@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip a join's sorts once its smaller side is known to come in partitions of at most this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # No sale is too late to count, so streaming state never expires and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,5 +1,7 @@
 """Loading delivered sale lines into the warehouse as they arrive."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from tillhouse.plans.star import with_branch_key, with_date_key, with_key
 from tillhouse.quality.feed import FEED_QUARANTINE, line_problem, with_copies
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import scratch_table
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import Change, TableStore
 from tillhouse.streaming.runner import start_stream
 from tillhouse.warehouse.dimensions import add_days
 from tillhouse.warehouse.mart import catch_up_mart
@@ -36,23 +38,41 @@ def load_deliveries(warehouse: TableStore, deliveries: DataFrame) -> int:
     A stream never sees a row again, so invalid deliveries are quarantined with their reason. Both
     tables skip keys that they already hold, which makes a replayed batch harmless.
     """
-    with warehouse.change() as change:
-        rows = with_branch_key(with_copies(deliveries), change, how="left")
-        rows = with_key(rows, change, DIM_CUSTOMER, how="left")
-        rows = with_key(rows, change, DIM_PRODUCT, "list_price", how="left")
-        status = line_problem(*map(F.isnotnull, ("branch_key", "customer_key", "product_key")))
-
-        with scratch_table(change.spark, rows.withColumn("status", status)) as judged:
-            valid, invalid = judged.where("status IS NULL"), judged.where("status IS NOT NULL")
-            # Counting the stored days in keeps the calendar free of gaps between batches.
-            days = valid.select("sale_date").union(change.read(DIM_DATE).select("full_date"))
-            run_together(
-                change.spark,
-                lambda: add_days(change, days),
-                lambda: insert_ignore(change, FEED_QUARANTINE, invalid),
-            )
-            columns = [column for column in FACT.columns if column != FACT.surrogate]
-            facts = with_date_key(valid, change).select("feed_id", *columns)
-            added = insert_ignore(change, FACT, facts, "feed_id")
+    with warehouse.change() as change, _judged(change, with_copies(deliveries)) as judged:
+        added, _ = run_together(
+            change.spark,
+            lambda: _add_valid(change, judged),
+            lambda: insert_ignore(change, FEED_QUARANTINE, judged.where("status IS NOT NULL")),
+        )
         enforce(change)
     return added
+
+
+def retry_quarantined(warehouse: TableStore) -> int:
+    """Load the quarantined deliveries whose branch, customer and product have since become known.
+
+    The others stay in quarantine, under the reason that applies now. Returns the new facts' number.
+    """
+    with warehouse.change() as change, _judged(change, change.read(FEED_QUARANTINE)) as judged:
+        added = _add_valid(change, judged)
+        change.replace(FEED_QUARANTINE, judged.where("status IS NOT NULL"))
+        enforce(change)
+    return added
+
+
+def _judged(change: Change, deliveries: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The deliveries with their surrogate keys, and a ``status`` that is null for valid ones."""
+    rows = with_branch_key(deliveries, change, how="left")
+    rows = with_key(rows, change, DIM_CUSTOMER, how="left")
+    rows = with_key(rows, change, DIM_PRODUCT, "list_price", how="left")
+    status = line_problem(*map(F.isnotnull, ("branch_key", "customer_key", "product_key")))
+    return scratch_table(change.spark, rows.withColumn("status", status))
+
+
+def _add_valid(change: Change, judged: DataFrame) -> int:
+    valid = judged.where("status IS NULL")
+    # Counting the stored days in keeps the calendar free of gaps between batches.
+    add_days(change, valid.select("sale_date").union(change.read(DIM_DATE).select("full_date")))
+    columns = [column for column in FACT.columns if column != FACT.surrogate]
+    facts = with_date_key(valid, change).select("feed_id", *columns)
+    return insert_ignore(change, FACT, facts, "feed_id")

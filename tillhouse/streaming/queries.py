@@ -1,11 +1,15 @@
-"""Streams over the files of a data folder, run until they have caught up."""
+"""The feed's jobs, run over the files of a data folder until they have caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model.incoming import SALE_FEED
+from tillhouse.changes.members import insert_members
+from tillhouse.model.incoming import CUSTOMER_DELTA, PRODUCT_DELTA, SALE_FEED
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, FACT
+from tillhouse.plans.star import FACT_COLUMNS, described_facts
 from tillhouse.sources.parquet import DataFolder
 from tillhouse.sources.store import TableStore
-from tillhouse.streaming import health
+from tillhouse.streaming import facts, health
+from tillhouse.warehouse.load import load_dimensions
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,3 +17,16 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, store = DataFolder(spark, data_dir).read_stream(SALE_FEED), TableStore.temporary(spark)
     health.stream_feed_health(feed, store).awaitTermination()
     return store.read(health.FEED_HEALTH)
+
+
+def retry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts won back from quarantine once the delivered customers and products are loaded."""
+    source, warehouse = DataFolder(spark, data_dir), TableStore.temporary(spark)
+    deltas = {DIM_CUSTOMER: source.read(CUSTOMER_DELTA), DIM_PRODUCT: source.read(PRODUCT_DELTA)}
+    load_dimensions(source, warehouse, list(deltas))
+    facts.load_deliveries(warehouse, source.read(SALE_FEED))
+    last_key = warehouse.snapshot().last_key(FACT)
+    insert_members(warehouse, deltas)
+    facts.retry_quarantined(warehouse)
+    star = warehouse.snapshot()
+    return described_facts(star, star.read_after(FACT, last_key)).select(*FACT_COLUMNS)

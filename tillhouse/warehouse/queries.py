@@ -114,9 +114,13 @@ def delete_cascade(
 
 def mart_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the weekly sales mart over all dates."""
-    source, warehouse = DataFolder(spark, data_dir), TableStore.temporary(spark)
-    all_dates = Period.spanning(source.read(BRANCH_SALE), "sale_date")
-    mart.refresh_mart(warehouse, all_dates, source=source)
+    return mart.read_mart(_mart_of_all_dates(DataFolder(spark, data_dir)).snapshot())
+
+
+def mart_evict(spark: SparkSession, data_dir: str, period: Period = YEAR_TO_DATE) -> DataFrame:
+    """The mart of all dates after the weeks that lie wholly inside ``period`` are removed."""
+    warehouse = _mart_of_all_dates(DataFolder(spark, data_dir))
+    mart.evict_weeks(warehouse, period)
     return mart.read_mart(warehouse.snapshot())
 
 
@@ -128,3 +132,10 @@ def mart_dim_week(spark: SparkSession, data_dir: str, first: Period = YEAR_TO_DA
             mart.add_weeks(change, period)
     is_new = F.col("week_key") > change.before.last_key(DIM_WEEK)
     return warehouse.read(DIM_WEEK).withColumn("is_new", is_new)
+
+
+def _mart_of_all_dates(source: DataFolder) -> TableStore:
+    warehouse = TableStore.temporary(source.spark)
+    all_dates = Period.spanning(source.read(BRANCH_SALE), "sale_date")
+    mart.refresh_mart(warehouse, all_dates, source=source)
+    return warehouse
