@@ -31,8 +31,10 @@ def test_load_report_and_restore(spark, shop, tmp_path, capsys):
     assert "target_not_empty" in run(*restore)[1]
     assert "2024-12-30" in run("restore-log", dwh)[1]
 
-    assert run("query", "row_counts_wide", data, "--output", out)[0] == 0
-    assert values(spark.read.parquet(out), "branch_code", "sale") == [("east", 1), ("west", 5)]
+    weeks = ("query", "mart_dim_week", data, "--output", out, "--set")
+    assert run(*weeks, "last=2025-01-01") == (1, "tillhouse: mart_dim_week takes: first\n")
+    assert run(*weeks, "first=2025-01-01..2025-01-02")[0] == 0
+    assert values(spark.read.parquet(out), "week_key", "iso_week") == [(1, 1), (2, 52), (3, 2)]
 
 
 def test_every_command_is_described_in_the_help():

@@ -6,7 +6,9 @@ from tests.tables import values
 from tillhouse.errors import ConstraintViolation, WarehouseNotEmpty
 from tillhouse.model.branch import CUSTOMER, PRODUCT, PRODUCT_CATEGORY, SALE, SALE_ITEM
 from tillhouse.model.warehouse import DIM_BRANCH, DIM_DATE, FACT, STAR_TABLES
-from tillhouse.plans.star import FACT_COLUMNS, described_facts
+from tillhouse.plans.sales import sale_orders
+from tillhouse.plans.star import FACT_COLUMNS, described_facts, stored_orders
+from tillhouse.reports.timeline import calendar_rollup
 from tillhouse.warehouse.load import (
     LoadCounts,
     Match,
@@ -31,6 +33,11 @@ def test_full_load_stores_every_table_and_keeps_equal_ids_of_branches_apart(ware
     ]
 
 
+def test_reports_read_the_same_from_the_warehouse_as_from_the_branches(shop, warehouse):
+    from_warehouse, from_branches = stored_orders(warehouse), sale_orders(shop)
+    assert values(calendar_rollup(from_warehouse)) == values(calendar_rollup(from_branches))
+
+
 def test_full_load_refuses_a_loaded_warehouse(shop, warehouse):
     with pytest.raises(WarehouseNotEmpty):
         full_load(shop, warehouse)

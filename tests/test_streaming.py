@@ -8,7 +8,8 @@ from tests.shop import AUDIT, feed_row
 from tests.tables import deliver, values
 from tillhouse.model.branch import BRANCH_PRODUCT, BRANCH_SALE, BRANCH_SALE_ITEM
 from tillhouse.model.incoming import PRODUCT_DELTA, SALE_FEED
-from tillhouse.model.warehouse import DIM_DATE
+from tillhouse.model.warehouse import DIM_DATE, STAR_TABLES
+from tillhouse.quality.checks import audit
 from tillhouse.quality.feed import FEED_QUARANTINE
 from tillhouse.sources.parquet import DataFolder
 from tillhouse.streaming import facts, health, pairing, products, totals
@@ -70,6 +71,7 @@ def test_facts_take_each_line_once_and_late_ones_reopen_their_week(run, warehous
         (8, "missing_value"),
     ]
     assert warehouse.snapshot().row_count(DIM_DATE) == 15
+    assert values(audit(warehouse, STAR_TABLES)) == []
 
 
 def test_lines_wait_for_their_header_across_restarts(run, store):

@@ -4,7 +4,8 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,14 @@ STREAMS = {
     "pairs": (pairing.stream_pairs, [BRANCH_SALE, BRANCH_SALE_ITEM]),
 }
 
+# How the text of a query's setting is read, by the type of its parameter.
+PARSERS = {
+    str: str,
+    date: date.fromisoformat,
+    datetime: lambda text: datetime.fromisoformat(text).replace(tzinfo=timezone.utc),
+    Period: lambda text: Period(*map(date.fromisoformat, text.split(".."))),
+}
+
 ARGUMENTS = {
     "source": {"help": "a data folder, a folder of branch folders, or a .json of connections"},
     "warehouse": {"help": "the folder of the warehouse and its mart"},
@@ -58,6 +67,12 @@ ARGUMENTS = {
     "--edges": {"choices": [edges.value for edges in mart.Edges], "default": "clip"},
     "--force": {"action": "store_true", "help": "add to a branch that is not empty"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--set": {
+        "nargs": "+",
+        "default": (),
+        "metavar": "NAME=VALUE",
+        "help": "replace a query's default branch, date, UTC time or period (START..END)",
+    },
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
 }
 
@@ -164,7 +179,12 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made report, check or model on a data folder."""
-    return all_queries()[args.query](spark, args.data)
+    run = all_queries()[args.query]
+    kinds = {name: p.annotation for name, p in list(signature(run).parameters.items())[2:]}
+    given = dict(setting.partition("=")[::2] for setting in args.set)
+    if not given.keys() <= kinds.keys():
+        raise TillhouseError(f"{args.query} takes: {', '.join(kinds) or 'no settings'}")
+    return run(spark, args.data, **{name: PARSERS[kinds[name]](given[name]) for name in given})
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
@@ -184,7 +204,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     compact: "store",
     stream: "stream inbox store --every",
     sql: "store statement --output",
-    query: "query data --output",
+    query: "query data --set --output",
 }
 
 

@@ -21,6 +21,8 @@ WHOLE_SHOP = "all"
 FAVOURITE_CATEGORIES = 3
 # The shop at large weighs as much as this many products bought from one category.
 WHOLE_SHOP_WEIGHT = 8
+# Scores are compared this finely, so that rounding errors in their sums do not decide ties.
+SCORE_STEPS = 1e12
 RANKS_PER_ROW = 1024
 
 
@@ -89,7 +91,7 @@ def _offers(tastes: DataFrame, fronts: DataFrame) -> DataFrame:
 
     def scored(product: Column) -> Column:
         score = F.col("taste") * product.of_shelf + WHOLE_SHOP_WEIGHT * product.of_shop
-        return F.struct((-score).alias("rank"), product.product_id.alias("product_id"))
+        return F.struct(F.rint(score * -SCORE_STEPS), product.product_id.alias("product_id"))
 
     front = F.collect_list(F.struct("product_id", "of_shelf", "of_shop")).alias("front")
     ranked = F.sort_array(F.flatten(F.collect_list(F.transform("front", scored))))

@@ -59,8 +59,10 @@ def _learn_probability(examples: DataFrame) -> Column:
         F.col("bought_again").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=REGULARISATION, tol=TOLERANCE).fit(training)
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # The last digits depend on the order of the rows; without them, reruns agree exactly.
+    intercept, *weights = (round(float(w), 6) for w in (model.intercept, *model.coefficients))
+    terms = (feature * weight for feature, weight in zip(features, weights))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
 
 
 def _history(period: Period) -> Column:

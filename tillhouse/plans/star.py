@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number
 from tillhouse.model.period import Period
-from tillhouse.model.table import PRICE, Table, TableSource
+from tillhouse.model.table import AMOUNT, PRICE, Table, TableSource
 from tillhouse.model.warehouse import (
     BRIDGE,
     DIM_BRANCH,
@@ -59,12 +59,10 @@ def with_sale_date(facts: DataFrame, star: TableSource) -> DataFrame:
     return facts.join(_sale_days(star), ["date_key", "sale_month"])
 
 
-def with_key(
-    rows: DataFrame, star: TableSource, dimension: Table, *attributes: str, how: str = "inner"
-) -> DataFrame:
+def with_key(rows: DataFrame, star: TableSource, dimension: Table, *attributes: str) -> DataFrame:
     """Add the surrogate key and ``attributes`` that ``dimension`` has for each branch and id."""
     members = star.read(dimension).select(*dimension.key, dimension.surrogate, *attributes)
-    return rows.join(members, list(dimension.key), how)
+    return rows.join(members, list(dimension.key))
 
 
 def with_members(rows: DataFrame, star: TableSource, *dimensions: Table) -> DataFrame:
@@ -84,6 +82,25 @@ def described_facts(star: TableSource, facts: DataFrame | None = None) -> DataFr
     return dated.withColumnRenamed("sale_date", "full_date")
 
 
+def stored_orders(star: TableSource, facts: DataFrame | None = None) -> DataFrame:
+    """Stored facts, by default all, added up to one row per sale, as the reports take them.
+
+    The warehouse keeps no headers, so ``total_amount`` is the sum of the lines. Lines loaded at
+    different times can disagree about customer and date; the first line decides.
+    """
+    facts = with_sale_date(star.read(FACT), star) if facts is None else facts
+    orders = facts.groupBy("branch_key", "sale_id").agg(
+        F.min_by("customer_key", "sale_item_id").alias("customer_key"),
+        F.min_by("sale_date", "sale_item_id").alias("sale_date"),
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("line_amount").alias("line_amount"),
+        F.sum("line_amount").cast(AMOUNT).alias("total_amount"),
+    )
+    customers = star.read(DIM_CUSTOMER).drop("customer_name")
+    return with_branch_code(orders.join(customers, ["customer_key", "branch_key"]), star)
+
+
 def described_links(star: TableSource) -> DataFrame:
     """The bridge with the branch, ids and names of both of its ends."""
     return with_members(star.read(BRIDGE), star, DIM_PRODUCT, DIM_CATEGORY)

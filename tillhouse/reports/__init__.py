@@ -1,5 +1,6 @@
 """Reports on sales over time, on products and on customers.
 
-``orders`` arguments have one row per sale, as ``tillhouse.plans.sales.sale_orders`` returns them;
-``facts`` and ``lines`` have one row per order line.
+``orders`` arguments have one row per sale. They come from the branch tables through
+``tillhouse.plans.sales.sale_orders``, or from a warehouse through
+``tillhouse.plans.star.stored_orders``. ``facts`` and ``lines`` have one row per order line.
 """

@@ -102,15 +102,18 @@ class BranchFolders:
             if checked:
                 require_valid(staged, self.read)
             for code, counts in _rows_per_branch(staged).items():
-                with self.store(code).change() as change:
-                    for table in rows:
-                        change.create(LOCAL_TABLE_OF[table])
-                        if table.name in counts:
-                            part = staging.path(f"{table.name}/code=x{code.encode().hex().upper()}")
-                            change.adopt(LOCAL_TABLE_OF[table], part, counts[table.name])
+                self._hand_over(staging, code, {table: counts.get(table.name, 0) for table in rows})
         finally:
             staging.remove()
 
+    def _hand_over(self, staging: OwnFolder, branch_code: str, counts: Mapping[Table, int]) -> None:
+        partition = f"code=x{branch_code.encode().hex().upper()}"
+        with self.store(branch_code).change() as change:
+            for table, rows in counts.items():
+                change.create(LOCAL_TABLE_OF[table])
+                if rows:
+                    change.adopt(LOCAL_TABLE_OF[table], staging, f"{table.name}/{partition}", rows)
+
     def _open(self, branch_code: str) -> TableSource:
         store = self.store(branch_code)
         is_export = holds_plain_tables(store.folder)

@@ -1,5 +1,7 @@
 """Small file operations on whichever file system Spark itself would use for a location."""
 
+from __future__ import annotations
+
 import posixpath
 from uuid import uuid4
 
@@ -66,10 +68,10 @@ class OwnFolder(Folder):
         self.name = f"{prefix}{uuid4().hex}"
         super().__init__(spark, posixpath.join(str(parent), self.name))
 
-    def take_over(self, location: str) -> None:
-        """Become the folder now at ``location``, which must be on the same file system."""
+    def take_over(self, origin: OwnFolder, name: str) -> None:
+        """Become the subfolder ``name`` of ``origin``, which must be on the same file system."""
         self._files.mkdirs(self._at("").getParent())
-        self._rename(self._hadoop_path(location), self._at(""))
+        self._rename(origin._at(name), self._at(""))
 
     def remove(self) -> None:
         self._files.delete(self._at(""), True)

@@ -32,6 +32,7 @@ VERSIONS = "_versions"
 
 # Upserted rows are kept beside their table until they amount to this share of it.
 MAX_PATCH_SHARE = 0.2
+# Compaction leaves folders with at least this many rows alone.
 SMALL_BATCH_ROWS = 100_000_000
 CACHED_SCANS = 32
 
@@ -164,10 +165,10 @@ class Change(Snapshot):
             self._update(table, patch=written)
         return _row_count(written)
 
-    def adopt(self, table: Table, location: str, rows: int) -> None:
-        """Append a folder that this run wrote for a table without surrogate keys, by moving it."""
+    def adopt(self, table: Table, staging: OwnFolder, name: str, rows: int) -> None:
+        """Append a subfolder of ``staging`` to a table without surrogate keys, by moving it."""
         folder = self._new_folder(table)
-        folder.take_over(location)
+        folder.take_over(staging, name)
         self._update(table, batches=(*self.listing(table).batches, Batch(folder.name, rows, 0)))
 
     def compact(self, table: Table, min_folders: int) -> None:

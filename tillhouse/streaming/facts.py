@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT
-from tillhouse.operators.constraints import enforce
 from tillhouse.operators.inserting import insert_ignore
-from tillhouse.plans.star import with_branch_key, with_date_key, with_key
+from tillhouse.operators.joins import join_summary, used_by
+from tillhouse.plans.star import with_branch_key, with_date_key
 from tillhouse.quality.feed import FEED_QUARANTINE, line_problem, with_copies
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import scratch_table
@@ -35,8 +35,9 @@ def stream_facts(
 def load_deliveries(warehouse: TableStore, deliveries: DataFrame) -> int:
     """Store the first valid delivery of each unseen line as a fact, and count the new facts.
 
-    A stream never sees a row again, so invalid deliveries are quarantined with their reason. Both
-    tables skip keys that they already hold, which makes a replayed batch harmless.
+    A stream never sees a row again, so a delivery that would break a constraint is quarantined with
+    its reason instead of failing the batch. Both tables skip keys that they already hold, which
+    makes a replayed batch harmless.
     """
     with warehouse.change() as change, _judged(change, with_copies(deliveries)) as judged:
         added, _ = run_together(
@@ -44,7 +45,6 @@ def load_deliveries(warehouse: TableStore, deliveries: DataFrame) -> int:
             lambda: _add_valid(change, judged),
             lambda: insert_ignore(change, FEED_QUARANTINE, judged.where("status IS NOT NULL")),
         )
-        enforce(change)
     return added
 
 
@@ -56,17 +56,21 @@ def retry_quarantined(warehouse: TableStore) -> int:
     with warehouse.change() as change, _judged(change, change.read(FEED_QUARANTINE)) as judged:
         added = _add_valid(change, judged)
         change.replace(FEED_QUARANTINE, judged.where("status IS NOT NULL"))
-        enforce(change)
     return added
 
 
 def _judged(change: Change, deliveries: DataFrame) -> AbstractContextManager[DataFrame]:
-    """The deliveries with their surrogate keys, and a ``status`` that is null for valid ones."""
-    rows = with_branch_key(deliveries, change, how="left")
-    rows = with_key(rows, change, DIM_CUSTOMER, how="left")
-    rows = with_key(rows, change, DIM_PRODUCT, "list_price", how="left")
+    """The deliveries with their surrogate keys, and a ``status`` that is null for valid ones.
+
+    The dimensions are narrowed to the batch first, so that a small batch does not shuffle them.
+    """
+    rows = keyed = with_branch_key(deliveries, change, how="left")
+    for dimension in (DIM_CUSTOMER, DIM_PRODUCT):
+        members = used_by(change.read(dimension), keyed, dimension.key)
+        rows = join_summary(rows, members, dimension.key, "left")
     status = line_problem(*map(F.isnotnull, ("branch_key", "customer_key", "product_key")))
-    return scratch_table(change.spark, rows.withColumn("status", status))
+    rows = rows.drop("customer_name", "product_name").withColumn("status", status)
+    return scratch_table(change.spark, rows)
 
 
 def _add_valid(change: Change, judged: DataFrame) -> int:
