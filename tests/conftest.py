@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from tests.awkward import write_awkward_tables, write_empty_tables
 from tests.shop import Shop
 from tillhouse.session import build_session
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.store import TableStore
 from tillhouse.warehouse.load import scratch_warehouse
 
 pytest.register_assert_rewrite("tests.comparison")

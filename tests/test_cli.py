@@ -8,7 +8,7 @@ from tests.tables import deliver, values
 from tillhouse.cli import COMMANDS, build_parser, main
 from tillhouse.errors import TillhouseError
 from tillhouse.model.branch import CHAIN_TABLES
-from tillhouse.sources.locations import open_source, open_target
+from tillhouse.sources.locations import open_target
 
 
 def test_load_report_and_restore(spark, shop, tmp_path, capsys):
@@ -54,6 +54,11 @@ def test_connection_file_gives_each_branch_its_settings_and_hides_them(spark, tm
         open_target(spark, str(file), "east")
 
 
-def test_mistyped_source_is_an_error_rather_than_an_empty_load(spark, tmp_path):
-    with pytest.raises(TillhouseError, match="neither"):
-        open_source(spark, str(tmp_path / "nowhere"))
+@pytest.mark.parametrize(
+    "command", ["nightly TYPO STORE", "check dwh TYPO", "stream totals TYPO STORE"]
+)
+def test_mistyped_location_is_an_error_and_not_an_empty_result(spark, tmp_path, capsys, command):
+    arguments = [str(tmp_path / word) if word.isupper() else word for word in command.split()]
+    assert main(arguments) == 1
+    assert "TYPO" in capsys.readouterr().err
+    assert list(tmp_path.iterdir()) == []

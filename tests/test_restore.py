@@ -25,7 +25,7 @@ from tillhouse.restore.clearing import delete_sales
 from tillhouse.restore.recovery import recover_chain, recover_in_steps
 from tillhouse.restore.requests import judge_requests
 from tillhouse.sources.branches import BranchFolders, BranchStore, OneBranch
-from tillhouse.sources.layers import copy_tables
+from tillhouse.storage.layers import copy_tables
 from tillhouse.warehouse.load import Match, incremental_load
 
 REFUSALS = [
@@ -150,6 +150,13 @@ def test_merge_matches_name_and_price_and_links_products_it_did_not_add(warehous
     assert target.snapshot().version == 1
 
 
+@pytest.mark.parametrize(("ignore_spaces", "new_id"), [(False, 7), (True, 5)])
+def test_spaces_in_names_count_unless_ignored(warehouse, target, store, ignore_spaces, new_id):
+    fill(target, {CUSTOMER: [(5, " Pat\tO'Neil")]})
+    outcomes = preview_merge(warehouse, target, "west", FIRST_WEEK, store, ignore_spaces)
+    assert values(outcomes.where("entity = 'customer' AND old_id = 2"), "new_id") == [(new_id,)]
+
+
 def test_stopped_recovery_resumes_from_the_version_it_began_with(spark, shop, warehouse, tmp_path):
     expected = values(sale_facts(shop))
     targets = BranchFolders(spark, str(tmp_path / "branches"))

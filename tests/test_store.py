@@ -9,9 +9,9 @@ from tests.tables import frame, values
 from tillhouse.errors import ConcurrentChange, SchemaMismatch
 from tillhouse.model.table import Table
 from tillhouse.model.warehouse import LAYERS
-from tillhouse.sources import layers
-from tillhouse.sources.scratch import materialize, scratch_table, shared_folder
-from tillhouse.sources.store import TableStore
+from tillhouse.storage import layers
+from tillhouse.storage.scratch import materialize, scratch_table, shared_folder
+from tillhouse.storage.store import TableStore
 
 ITEMS = Table(
     "items", {"item_key": "bigint", "id": "bigint", "label": "string"}, ("id",), "item_key"

@@ -10,7 +10,7 @@ from tillhouse.functions.money import total
 from tillhouse.model.table import Table, TableSource
 from tillhouse.operators.groups import union_all
 from tillhouse.operators.joins import join_summary
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.store import TableStore
 
 CHANGE_MARK = Table(
     "change_mark",

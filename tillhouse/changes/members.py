@@ -10,7 +10,7 @@ from tillhouse.operators.constraints import enforce
 from tillhouse.operators.groups import first_per_key, last_per_key, union_all
 from tillhouse.plans.star import with_branch_key
 from tillhouse.session import run_for_each
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.store import TableStore
 from tillhouse.warehouse.dimensions import add_branches, add_members
 
 

@@ -8,13 +8,8 @@ from tillhouse.model.branch import PRODUCT_KEY
 from tillhouse.model.table import ID, PRICE, Table
 from tillhouse.operators.groups import last_per_key, union_all
 from tillhouse.operators.joins import join_as_of
-from tillhouse.operators.ordering import (
-    slice_in_order,
-    with_next,
-    with_previous,
-    with_running_sums,
-)
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.ordering import slice_in_order, with_next, with_previous, with_running_sums
+from tillhouse.storage.scratch import materialize
 
 PRICE_HISTORY = Table(
     "product_price_history",

@@ -21,9 +21,9 @@ from tillhouse.operators.joins import used_by
 from tillhouse.plans.sales import sale_facts
 from tillhouse.plans.star import list_members, with_branch_code
 from tillhouse.quality.feed import valid_rows
-from tillhouse.sources.layers import copy_tables
 from tillhouse.sources.parquet import DataFolder
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.layers import copy_tables
+from tillhouse.storage.store import TableStore
 from tillhouse.warehouse.load import load_dimensions
 
 # Each incoming table, and the branch table whose changes it delivers.

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from inspect import signature
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalogue import all_queries
@@ -20,11 +21,11 @@ from tillhouse.quality.checks import audit
 from tillhouse.restore import by_id, by_name, clearing, recovery
 from tillhouse.restore.log import latest_restores
 from tillhouse.session import build_session
-from tillhouse.sources import layers
 from tillhouse.sources.branches import BranchFolders, OneBranch
-from tillhouse.sources.locations import open_source, open_target
+from tillhouse.sources.locations import open_source, open_store, open_target
 from tillhouse.sources.parquet import DataFolder
-from tillhouse.sources.store import TableStore
+from tillhouse.storage import layers
+from tillhouse.storage.store import TableStore
 from tillhouse.streaming import facts, health, pairing, products, totals
 from tillhouse.warehouse import load, mart
 
@@ -66,7 +67,9 @@ ARGUMENTS = {
     "--match": {"choices": [match.value for match in load.Match], "default": "sale-product"},
     "--edges": {"choices": [edges.value for edges in mart.Edges], "default": "clip"},
     "--force": {"action": "store_true", "help": "add to a branch that is not empty"},
+    "--ignore-spaces": {"action": "store_true", "help": "match names apart from white space"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "work through a backlog in batches of this size"},
     "--set": {
         "nargs": "+",
         "default": (),
@@ -103,7 +106,7 @@ def stepwise_load(spark: SparkSession, args: Namespace) -> None:
 
 def refresh_mart(spark: SparkSession, args: Namespace) -> None:
     """Recompute the weekly mart for a period."""
-    mart.refresh_mart(TableStore(spark, args.warehouse), _period(args), mart.Edges(args.edges))
+    mart.refresh_mart(open_store(spark, args.warehouse), _period(args), mart.Edges(args.edges))
 
 
 def nightly(spark: SparkSession, args: Namespace) -> None:
@@ -113,7 +116,7 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
 
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Restore a branch for a period under its original ids."""
-    warehouse = TableStore(spark, args.warehouse)
+    warehouse = open_store(spark, args.warehouse)
     target = open_target(spark, args.target, args.branch)
     restored = by_id.restore_branch(warehouse, target, args.branch, _period(args), args.force)
     _print_counts("inserted", restored.entry.inserted)
@@ -121,37 +124,37 @@ def restore(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Restore a branch for a period by matching names."""
-    warehouse = TableStore(spark, args.warehouse)
+    warehouse = open_store(spark, args.warehouse)
     target = open_target(spark, args.target, args.branch)
-    merged = by_name.merge_branch(warehouse, target, args.branch, _period(args))
+    merged = by_name.merge_branch(warehouse, target, args.branch, _period(args), args.ignore_spaces)
     _print_counts("inserted", merged.inserted)
 
 
 def recover(spark: SparkSession, args: Namespace) -> None:
     """Restore every branch over all dates; after a stop, run it again."""
-    recovery.recover_chain(TableStore(spark, args.warehouse), BranchFolders(spark, args.folders))
+    recovery.recover_chain(open_store(spark, args.warehouse), BranchFolders(spark, args.folders))
 
 
 def drill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rehearse the loss and restore of a branch on a scratch copy."""
     branch = OneBranch(open_source(spark, args.source), args.branch)
-    warehouse = TableStore(spark, args.warehouse)
+    warehouse = open_store(spark, args.warehouse)
     return recovery.recovery_drill(warehouse, branch, args.branch, _period(args))
 
 
 def restore_log(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the newest entries of the audit log."""
-    return latest_restores(TableStore(spark, args.warehouse).read(RESTORE_LOG))
+    return latest_restores(open_store(spark, args.warehouse).read(RESTORE_LOG))
 
 
 def delete_sales(spark: SparkSession, args: Namespace) -> None:
     """Delete a stored branch's sales and lines for a period."""
-    _print_counts("deleted", clearing.delete_sales(TableStore(spark, args.store), _period(args)))
+    _print_counts("deleted", clearing.delete_sales(open_store(spark, args.store), _period(args)))
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Fail if a layer's stored rows break any declared constraint."""
-    broken = audit(TableStore(spark, args.store).snapshot(), LAYERS[args.layer]).collect()
+    broken = audit(open_store(spark, args.store).snapshot(), LAYERS[args.layer]).collect()
     if broken:
         raise ConstraintViolation(broken)
     print("all constraints hold")
@@ -159,7 +162,7 @@ def check(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge small folders, and list the folders that are no longer needed."""
-    store = TableStore(spark, args.store)
+    store = open_store(spark, args.store)
     layers.compact_tables(store, layers.existing_tables(store))
     print(*layers.unused_folders(store), sep="\n")
 
@@ -167,13 +170,14 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Process the files that have arrived in an inbox since the last run."""
     start, tables = STREAMS[args.stream]
-    streams = map(DataFolder(spark, args.inbox).read_stream, tables)
+    inbox = DataFolder(spark, args.inbox)
+    streams = [inbox.read_stream(table, args.files_per_batch) for table in tables]
     start(*streams, TableStore(spark, args.store), args.every).awaitTermination()
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Query a warehouse or a stored branch with SQL."""
-    layers.register_views(TableStore(spark, args.store))
+    layers.register_views(open_store(spark, args.store))
     return spark.sql(args.statement)
 
 
@@ -195,14 +199,14 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     refresh_mart: "warehouse start end --edges",
     nightly: "source warehouse",
     restore: "warehouse target branch start end --force",
-    merge: "warehouse target branch start end",
+    merge: "warehouse target branch start end --ignore-spaces",
     recover: "warehouse folders",
     drill: "source warehouse branch start end",
     restore_log: "warehouse",
     delete_sales: "store start end",
     check: "layer store",
     compact: "store",
-    stream: "stream inbox store --every",
+    stream: "stream inbox store --every --files-per-batch",
     sql: "store statement --output",
     query: "query data --set --output",
 }
@@ -227,7 +231,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except TillhouseError as refusal:
+    except (TillhouseError, AnalysisException) as refusal:
         print(f"tillhouse: {refusal}", file=sys.stderr)
         return 1
     if args.output:

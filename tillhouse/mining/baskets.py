@@ -12,7 +12,7 @@ from tillhouse.model.branch import PRODUCT_KEY, SALE_KEY
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.groups import union_all, with_group_totals
 from tillhouse.operators.joins import join_summary
-from tillhouse.sources.scratch import materialize
+from tillhouse.storage.scratch import materialize
 
 
 def pair_rules(baskets: DataFrame, min_together: int = 3) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import words
 from tillhouse.model.branch import PRODUCT_KEY
 from tillhouse.operators.groups import last_per_key
-from tillhouse.sources.scratch import materialize
+from tillhouse.storage.scratch import materialize
 
 # Each word is counted as if this many more products had it and lay in other categories, which
 # keeps a word seen once, such as an article number, from looking certain.

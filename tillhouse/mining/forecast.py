@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero, ratio
 from tillhouse.model.table import WEEK_AMOUNT
 from tillhouse.reports.timeline import weekly_revenue
-from tillhouse.sources.scratch import materialize
+from tillhouse.storage.scratch import materialize
 
 WEEKS_PER_YEAR = 52
 BASELINE_WEEKS = 8

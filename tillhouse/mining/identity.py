@@ -7,7 +7,7 @@ from tillhouse.functions.text import name_key
 from tillhouse.model.branch import CUSTOMER_KEY
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.groups import with_group_totals
-from tillhouse.sources.scratch import materialize
+from tillhouse.storage.scratch import materialize
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:

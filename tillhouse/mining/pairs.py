@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.branch import PRODUCT_KEY, SALE_KEY
 from tillhouse.operators.groups import top_per_key, with_group_totals
 from tillhouse.operators.joins import join_summary
-from tillhouse.sources.scratch import materialize
+from tillhouse.storage.scratch import materialize
 
 PAIR_KEY = ["branch_code", "product_a", "product_b"]
 

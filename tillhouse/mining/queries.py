@@ -1,10 +1,11 @@
 """The mining jobs, run on the tables of a data folder."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.defaults import FORECAST_FROM, HELD_OUT_QUARTER, LINKS_KNOWN_BEFORE
 from tillhouse.mining.baskets import affinity_groups, frequent_sets, pair_rules
 from tillhouse.mining.categories import suggest_categories
 from tillhouse.mining.forecast import forecast_revenue
@@ -17,12 +18,7 @@ from tillhouse.model.period import Period
 from tillhouse.plans.sales import known_links, sale_baskets, sale_facts, sale_orders
 from tillhouse.reports.customers import customer_activity
 from tillhouse.sources.parquet import DataFolder
-from tillhouse.sources.scratch import materialize
-
-# By default the models learn only up to these points, so that what came later can test them.
-FORECAST_FROM = date(2025, 11, 3)
-HELD_OUT_QUARTER = Period(date(2025, 10, 1), date(2025, 12, 31))
-LINKS_KNOWN_BEFORE = datetime(2025, 7, 1, tzinfo=timezone.utc)
+from tillhouse.storage.scratch import materialize
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.operators.groups import top_per_key, union_all
 from tillhouse.operators.joins import not_stored, with_flag
 from tillhouse.operators.ordering import number_rows
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
+from tillhouse.storage.scratch import materialize
 
 PURCHASE_KEY = [*CUSTOMER_KEY, "product_id"]
 SHELF_KEY = ["branch_code", "shelf"]

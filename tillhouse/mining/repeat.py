@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.branch import CUSTOMER_KEY
 from tillhouse.model.period import Period
-from tillhouse.sources.scratch import materialize
+from tillhouse.storage.scratch import materialize
 
 # A buyer's usual gap between orders starts from a month, so that a single order has one too.
 FEATURES = (

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import ConstraintViolation
 from tillhouse.model.table import ID, Table
 from tillhouse.operators.groups import union_all
-from tillhouse.sources.store import Change
+from tillhouse.storage.store import Change
 
 NEVER, ONCE, ANY_NUMBER = 0, 1, 2**63 - 1
 

@@ -9,8 +9,8 @@ from tillhouse.model.table import Table, TableSource
 from tillhouse.operators.groups import union_all
 from tillhouse.operators.joins import used_by
 from tillhouse.session import run_for_each
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.store import TableStore
 
 
 def delete_rows(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.table import Table
 from tillhouse.operators.groups import first_per_key
 from tillhouse.operators.joins import not_stored
-from tillhouse.sources.store import Change
+from tillhouse.storage.store import Change
 
 
 def insert_ignore(change: Change, table: Table, rows: DataFrame, *order: Column | str) -> int:

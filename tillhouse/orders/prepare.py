@@ -17,8 +17,8 @@ from tillhouse.model.branch import (
 from tillhouse.model.table import AMOUNT, TableSource
 from tillhouse.operators.groups import first_per_key
 from tillhouse.plans.sales import line_totals
-from tillhouse.sources.scratch import materialize, scratch_table
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.scratch import materialize, scratch_table
+from tillhouse.storage.store import TableStore
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:

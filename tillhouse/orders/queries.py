@@ -6,7 +6,7 @@ from tillhouse.model.branch import BRANCH_PRODUCT, BRANCH_SALE, BRANCH_SALE_ITEM
 from tillhouse.orders import prepare
 from tillhouse.plans import sales
 from tillhouse.sources.parquet import DataFolder
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.store import TableStore
 
 MEASURES = ["quantity", "unit_price", "line_amount"]
 

@@ -9,8 +9,8 @@ from tillhouse.model.table import Table, TableSource
 from tillhouse.operators.inserting import accept_or_quarantine
 from tillhouse.operators.joins import with_flag
 from tillhouse.plans.sales import branch_codes
-from tillhouse.sources.scratch import scratch_table
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.scratch import scratch_table
+from tillhouse.storage.store import TableStore
 
 # A line can be loaded without knowing when its branch changed it, but not without anything else.
 NEEDED_COLUMNS = [column for column in SALE_FEED.columns if column != "modifieddate"]

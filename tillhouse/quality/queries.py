@@ -6,10 +6,11 @@ from tillhouse.model.branch import BRANCH_CUSTOMER, BRANCH_PRODUCT, BRANCH_SALE,
 from tillhouse.model.incoming import CUSTOMER_DELTA, PRODUCT_DELTA, SALE_FEED
 from tillhouse.model.warehouse import RESTORE_LOG
 from tillhouse.operators.groups import union_all
-from tillhouse.quality import checks, counts, reconcile
+from tillhouse.plans.sales import sale_orders
+from tillhouse.quality import checks, counts, monitoring, reconcile
 from tillhouse.quality.feed import gate_decisions, gate_feed
 from tillhouse.sources.parquet import DataFolder
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.store import TableStore
 from tillhouse.warehouse.mart import nightly_refresh
 
 # The id of the record that each incoming table delivers.
@@ -52,6 +53,21 @@ def duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.duplicate_sales(DataFolder(spark, data_dir).read(BRANCH_SALE))
 
 
+def late_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sales are entered after their week has ended, and how late, per branch and month."""
+    return monitoring.late_entries(DataFolder(spark, data_dir).read(BRANCH_SALE))
+
+
+def receipt_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of sale ids that are missing from each branch."""
+    return monitoring.receipt_gaps(DataFolder(spark, data_dir).read(BRANCH_SALE))
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose number of orders suggests that sales are missing or doubled."""
+    return monitoring.unusual_days(sale_orders(DataFolder(spark, data_dir)))
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the six tables of each branch."""
     return counts.branch_row_counts(DataFolder(spark, data_dir))

@@ -1,0 +1,18 @@
+WITH spans AS (
+    SELECT branch_code, min(sale_date) AS opened, max(max(sale_date)) OVER () AS last_day
+    FROM facts GROUP BY branch_code
+), days AS (
+    SELECT branch_code, opened,
+           unnest(generate_series(opened, last_day, INTERVAL 1 DAY))::DATE AS sale_date
+    FROM spans
+), daily AS (
+    SELECT branch_code, opened, sale_date, count(DISTINCT sale_id) AS orders
+    FROM days LEFT JOIN facts USING (branch_code, sale_date)
+    GROUP BY ALL
+)
+SELECT this.branch_code, this.sale_date, this.orders, avg(earlier.orders) AS usual_orders
+FROM (SELECT *, sale_date - 7 * unnest(range(1, 9))::INT AS compared FROM daily) this
+JOIN daily earlier ON earlier.branch_code = this.branch_code AND earlier.sale_date = compared
+WHERE this.sale_date >= this.opened + 56
+GROUP BY 1, 2, 3
+HAVING (this.orders - usual_orders) ** 2 > 9 * greatest(usual_orders, 1)

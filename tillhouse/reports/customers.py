@@ -7,7 +7,7 @@ from tillhouse.functions.money import ratio, total
 from tillhouse.model.branch import CUSTOMER_KEY
 from tillhouse.model.table import TOTAL_AMOUNT
 from tillhouse.operators.ordering import slice_in_order, with_running_sums
-from tillhouse.sources.scratch import materialize
+from tillhouse.storage.scratch import materialize
 
 TOP_SCORE = 5
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_parts
 from tillhouse.model.branch import PRODUCT_KEY
 from tillhouse.model.table import WEEK_AMOUNT, Table
-from tillhouse.sources.scratch import materialize
+from tillhouse.storage.scratch import materialize
 
 # 2**14 registers: at most 16 kB per sketch, and a standard error under 1%.
 SKETCH_BITS = 14

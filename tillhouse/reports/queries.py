@@ -6,7 +6,7 @@ from tillhouse.model.branch import BRANCH_CATEGORY, BRANCH_PRODUCT, BRANCH_SALE_
 from tillhouse.plans.sales import known_links, known_sale_lines, sale_facts, sale_orders
 from tillhouse.reports import customers, estimates, products, timeline
 from tillhouse.sources.parquet import DataFolder
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.store import TableStore
 
 
 def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:

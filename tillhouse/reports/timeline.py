@@ -10,7 +10,7 @@ from tillhouse.functions.dates import calendar_parts, each_day, week_parts, week
 from tillhouse.functions.money import average, or_zero, ratio, total
 from tillhouse.model.branch import CUSTOMER_KEY
 from tillhouse.model.table import TOTAL_AMOUNT, TOTAL_QUANTITY, WEEK_AMOUNT, WEEK_QUANTITY
-from tillhouse.sources.scratch import materialize
+from tillhouse.storage.scratch import materialize
 
 # The levels of the calendar rollup, and the columns that each groups by.
 LEVELS = {"day": ["year", "month", "day"], "month": ["year", "month"], "year": ["year"], "all": []}

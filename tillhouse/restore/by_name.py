@@ -1,9 +1,6 @@
-"""Restoring a branch by business keys, for a target whose ids no longer mean what they did.
-
-Customers and categories are recognised by their exact name, products by name and list price.
-Namesakes collapse into one record, and among several matches the lowest id wins.
-"""
+"""Restoring a branch by business keys, for a target whose ids no longer mean what they did."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,27 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.audit import run_time, stamp_audit
-from tillhouse.functions.text import name_key
-from tillhouse.model.branch import CATEGORY, CUSTOMER, PRODUCT, PRODUCT_CATEGORY, SALE, SALE_ITEM
+from tillhouse.model.branch import PRODUCT_CATEGORY, SALE, SALE_ITEM
 from tillhouse.model.period import Period
 from tillhouse.model.table import Table, TableSource
 from tillhouse.model.warehouse import MERGE_LOG
-from tillhouse.operators.groups import union_all, with_group_totals
-from tillhouse.operators.joins import with_flag
+from tillhouse.operators.groups import union_all
 from tillhouse.plans.star import described_links, fact_slice
 from tillhouse.restore.ids import apply_new_ids, with_fresh_ids
+from tillhouse.restore.matching import INSERTED, match_records
 from tillhouse.restore.rebuild import RestoreTarget, find_branch_key, rebuild_tables
-from tillhouse.session import run_for_each
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import Snapshot, TableStore
-
-MATCH_ON = {
-    CUSTOMER: ["customer_name"],
-    CATEGORY: ["category_name"],
-    PRODUCT: ["product_name", "list_price"],
-}
-INSERTED, EXISTING, SKIPPED = "inserted", "existing", "skipped"
-OUTCOME_COLUMNS = ["entity", "old_id", "old_category_id", "new_id", "new_category_id", "outcome"]
+from tillhouse.session import run_together
+from tillhouse.storage.store import TableStore
 
 
 class Merged(NamedTuple):
@@ -43,117 +30,75 @@ class Merged(NamedTuple):
 
 
 def merge_branch(
-    warehouse: TableStore, target: RestoreTarget, branch_code: str, period: Period
+    warehouse: TableStore,
+    target: RestoreTarget,
+    branch_code: str,
+    period: Period,
+    ignore_spaces: bool = False,
 ) -> Merged:
     """Merge a branch's sales in ``period`` into ``target``, and log each source row's outcome.
 
-    Sales and lines are always inserted, under new ids, so repeating a merge doubles them.
+    Records that the target already has are reused; names must agree exactly, or with
+    ``ignore_spaces`` apart from white space. Sales and lines are always inserted, under new ids, so
+    repeating a merge doubles them.
     """
-    plan = _plan(warehouse.snapshot(), target, branch_code, period, (*MATCH_ON, SALE, SALE_ITEM))
-    run_at, new = run_time(), {}
-    for table, rows in plan.items():
-        rows = rows.where(F.col("outcome") == INSERTED)
-        if table is PRODUCT_CATEGORY:
-            rows = rows.selectExpr("new_id AS product_id", "new_category_id AS category_id")
-        else:
-            rows = apply_new_ids(table, rows, plan)
-        new[table] = stamp_audit(rows, run_at)
-    inserted = target.insert(new)
+    rows, links = _source_rows(warehouse.snapshot(), branch_code, period)
+
+    def renumber(table: Table) -> DataFrame:
+        numbered = with_fresh_ids(table, rows[table], target.read(table))
+        return numbered.withColumn("outcome", F.lit(INSERTED))
+
+    matched, sales, lines = run_together(
+        warehouse.spark,
+        lambda: match_records(rows, links, target, ignore_spaces),
+        lambda: renumber(SALE),
+        lambda: renumber(SALE_ITEM),
+    )
+    plan, run_at = {**matched, SALE: sales, SALE_ITEM: lines}, run_time()
+    inserted = target.insert({table: stamp_audit(_new_rows(table, plan), run_at) for table in plan})
     return Merged(run_at, inserted, _log_outcomes(warehouse, plan, branch_code, run_at))
 
 
 def preview_merge(
-    warehouse: TableStore, target: TableSource, branch_code: str, period: Period, log: TableStore
+    warehouse: TableStore,
+    target: TableSource,
+    branch_code: str,
+    period: Period,
+    log: TableStore,
+    ignore_spaces: bool = False,
 ) -> DataFrame:
     """What a merge would do with each customer, product, category and link, written to ``log``."""
-    plan = _plan(warehouse.snapshot(), target, branch_code, period, tuple(MATCH_ON))
+    rows, links = _source_rows(warehouse.snapshot(), branch_code, period)
+    plan = match_records(rows, links, target, ignore_spaces)
     return _log_outcomes(log, plan, branch_code, run_time())
 
 
-def name_key_groups(customers: DataFrame) -> DataFrame:
-    """The record that each customer collapses into if names are matched without white space."""
-    keyed = customers.select(
-        "branch_code", "customer_id", name_key("customer_name").alias("name_key")
-    )
-    return with_group_totals(
-        keyed,
-        ["branch_code", "name_key"],
-        F.min("customer_id").alias("merged_id"),
-        F.count("*").alias("group_size"),
-        spread_by=["customer_id"],
-    ).select(*keyed.columns, "merged_id", "group_size")
-
-
-def _plan(
-    star: Snapshot, target: TableSource, branch_code: str, period: Period, tables: tuple[Table, ...]
-) -> dict[Table, DataFrame]:
-    """The source rows of ``tables`` and of the links, each with its ``new_id`` and ``outcome``."""
+def _source_rows(
+    star: TableSource, branch_code: str, period: Period
+) -> tuple[dict[Table, DataFrame], DataFrame]:
+    """The branch's rows for the period, and all of its links whatever the period."""
     branch_key = find_branch_key(star, branch_code)
     in_branch = F.col("branch_key") == branch_key
     rows = rebuild_tables(star, fact_slice(star, branch_key, period), in_branch)
-    directories = {}
-
-    def decide(table: Table) -> DataFrame:
-        if table not in MATCH_ON:
-            numbered = with_fresh_ids(table, rows[table], target.read(table))
-            return numbered.withColumn("outcome", F.lit(INSERTED))
-        records = materialize(rows[table])
-        directories[table] = _directory(table, records, target.read(table))
-        is_first = F.col(*table.key) == F.col("inserted_from")
-        matched = records.join(directories[table], MATCH_ON[table])
-        return matched.withColumn("outcome", F.when(is_first, INSERTED).otherwise(EXISTING))
-
-    plan = run_for_each(star.spark, tables, decide)
-    links = described_links(star).where(in_branch)
-    plan[PRODUCT_CATEGORY] = _decide_links(links, directories, target.read(PRODUCT_CATEGORY))
-    return plan
-
-
-def _directory(table: Table, records: DataFrame, held: DataFrame) -> DataFrame:
-    """The ``new_id`` of every match value after the merge, and the id it is ``inserted_from``."""
-    on, (id_column,) = MATCH_ON[table], table.key
-    known = held.groupBy(*on).agg(F.min(id_column).alias("new_id"))
-    firsts = records.groupBy(*on).agg(F.min(id_column).alias(id_column))
-    added = with_fresh_ids(table, firsts.join(known, on, "left_anti"), held)
-    return materialize(union_all([known, added.withColumnRenamed(id_column, "inserted_from")]))
-
-
-def _decide_links(
-    links: DataFrame, directories: dict[Table, DataFrame], held: DataFrame
-) -> DataFrame:
-    """A link returns if its product is in the target by now, whether or not this merge added it."""
-    categories = directories[CATEGORY].selectExpr("category_name", "new_id AS new_category_id")
-    mapped = (
-        links.join(categories, MATCH_ON[CATEGORY])
-        .join(directories[PRODUCT], MATCH_ON[PRODUCT], "left")
-        .select("product_id", "category_id", "new_id", "new_category_id")
-    )
-    old_pair, new_pair = ["product_id", "category_id"], ["new_id", "new_category_id"]
-    held = held.select(*old_pair).toDF(*new_pair)
-    mapped = materialize(with_flag(mapped, held, new_pair, "is_held"))
+    return rows, described_links(star).where(in_branch)
 
-    first = F.min(F.struct(*old_pair)).alias("first")
-    placed = mapped.where(F.isnotnull("new_id"))
-    placed = with_group_totals(placed, new_pair, first, spread_by=old_pair)
-    is_new = ~F.col("is_held") & (F.struct(*old_pair) == F.col("first"))
-    outcome = F.when(is_new, INSERTED).otherwise(EXISTING).alias("outcome")
-    skipped = mapped.where(F.isnull("new_id")).select(*old_pair, F.lit(SKIPPED).alias("outcome"))
-    return union_all([placed.select(*old_pair, *new_pair, outcome), skipped])
+
+def _new_rows(table: Table, plan: Mapping[Table, DataFrame]) -> DataFrame:
+    rows = plan[table].where(F.col("outcome") == INSERTED)
+    if table is PRODUCT_CATEGORY:
+        return rows.selectExpr("new_id AS product_id", "new_category_id AS category_id")
+    return apply_new_ids(table, rows, plan)
 
 
 def _log_outcomes(
-    log: TableStore, plan: dict[Table, DataFrame], branch_code: str, run_at: datetime
+    log: TableStore, plan: Mapping[Table, DataFrame], branch_code: str, run_at: datetime
 ) -> DataFrame:
-    entries = [
-        rows.selectExpr(
-            f"'{table.name}' AS entity", f"{table.key[0]} AS old_id", "new_id", "outcome"
-        )
-        for table, rows in plan.items()
-        if table is not PRODUCT_CATEGORY
-    ]
-    links = plan[PRODUCT_CATEGORY].withColumn("entity", F.lit("link"))
-    links = links.withColumnsRenamed({"product_id": "old_id", "category_id": "old_category_id"})
+    def entries(table: Table) -> DataFrame:
+        entity = "link" if table is PRODUCT_CATEGORY else table.name
+        old_ids = dict(zip(table.key, ("old_id", "old_category_id")))
+        return plan[table].withColumnsRenamed(old_ids).withColumn("entity", F.lit(entity))
+
     run = {"branch_code": F.lit(branch_code), "run_at": F.lit(run_at)}
     with log.change() as change:
-        change.append(MERGE_LOG, union_all([*entries, links]).withColumns(run))
-    return change.new_rows(MERGE_LOG).select(*OUTCOME_COLUMNS)
+        change.append(MERGE_LOG, union_all(map(entries, plan)).withColumns(run))
+    return change.new_rows(MERGE_LOG).drop(*run)

@@ -3,7 +3,7 @@
 from tillhouse.model.branch import SALE, SALE_ITEM
 from tillhouse.model.period import Period
 from tillhouse.model.table import Table
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.store import TableStore
 
 
 def delete_sales(branch: TableStore, period: Period) -> dict[Table, int]:

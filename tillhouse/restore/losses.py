@@ -21,7 +21,7 @@ from tillhouse.model.table import TOTAL_AMOUNT, Table, TableSource
 from tillhouse.operators.groups import union_all
 from tillhouse.operators.joins import unused_by, with_flag
 from tillhouse.plans.sales import judged_lines, known_links
-from tillhouse.sources.scratch import materialize
+from tillhouse.storage.scratch import materialize
 
 
 def restore_losses(source: TableSource) -> DataFrame:

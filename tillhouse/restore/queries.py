@@ -1,9 +1,8 @@
 """Restores and their reports, run from a data folder through a scratch warehouse."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.defaults import DRILL_DAY, MAIN_BRANCH, YEAR_TO_DATE
 from tillhouse.model.branch import (
     BRANCH_CUSTOMER,
     BRANCH_SALE,
@@ -18,28 +17,25 @@ from tillhouse.operators.groups import union_all
 from tillhouse.plans import star
 from tillhouse.plans.records import list_records
 from tillhouse.plans.sales import known_links, sale_facts
-from tillhouse.restore import by_id, by_name, clearing, log, losses, recovery, requests
+from tillhouse.restore import by_id, clearing, log, losses, matching, recovery, requests
 from tillhouse.restore.rebuild import find_branch_key
 from tillhouse.sources.branches import BranchFolders, BranchStore, OneBranch
 from tillhouse.sources.parquet import DataFolder
-from tillhouse.sources.scratch import scratch_location
+from tillhouse.storage.scratch import scratch_location
 from tillhouse.warehouse.load import scratch_warehouse
-from tillhouse.warehouse.queries import YEAR_TO_DATE
-
-DRILL_DAY = Period(date(2025, 6, 23), date(2025, 6, 23))
 
 
 def fact_slice(
-    spark: SparkSession, data_dir: str, branch_code: str = "west", period: Period = YEAR_TO_DATE
+    spark: SparkSession, data_dir: str, branch: str = MAIN_BRANCH, period: Period = YEAR_TO_DATE
 ) -> DataFrame:
     """Load the warehouse, and return the facts that a restore of this branch and period reads."""
     stored = scratch_warehouse(spark, DataFolder(spark, data_dir)).snapshot()
-    facts = star.fact_slice(stored, find_branch_key(stored, branch_code), period)
+    facts = star.fact_slice(stored, find_branch_key(stored, branch), period)
     return star.described_facts(stored, facts).select(*star.FACT_COLUMNS)
 
 
 def restore_branch(
-    spark: SparkSession, data_dir: str, branch_code: str = "west", period: Period = YEAR_TO_DATE
+    spark: SparkSession, data_dir: str, branch: str = MAIN_BRANCH, period: Period = YEAR_TO_DATE
 ) -> DataFrame:
     """Load the warehouse, restore one branch into an empty target, and list what that holds.
 
@@ -47,27 +43,27 @@ def restore_branch(
     """
     warehouse = scratch_warehouse(spark, DataFolder(spark, data_dir))
     target = BranchStore.temporary(spark)
-    by_id.restore_if_possible(warehouse, target, branch_code, period)
+    by_id.restore_if_possible(warehouse, target, branch, period)
     return list_records({table: target.read(table) for table in LOCAL_TABLES})
 
 
 def recovery_drill(
-    spark: SparkSession, data_dir: str, branch_code: str = "west", period: Period = DRILL_DAY
+    spark: SparkSession, data_dir: str, branch: str = MAIN_BRANCH, period: Period = DRILL_DAY
 ) -> DataFrame:
     """A branch's row counts before its rehearsed loss, after it, and after the restore."""
     source = DataFolder(spark, data_dir)
-    warehouse, branch = scratch_warehouse(spark, source), OneBranch(source, branch_code)
-    return recovery.recovery_drill(warehouse, branch, branch_code, period)
+    warehouse = scratch_warehouse(spark, source)
+    return recovery.recovery_drill(warehouse, OneBranch(source, branch), branch, period)
 
 
 def delete_matching(
-    spark: SparkSession, data_dir: str, branch_code: str = "west", period: Period = YEAR_TO_DATE
+    spark: SparkSession, data_dir: str, branch: str = MAIN_BRANCH, period: Period = YEAR_TO_DATE
 ) -> DataFrame:
     """Clear one branch's sales in a period from stored copies; list what remains of them all."""
     source, folders = DataFolder(spark, data_dir), BranchFolders(spark, scratch_location(spark))
     amounts = {BRANCH_SALE: "total_amount", BRANCH_SALE_ITEM: "line_amount"}
     folders.distribute({table: source.read(table) for table in amounts}, checked=False)
-    clearing.delete_sales(folders.store(branch_code), period)
+    clearing.delete_sales(folders.store(branch), period)
     return union_all(
         folders.read(table).selectExpr(
             f"'{LOCAL_TABLE_OF[table].name}' AS table_name",
@@ -99,4 +95,4 @@ def latest_restores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_customers_name_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record that each customer collapses into when names are matched without white space."""
-    return by_name.name_key_groups(DataFolder(spark, data_dir).read(BRANCH_CUSTOMER))
+    return matching.name_key_groups(DataFolder(spark, data_dir).read(BRANCH_CUSTOMER))

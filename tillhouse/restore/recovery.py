@@ -21,8 +21,8 @@ from tillhouse.restore.log import LogEntry, latest_restores, log_restores
 from tillhouse.restore.rebuild import rebuild_tables
 from tillhouse.restore.requests import TARGET_NOT_EMPTY
 from tillhouse.sources.branches import BranchFolders, BranchStore
-from tillhouse.sources.layers import copy_tables
-from tillhouse.sources.store import Snapshot, TableStore
+from tillhouse.storage.layers import copy_tables
+from tillhouse.storage.store import Snapshot, TableStore
 
 logger = logging.getLogger(__name__)
 

@@ -1 +1 @@
-"""Reading and writing tables: Parquet folders, versioned stores, databases and delimited text."""
+"""Getting branch data in and out: Parquet folders, databases and delimited text."""

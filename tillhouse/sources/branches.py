@@ -11,9 +11,9 @@ from tillhouse.model.table import Table, TableSource
 from tillhouse.operators.constraints import enforce, require_valid
 from tillhouse.operators.groups import union_all
 from tillhouse.session import run_for_each
-from tillhouse.sources.files import Folder, OwnFolder
 from tillhouse.sources.parquet import DataFolder, holds_plain_tables
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.files import Folder, OwnFolder
+from tillhouse.storage.store import TableStore
 
 FOLDER_PREFIX = "branch_"
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import parse_date, parse_decimal, parse_id
 from tillhouse.model.table import AMOUNT, ID, PRICE, Table, TableSource
 from tillhouse.operators.inserting import accept_or_quarantine
-from tillhouse.sources.scratch import scratch_table
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.scratch import scratch_table
+from tillhouse.storage.store import TableStore
 
 LINE_TYPES = {"line_id": ID, "branch_code": "string"}
 

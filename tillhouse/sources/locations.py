@@ -1,4 +1,4 @@
-"""Opening the branches that a location names, whichever way they are kept.
+"""Opening the branches or the store that a location names, whichever way they are kept.
 
 A location that ends in ``.json`` is a file of connection settings by branch code::
 
@@ -13,9 +13,10 @@ from pyspark.sql import SparkSession
 from tillhouse.errors import TillhouseError
 from tillhouse.model.table import TableSource
 from tillhouse.sources.branches import BranchFolders, BranchStore, Chain
-from tillhouse.sources.files import Folder
 from tillhouse.sources.jdbc import BranchDatabase
 from tillhouse.sources.parquet import DataFolder, holds_plain_tables
+from tillhouse.storage.files import Folder
+from tillhouse.storage.store import TableStore
 
 
 def open_source(spark: SparkSession, location: str) -> TableSource:
@@ -30,6 +31,14 @@ def open_source(spark: SparkSession, location: str) -> TableSource:
     return folders
 
 
+def open_store(spark: SparkSession, location: str) -> TableStore:
+    """A store that must already exist, so that a mistyped path does not pass for an empty one."""
+    store = TableStore(spark, location)
+    if not store.snapshot().version:
+        raise TillhouseError(f"nothing has been stored in {location}")
+    return store
+
+
 def open_target(
     spark: SparkSession, location: str, branch_code: str
 ) -> BranchStore | BranchDatabase:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import SchemaMismatch
 from tillhouse.model.table import Table
-from tillhouse.sources.files import Folder
+from tillhouse.storage.files import Folder
 
 
 def holds_plain_tables(folder: Folder) -> bool:
@@ -39,10 +39,10 @@ class DataFolder:
         reader = self.spark.readStream.schema(table.ddl)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self._folder.is_folder(f"{table.name}.parquet"):
-            return reader.parquet(self.path(table))
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        return reader.parquet(self._folder.path(f"{{{table.name}.parquet}}"))
+        if self._folder.is_file(f"{table.name}.parquet"):
+            # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+            return reader.parquet(self._folder.path(f"{{{table.name}.parquet}}"))
+        return reader.parquet(self.path(table))
 
     def path(self, table: Table) -> str:
         return self._folder.path(f"{table.name}.parquet")

@@ -4,6 +4,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.defaults import MAIN_BRANCH
 from tillhouse.model.branch import (
     AUDIT_TYPES,
     BRANCH_PRODUCT,
@@ -16,21 +17,22 @@ from tillhouse.model.warehouse import LAYERS, RESTORE_LOG
 from tillhouse.operators.groups import union_all
 from tillhouse.plans.records import list_records
 from tillhouse.quality.counts import table_row_counts
-from tillhouse.sources import extracts, layers
+from tillhouse.sources import extracts
 from tillhouse.sources.branches import BranchFolders, OneBranch
 from tillhouse.sources.delimited import read_extract, write_extract
 from tillhouse.sources.parquet import DataFolder
-from tillhouse.sources.scratch import scratch_location
-from tillhouse.sources.store import TableStore
+from tillhouse.storage import layers
+from tillhouse.storage.scratch import scratch_location
+from tillhouse.storage.store import TableStore
 
 
-def create_tables(spark: SparkSession, data_dir: str, branch_code: str = "west") -> DataFrame:
+def create_tables(spark: SparkSession, data_dir: str, branch: str = MAIN_BRANCH) -> DataFrame:
     """Create all layers, fill one branch's customers and the audit log, create again, and count."""
     source = DataFolder(spark, data_dir)
     stores = {layer: TableStore.temporary(spark) for layer in LAYERS}
     for layer, store in stores.items():
         layers.create_tables(layer, store)
-    layers.copy_tables(OneBranch(source, branch_code), stores["branch"], [CUSTOMER])
+    layers.copy_tables(OneBranch(source, branch), stores["branch"], [CUSTOMER])
     layers.copy_tables(source, stores["dwh"], [RESTORE_LOG])
     for layer, store in stores.items():
         layers.create_tables(layer, store)

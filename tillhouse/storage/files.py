@@ -23,8 +23,8 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
-    def is_folder(self, name: str) -> bool:
-        return self._files.getFileStatus(self._at(name)).isDirectory()
+    def is_file(self, name: str) -> bool:
+        return self.exists(name) and self._files.getFileStatus(self._at(name)).isFile()
 
     def names(self, name: str = "") -> list[str]:
         """The entries of a subfolder in name order; none if it does not exist."""

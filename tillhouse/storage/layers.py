@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from tillhouse.model.table import Table, TableSource
 from tillhouse.model.warehouse import LAYERS
 from tillhouse.session import run_for_each
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.store import TableStore
 
 
 def create_tables(layer: str, store: TableStore) -> None:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import TillhouseError
-from tillhouse.sources.files import OwnFolder
+from tillhouse.storage.files import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentChange, SchemaMismatch
 from tillhouse.model.table import Table
-from tillhouse.sources.files import Folder, OwnFolder
-from tillhouse.sources.scratch import scratch_location
+from tillhouse.storage.files import Folder, OwnFolder
+from tillhouse.storage.scratch import scratch_location
 
 logger = logging.getLogger(__name__)
 

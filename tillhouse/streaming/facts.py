@@ -12,8 +12,8 @@ from tillhouse.operators.joins import join_summary, used_by
 from tillhouse.plans.star import with_branch_key, with_date_key
 from tillhouse.quality.feed import FEED_QUARANTINE, line_problem, with_copies
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import scratch_table
-from tillhouse.sources.store import Change, TableStore
+from tillhouse.storage.scratch import scratch_table
+from tillhouse.storage.store import Change, TableStore
 from tillhouse.streaming.runner import start_stream
 from tillhouse.warehouse.dimensions import add_days
 from tillhouse.warehouse.mart import catch_up_mart

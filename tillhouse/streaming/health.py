@@ -8,7 +8,7 @@ from tillhouse.functions.dates import utc_date, week_start
 from tillhouse.functions.money import total
 from tillhouse.model.table import TOTAL_AMOUNT, Table
 from tillhouse.quality.feed import value_problem
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.store import TableStore
 from tillhouse.streaming.runner import start_stream
 
 FEED_HEALTH = Table(

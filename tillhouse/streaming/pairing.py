@@ -16,7 +16,7 @@ from tillhouse.operators.inserting import insert_ignore
 from tillhouse.operators.joins import not_stored
 from tillhouse.plans.sales import SALE_LINE_COLUMNS, join_sale_lines
 from tillhouse.session import run_together
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.store import TableStore
 from tillhouse.streaming.runner import start_stream
 
 _TYPES = {**BRANCH_SALE.types, **BRANCH_SALE_ITEM.types}

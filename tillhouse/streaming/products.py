@@ -10,7 +10,7 @@ from tillhouse.model.table import ID, PRICE, Table
 from tillhouse.model.warehouse import DIM_PRODUCT
 from tillhouse.operators.groups import last_per_key
 from tillhouse.operators.joins import used_by
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.store import TableStore
 from tillhouse.streaming.runner import start_stream
 
 # What orders a product's versions. A catalogue row has no delivery and so loses a tie.

@@ -7,7 +7,7 @@ from tillhouse.model.incoming import CUSTOMER_DELTA, PRODUCT_DELTA, SALE_FEED
 from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, FACT
 from tillhouse.plans.star import FACT_COLUMNS, described_facts
 from tillhouse.sources.parquet import DataFolder
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.store import TableStore
 from tillhouse.streaming import facts, health
 from tillhouse.warehouse.load import load_dimensions
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.table import Table
-from tillhouse.sources.layers import compact_tables
-from tillhouse.sources.scratch import scratch_table
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.layers import compact_tables
+from tillhouse.storage.scratch import scratch_table
+from tillhouse.storage.store import TableStore
 
 MAX_SMALL_FOLDERS = 32
 

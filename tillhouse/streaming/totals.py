@@ -11,8 +11,8 @@ from tillhouse.operators.groups import last_per_key
 from tillhouse.operators.joins import used_by
 from tillhouse.quality.feed import valid_rows
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import scratch_table
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.scratch import scratch_table
+from tillhouse.storage.store import TableStore
 from tillhouse.streaming.runner import start_stream
 
 LINE_VALUES = ("feed_id", "quantity", "line_amount")

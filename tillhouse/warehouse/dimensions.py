@@ -23,10 +23,7 @@ from tillhouse.operators.ordering import in_one_run
 from tillhouse.plans.sales import branch_codes
 from tillhouse.plans.star import with_branch_key, with_key
 from tillhouse.session import run_for_each
-from tillhouse.sources.store import Change
-
-# The chain's first two branches, which hold branch keys 1 and 2.
-FOUNDING_BRANCHES = ("west", "east")
+from tillhouse.storage.store import Change
 
 SOURCE_OF = {
     DIM_CUSTOMER: BRANCH_CUSTOMER,

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.defaults import FOUNDING_BRANCHES
 from tillhouse.errors import WarehouseNotEmpty
 from tillhouse.model.branch import (
     BRANCH_PRODUCT_CATEGORY,
@@ -26,9 +27,8 @@ from tillhouse.operators.joins import join_summary
 from tillhouse.plans.sales import sale_facts
 from tillhouse.plans.star import with_branch_code, with_branch_key, with_date_key, with_key
 from tillhouse.session import run_for_each, run_together
-from tillhouse.sources.store import Change, TableStore
+from tillhouse.storage.store import Change, TableStore
 from tillhouse.warehouse.dimensions import (
-    FOUNDING_BRANCHES,
     SOURCE_OF,
     add_branches,
     add_days,

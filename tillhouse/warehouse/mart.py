@@ -19,7 +19,7 @@ from tillhouse.operators.ordering import in_one_run
 from tillhouse.plans.sales import sale_orders
 from tillhouse.plans.star import with_branch_code, with_branch_key, with_sale_date
 from tillhouse.plans.weekly import measures_of_facts, measures_of_orders, weeks_touched
-from tillhouse.sources.store import Change, Snapshot, TableStore
+from tillhouse.storage.store import Change, Snapshot, TableStore
 from tillhouse.warehouse.dimensions import add_branches
 from tillhouse.warehouse.load import LoadCounts, Match, incremental_load
 

@@ -18,7 +18,7 @@ from tillhouse.model.warehouse import DIM_CATEGORY, DIM_PRODUCT, STAR_TABLES
 from tillhouse.operators.deleting import delete_rows
 from tillhouse.operators.groups import union_all
 from tillhouse.plans.star import with_branch_code, with_branch_key
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.store import TableStore
 
 PURGED_TABLES = (CUSTOMER, PRODUCT, CATEGORY, SALE)
 

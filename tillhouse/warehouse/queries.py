@@ -1,10 +1,17 @@
 """The loads and the mart, run from a data folder into a scratch warehouse and read back."""
 
-from datetime import date, datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.defaults import (
+    CLEARANCE_CATEGORY,
+    FOUNDING_BRANCHES,
+    KEEP_SINCE,
+    PREVIOUS_LOAD,
+    YEAR_TO_DATE,
+)
 from tillhouse.model.branch import (
     BRANCH_CATEGORY,
     BRANCH_PRODUCT,
@@ -20,19 +27,11 @@ from tillhouse.operators.constraints import enforce
 from tillhouse.operators.groups import union_all
 from tillhouse.operators.ordering import number_rows
 from tillhouse.plans.star import described_facts, described_links, list_members, with_branch_code
-from tillhouse.sources.layers import copy_tables
 from tillhouse.sources.parquet import DataFolder
-from tillhouse.sources.store import TableStore
+from tillhouse.storage.layers import copy_tables
+from tillhouse.storage.store import TableStore
 from tillhouse.warehouse import dimensions, load, mart, purge
 
-# The defaults: when the warehouse was last loaded, and the period that is reported and restored.
-PREVIOUS_LOAD = datetime(2025, 12, 16, 10, tzinfo=timezone.utc)
-YEAR_TO_DATE = Period(date(2025, 1, 1), date(2025, 11, 19))
-
-# What a purge removes by default: records last modified before this, and the clearance category.
-KEEP_SINCE = datetime(2024, 7, 1, tzinfo=timezone.utc)
-CLEARANCE_CATEGORY = "Уценка"
-
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all branches, and return each stored fact with what its keys lead to."""
@@ -57,7 +56,7 @@ def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the branch, customer, product and category dimensions, and list their members."""
     source, warehouse = DataFolder(spark, data_dir), TableStore.temporary(spark)
-    load.load_dimensions(source, warehouse, first_branches=dimensions.FOUNDING_BRANCHES)
+    load.load_dimensions(source, warehouse, first_branches=FOUNDING_BRANCHES)
     return union_all(list_members(warehouse, dimension) for dimension in dimensions.SOURCE_OF)
 
 
