@@ -61,7 +61,7 @@ def sample_dir(data_root: Path) -> str:
 
 @pytest.fixture(scope="session")
 def large_dir(data_root: Path) -> str:
-    """The sample that is large enough to judge estimates and models by."""
+    """The sample that is large enough to measure estimates and models on."""
     return str(data_root / "sf0.1")
 
 

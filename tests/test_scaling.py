@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.plans import plan_of
 from tests.shop import period
+from tests.tables import frame, values
 from tillhouse.model.branch import BRANCH_SALE_ITEM
 from tillhouse.operators import groups, joins
 from tillhouse.plans.sales import sale_orders
-from tillhouse.plans.star import fact_slice
+from tillhouse.plans.star import fact_slice, facts_of_weeks
 from tillhouse.sources.parquet import DataFolder
 
 ROWS = 60_000
@@ -72,6 +73,12 @@ def test_fact_slice_prunes_months_and_pushes_the_branch_down(warehouse):
     assert "EqualTo(branch_key,1)" in plan
 
 
+def test_refreshing_some_weeks_reads_only_their_months(spark, warehouse):
+    facts = facts_of_weeks(warehouse, frame(spark, "week_start_date date", [("2025-01-06",)]))
+    assert re.search(r"PartitionFilters: .*\(sale_month#\d+ = 202501\)", plan_of(facts))
+    assert values(facts, "sale_item_id") == [(5,)]
+
+
 def test_order_totals_read_only_the_columns_they_use(spark, sample_dir):
     revenue = sale_orders(DataFolder(spark, sample_dir)).agg(F.sum("line_amount"))
     scan = re.search(rf"{BRANCH_SALE_ITEM.name}.*?ReadSchema: (\S+)", plan_of(revenue), re.DOTALL)

@@ -6,6 +6,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.shop import AUDIT, FIRST_WEEK
 from tests.tables import deliver, frame, values
@@ -106,6 +107,9 @@ def test_write_completes_when_some_of_its_rows_were_already_committed(spark, dat
     database.append(CUSTOMER, rows)
     assert values(database.read(CUSTOMER)) == values(rows)
 
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.append(CUSTOMER, frame(spark, CUSTOMER, [(1, "B", "another rowguid", AUDIT[1])]))
+
 
 def test_restore_into_a_database_satisfies_its_constraints(spark, warehouse, database):
     restore_branch(warehouse, database, "west", FIRST_WEEK)

@@ -191,6 +191,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return run(spark, args.data, **{name: PARSERS[kinds[name]](given[name]) for name in given})
 
 
+# Each command, and which of the arguments above it takes.
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     create_tables: "layer store",
     full_load: "source warehouse --first-branches",
@@ -213,6 +214,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand per function in ``COMMANDS``, named and described like it."""
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in COMMANDS.items():

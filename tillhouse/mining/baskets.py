@@ -30,8 +30,8 @@ def pair_rules(baskets: DataFrame, min_together: int = 3) -> DataFrame:
 def affinity_groups(baskets: DataFrame, min_together: int = 3, one_in: int = 10) -> DataFrame:
     """Families of products connected by strong pairs, each named after its lowest product id.
 
-    A pair is strong if it shares ``min_together`` baskets and at least ``one_in`` so many of the
-    baskets of each of its products.
+    A pair is strong if it shares at least ``min_together`` baskets, and at least 1/``one_in`` of
+    the baskets of each of its products.
     """
     products = materialize(_per_product(baskets))
     pairs = _with_basket_counts(shared_baskets(baskets, min_together), products)
@@ -56,44 +56,30 @@ def frequent_sets(
 ) -> DataFrame:
     """The sets of 2 to ``max_size`` products that enough baskets hold, with that ``support``.
 
-    Enough is at least ``min_support``, and at least ``one_in`` so many of the branch's baskets.
+    Enough is at least ``min_support`` baskets, and at least 1/``one_in`` of the branch's.
 
     Sets grow one product at a time, and only by a product that forms a frequent pair with each
     member. They grow from rarer to more common products, so that a best seller, which pairs with
     almost everything, is always added last and never branches.
     """
-    needed = _per_branch(baskets).selectExpr(
-        "branch_code",
-        f"greatest({min_support}, (branch_baskets + {one_in - 1}) DIV {one_in}) AS needed",
-    )
-    products = _per_product(baskets).join(F.broadcast(needed), "branch_code")
-    products = materialize(products.where("baskets >= needed"))
-    needed = F.broadcast(products.select("branch_code", "needed").distinct())
-    baskets = baskets.join(products, PRODUCT_KEY, "left_semi")
+    share = f"(branch_baskets + {one_in - 1}) DIV {one_in}"
+    needed = _per_branch(baskets).selectExpr("branch_code", f"greatest({min_support}, {share})")
+    needed = F.broadcast(materialize(needed.toDF("branch_code", "needed")))
 
-    def frequent(counted: DataFrame) -> DataFrame:
-        return materialize(counted.join(needed, "branch_code").where("support >= needed"))
+    def frequent(counted: DataFrame, count: str = "support") -> DataFrame:
+        return materialize(counted.join(needed, "branch_code").where(f"{count} >= needed"))
 
-    pairs = _with_basket_counts(shared_baskets(baskets, min_support), products)
-    members = "IF(baskets_a <= baskets_b, array(product_a, product_b), array(product_b, product_a))"
-    levels = [frequent(pairs.selectExpr("branch_code", f"{members} members", "together support"))]
+    products = frequent(_per_product(baskets), "baskets")
+    baskets = baskets.join(products, PRODUCT_KEY, "left_semi")
+    pairs = frequent(_rarer_first(shared_baskets(baskets, min_support), products))
     partners = materialize(
-        levels[0]
-        .groupBy("branch_code", F.col("members")[0].alias("product_id"))
-        .agg(F.collect_list(F.col("members")[1]).alias("partners"))
+        pairs.groupBy("branch_code", F.col("members")[0].alias("product_id")).agg(
+            F.collect_list(F.col("members")[1]).alias("partners")
+        )
     )
 
-    # A branch has at most one_in times its mean basket size frequent products, which bounds both
-    # the lists of partners and these lists.
-    paired = levels[0].select("branch_code", F.explode("members").alias("product_id"))
-    found = (
-        join_summary(baskets, paired.distinct(), PRODUCT_KEY, "left_semi")
-        .groupBy(*SALE_KEY)
-        .agg(F.collect_list("product_id").alias("options"))
-        .where(F.size("options") > 2)
-        .selectExpr("branch_code", "CAST(array() AS array<bigint>) AS members", "options")
-    )
-    found = _extended(_narrowed(_extended(found), partners))
+    levels = [pairs]
+    found = _extended(_narrowed(_extended(_empty_sets(baskets)), partners))
     for _ in range(3, max_size + 1):
         found = _extended(_narrowed(found, partners))
         counted = found.groupBy("branch_code", "members").agg(F.count("*").alias("support"))
@@ -108,6 +94,26 @@ def frequent_sets(
     )
 
 
+def _rarer_first(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    members = "IF(baskets_a <= baskets_b, array(product_a, product_b), array(product_b, product_a))"
+    counted = _with_basket_counts(pairs, products)
+    return counted.selectExpr("branch_code", f"{members} AS members", "together AS support")
+
+
+def _empty_sets(baskets: DataFrame) -> DataFrame:
+    """Per basket of frequent products, a set without ``members`` and the ``options`` to add to it.
+
+    A branch has at most ``one_in`` times its mean basket size frequent products, however large it
+    is. That bounds these lists as well as the lists of partners.
+    """
+    return (
+        baskets.groupBy(*SALE_KEY)
+        .agg(F.collect_list("product_id").alias("options"))
+        .where(F.size("options") > 2)
+        .selectExpr("branch_code", "CAST(array() AS array<bigint>) AS members", "options")
+    )
+
+
 def _extended(found: DataFrame) -> DataFrame:
     """Each set found in a basket, once with each of its ``options`` added."""
     chosen = found.withColumn("product_id", F.explode("options"))

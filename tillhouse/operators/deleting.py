@@ -27,10 +27,10 @@ def delete_rows(
     with store.change() as change:
         before = change.before
 
-        def judge(table: Table) -> DataFrame:
+        def decide(table: Table) -> DataFrame:
             return materialize(_verdicts(before, layer, table, requests[table]))
 
-        verdicts = run_for_each(store.spark, requests, judge)
+        verdicts = run_for_each(store.spark, requests, decide)
         deleted = {table: rows.where("outcome = 'deleted'") for table, rows in verdicts.items()}
 
         remaining = {

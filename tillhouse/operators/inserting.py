@@ -30,5 +30,7 @@ def accept_or_quarantine(
     """
     delivery = list(quarantine.key)
     insert_ignore(change, accepted, judged.where(F.isnull("status")), *delivery)
-    refused = not_stored(judged, change.read(accepted), delivery)
+    if change.before.has_rows(accepted):
+        judged = not_stored(judged, change.before.read(accepted), delivery)
+    refused = judged.join(change.new_rows(accepted), delivery, "left_anti")
     insert_ignore(change, quarantine, refused.fillna({"status": "duplicate"}))

@@ -94,10 +94,13 @@ def _with_neighbour(
 ) -> DataFrame:
     # Wrapped in a struct, a neighbour whose value is null differs from having no neighbour.
     wrapped = F.struct(value)
-    at_edge = F.max_by(value, F.col(PLACE) * step).alias(value)
-    across = F.lag(wrapped, step).over(Window.partitionBy(*group).orderBy(SLICE))
-    carried = sliced.groupBy(SLICE, *group).agg(at_edge).withColumn("_carried", across)
-
+    edge = F.max_by(F.struct(*group, wrapped.alias("_carried")), F.col(PLACE) * step)
+    carried = (
+        sliced.groupBy(SLICE)
+        .agg(edge.alias("edge"))
+        .withColumn("edge", F.lag("edge", step).over(Window.orderBy(SLICE)))
+        .select(SLICE, "edge.*")
+    )
     within = F.lag(wrapped, step).over(Window.partitionBy(SLICE, *group).orderBy(PLACE))
     neighbour = F.coalesce(within, "_carried")[value]
     return _with_carried(sliced, group, carried).withColumn(name, neighbour).drop("_carried")

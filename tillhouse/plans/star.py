@@ -7,7 +7,7 @@ Customers and products grow with the sales; Spark picks those joins by their mea
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_number
+from tillhouse.functions.dates import each_day, month_number
 from tillhouse.model.period import Period
 from tillhouse.model.table import AMOUNT, PRICE, Table, TableSource
 from tillhouse.model.warehouse import (
@@ -59,6 +59,18 @@ def with_sale_date(facts: DataFrame, star: TableSource) -> DataFrame:
     return facts.join(_sale_days(star), ["date_key", "sale_month"])
 
 
+def facts_of_weeks(star: TableSource, weeks: DataFrame) -> DataFrame:
+    """The stored facts, with their ``sale_date``, of the weeks that start on ``week_start_date``.
+
+    Only the month folders that those weeks reach into are read.
+    """
+    days = weeks.select(each_day(F.col("week_start_date"), F.date_add("week_start_date", 6)))
+    days = days.toDF("sale_date")
+    (months,) = days.agg(F.collect_set(month_number("sale_date"))).first()
+    facts = with_sale_date(star.read(FACT).where(F.col("sale_month").isin(months)), star)
+    return facts.join(F.broadcast(days), "sale_date", "left_semi")
+
+
 def with_key(rows: DataFrame, star: TableSource, dimension: Table, *attributes: str) -> DataFrame:
     """Add the surrogate key and ``attributes`` that ``dimension`` has for each branch and id."""
     members = star.read(dimension).select(*dimension.key, dimension.surrogate, *attributes)

@@ -49,14 +49,16 @@ def bad_values(table: Table, deliveries: DataFrame) -> DataFrame:
 def repeated_records(table: Table, deliveries: DataFrame, id_column: str) -> DataFrame:
     """The records that several rows hold, with their rows, deliveries and differing contents."""
     about_delivery = {*table.key, *AUDIT_TYPES, "received_at", "branch_code", id_column}
-    contents = F.struct(*(column for column in table.columns if column not in about_delivery))
+    contents = [column for column in table.columns if column not in about_delivery]
     return (
         deliveries.where(F.isnotnull(id_column))
+        .groupBy(*table.key, "branch_code", id_column, *contents)
+        .count()
         .groupBy("branch_code", F.col(id_column).alias("key_id"))
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(*table.key).alias("delivery_count"),
-            F.count_distinct(contents).alias("version_count"),
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("delivery_count"),
+            F.count_distinct(F.struct(*contents)).alias("version_count"),
         )
         .where("row_count > 1")
         .select(F.lit(table.name).alias("table_name"), "*")

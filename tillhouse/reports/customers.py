@@ -35,31 +35,15 @@ def rfm_scores(activity: DataFrame) -> DataFrame:
     values get equal scores. Customers are not sorted for this: only the distinct values are, to
     find the few at which a score begins.
     """
-    values = {score: F.expr(value).cast(TOTAL_AMOUNT) for score, value in GRADED.items()}
-    scale = ["branch_code", "score"]
-    tally = (
-        activity.select("branch_code", F.posexplode(F.array(*values.values())))
-        .toDF(*scale, "value")
-        .groupBy(*scale, "value")
-        .count()
-    )
-    ranked = slice_in_order(tally, [*scale, "value"])
-    ranked = with_running_sums(ranked, scale, so_far=F.col("count"))
-    sizes = activity.groupBy("branch_code").agg(F.count("*").alias("customers"))
-    steps = (
-        ranked.join(F.broadcast(sizes), "branch_code")
-        .groupBy(*scale, F.expr(f"{TOP_SCORE} * (so_far - count) DIV customers + 1").alias("grade"))
-        .agg(F.min("value").alias("value"))
-        .groupBy("branch_code")
-        .agg(F.collect_list(F.struct("score", "grade", "value")).alias("steps"))
-    )
+    values = [F.expr(value).cast(TOTAL_AMOUNT) for value in GRADED.values()]
 
-    def grade(score: int, value: Column) -> Column:
-        reached = F.filter("steps", lambda step: (step.score == score) & (step.value <= value))
-        return F.array_max(reached["grade"]).cast("int")
+    def score(scale: int) -> Column:
+        reached = F.filter("steps", lambda at: (at.scale == scale) & (at.value <= values[scale]))
+        return F.array_max(reached["score"]).cast("int")
 
-    grades = {name: grade(score, value) for score, (name, value) in enumerate(values.items())}
-    return activity.join(F.broadcast(steps), "branch_code").withColumns(grades).drop("steps")
+    with_steps = activity.join(F.broadcast(_score_steps(activity, values)), "branch_code")
+    scores = {name: score(scale) for scale, name in enumerate(GRADED)}
+    return with_steps.withColumns(scores).drop("steps")
 
 
 def monthly_cohorts(orders: DataFrame) -> DataFrame:
@@ -86,3 +70,23 @@ def monthly_cohorts(orders: DataFrame) -> DataFrame:
         "revenue",
         ratio(F.col("active_customers"), size).alias("retention"),
     )
+
+
+def _score_steps(activity: DataFrame, values: list[Column]) -> DataFrame:
+    """Per branch, the lowest value that earns each score on each of the numbered scales."""
+    scale = ["branch_code", "scale"]
+    tally = (
+        activity.select("branch_code", F.posexplode(F.array(*values)).alias("scale", "value"))
+        .groupBy(*scale, "value")
+        .count()
+    )
+    ranked = slice_in_order(tally, [*scale, "value"])
+    sizes = activity.groupBy("branch_code").agg(F.count("*").alias("customers"))
+    return (
+        with_running_sums(ranked, scale, so_far=F.col("count"))
+        .join(F.broadcast(sizes), "branch_code")
+        .groupBy(*scale, F.expr(f"1 + {TOP_SCORE} * (so_far - count) DIV customers AS score"))
+        .agg(F.min("value").alias("value"))
+        .groupBy("branch_code")
+        .agg(F.collect_list(F.struct("scale", "score", "value")).alias("steps"))
+    )

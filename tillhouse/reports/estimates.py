@@ -61,7 +61,7 @@ def check_quantiles(orders: DataFrame) -> DataFrame:
 
 
 def heavy_products(lines: DataFrame, one_in: int = 500) -> DataFrame:
-    """The products that hold at least ``one_in`` so many of all lines, with their lines.
+    """The products that hold at least 1/``one_in`` of all lines, with their number of lines.
 
     Counting every product would shuffle the whole catalogue from every task. A first pass counts
     lines into a fixed number of counters by hash, which can only overstate a product. At most

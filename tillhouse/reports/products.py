@@ -24,10 +24,12 @@ def top_products_weekly(lines: DataFrame, products: DataFrame, count: int = 10)
     sold = lines.groupBy(*PRODUCT_KEY, week_start("sale_date").alias("week_start_date")).agg(
         total("line_amount").alias("revenue"), total("quantity", TOTAL_QUANTITY).alias("items_qty")
     )
-    named = sold.join(products.select(*PRODUCT_KEY, "product_name"), PRODUCT_KEY)
     week = ["branch_code", "week_start_date"]
-    best = top_per_key(named, week, [F.desc("revenue"), "product_id"], count)
-    return best.select(*week, "position", "product_id", "product_name", "revenue", "items_qty")
+    known = sold.join(products, PRODUCT_KEY, "left_semi")
+    best = top_per_key(known, week, [F.desc("revenue"), "product_id"], count)
+    return best.join(products, PRODUCT_KEY).select(
+        *week, "position", "product_id", "product_name", "revenue", "items_qty"
+    )
 
 
 def category_week_sales(lines: DataFrame, links: DataFrame, categories: DataFrame) -> DataFrame:

@@ -81,10 +81,12 @@ class BranchFolders:
         self.folder = Folder(spark, location)
 
     def codes(self) -> list[str]:
+        """The branches that have a subfolder."""
         names = (name for name in self.folder.names() if name.startswith(FOLDER_PREFIX))
         return sorted(unquote(name.removeprefix(FOLDER_PREFIX)) for name in names)
 
     def store(self, branch_code: str) -> BranchStore:
+        """The store of one branch, which need not exist yet."""
         return BranchStore(self.spark, self.folder.path(FOLDER_PREFIX + quote(branch_code, "")))
 
     def read(self, table: Table) -> DataFrame:

@@ -83,6 +83,7 @@ class Snapshot:
         self._scan = store.scan
 
     def listing(self, table: Table) -> Listing:
+        """The folders of ``table``, which must have been stored with its declared schema."""
         listing = self.listings.get(table.name, Listing(table.ddl))
         if listing.ddl != table.ddl:
             raise SchemaMismatch(f"{table.name} is stored as ({listing.ddl}), not ({table.ddl})")
@@ -100,6 +101,7 @@ class Snapshot:
         return self.listing(table).last_key
 
     def read(self, table: Table) -> DataFrame:
+        """All rows of ``table``; none if it has never been written."""
         listing = self.listing(table)
         return self._patched(table, listing.batches, listing.patch)
 

@@ -5,7 +5,7 @@ Distinct counts cannot be added to, so a week is always recomputed from its fact
 
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import week_parts, week_start
@@ -17,8 +17,9 @@ from tillhouse.operators.constraints import enforce
 from tillhouse.operators.groups import union_all
 from tillhouse.operators.ordering import in_one_run
 from tillhouse.plans.sales import sale_orders
-from tillhouse.plans.star import with_branch_code, with_branch_key, with_sale_date
+from tillhouse.plans.star import facts_of_weeks, with_branch_code, with_branch_key, with_sale_date
 from tillhouse.plans.weekly import measures_of_facts, measures_of_orders, weeks_touched
+from tillhouse.storage.scratch import scratch_table
 from tillhouse.storage.store import Change, Snapshot, TableStore
 from tillhouse.warehouse.dimensions import add_branches
 from tillhouse.warehouse.load import LoadCounts, Match, incremental_load
@@ -63,11 +64,13 @@ def refresh_mart(
     in_period = period.contains("sale_date")
     with warehouse.change() as change:
         if source is None:
-            measures = _stored_measures(change, in_period)
+            measures = measures_of_facts(with_sale_date(change.read(FACT), change).where(in_period))
         else:
-            measures = _source_measures(change, source, in_period)
-        weeks = weeks_touched(change.spark, period)
-        _replace_weeks(change, lies_within(period), weeks, measures)
+            add_branches(change, source.read(BRANCH_SALE))
+            measures = measures_of_orders(sale_orders(source).where(in_period))
+            measures = with_branch_key(measures, change)
+        touched = weeks_touched(change.spark, period)
+        _replace_weeks(change, weeks_within(change, period), touched, measures)
         enforce(change)
 
 
@@ -82,11 +85,10 @@ def catch_up_mart(warehouse: TableStore) -> None:
         if seen == change.last_key(FACT):
             return
         new_facts = with_sale_date(change.read_after(FACT, seen), change)
-        (mondays,) = new_facts.agg(F.collect_set(week_start("sale_date"))).first()
-        touched = F.col("week_start_date").isin(mondays)
-        weeks = weeks_touched(change.spark, Period(min(mondays), max(mondays))).where(touched)
-        measures = _stored_measures(change, week_start("sale_date").isin(mondays))
-        _replace_weeks(change, touched, weeks, measures)
+        weeks = new_facts.select(week_start("sale_date").alias("week_start_date")).distinct()
+        with scratch_table(change.spark, weeks) as touched:
+            measures = measures_of_facts(facts_of_weeks(change, touched))
+            _replace_weeks(change, touched, touched, measures)
         change.notes[CAUGHT_UP_TO] = change.last_key(FACT)
         enforce(change)
 
@@ -108,14 +110,15 @@ def evict_weeks(warehouse: TableStore, period: Period) -> None:
     """Remove the weeks that lie wholly inside ``period``, and their rows for all branches."""
     if period.is_valid:
         with warehouse.change() as change:
-            weeks, rows = _without_weeks(change, lies_within(period))
+            weeks, rows = _without_weeks(change, weeks_within(change, period))
             change.replace(FACT_WEEK_SALES, rows)
             change.replace(DIM_WEEK, weeks)
 
 
-def lies_within(period: Period) -> Column:
-    """Whether all seven days of a stored week are inside ``period``."""
-    return period.contains("week_start_date") & period.contains("week_end_date")
+def weeks_within(star: TableSource, period: Period) -> DataFrame:
+    """The stored weeks that have all seven days inside ``period``."""
+    weeks = star.read(DIM_WEEK)
+    return weeks.where(period.contains("week_start_date") & period.contains("week_end_date"))
 
 
 def read_mart(star: TableSource) -> DataFrame:
@@ -133,27 +136,19 @@ def mart_with_new_facts(star: Snapshot, since: Snapshot) -> DataFrame:
     return rows.select(*MART_COLUMNS, F.coalesce("new_facts", F.lit(0)).alias("new_facts"))
 
 
-def _stored_measures(star: TableSource, wanted_days: Column) -> DataFrame:
-    return measures_of_facts(with_sale_date(star.read(FACT), star).where(wanted_days))
-
-
-def _source_measures(change: Change, source: TableSource, wanted_days: Column) -> DataFrame:
-    add_branches(change, source.read(BRANCH_SALE))
-    return with_branch_key(measures_of_orders(sale_orders(source).where(wanted_days)), change)
-
-
 def _missing_weeks(mondays: DataFrame, stored: DataFrame) -> DataFrame:
     new = mondays.join(stored, "week_start_date", "left_anti")
     return new.withColumns(week_parts("week_start_date"))
 
 
-def _without_weeks(star: TableSource, evicted: Column) -> tuple[DataFrame, DataFrame]:
-    weeks = star.read(DIM_WEEK).where(~evicted)
+def _without_weeks(star: TableSource, evicted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is left of the week dimension and of the weekly rows."""
+    weeks = star.read(DIM_WEEK).join(evicted, "week_start_date", "left_anti")
     return weeks, star.read(FACT_WEEK_SALES).join(weeks, "week_key", "left_semi")
 
 
 def _replace_weeks(
-    change: Change, evicted: Column, mondays: DataFrame, measures: DataFrame
+    change: Change, evicted: DataFrame, mondays: DataFrame, measures: DataFrame
 ) -> None:
     """Both tables are only branches times weeks in size, so each is rewritten whole."""
     kept_weeks, kept_rows = _without_weeks(change, evicted)
