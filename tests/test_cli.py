@@ -4,22 +4,31 @@ import json
 
 import pytest
 
+from tests.shop import AUDIT, feed_row
 from tests.tables import deliver, values
 from tillhouse.cli import COMMANDS, build_parser, main
 from tillhouse.errors import TillhouseError
-from tillhouse.model.branch import CHAIN_TABLES
+from tillhouse.model.branch import BRANCH_CUSTOMER, BRANCH_PRODUCT, CHAIN_TABLES
+from tillhouse.model.incoming import CUSTOMER_DELTA, PRODUCT_DELTA, RAW_EXTRACT, SALE_FEED
 from tillhouse.sources.locations import open_target
 
 
-def test_load_report_and_restore(spark, shop, tmp_path, capsys):
+@pytest.fixture
+def run(spark, capsys):
+    """Run a command in the tests' session, and return its exit status and all that it printed."""
+
+    def run_command(*arguments):
+        status = main([str(argument) for argument in arguments])
+        return status, "".join(capsys.readouterr())
+
+    return run_command
+
+
+def test_load_report_and_restore(spark, shop, tmp_path, run):
     for table in CHAIN_TABLES:
         deliver(tmp_path / "data", table, shop.rows(table))
     data, dwh, west, out = (str(tmp_path / name) for name in ("data", "dwh", "west", "out"))
 
-    def run(*arguments):
-        status = main(arguments)
-        return status, "".join(capsys.readouterr())
-
     assert "new_facts=7" in run("full-load", data, dwh, "--first-branches", "west")[1]
     assert run("full-load", data, dwh) == (1, f"tillhouse: {dwh} already holds a load\n")
     assert run("refresh-mart", dwh, "2025-01-01", "2025-01-01", "--edges", "expand")[0] == 0
@@ -37,6 +46,22 @@ def test_load_report_and_restore(spark, shop, tmp_path, capsys):
     assert values(spark.read.parquet(out), "week_key", "iso_week") == [(1, 1), (2, 52), (3, 2)]
 
 
+def test_deliveries_are_stored_and_can_be_queried(shop, warehouse, tmp_path, run):
+    data, dwh = tmp_path / "data", warehouse.folder.location
+    for table in (BRANCH_CUSTOMER, BRANCH_PRODUCT):
+        deliver(data, table, shop.rows(table))
+    deliver(data, SALE_FEED, [feed_row(1), feed_row(2, sale_item_id=11, customer_id=9)])
+    deliver(data, CUSTOMER_DELTA, [(1, "west", 9, "Late Card", *AUDIT, AUDIT[1])])
+    deliver(data, PRODUCT_DELTA, [])
+    deliver(data, RAW_EXTRACT, [(1, "west", "product", "7|Tea | green|1.5")])
+
+    assert "unknown_customer" in run("gate-feed", data, dwh)[1]
+    assert "dim_customer=1, dim_product=0" in run("apply-changes", data, dwh)[1]
+    assert "product_extract=1" in run("ingest", data, dwh)[1]
+    assert run("stream", "totals", data, dwh)[0] == 0
+    assert "20.00" in run("sql", dwh, "SELECT total_amount FROM sale_totals")[1]
+
+
 def test_every_command_is_described_in_the_help():
     text = " ".join(build_parser().format_help().split())
     assert all(command.__doc__ in text for command in COMMANDS)
@@ -57,8 +82,7 @@ def test_connection_file_gives_each_branch_its_settings_and_hides_them(spark, tm
 @pytest.mark.parametrize(
     "command", ["nightly TYPO STORE", "check dwh TYPO", "stream totals TYPO STORE"]
 )
-def test_mistyped_location_is_an_error_and_not_an_empty_result(spark, tmp_path, capsys, command):
-    arguments = [str(tmp_path / word) if word.isupper() else word for word in command.split()]
-    assert main(arguments) == 1
-    assert "TYPO" in capsys.readouterr().err
+def test_mistyped_location_is_an_error_and_not_an_empty_result(tmp_path, run, command):
+    status, text = run(*(tmp_path / word if word.isupper() else word for word in command.split()))
+    assert status == 1 and "TYPO" in text
     assert list(tmp_path.iterdir()) == []

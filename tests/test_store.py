@@ -1,12 +1,14 @@
 """Publishing, reading and looking after stored tables."""
 
 from dataclasses import replace
+from itertools import chain
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tests.tables import frame, values
-from tillhouse.errors import ConcurrentChange, SchemaMismatch
+from tillhouse.errors import ConcurrentChange, SchemaMismatch, TillhouseError
 from tillhouse.model.table import Table
 from tillhouse.model.warehouse import LAYERS
 from tillhouse.storage import layers
@@ -112,7 +114,7 @@ def test_created_tables_read_back_typed_and_creating_again_changes_nothing(store
     layers.create_tables(layer, store)
     layers.create_tables(layer, store)
     assert store.snapshot().version == 1
-    assert layers.existing_tables(store) == list(LAYERS[layer])
+    assert layers.existing_tables(store, chain(*LAYERS.values())) == list(LAYERS[layer])
     for table in LAYERS[layer]:
         assert store.read(table).dtypes == list(table.types.items())
 
@@ -124,3 +126,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
         written = Path(rows.inputFiles()[0].removeprefix("file://"))
         assert written.is_relative_to(shared) and written.exists()
     assert not written.parent.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(TillhouseError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

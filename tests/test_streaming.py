@@ -5,14 +5,15 @@ from pathlib import Path
 import pytest
 
 from tests.shop import AUDIT, feed_row
-from tests.tables import deliver, values
-from tillhouse.model.branch import BRANCH_PRODUCT, BRANCH_SALE, BRANCH_SALE_ITEM
+from tests.tables import deliver, frame, values
+from tillhouse.model.branch import BRANCH_PRODUCT, BRANCH_SALE, BRANCH_SALE_ITEM, CUSTOMER
 from tillhouse.model.incoming import PRODUCT_DELTA, SALE_FEED
-from tillhouse.model.warehouse import DIM_DATE, STAR_TABLES
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, STAR_TABLES
 from tillhouse.quality.checks import audit
 from tillhouse.quality.feed import FEED_QUARANTINE
 from tillhouse.sources.parquet import DataFolder
-from tillhouse.streaming import facts, health, pairing, products, totals
+from tillhouse.streaming import facts, health, pairing, products, runner, totals
+from tillhouse.warehouse.load import load_dimensions
 from tillhouse.warehouse.mart import read_mart
 
 
@@ -91,6 +92,32 @@ def test_lines_wait_for_their_header_across_restarts(run, store):
     assert values(store.read(pairing.WAITING_LINES), "sale_item_id") == [(30,), (40,)]
 
 
+def test_running_stream_works_off_a_backlog_in_batches_and_compacts(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_SMALL_FOLDERS", 2)
+    deliver(tmp_path, BRANCH_SALE, [(1, 7, "2025-01-01", "1", *AUDIT, "west")])
+    for line in (10, 11):
+        deliver(tmp_path, BRANCH_SALE_ITEM, [(line, 1, 1, "1", "1", "1", *AUDIT, "west")])
+    inbox = DataFolder(store.spark, str(tmp_path))
+    sales, lines = (inbox.read_stream(table, 1) for table in (BRANCH_SALE, BRANCH_SALE_ITEM))
+
+    query = pairing.stream_pairs(sales, lines, store, every="100 milliseconds")
+    query.processAllAvailable()
+    assert query.isActive and query.lastProgress["batchId"] >= 1
+    query.stop()
+
+    assert values(store.read(pairing.PAIRED_LINES), "sale_item_id") == [(10,), (11,)]
+    assert len(store.snapshot().listing(pairing.PAIRED_LINES).batches) == 1
+
+
+def test_quarantined_lines_are_loaded_once_their_customer_is_known(spark, shop, warehouse):
+    early = [feed_row(1, customer_id=9), feed_row(2, sale_item_id=11, customer_id=9, product_id=9)]
+    assert facts.load_deliveries(warehouse, frame(spark, SALE_FEED, early)) == 0
+    shop.put("west", CUSTOMER, (9, "Late Card"))
+    load_dimensions(shop, warehouse, [DIM_CUSTOMER])
+    assert facts.retry_quarantined(warehouse) == 1
+    assert values(warehouse.read(FEED_QUARANTINE), "feed_id", "status") == [(2, "unknown_product")]
+
+
 def test_totals_follow_each_lines_highest_delivery_in_any_order(run, store):
     first = [feed_row(5), feed_row(5), feed_row(2, sale_item_id=11), feed_row(3, sale_id=20)]
     second = [

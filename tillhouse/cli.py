@@ -11,16 +11,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalogue import all_queries
+from tillhouse.changes.members import upsert_members
 from tillhouse.errors import ConstraintViolation, TillhouseError
-from tillhouse.model.branch import BRANCH_SALE, BRANCH_SALE_ITEM
-from tillhouse.model.incoming import PRODUCT_DELTA, SALE_FEED
+from tillhouse.model.branch import BRANCH_CUSTOMER, BRANCH_PRODUCT, BRANCH_SALE, BRANCH_SALE_ITEM
+from tillhouse.model.incoming import CUSTOMER_DELTA, PRODUCT_DELTA, RAW_EXTRACT, SALE_FEED
 from tillhouse.model.period import Period
 from tillhouse.model.table import Table
-from tillhouse.model.warehouse import LAYERS, RESTORE_LOG
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, LAYERS, MERGE_LOG, RESTORE_LOG
+from tillhouse.quality import feed
 from tillhouse.quality.checks import audit
 from tillhouse.restore import by_id, by_name, clearing, recovery
 from tillhouse.restore.log import latest_restores
 from tillhouse.session import build_session
+from tillhouse.sources import extracts
 from tillhouse.sources.branches import BranchFolders, OneBranch
 from tillhouse.sources.locations import open_source, open_store, open_target
 from tillhouse.sources.parquet import DataFolder
@@ -40,6 +43,20 @@ STREAMS = {
     "pairs": (pairing.stream_pairs, [BRANCH_SALE, BRANCH_SALE_ITEM]),
 }
 
+# Every table that one of the commands can store.
+STORED_TABLES = (
+    *(table for layer in LAYERS.values() for table in layer),
+    *(table for export in extracts.EXPORTS for table in (export.accepted, export.quarantine)),
+    MERGE_LOG,
+    feed.FEED_ACCEPTED,
+    feed.FEED_QUARANTINE,
+    totals.SALE_TOTALS,
+    health.FEED_HEALTH,
+    products.CURRENT_PRODUCT,
+    pairing.PAIRED_LINES,
+    pairing.WAITING_LINES,
+)
+
 # How the text of a query's setting is read, by the type of its parameter.
 PARSERS = {
     str: str,
@@ -51,7 +68,7 @@ PARSERS = {
 ARGUMENTS = {
     "source": {"help": "a data folder, a folder of branch folders, or a .json of connections"},
     "warehouse": {"help": "the folder of the warehouse and its mart"},
-    "store": {"help": "the folder of a warehouse or of one branch"},
+    "store": {"help": "the folder of a warehouse, of one branch or of a job's own tables"},
     "target": {"help": "the branch's folder, or a .json of connections"},
     "folders": {"help": "the folder that receives one subfolder per branch"},
     "inbox": {"help": "the data folder in which files keep arriving"},
@@ -104,6 +121,29 @@ def stepwise_load(spark: SparkSession, args: Namespace) -> None:
         print(f"{branch_code}: {new_facts} new facts")
 
 
+def apply_changes(spark: SparkSession, args: Namespace) -> None:
+    """Bring stored customers and products up to their latest delivered versions."""
+    data, warehouse = DataFolder(spark, args.data, verify=True), open_store(spark, args.warehouse)
+    deltas = {DIM_CUSTOMER: data.read(CUSTOMER_DELTA), DIM_PRODUCT: data.read(PRODUCT_DELTA)}
+    _print_counts("changed", {dim: upsert_members(warehouse, dim, deltas[dim]) for dim in deltas})
+
+
+def gate_feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Accept each delivered sale line once, and quarantine the rest."""
+    data, store = DataFolder(spark, args.data, verify=True), TableStore(spark, args.store)
+    feed.gate_feed(store, *map(data.read, (SALE_FEED, BRANCH_CUSTOMER, BRANCH_PRODUCT)))
+    return feed.gate_decisions(store).groupBy("status").count()
+
+
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Parse exported product and sale lines, and quarantine those that cannot be read."""
+    data, store = DataFolder(spark, args.data, verify=True), TableStore(spark, args.store)
+    for export in extracts.EXPORTS:
+        extracts.ingest(store, data.read(RAW_EXTRACT), export)
+        tables = export.accepted, export.quarantine
+        _print_counts("stored", {table: store.snapshot().row_count(table) for table in tables})
+
+
 def refresh_mart(spark: SparkSession, args: Namespace) -> None:
     """Recompute the weekly mart for a period."""
     mart.refresh_mart(open_store(spark, args.warehouse), _period(args), mart.Edges(args.edges))
@@ -163,7 +203,7 @@ def check(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge small folders, and list the folders that are no longer needed."""
     store = open_store(spark, args.store)
-    layers.compact_tables(store, layers.existing_tables(store))
+    layers.compact_tables(store, layers.existing_tables(store, STORED_TABLES))
     print(*layers.unused_folders(store), sep="\n")
 
 
@@ -175,9 +215,17 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     start(*streams, TableStore(spark, args.store), args.every).awaitTermination()
 
 
+def retry_quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Load quarantined feed lines whose customer and product are known by now."""
+    warehouse = open_store(spark, args.warehouse)
+    print(f"{facts.retry_quarantined(warehouse)} new facts")
+    mart.catch_up_mart(warehouse)
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Query a warehouse or a stored branch with SQL."""
-    layers.register_views(open_store(spark, args.store))
+    """Query the tables of a store with SQL."""
+    store = open_store(spark, args.store)
+    layers.register_views(store, layers.existing_tables(store, STORED_TABLES))
     return spark.sql(args.statement)
 
 
@@ -197,6 +245,9 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     full_load: "source warehouse --first-branches",
     incremental_load: "source warehouse --match",
     stepwise_load: "source warehouse --first-branches",
+    apply_changes: "data warehouse",
+    gate_feed: "data store",
+    ingest: "data store",
     refresh_mart: "warehouse start end --edges",
     nightly: "source warehouse",
     restore: "warehouse target branch start end --force",
@@ -208,6 +259,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     check: "layer store",
     compact: "store",
     stream: "stream inbox store --every --files-per-batch",
+    retry_quarantine: "warehouse",
     sql: "store statement --output",
     query: "query data --set --output",
 }

@@ -118,3 +118,4 @@ SALE_EXPORT = _export(
     key=("branch_code", "sale_id"),
     parse=parse_sales,
 )
+EXPORTS = (PRODUCT_EXPORT, SALE_EXPORT)

@@ -34,12 +34,13 @@ def create_tables(spark: SparkSession, data_dir: str, branch: str = MAIN_BRANCH)
         layers.create_tables(layer, store)
     layers.copy_tables(OneBranch(source, branch), stores["branch"], [CUSTOMER])
     layers.copy_tables(source, stores["dwh"], [RESTORE_LOG])
-    for layer, store in stores.items():
+
+    def created_again(layer: str, store: TableStore) -> DataFrame:
         layers.create_tables(layer, store)
-    return union_all(
-        table_row_counts(store, layers.existing_tables(store)).selectExpr(f"'{layer}' layer", "*")
-        for layer, store in stores.items()
-    )
+        counts = table_row_counts(store, layers.existing_tables(store, LAYERS[layer]))
+        return counts.selectExpr(f"'{layer}' AS layer", "*")
+
+    return union_all(created_again(layer, store) for layer, store in stores.items())
 
 
 def branch_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,10 @@ def create_tables(layer: str, store: TableStore) -> None:
             change.create(table)
 
 
-def existing_tables(store: TableStore) -> list[Table]:
-    """The tables of any layer that ``store`` has."""
+def existing_tables(store: TableStore, tables: Iterable[Table]) -> list[Table]:
+    """Those of ``tables`` that have been created or written in ``store``."""
     stored = store.snapshot().listings
-    return [table for layer in LAYERS.values() for table in layer if table.name in stored]
+    return [table for table in tables if table.name in stored]
 
 
 def copy_tables(source: TableSource, store: TableStore, tables: Iterable[Table]) -> None:
@@ -27,10 +27,10 @@ def copy_tables(source: TableSource, store: TableStore, tables: Iterable[Table])
         run_for_each(store.spark, tables, lambda table: change.append(table, source.read(table)))
 
 
-def register_views(store: TableStore) -> None:
-    """Make the newest version of the store's tables available to Spark SQL under their names."""
+def register_views(store: TableStore, tables: Iterable[Table]) -> None:
+    """Make the newest version of ``tables`` available to Spark SQL under their names."""
     snapshot = store.snapshot()
-    for table in existing_tables(store):
+    for table in tables:
         snapshot.read(table).createOrReplaceTempView(table.name)
 
 
