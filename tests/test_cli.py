@@ -42,6 +42,7 @@ def test_load_report_and_restore(spark, shop, tmp_path, run):
 
     weeks = ("query", "mart_dim_week", data, "--output", out, "--set")
     assert run(*weeks, "last=2025-01-01") == (1, "tillhouse: mart_dim_week takes: first\n")
+    assert "cannot read" in run(*weeks, "first=2025-01-01")[1]
     assert run(*weeks, "first=2025-01-01..2025-01-02")[0] == 0
     assert values(spark.read.parquet(out), "week_key", "iso_week") == [(1, 1), (2, 52), (3, 2)]
 

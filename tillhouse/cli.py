@@ -236,7 +236,11 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     given = dict(setting.partition("=")[::2] for setting in args.set)
     if not given.keys() <= kinds.keys():
         raise TillhouseError(f"{args.query} takes: {', '.join(kinds) or 'no settings'}")
-    return run(spark, args.data, **{name: PARSERS[kinds[name]](given[name]) for name in given})
+    try:
+        settings = {name: PARSERS[kinds[name]](text) for name, text in given.items()}
+    except (TypeError, ValueError) as error:
+        raise TillhouseError(f"cannot read the settings {' '.join(args.set)}") from error
+    return run(spark, args.data, **settings)
 
 
 # Each command, and which of the arguments above it takes.

@@ -1,6 +1,6 @@
 """Checking new rows against every declared constraint, with one scan per table and one shuffle.
 
-Parquet enforces nothing, so each job calls :func:`enforce` before its rows are published.
+Parquet enforces nothing, so loads, refreshes and restores call :func:`enforce` before publishing.
 
 Every constraint comes down to how often a value may occur. Rows put forward their values, each
 with an allowance, and a value is at fault if it occurs more often than its highest allowance:

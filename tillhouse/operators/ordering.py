@@ -20,10 +20,10 @@ PLACE = "_place"
 def in_one_run(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort an aggregate that grows only with the branches or the calendar in a single partition.
 
-    Stored like this it becomes one file, with consecutive surrogate keys in ``order``. Only the
-    stage after the last shuffle is narrowed, so the aggregation itself stays parallel.
+    Stored like this it becomes one file, with consecutive surrogate keys in ``order``. It gets a
+    shuffle of its own, so that merging the partial aggregates stays parallel.
     """
-    return rows.coalesce(1).sortWithinPartitions(*order)
+    return rows.repartition(1).sortWithinPartitions(*order)
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
