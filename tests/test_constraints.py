@@ -37,10 +37,16 @@ def test_new_rows_are_judged_against_old_ones_but_old_faults_are_not_reported(sp
     def sales(*pairs):
         return frame(spark, SALE, [(*pair, "2025-01-01", "1", *AUDIT) for pair in pairs])
 
-    customers = frame(spark, CUSTOMER, [(1, "A", *AUDIT)])
+    customers = frame(spark, CUSTOMER, [(1, "A", *AUDIT)] * 2)
     old = {CUSTOMER: customers, SALE: sales((1, 1), (2, 7), (2, 7))}
-    found = violations({SALE: sales((1, 1), (3, 1), (4, 8))}, old.get)
-    assert values(found, "constraint", "example") == [("foreign_key", "8"), ("unique", "1")]
+    new = {SALE: sales((1, 1), (3, 1), (4, 8))}
+    expected = [("sale", "foreign_key", "8"), ("sale", "unique", "1")]
+    assert values(violations(new, old.get), "table_name", "constraint", "example") == expected
+
+    for customer_id, clashes in ((5, []), (1, [("customer", "unique", "1")])):
+        new[CUSTOMER] = frame(spark, CUSTOMER, [(customer_id, "B", *AUDIT)])
+        found = values(violations(new, old.get), "table_name", "constraint", "example")
+        assert found == clashes + expected
 
 
 def test_error_names_the_broken_constraint(spark):

@@ -1,6 +1,7 @@
 """Properties of the physical plans that keep the jobs workable on very large, skewed data."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from tests.plans import plan_of
 from tests.shop import period
 from tests.tables import frame, values
-from tillhouse.model.branch import BRANCH_SALE_ITEM
+from tillhouse.model.branch import BRANCH_CUSTOMER, BRANCH_PRODUCT, BRANCH_SALE, BRANCH_SALE_ITEM
 from tillhouse.operators import groups, joins
-from tillhouse.plans.sales import sale_orders
+from tillhouse.plans.sales import judged_lines, sale_baskets, sale_facts, sale_orders
 from tillhouse.plans.star import fact_slice, facts_of_weeks
 from tillhouse.sources.parquet import DataFolder
 
@@ -55,6 +56,24 @@ def test_hot_key_is_split_even_against_an_aggregated_side(as_if_huge, hot, join)
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("plan", [sale_facts, sale_orders, sale_baskets, judged_lines])
+def test_best_seller_and_walk_in_customer_are_both_split(as_if_huge, spark, hot, plan):
+    ids = {
+        BRANCH_CUSTOMER: spark.range(500).toDF("customer_id"),
+        BRANCH_PRODUCT: spark.range(500).toDF("product_id"),
+        BRANCH_SALE: hot.selectExpr("id AS sale_id", "key AS customer_id"),
+        BRANCH_SALE_ITEM: hot.selectExpr("id AS sale_id", "key AS product_id"),
+    }
+
+    def read(table):
+        rows = ids[table].withColumn("branch_code", F.lit("west"))
+        return groups.union_all([table.empty(spark), rows])
+
+    result = plan(SimpleNamespace(read=read))
+    assert len(result.collect()) == ROWS
+    assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", plan_of(result), re.MULTILINE)) == 2
+
+
 def test_group_totals_spread_a_hot_group_without_adaptive_execution(as_if_huge, settings, hot):
     settings({"spark.sql.adaptive.enabled": "false"})
     rows = groups.with_group_totals(hot, ["key"], F.count("*").alias("size"), spread_by=["id"])

@@ -44,6 +44,7 @@ def recommend(facts: DataFrame, links: DataFrame, count: int = 10) -> DataFrame:
     popularity = materialize(bought.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("buyers")))
     fronts = materialize(_shelf_fronts(popularity, places, depth=2 * count))
 
+    # Only products at the front of a shelf can be offered, which bounds the list to exclude.
     on_show = with_flag(bought, fronts.select(*PRODUCT_KEY).distinct(), PRODUCT_KEY, "is_on_show")
     owners = on_show.groupBy(*CUSTOMER_KEY).agg(
         F.count("*").alias("owned"),

@@ -12,7 +12,7 @@ with an allowance, and a value is at fault if it occurs more often than its high
 Counting is an aggregation, so a key that most rows refer to is reduced before the shuffle.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,8 @@ from tillhouse.model.table import ID, Table
 from tillhouse.operators.groups import union_all
 from tillhouse.storage.store import Change
 
-NEVER, ONCE, ANY_NUMBER = 0, 1, 2**63 - 1
+# Allowances, as SQL. The keys of old rows count as occurrences but have no say in the allowance.
+NEVER, ONCE, ANY_NUMBER, NO_SAY = "0L", "1L", f"{2**63 - 1}L", "bigint(NULL)"
 
 # A value is carried as up to three ids, and one text for any further columns.
 ID_SLOTS = ("id1", "id2", "id3")
@@ -97,24 +98,28 @@ def _values(
     table: Table, new: DataFrame | None, old: DataFrame | None, numbers: Mapping[Constraint, int]
 ) -> Iterator[DataFrame]:
     """The values that the new and the old rows of one table put forward."""
-    own = {rule: number for rule, number in numbers.items() if rule.table is table}
-    unique = {r: _value(n, table, r.columns, ONCE) for r, n in own.items() if r.kind == "unique"}
-    referring = {rule: number for rule, number in numbers.items() if rule.parent is table}
-    as_parent = [_value(n, table, rule.columns, ANY_NUMBER) for rule, n in referring.items()]
+    own = [rule for rule in numbers if rule.table is table]
+    unique = [rule for rule in own if rule.kind == "unique"]
 
+    def under(rules: Iterable[Constraint], allowance: str) -> list[str]:
+        return [_value(numbers[rule], table, rule.columns, allowance) for rule in rules]
+
+    as_parent = under((rule for rule in numbers if rule.parent is table), ANY_NUMBER)
     if new is not None:
-        as_child = [_value(n, table, rule.columns, NEVER) for rule, n in own.items() if rule.parent]
-        cases = (f"WHEN {rule.broken_when} THEN {n}" for rule, n in own.items() if rule.broken_when)
+        as_child = under((rule for rule in own if rule.parent), NEVER)
+        cases = (f"WHEN {r.broken_when} THEN {numbers[r]}" for r in own if r.broken_when)
         bad_row = _value(f"CASE {' '.join(cases)} END", table, table.key, NEVER)
-        yield _put_forward(new, [bad_row, *unique.values(), *as_child, *as_parent])
-    if old is not None:
-        if as_parent:
-            yield _put_forward(old, as_parent)
-        for rule, value in unique.items():
-            yield _put_forward(old.join(new, list(rule.columns), "left_semi"), [value])
+        yield _put_forward(new, [bad_row, *under(unique, ONCE), *as_child, *as_parent])
+    if old is not None and as_parent:
+        yield _put_forward(old, [*under(unique, NO_SAY), *as_parent])
+    elif old is not None:
+        # Nothing refers to the largest tables, so only their clashing rows need to be shuffled.
+        for rule in unique:
+            clashing = old.join(new, list(rule.columns), "left_semi")
+            yield _put_forward(clashing, under([rule], NO_SAY))
 
 
-def _value(rule: int | str, table: Table, columns: Sequence[str], allowance: int) -> str:
+def _value(rule: int | str, table: Table, columns: Sequence[str], allowance: str) -> str:
     """SQL for one value that a row puts forward under a numbered rule."""
     ids = [column for column in columns if table.types[column] == ID][: len(ID_SLOTS)]
     texts = [f"string({column})" for column in columns if column not in ids] or ["string(NULL)"]
@@ -123,7 +128,7 @@ def _value(rule: int | str, table: Table, columns: Sequence[str], allowance: int
         "text": texts[0] if len(texts) == 1 else f"to_json(array({', '.join(texts)}))",
         **dict.fromkeys(ID_SLOTS, "bigint(NULL)"),
         **dict(zip(ID_SLOTS, ids)),
-        "allowance": f"{allowance}L",
+        "allowance": allowance,
     }
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 

@@ -2,6 +2,10 @@
 
 A *fact* is an order line whose product, sale and sale's customer all exist in its own branch.
 Branch tables are copied one by one while the tills run, so any of those parents can be missing.
+
+One product can be on a large share of all lines, and one walk-in customer on a large share of all
+sales. Customers are therefore looked up per sale rather than per line, and nothing reuses the
+partitioning of either lookup, which leaves adaptive execution free to split those keys.
 """
 
 from pyspark.sql import DataFrame
