@@ -1,13 +1,20 @@
-"""The approximate reports against exact answers, on the largest sample."""
+"""The approximate reports against exact answers, on the largest sample and on awkward rows."""
+
+import pytest
 
 from tests.comparison import over_facts
 from tillhouse.reports import queries
 
 
-def test_customer_estimates_are_close_and_line_counts_exact(spark, large_dir):
-    estimates = queries.approx_customers_rollup(spark, large_dir)
+@pytest.fixture(params=["large_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_customer_estimates_are_close_and_line_counts_exact(spark, data_dir):
+    estimates = queries.approx_customers_rollup(spark, data_dir)
     rows = over_facts(
-        large_dir,
+        data_dir,
         estimates,
         """
         SELECT line_count, lines, customers_estimate, customers
@@ -19,16 +26,16 @@ def test_customer_estimates_are_close_and_line_counts_exact(spark, large_dir):
         ) FULL JOIN result USING (branch_code, period, period_start)
         """,
     )
-    assert len(rows) > 500
+    assert len(rows) == estimates.count() > 0
     for line_count, lines, estimate, customers in rows:
         assert line_count == lines
         assert estimate >= 1 and abs(estimate - customers) <= max(0.05 * customers, 2)
 
 
-def test_quantiles_are_real_checks_of_nearly_the_right_rank(spark, large_dir):
-    estimates = queries.approx_check_quantiles(spark, large_dir)
+def test_quantiles_are_real_checks_of_nearly_the_right_rank(spark, data_dir):
+    estimates = queries.approx_check_quantiles(spark, data_dir)
     rows = over_facts(
-        large_dir,
+        data_dir,
         estimates,
         """
         SELECT orders, [p50, p90, p99], checks
@@ -41,7 +48,7 @@ def test_quantiles_are_real_checks_of_nearly_the_right_rank(spark, large_dir):
         ) FULL JOIN result USING (branch_code, year, month)
         """,
     )
-    assert len(rows) > 100
+    assert len(rows) == estimates.count() > 0
     for orders, quantiles, checks in rows:
         assert orders == len(checks) and quantiles == sorted(quantiles)
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):

@@ -5,9 +5,10 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from tests.comparison import over_facts
+from tests.comparison import assert_matches_sql, over_facts
 from tests.shop import period
 from tests.tables import frame, values
+from tillhouse.catalogue import with_shared_relations
 from tillhouse.mining import queries
 from tillhouse.mining.categories import suggest_categories
 from tillhouse.mining.forecast import forecast_revenue
@@ -18,6 +19,40 @@ from tillhouse.mining.segments import MEASURES, segment_customers
 ORDERS = "branch_code string, customer_id bigint, sale_date date, line_amount decimal(14,2)"
 
 
+@pytest.mark.parametrize(
+    ("query", "learnt", "bounds", "sql"),
+    [
+        (
+            queries.customer_segments,
+            "segment",
+            (0, 4),
+            """
+            SELECT branch_code, customer_id,
+                   (max(max(sale_date)) OVER () - max(sale_date))::INT AS recency_days,
+                   count(DISTINCT sale_id) AS orders, sum(line_amount)::DECIMAL(20, 2) AS revenue
+            FROM facts GROUP BY 1, 2
+            """,
+        ),
+        (
+            queries.predict_repeat_purchase,
+            "probability",
+            (0, 1),
+            """
+            SELECT branch_code, customer_id,
+                   count(DISTINCT sale_id) FILTER (sale_date < '2025-10-01') AS orders,
+                   bool_or(sale_date BETWEEN '2025-10-01' AND '2025-12-31') AS bought_again
+            FROM facts GROUP BY 1, 2 HAVING orders > 0
+            """,
+        ),
+    ],
+    ids=["segments", "repeat_purchase"],
+)
+def test_observed_columns_are_exact_on_awkward_rows(spark, awkward_dir, query, learnt, bounds, sql):
+    result = query(spark, awkward_dir)
+    assert_matches_sql(result.drop(learnt), with_shared_relations(sql), awkward_dir)
+    assert all(bounds[0] <= value <= bounds[1] for (value,) in values(result, learnt))
+
+
 def test_forecast_beats_the_baseline_on_held_out_weeks(spark, large_dir):
     weeks = queries.forecast_week_revenue(spark, large_dir)
     ((rows, wrong, baseline_error, forecast_error),) = over_facts(
