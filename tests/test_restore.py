@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.shop import ALL_WEEKS, AUDIT, FIRST_WEEK, period
+from tests.shop import ALL_WEEKS, AUDIT, FIRST_WEEK, feed_row, period
 from tests.tables import frame, values
-from tillhouse.errors import RestoreRefused
+from tillhouse.errors import ConstraintViolation, RestoreRefused
 from tillhouse.model.branch import (
     BRANCH_SALE_ITEM,
     CATEGORY,
@@ -16,6 +16,7 @@ from tillhouse.model.branch import (
     SALE_ITEM,
     business_columns,
 )
+from tillhouse.model.incoming import SALE_FEED
 from tillhouse.model.warehouse import RESTORE_COUNTS, RESTORE_LOG
 from tillhouse.operators.groups import union_all
 from tillhouse.plans.sales import sale_facts
@@ -26,6 +27,7 @@ from tillhouse.restore.recovery import recover_chain, recover_in_steps
 from tillhouse.restore.requests import judge_requests
 from tillhouse.sources.branches import BranchFolders, BranchStore, OneBranch
 from tillhouse.storage.layers import copy_tables
+from tillhouse.streaming.facts import load_deliveries
 from tillhouse.warehouse.load import Match, incremental_load
 
 REFUSALS = [
@@ -136,6 +138,14 @@ def test_merge_collapses_namesakes_and_repeating_it_doubles_only_the_sales(wareh
     assert held(target, SALE_ITEM)[-1] == (10, 8, 2, "3.000", "1.01", "3.03")
 
 
+def test_line_id_that_the_feed_reused_can_be_merged_but_not_restored(spark, warehouse, target):
+    load_deliveries(warehouse, frame(spark, SALE_FEED, [feed_row(1, sale_item_id=5)]))
+    with pytest.raises(ConstraintViolation, match="sale_item breaks unique"):
+        restore_branch(warehouse, target, "west", ALL_WEEKS)
+    assert target.snapshot().version == 0 and warehouse.read(RESTORE_LOG).isEmpty()
+    assert merge_branch(warehouse, target, "west", ALL_WEEKS).inserted[SALE_ITEM] == 6
+
+
 def test_merge_matches_name_and_price_and_links_products_it_did_not_add(warehouse, target, store):
     products = [(9, "Unsold", "5.00"), (8, "Unsold", "5.00"), (7, "Blue Lamp", "10.01")]
     fill(target, {PRODUCT: products})
