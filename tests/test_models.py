@@ -1,5 +1,7 @@
 """The models: their accuracy on held-out data, and their behaviour with too little of it."""
 
+import random
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -12,7 +14,7 @@ from tillhouse.catalogue import with_shared_relations
 from tillhouse.mining import queries
 from tillhouse.mining.categories import suggest_categories
 from tillhouse.mining.forecast import forecast_revenue
-from tillhouse.mining.recommend import recommend
+from tillhouse.mining.recommend import WHOLE_SHOP_WEIGHT, recommend
 from tillhouse.mining.repeat import repeat_purchase_odds
 from tillhouse.mining.segments import MEASURES, segment_customers
 
@@ -213,3 +215,37 @@ def test_customers_who_bought_nearly_everything_still_get_all_that_is_left(spark
         (3, 2, 2995),
         (3, 3, 2996),
     ]
+
+
+def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
+    draw = random.Random(0)
+    shelves = {item: draw.sample(range(7), draw.choice([0, 1, 2, 4])) for item in range(200)}
+    weights = [1 / (item + 5) for item in shelves]
+    owned = {n: set(draw.choices(list(shelves), weights, k=1 + n)) for n in range(80)}
+    known = Counter(item for items in owned.values() for item in items)
+    # This customer owns the whole front of a shelf, and is still best served from behind it.
+    owned[99] = set([item for item, _ in known.most_common() if 0 in shelves[item]][:25])
+    buyers = known + Counter(owned[99])
+
+    def best(items):
+        appeal = {
+            shelf: sum(1 / len(shelves[item]) for item in items if shelf in shelves[item])
+            / sum(count for item, count in buyers.items() if shelf in shelves[item])
+            for shelf in range(7)
+        }
+
+        def score(item):
+            liking = max(map(appeal.get, shelves[item]), default=0)
+            return (liking + WHOLE_SHOP_WEIGHT / buyers.total()) * buyers[item]
+
+        return sorted(buyers.keys() - items, key=lambda item: (-score(item), item))[:10]
+
+    def rows(lists, shape):
+        pairs = [("west", key, item) for key, items in lists.items() for item in items]
+        return frame(spark, f"branch_code string, {shape}", pairs)
+
+    facts = rows(owned, "customer_id bigint, product_id bigint")
+    links = rows(shelves, "product_id bigint, category_id bigint")
+    assert values(recommend(facts, links).drop("branch_code")) == [
+        (customer, *offer) for customer in owned for offer in enumerate(best(owned[customer]), 1)
+    ]

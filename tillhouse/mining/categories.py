@@ -21,8 +21,12 @@ def suggest_categories(products: DataFrame, links: DataFrame) -> DataFrame:
     most reliable word. Both values are null only if there are no examples.
     """
     rules = materialize(word_rules(links))
-    unlinked = _with_words(products.join(links, PRODUCT_KEY, "left_anti"))
-    clues = unlinked.select(*PRODUCT_KEY, "word").join(rules, "word", "left").drop("word")
+    unlinked = products.join(links, PRODUCT_KEY, "left_anti")
+    named = unlinked.select(*PRODUCT_KEY, F.explode(words("product_name")).alias("word"))
+    # Every product has the empty word, so joining on it would send them all to one task.
+    commonest = rules.where(F.col("word") == "").select(F.struct("category_name", "confidence"))
+    guesses = unlinked.select(*PRODUCT_KEY, commonest.scalar().alias("guess"))
+    clues = named.join(rules, "word").drop("word").union(guesses.select(*PRODUCT_KEY, "guess.*"))
     return last_per_key(clues, PRODUCT_KEY, "confidence", "category_name")
 
 

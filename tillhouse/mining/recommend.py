@@ -1,129 +1,79 @@
 """Recommending products of a customer's branch that they have not bought yet.
 
-A customer is taken to pick a shelf, either a favourite category or the shop at large, and then a
-product on it by popularity. A product's score is how likely that makes it.
+A customer is taken to pick a shelf, either a category they have bought from or the shop at large,
+and then a product on it by popularity. A product's score is its number of buyers times the appeal
+of its best shelf.
+
+A shelf thus ranks its products alike for everyone, and someone who owns n of them finds their best
+``count`` among its first n + ``count``. Reading every shelf that deep gives exactly what scoring
+all products would, with work that grows only with the purchases.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.model.branch import CUSTOMER_KEY, PRODUCT_KEY
 from tillhouse.operators.groups import top_per_key, union_all
-from tillhouse.operators.joins import not_stored, with_flag
+from tillhouse.operators.joins import join_summary
 from tillhouse.operators.ordering import number_rows
-from tillhouse.session import run_together
 from tillhouse.storage.scratch import materialize
 
 PURCHASE_KEY = [*CUSTOMER_KEY, "product_id"]
 SHELF_KEY = ["branch_code", "shelf"]
 WHOLE_SHOP = "all"
 
-FAVOURITE_CATEGORIES = 3
 # The shop at large weighs as much as this many products bought from one category.
 WHOLE_SHOP_WEIGHT = 8
-# Scores are compared this finely, so that rounding errors in their sums do not decide ties.
-SCORE_STEPS = 1e12
 RANKS_PER_ROW = 1024
 
 
 def recommend(facts: DataFrame, links: DataFrame, count: int = 10) -> DataFrame:
     """The best ``count`` products for every buyer in ``facts``, or all that are left if fewer.
 
-    Only products that someone has bought are offered. Scoring the front of a few shelves keeps the
-    work per customer constant; those who have bought most of that are served from further back.
-    """
-    siblings = F.count("*").over(Window.partitionBy(*PRODUCT_KEY))
-    shelved = links.select(
-        *PRODUCT_KEY, F.expr("string(category_id) AS shelf"), (1 / siblings).alias("share")
-    )
-    bought, places = run_together(
-        facts.sparkSession,
-        lambda: materialize(facts.select(*PURCHASE_KEY).distinct()),
-        lambda: materialize(shelved),
-    )
-    popularity = materialize(bought.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("buyers")))
-    fronts = materialize(_shelf_fronts(popularity, places, depth=2 * count))
-
-    # Only products at the front of a shelf can be offered, which bounds the list to exclude.
-    on_show = with_flag(bought, fronts.select(*PRODUCT_KEY).distinct(), PRODUCT_KEY, "is_on_show")
-    owners = on_show.groupBy(*CUSTOMER_KEY).agg(
-        F.count("*").alias("owned"),
-        F.collect_list(F.when(F.col("is_on_show"), F.col("product_id"))).alias("owned_on_show"),
-    )
-    best = F.slice(F.array_except("offers", "owned_on_show"), 1, count).alias("best")
-    lists = _offers(_tastes(bought, places), fronts).join(owners, CUSTOMER_KEY)
-    lists = materialize(lists.select(*CUSTOMER_KEY, "owned", best))
-
-    listed = lists.select(*CUSTOMER_KEY, F.posexplode("best").alias("index", "product_id"))
-    listed = listed.selectExpr(*CUSTOMER_KEY, "index + 1 AS position", "product_id")
-    return listed.union(_top_up(lists.where(F.size("best") < count), bought, popularity, count))
-
-
-def _shelf_fronts(popularity: DataFrame, places: DataFrame, depth: int) -> DataFrame:
-    """The most bought products of each shelf, with their share of it and of the whole shop."""
-    at_large = popularity.withColumns({"shelf": F.lit(WHOLE_SHOP), "share": F.lit(1.0)})
-    stock = union_all([places.join(popularity, PRODUCT_KEY), at_large])
-    stock = stock.withColumn("weight", F.col("share") * F.col("buyers"))
-    shops = popularity.groupBy("branch_code").agg(F.sum("buyers").alias("in_shop"))
-    return (
-        top_per_key(stock, SHELF_KEY, [F.desc("weight"), "product_id"], depth)
-        .join(stock.groupBy(*SHELF_KEY).agg(F.sum("weight").alias("on_shelf")), SHELF_KEY)
-        .join(shops, "branch_code")
-        .selectExpr(
-            *SHELF_KEY, "product_id", "weight / on_shelf AS of_shelf", "buyers / in_shop AS of_shop"
-        )
-    )
-
-
-def _tastes(bought: DataFrame, places: DataFrame) -> DataFrame:
-    """Each customer's favourite shelves with their ``taste`` for them, and the shop at large."""
-    per_shelf = bought.join(places, PRODUCT_KEY, "left").groupBy(*CUSTOMER_KEY, "shelf")
-    # Rounding makes ties independent of the order in which the shares were added.
-    tastes = per_shelf.agg(F.round(F.sum("share"), 6).alias("taste"))
-    shelves = F.collect_list(F.when(F.isnotnull("shelf"), F.struct("taste", "shelf")))
-    favourites = F.slice(F.sort_array(shelves, asc=False), 1, FAVOURITE_CATEGORIES)
-    at_large = F.struct(F.lit(0.0).alias("taste"), F.lit(WHOLE_SHOP).alias("shelf"))
-    chosen = tastes.groupBy(*CUSTOMER_KEY).agg(F.array_append(favourites, at_large).alias("chosen"))
-    return chosen.select(*CUSTOMER_KEY, F.inline("chosen"))
-
-
-def _offers(tastes: DataFrame, fronts: DataFrame) -> DataFrame:
-    """Per customer, the ids at the front of their shelves, best first."""
-
-    def scored(product: Column) -> Column:
-        score = F.col("taste") * product.of_shelf + WHOLE_SHOP_WEIGHT * product.of_shop
-        return F.struct(F.rint(score * -SCORE_STEPS), product.product_id.alias("product_id"))
-
-    front = F.collect_list(F.struct("product_id", "of_shelf", "of_shop")).alias("front")
-    ranked = F.sort_array(F.flatten(F.collect_list(F.transform("front", scored))))
-    return (
-        tastes.join(materialize(fronts.groupBy(*SHELF_KEY).agg(front)), SHELF_KEY)
-        .groupBy(*CUSTOMER_KEY)
-        .agg(ranked["product_id"].alias("offers"))
-    )
-
-
-def _top_up(short: DataFrame, bought: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Fill ``short`` lists with the most popular remaining products.
-
-    Someone who has bought n products finds ``count`` others among the n + ``count`` most popular,
-    so the search is complete although its work grows only with the purchases.
+    Only products that someone has bought are offered, and the lower id wins a tie.
     """
-    ranked = number_rows(popularity, ["branch_code", F.desc("buyers"), "product_id"], "rank")
-    first_ranks = ranked.groupBy("branch_code").agg(F.min("rank").alias("first"))
+    bought = materialize(facts.select(*PURCHASE_KEY).distinct())
+    stock = _ranked_stock(bought, links)
 
     # The ranks are listed in two steps, so that one customer's millions spread over many tasks.
     offers = (
-        short.join(F.broadcast(first_ranks), "branch_code")
-        .withColumn("last", F.col("first") + F.col("owned") + (count - 1))
+        _visits(bought, stock, count)
         .withColumn("start", F.explode(F.sequence("first", "last", F.lit(RANKS_PER_ROW))))
         .repartition(*CUSTOMER_KEY, "start")
         .withColumn("stop", F.least("last", F.col("start") + (RANKS_PER_ROW - 1)))
-        .select(*CUSTOMER_KEY, "best", F.explode(F.sequence("start", "stop")).alias("rank"))
-        .join(ranked, ["branch_code", "rank"])
-        .where("NOT array_contains(best, product_id)")
+        .select("customer_id", "appeal", F.explode(F.sequence("start", "stop")).alias("rank"))
+        .join(stock, "rank")
+    )
+    scored = offers.groupBy(*PURCHASE_KEY).agg(F.expr("max(appeal * buyers) AS score"))
+    fresh = scored.join(bought, PURCHASE_KEY, "left_anti")
+    best = top_per_key(fresh, CUSTOMER_KEY, [F.desc("score"), "product_id"], count)
+    return best.select(*CUSTOMER_KEY, "position", "product_id")
+
+
+def _ranked_stock(bought: DataFrame, links: DataFrame) -> DataFrame:
+    """Each product on each of its shelves, with a ``rank`` that runs through them, best first."""
+    popularity = bought.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("buyers"))
+    # Decimals add up alike in any order, so partitioning cannot decide a tie.
+    share = (1 / F.count("*").over(Window.partitionBy(*PRODUCT_KEY))).cast("decimal(8,7)")
+    places = links.select(*PRODUCT_KEY, F.expr("string(category_id) shelf"), share.alias("share"))
+    at_large = popularity.withColumns({"shelf": F.lit(WHOLE_SHOP), "share": F.lit(0)})
+    stock = union_all([places.join(popularity, PRODUCT_KEY), at_large])
+    return number_rows(stock, [*SHELF_KEY, F.desc("buyers"), "product_id"], "rank")
+
+
+def _visits(bought: DataFrame, stock: DataFrame, count: int) -> DataFrame:
+    """Each customer's shelves with their ``appeal``, and the ``first`` and ``last`` rank read."""
+    in_shop = F.max("on_shelf").over(Window.partitionBy("branch_code"))
+    sizes = map(F.expr, ("sum(buyers) AS on_shelf", "min(rank) AS first", "max(rank) AS back"))
+    shelves = stock.groupBy(*SHELF_KEY).agg(*sizes).withColumn("in_shop", in_shop)
+    tastes = (
+        bought.join(stock, PRODUCT_KEY)
+        .groupBy(*CUSTOMER_KEY, "shelf")
+        .agg(F.sum("share").cast("double").alias("taste"), F.count("*").alias("owned"))
+    )
+    return join_summary(tastes, shelves, SHELF_KEY).selectExpr(
+        *CUSTOMER_KEY,
+        f"taste / on_shelf + {WHOLE_SHOP_WEIGHT} / in_shop AS appeal",
+        "first",
+        f"least(first + owned + {count - 1}, back) AS last",
     )
-    fresh = not_stored(materialize(offers), bought, PURCHASE_KEY)
-    filled = top_per_key(fresh, CUSTOMER_KEY, ["rank"], count)
-    filled = filled.selectExpr(*CUSTOMER_KEY, "size(best) + position AS position", "product_id")
-    return filled.where(F.col("position") <= count)
