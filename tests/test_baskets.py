@@ -5,10 +5,12 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.tables import frame, values
-from tillhouse.mining.baskets import frequent_sets
-from tillhouse.mining.pairs import shared_baskets
+from tillhouse.mining import pairs
+from tillhouse.mining.baskets import affinity_groups, frequent_sets
+from tillhouse.mining.pairs import PAIR_KEY, basket_counts, shared_baskets
 
 SHAPE = "branch_code string, sale_id bigint, product_id bigint"
 
@@ -39,14 +41,36 @@ def test_pair_counts_are_exact_with_small_and_large_baskets(spark, at_least):
     baskets = random_baskets(at_least, [1, 2, 3, 4, 4] * 30 + [5, 9, 20, 20, 20, 33, 40], 40)
     counts = brute_force(baskets, 2).items()
     expected = sorted((code, *pair, n) for (code, pair), n in counts if n >= at_least)
-    assert values(shared_baskets(as_rows(spark, baskets), at_least, block_size=4)) == expected
+    found = shared_baskets(as_rows(spark, baskets), at_least, block_size=4)
+    assert values(found, *PAIR_KEY, "together") == expected
+
+
+def test_pair_counts_are_exact_when_each_product_has_its_own_threshold(spark):
+    baskets = random_baskets(0, [2, 3, 4] * 30 + [5, 9, 9, 12, 20, 20, 20, 33, 40], 40)
+    counts = brute_force(baskets, 2).items()
+    expected = [(code, *pair, n) for (code, pair), n in counts if n > max(p % 7 for p in pair)]
+    rows = as_rows(spark, baskets)
+    products = basket_counts(rows).withColumn("needed", F.expr("pmod(product_id, 7) + 1"))
+    found = shared_baskets(rows, products, block_size=4)
+    assert values(found, *PAIR_KEY, "together") == sorted(expected)
+
+
+def test_giant_baskets_of_unrelated_best_sellers_are_never_paired_up(spark, monkeypatch):
+    paired, pair_up = [], pairs._pairs_by_block
+    monkeypatch.setattr(
+        pairs, "_pairs_by_block", lambda rows, size: paired.append(rows) or pair_up(rows, size)
+    )
+    baskets = {("west", sale): [sale % 500] for sale in range(500 * 30)}
+    baskets |= {("west", -giant): range(500) for giant in (1, 2, 3)}
+    assert set(values(affinity_groups(as_rows(spark, baskets)), "group_size")) == {(1,)}
+    assert [rows.count() for rows in paired] == [0]
 
 
 def test_giant_baskets_count_without_being_paired_up(spark):
     # Pairing these two up would take ten billion rows.
     giants = spark.range(200_000).selectExpr("'west'", "id % 2", "id DIV 2")
     baskets = as_rows(spark, {("west", 7): [1, 2, -1]}).union(giants)
-    assert values(shared_baskets(baskets, 3)) == [("west", 1, 2, 3)]
+    assert values(shared_baskets(baskets, 3)) == [("west", 1, 2, 3, 3, 3)]
 
 
 def test_frequent_sets_are_exactly_those_above_both_thresholds(spark):

@@ -7,17 +7,16 @@ so pass a stored or materialized table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.mining.pairs import PAIR_KEY, shared_baskets
+from tillhouse.mining.pairs import PAIR_KEY, basket_counts, shared_baskets
 from tillhouse.model.branch import PRODUCT_KEY, SALE_KEY
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.groups import union_all, with_group_totals
-from tillhouse.operators.joins import join_summary
 from tillhouse.storage.scratch import materialize
 
 
 def pair_rules(baskets: DataFrame, min_together: int = 3) -> DataFrame:
     """The pairs that share enough baskets, with the confidence in each direction and the lift."""
-    pairs = _with_basket_counts(shared_baskets(baskets, min_together), _per_product(baskets))
+    pairs = shared_baskets(baskets, min_together)
     return pairs.join(F.broadcast(_per_branch(baskets)), "branch_code").selectExpr(
         *PAIR_KEY,
         "together",
@@ -33,9 +32,9 @@ def affinity_groups(baskets: DataFrame, min_together: int = 3, one_in: int = 10)
     A pair is strong if it shares at least ``min_together`` baskets, and at least 1/``one_in`` of
     the baskets of each of its products.
     """
-    products = materialize(_per_product(baskets))
-    pairs = _with_basket_counts(shared_baskets(baskets, min_together), products)
-    strong = pairs.where(F.col("together") * one_in >= F.greatest("baskets_a", "baskets_b"))
+    needed = F.expr(f"greatest({min_together}, (baskets + {one_in - 1}) DIV {one_in})")
+    products = materialize(basket_counts(baskets).withColumn("needed", needed))
+    strong = shared_baskets(baskets, products)
     edges = strong.selectExpr("branch_code", "product_a AS a", "product_b AS b")
 
     linked = connected_components(edges, ["branch_code"]).withColumnRenamed("node", "product_id")
@@ -69,9 +68,9 @@ def frequent_sets(
     def frequent(counted: DataFrame, count: str = "support") -> DataFrame:
         return materialize(counted.join(needed, "branch_code").where(f"{count} >= needed"))
 
-    products = frequent(_per_product(baskets), "baskets")
+    products = frequent(basket_counts(baskets), "baskets")
     baskets = baskets.join(products, PRODUCT_KEY, "left_semi")
-    pairs = frequent(_rarer_first(shared_baskets(baskets, min_support), products))
+    pairs = frequent(_rarer_first(shared_baskets(baskets, products)))
     partners = materialize(
         pairs.groupBy("branch_code", F.col("members")[0].alias("product_id")).agg(
             F.collect_list(F.col("members")[1]).alias("partners")
@@ -94,10 +93,9 @@ def frequent_sets(
     )
 
 
-def _rarer_first(pairs: DataFrame, products: DataFrame) -> DataFrame:
+def _rarer_first(pairs: DataFrame) -> DataFrame:
     members = "IF(baskets_a <= baskets_b, array(product_a, product_b), array(product_b, product_a))"
-    counted = _with_basket_counts(pairs, products)
-    return counted.selectExpr("branch_code", f"{members} AS members", "together AS support")
+    return pairs.selectExpr("branch_code", f"{members} AS members", "together AS support")
 
 
 def _empty_sets(baskets: DataFrame) -> DataFrame:
@@ -126,17 +124,5 @@ def _narrowed(found: DataFrame, partners: DataFrame) -> DataFrame:
     return found.join(partners, PRODUCT_KEY).select("branch_code", "members", options)
 
 
-def _per_product(baskets: DataFrame) -> DataFrame:
-    return baskets.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("baskets"))
-
-
 def _per_branch(baskets: DataFrame) -> DataFrame:
     return baskets.groupBy("branch_code").agg(F.count_distinct("sale_id").alias("branch_baskets"))
-
-
-def _with_basket_counts(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        key = ["branch_code", f"product_{end}"]
-        counts = products.select(*PRODUCT_KEY, "baskets").toDF(*key, f"baskets_{end}")
-        pairs = join_summary(pairs, counts, key)
-    return pairs

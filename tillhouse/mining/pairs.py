@@ -1,18 +1,18 @@
 """Exact counts of the baskets that two products share, without pairing up whole huge baskets.
 
-An ordinary basket yields a bounded number of pairs per product. For large ones, note that a pair
-needs ``at_least`` shared baskets, so it is still found if each product sits out its
-``at_least - 1`` largest: the smallest basket that the two share is not among those. A few giant
-baskets thus yield no pairs at all. The baskets sat out are then looked up for the pairs that were
-found, which makes every count exact.
+An ordinary basket yields a bounded number of pairs per product. For large ones, note that if a
+product's pairs need n shared baskets, they are still found when it sits out its n - 1 largest: the
+smallest basket that two share is not among those. A few giant baskets thus yield no pairs at all.
+The baskets sat out are then looked up for the pairs that were found, which makes every count exact.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.branch import PRODUCT_KEY, SALE_KEY
-from tillhouse.operators.groups import top_per_key, with_group_totals
+from tillhouse.operators.groups import with_group_totals
 from tillhouse.operators.joins import join_summary
+from tillhouse.operators.ordering import slice_in_order, with_running_sums
 from tillhouse.storage.scratch import materialize
 
 PAIR_KEY = ["branch_code", "product_a", "product_b"]
@@ -21,27 +21,63 @@ PAIR_KEY = ["branch_code", "product_a", "product_b"]
 BLOCK_SIZE = 128
 
 
-def shared_baskets(baskets: DataFrame, at_least: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def basket_counts(baskets: DataFrame) -> DataFrame:
+    """The number of ``baskets`` that hold each product."""
+    return baskets.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("baskets"))
+
+
+def shared_baskets(
+    baskets: DataFrame, at_least: int | DataFrame, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """The pairs, ``product_a`` below ``product_b``, that are ``together`` in enough baskets.
 
-    ``baskets`` has one row per branch, sale and product, and is read several times.
+    ``baskets`` has one row per branch, sale and product, and is read several times. ``at_least``
+    is one number, or :func:`basket_counts` with the number ``needed`` by each product's pairs.
+    The counts of the two products are returned too, as ``baskets_a`` and ``baskets_b``.
     """
+    products = at_least
+    if isinstance(at_least, int):
+        products = basket_counts(baskets).withColumn("needed", F.lit(at_least))
+    products = products.select(*PRODUCT_KEY, "baskets", "needed")
     sizes = baskets.groupBy(*SALE_KEY).agg(F.count("*").alias("size"))
     large_sales = materialize(sizes.where(F.col("size") > block_size))
     if large_sales.isEmpty():
-        return _counted(_pairs_of_small(baskets)).where(F.col("together") >= at_least)
+        pairs = _with_both(_counted(_pairs_of_small(baskets)), products)
+    else:
+        small = _pairs_of_small(baskets.join(large_sales, SALE_KEY, "left_anti"))
+        pairs = _with_large(small, baskets.join(large_sales, SALE_KEY), products, block_size)
+    enough = pairs.where("together >= greatest(needed_a, needed_b)")
+    return enough.select(*PAIR_KEY, "together", "baskets_a", "baskets_b")
+
+
+def _with_large(
+    small: DataFrame, large: DataFrame, products: DataFrame, block_size: int
+) -> DataFrame:
+    """Count the ``small`` baskets' pairs together with those of the ``large`` baskets."""
+    largest_first = [*PRODUCT_KEY, F.desc("size"), "sale_id"]
+    sliced = slice_in_order(join_summary(large, products, PRODUCT_KEY), largest_first)
+    ranked = with_running_sums(sliced, PRODUCT_KEY, place=F.lit(1))
+    large = materialize(ranked.selectExpr(*SALE_KEY, "product_id", "place < needed AS sits_out"))
+
+    absences = large.groupBy(*PRODUCT_KEY).agg(F.count_if("sits_out").alias("absent"))
+    products = products.join(absences, PRODUCT_KEY, "left").fillna({"absent": 0})
+    counted = _counted(small.union(_pairs_by_block(large.where("NOT sits_out"), block_size)))
+    most = F.least(F.expr("together + absent_a + absent_b"), "baskets_a", "baskets_b")
+    hopeful = _with_both(counted, products).where(most >= F.greatest("needed_a", "needed_b"))
+    found = materialize(hopeful)
+
+    missed = _counted(_baskets_sat_out(found, large)).withColumnRenamed("together", "more")
+    together = F.col("together") + F.coalesce("more", F.lit(0))
+    return found.join(missed, PAIR_KEY, "left").withColumn("together", together)
 
-    large = materialize(baskets.join(large_sales, SALE_KEY))
-    largest_first = [F.desc("size"), "sale_id"]
-    sat_out = materialize(top_per_key(large, PRODUCT_KEY, largest_first, at_least - 1))
-    taking_part = large.join(sat_out, [*SALE_KEY, "product_id"], "left_anti")
-    pairs = _pairs_of_small(baskets.join(large_sales, SALE_KEY, "left_anti"))
-    found = materialize(_counted(pairs.union(_pairs_by_block(taking_part, block_size))))
 
-    missed = _counted(_baskets_sat_out(found, sat_out, large)).withColumnRenamed("together", "more")
-    together = F.col("together") + F.coalesce("more", F.lit(0))
-    corrected = found.join(missed, PAIR_KEY, "left").select(*PAIR_KEY, together.alias("together"))
-    return corrected.where(F.col("together") >= at_least)
+def _with_both(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the other columns of ``products`` for either end of a pair, ending in _a and _b."""
+    for end in ("a", "b"):
+        names = {name: f"{name}_{end}" for name in products.columns if name not in PRODUCT_KEY}
+        own = products.withColumnsRenamed({"product_id": f"product_{end}", **names})
+        pairs = join_summary(pairs, own, ["branch_code", f"product_{end}"])
+    return pairs
 
 
 def _counted(pairs: DataFrame) -> DataFrame:
@@ -80,14 +116,14 @@ def _pairs_by_block(baskets: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _baskets_sat_out(pairs: DataFrame, sat_out: DataFrame, large: DataFrame) -> DataFrame:
+def _baskets_sat_out(pairs: DataFrame, large: DataFrame) -> DataFrame:
     """One row per pair and basket that holds both products but that either of them sat out."""
-    skipped = sat_out.groupBy(*PRODUCT_KEY).agg(F.collect_list("sale_id"))
-    for end in ("a", "b"):
-        key = ["branch_code", f"product_{end}"]
-        pairs = join_summary(pairs, skipped.toDF(*key, f"skipped_{end}"), key)
-    probes = pairs.selectExpr(*PAIR_KEY, "explode(array_union(skipped_a, skipped_b)) AS sale_id")
-    for product in ("product_a", "product_b"):
-        holders = large.withColumnRenamed("product_id", product)
-        probes = probes.join(holders, [*SALE_KEY, product], "left_semi")
-    return probes
+
+    def missed(absent: str, other: str, holders: DataFrame) -> DataFrame:
+        sat_out = large.where("sits_out").withColumnRenamed("product_id", absent)
+        probes = pairs.join(sat_out, ["branch_code", absent]).select(*PAIR_KEY, "sale_id")
+        holders = holders.withColumnRenamed("product_id", other)
+        return probes.join(holders, [*SALE_KEY, other], "left_semi")
+
+    only_by_b = missed("product_b", "product_a", large.where("NOT sits_out"))
+    return missed("product_a", "product_b", large).unionByName(only_by_b)
