@@ -6,22 +6,34 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import each_day, utc_date, week_start
 from tillhouse.functions.money import total
 from tillhouse.model.branch import SALE_KEY
+from tillhouse.operators.groups import union_all
 from tillhouse.operators.ordering import slice_in_order, with_previous
+from tillhouse.plans.sales import join_sale_lines
 from tillhouse.storage.scratch import materialize
 
+# The standard deviation of a normal distribution, in median absolute deviations.
+DEVIATIONS_PER_MEDIAN_GAP = 1.4826
 
-def late_entries(sales: DataFrame) -> DataFrame:
-    """Per branch and month of entry, the sales entered after their week had ended.
 
-    Each of them makes a stored week stale. ``max_days_late`` is how far back a refresh of a fixed
+def late_entries(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per branch and month of entry, the sales and lines entered after their week had ended.
+
+    Each of them makes a stored week stale, including a line added to a sale that came on time.
+    ``late_amount`` sums the late lines. ``max_days_late`` is how far back a refresh of a fixed
     period would have had to reach.
     """
-    entered = utc_date("modifieddate")
+    entries = union_all(
+        rows.withColumn("is_line", F.lit(is_line))
+        for rows, is_line in ((sales, False), (join_sale_lines(sales, lines), True))
+    )
+    entered, is_line = utc_date("modifieddate"), F.col("is_line")
     is_late = F.col("sale_date") < week_start(entered)
-    return sales.groupBy("branch_code", F.trunc(entered, "month").alias("entry_month")).agg(
-        F.count("*").alias("sales"),
-        F.count_if(is_late).alias("late_sales"),
-        total(F.when(is_late, F.col("total_amount"))).alias("late_amount"),
+    return entries.groupBy("branch_code", F.trunc(entered, "month").alias("entry_month")).agg(
+        F.count_if(~is_line).alias("sales"),
+        F.count_if(~is_line & is_late).alias("late_sales"),
+        F.count_if(is_line).alias("lines"),
+        F.count_if(is_line & is_late).alias("late_lines"),
+        total(F.when(is_late, F.col("line_amount"))).alias("late_amount"),
         F.max(F.when(is_late, F.datediff(entered, "sale_date"))).alias("max_days_late"),
     )
 
@@ -37,12 +49,14 @@ def receipt_gaps(sales: DataFrame) -> DataFrame:
     )
 
 
-def unusual_days(orders: DataFrame, weeks: int = 8, deviations: int = 3) -> DataFrame:
-    """The days on which a branch has far fewer or more orders than on that weekday before.
+def unusual_days(orders: DataFrame, min_change: float = 0.5, deviations: float = 4) -> DataFrame:
+    """The days on which a branch has far fewer or more ``orders`` than its ``usual_orders``.
 
-    A load that missed a day, or a restore that ran twice, shows up like this. Orders are taken to
-    arrive at random, so a count is unusual if it lies more than ``deviations`` square roots from
-    its mean over the previous ``weeks``. Days without any order count as 0.
+    A load that missed a day, or a restore that ran twice, shows up like this. What is usual is the
+    weekday's share times the median level of the week before and after, which follows a change of
+    season but not a few faulty days. A day must be off by ``min_change`` of that, whatever the
+    volume, and by ``deviations`` times both chance and the branch's own robust spread. Days
+    without any order count as 0.
     """
     day = ["branch_code", "sale_date"]
     daily = materialize(orders.groupBy(*day).agg(F.count("*").alias("orders")))
@@ -52,15 +66,19 @@ def unusual_days(orders: DataFrame, weeks: int = 8, deviations: int = 3) -> Data
         .withColumn("until", daily.agg(F.max("sale_date")).scalar())
         .select("branch_code", each_day(F.col("opened"), F.col("until")).alias("sale_date"))
     )
-    before = (
-        Window.partitionBy("branch_code", F.weekday("sale_date"))
-        .orderBy("sale_date")
-        .rowsBetween(-weeks, -1)
-    )
-    usual = F.when(F.count("*").over(before) == weeks, F.avg("orders").over(before))
+    branch = Window.partitionBy("branch_code")
+    weekday = F.avg("orders").over(Window.partitionBy("branch_code", F.weekday("sale_date")))
+    fortnight = branch.orderBy("sale_date").rowsBetween(-7, 7)
+    level = F.percentile(F.try_divide("orders", "weekday"), 0.5).over(fortnight)
+    usual, gap = F.greatest("usual_orders", F.lit(1)), F.expr("abs(orders - usual_orders)")
+    spread = DEVIATIONS_PER_MEDIAN_GAP * F.median(gap / usual).over(branch) * usual
+    tolerance = F.greatest(min_change * usual, deviations * F.greatest(F.sqrt(usual), spread))
     return (
         calendar.join(daily, day, "left")
         .fillna({"orders": 0})
-        .withColumn("usual_orders", usual)
-        .where(f"pow(orders - usual_orders, 2) > {deviations**2} * greatest(usual_orders, 1)")
+        .withColumn("weekday", weekday)
+        .withColumn("usual_orders", level * F.col("weekday"))
+        .withColumn("tolerance", tolerance)
+        .where(gap > F.col("tolerance"))
+        .select(*day, "orders", "usual_orders")
     )

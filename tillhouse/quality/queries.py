@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model.branch import BRANCH_CUSTOMER, BRANCH_PRODUCT, BRANCH_SALE, CHAIN_TABLES
+from tillhouse.model.branch import (
+    BRANCH_CUSTOMER,
+    BRANCH_PRODUCT,
+    BRANCH_SALE,
+    BRANCH_SALE_ITEM,
+    CHAIN_TABLES,
+)
 from tillhouse.model.incoming import CUSTOMER_DELTA, PRODUCT_DELTA, SALE_FEED
 from tillhouse.model.warehouse import RESTORE_LOG
 from tillhouse.operators.groups import union_all
@@ -54,8 +60,9 @@ def duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many sales are entered after their week has ended, and how late, per branch and month."""
-    return monitoring.late_entries(DataFolder(spark, data_dir).read(BRANCH_SALE))
+    """The sales and lines entered after their week ended, and how late, per branch and month."""
+    source = DataFolder(spark, data_dir)
+    return monitoring.late_entries(source.read(BRANCH_SALE), source.read(BRANCH_SALE_ITEM))
 
 
 def receipt_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
