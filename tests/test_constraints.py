@@ -33,6 +33,13 @@ def test_every_kind_of_planted_fault_is_found(shop):
     ]
 
 
+def test_one_row_is_reported_for_each_of_its_faults(shop):
+    shop.put("west", SALE_ITEM, (9, 1, 1, "0", "-1.00", "-1.00"))
+    assert values(audit(shop, CHAIN_TABLES), "columns", "violations", "example") == [
+        (column, 1, "west, 9") for column in ("line_amount", "quantity", "unit_price")
+    ]
+
+
 def test_new_rows_are_judged_against_old_ones_but_old_faults_are_not_reported(spark):
     def sales(*pairs):
         return frame(spark, SALE, [(*pair, "2025-01-01", "1", *AUDIT) for pair in pairs])

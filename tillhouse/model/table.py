@@ -52,7 +52,7 @@ class Table:
         optional: The columns that may be null.
         checks_domains: False for a quarantine, which exists to hold bad values.
         partition_by: Columns that become folders.
-        sort_by: Row order within those folders, which lets readers skip by Parquet statistics.
+        sort_by: The start of the key, up to an id. Files are sorted by it, so readers can skip.
     """
 
     name: str

@@ -35,6 +35,7 @@ DIM_CUSTOMER = Table(
     key=("branch_key", "customer_id"),
     surrogate="customer_key",
     foreign_keys=(_refers_to(DIM_BRANCH),),
+    sort_by=("branch_key", "customer_id"),
 )
 DIM_PRODUCT = Table(
     "dim_product",
@@ -48,6 +49,7 @@ DIM_PRODUCT = Table(
     key=("branch_key", "product_id"),
     surrogate="product_key",
     foreign_keys=(_refers_to(DIM_BRANCH),),
+    sort_by=("branch_key", "product_id"),
 )
 DIM_CATEGORY = Table(
     "dim_category",
@@ -76,6 +78,8 @@ FACT = Table(
         "unit_price": PRICE,
         "list_price": PRICE,
         "line_amount": AMOUNT,
+        # With the source's own id here, a load knows a stored line before it looks anything up.
+        "product_id": ID,
         # Back-filled days get late keys, so a date range can only be pruned by the month itself.
         "sale_month": "int",
     },

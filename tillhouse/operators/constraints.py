@@ -1,4 +1,4 @@
-"""Checking new rows against every declared constraint, with one scan per table and one shuffle.
+"""Checking new rows against every declared constraint, in one aggregation.
 
 Parquet enforces nothing, so loads, refreshes and restores call :func:`enforce` before publishing.
 
@@ -9,7 +9,8 @@ with an allowance, and a value is at fault if it occurs more often than its high
 * a foreign key may never occur, unless a parent row allows it any number of times;
 * the key of a row with a null, or with a value outside its domain, may never occur.
 
-Counting is an aggregation, so a key that most rows refer to is reduced before the shuffle.
+Counting is an aggregation, so a key that most rows refer to is reduced before the shuffle. Old
+rows are first narrowed to the values of the new ones, so a small change does not shuffle them.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from tillhouse.errors import ConstraintViolation
 from tillhouse.model.table import ID, Table
 from tillhouse.operators.groups import union_all
+from tillhouse.operators.joins import used_by
+from tillhouse.operators.ranges import key_ranges
 from tillhouse.storage.store import Change
 
 # Allowances, as SQL. The keys of old rows count as occurrences but have no say in the allowance.
@@ -59,15 +62,13 @@ def violations(new: Mapping[Table, DataFrame], old: OldRows) -> DataFrame:
     """What adding the ``new`` rows to the ``old`` would break, as one row per broken constraint.
 
     The columns are ``table_name``, ``constraint``, ``columns``, ``violations`` (the number of keys
-    at fault) and one such key as an ``example``. A row with several bad values is reported for the
-    first. Faults among the old rows alone are not reported.
+    at fault) and one such key as an ``example``. A row with several bad values counts for each of
+    them. Faults among the old rows alone are not reported.
     """
     rules = [rule for table in new for rule in constraints_of(table)]
     numbers = {rule: number for number, rule in enumerate(rules)}
     tables = dict.fromkeys([*new, *(rule.parent for rule in rules if rule.parent)])
-    values = union_all(
-        part for table in tables for part in _values(table, new.get(table), old(table), numbers)
-    )
+    values = union_all(part for t in tables for part in _values(t, new, old(t), numbers))
     names = [f"'{rule.table.name}|{rule.kind}|{', '.join(rule.columns)}'" for rule in rules]
     example = f"concat_ws(', ', text, {', '.join(f'string({slot})' for slot in ID_SLOTS)})"
     return (
@@ -91,11 +92,22 @@ def require_valid(new: Mapping[Table, DataFrame], old: OldRows) -> None:
 def enforce(change: Change) -> None:
     """Check every row that ``change`` wrote. Raising keeps all of them from being published."""
     new = {table: change.new_rows(table) for table in change.written_tables()}
-    require_valid(new, change.old_rows)
+    parents = {link.parent for table in new for link in table.foreign_keys}
+
+    def old(table: Table) -> DataFrame | None:
+        rows = change.old_rows(table)
+        if rows is None or not table.sort_by or table.also_unique or table in parents:
+            return rows
+        return rows.where(key_ranges(new[table], table.sort_by))
+
+    require_valid(new, old)
 
 
 def _values(
-    table: Table, new: DataFrame | None, old: DataFrame | None, numbers: Mapping[Constraint, int]
+    table: Table,
+    new: Mapping[Table, DataFrame],
+    old: DataFrame | None,
+    numbers: Mapping[Constraint, int],
 ) -> Iterator[DataFrame]:
     """The values that the new and the old rows of one table put forward."""
     own = [rule for rule in numbers if rule.table is table]
@@ -104,19 +116,21 @@ def _values(
     def under(rules: Iterable[Constraint], allowance: str) -> list[str]:
         return [_value(numbers[rule], table, rule.columns, allowance) for rule in rules]
 
-    as_parent = under((rule for rule in numbers if rule.parent is table), ANY_NUMBER)
-    if new is not None:
+    referring = [rule for rule in numbers if rule.parent is table]
+    if table in new:
         as_child = under((rule for rule in own if rule.parent), NEVER)
-        cases = (f"WHEN {r.broken_when} THEN {numbers[r]}" for r in own if r.broken_when)
-        bad_row = _value(f"CASE {' '.join(cases)} END", table, table.key, NEVER)
-        yield _put_forward(new, [bad_row, *under(unique, ONCE), *as_child, *as_parent])
-    if old is not None and as_parent:
-        yield _put_forward(old, [*under(unique, NO_SAY), *as_parent])
-    elif old is not None:
-        # Nothing refers to the largest tables, so only their clashing rows need to be shuffled.
+        sound = [*under(unique, ONCE), *as_child, *under(referring, ANY_NUMBER)]
+        tests = {numbers[rule]: rule.broken_when for rule in own if rule.broken_when}
+        faults = [_value(f"IF({tests[n]}, {n}, NULL)", table, table.key, NEVER) for n in tests]
+        values = f"IF({' OR '.join(tests.values())}, {_array(sound + faults)}, {_array(sound)})"
+        yield new[table].selectExpr(f"inline({values})")
+    if old is not None:
         for rule in unique:
-            clashing = old.join(new, list(rule.columns), "left_semi")
-            yield _put_forward(clashing, under([rule], NO_SAY))
+            clashing = old.join(new[table], list(rule.columns), "left_semi")
+            yield clashing.selectExpr(f"inline({_array(under([rule], NO_SAY))})")
+        for rule in referring:
+            referred = used_by(old, new[rule.table], rule.columns)
+            yield referred.selectExpr(f"inline({_array(under([rule], ANY_NUMBER))})")
 
 
 def _value(rule: int | str, table: Table, columns: Sequence[str], allowance: str) -> str:
@@ -133,5 +147,5 @@ def _value(rule: int | str, table: Table, columns: Sequence[str], allowance: str
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
-def _put_forward(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(f"inline(array({', '.join(values)}))")
+def _array(values: Sequence[str]) -> str:
+    return f"array({', '.join(values)})"

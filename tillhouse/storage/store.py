@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentChange, SchemaMismatch
@@ -100,10 +101,10 @@ class Snapshot:
         """The highest surrogate key that ``table`` has ever held. Keys are never reused."""
         return self.listing(table).last_key
 
-    def read(self, table: Table) -> DataFrame:
-        """All rows of ``table``; none if it has never been written."""
+    def read(self, table: Table, keys: Column | None = None) -> DataFrame:
+        """The rows of ``table``, if any: all, or those whose key meets the condition ``keys``."""
         listing = self.listing(table)
-        return self._patched(table, listing.batches, listing.patch)
+        return self._patched(table, listing.batches, listing.patch, keys)
 
     def read_after(self, table: Table, key: int) -> DataFrame:
         """The rows whose surrogate key lies above ``key``. Older folders are not even listed."""
@@ -111,9 +112,18 @@ class Snapshot:
         newer = [batch for batch in listing.batches if batch.last_key > key]
         return self._patched(table, newer, listing.patch).where(F.col(table.surrogate) > key)
 
-    def _patched(self, table: Table, batches: Sequence[Batch], patch: Sequence[Batch]) -> DataFrame:
-        rows = self._scan(table, batches)
-        return _overlay(table, rows, self._scan(table, patch)) if patch else rows
+    def _patched(
+        self,
+        table: Table,
+        batches: Sequence[Batch],
+        patch: Sequence[Batch],
+        keys: Column | None = None,
+    ) -> DataFrame:
+        def scan(folders: Sequence[Batch]) -> DataFrame:
+            rows = self._scan(table, folders)
+            return rows if keys is None else rows.where(keys)
+
+        return _overlay(table, scan(batches), scan(patch)) if patch else scan(batches)
 
 
 class Change(Snapshot):
@@ -156,9 +166,12 @@ class Change(Snapshot):
         listing = self.listing(table)
         if not written:
             return 0
+        # Beyond the square root, rewriting the patch each time costs more than folding it in.
+        size = _row_count(listing.batches)
+        most = min(MAX_PATCH_SHARE * size, math.sqrt(2 * size * _row_count(written)))
         if not listing.batches:
             self._update(table, batches=written)
-        elif _row_count(listing.patch + written) > MAX_PATCH_SHARE * _row_count(listing.batches):
+        elif _row_count(listing.patch + written) > most:
             self.replace(table, _overlay(table, self.read(table), self._scan(table, written)))
         elif listing.patch:
             merged = self._patched(table, listing.patch, written)
@@ -222,6 +235,7 @@ class Change(Snapshot):
         folder = self._new_folder(table)
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
+        if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         rows = table.conform(_with_surrogate_keys(table, rows, self.last_key(table)))
 

@@ -14,19 +14,22 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import FOUNDING_BRANCHES
 from tillhouse.errors import WarehouseNotEmpty
 from tillhouse.model.branch import (
+    AUDIT_TYPES,
     BRANCH_PRODUCT_CATEGORY,
     BRANCH_SALE,
     BRANCH_SALE_ITEM,
     CHAIN_TABLES,
     LINE_KEY,
+    SALE_KEY,
 )
 from tillhouse.model.table import Table, TableSource
 from tillhouse.model.warehouse import DIM_BRANCH, DIM_CUSTOMER, DIM_PRODUCT, FACT, STAR_TABLES
 from tillhouse.operators.constraints import enforce
-from tillhouse.operators.joins import join_summary
+from tillhouse.operators.joins import used_by
 from tillhouse.plans.sales import sale_facts
 from tillhouse.plans.star import with_branch_code, with_branch_key, with_date_key, with_key
 from tillhouse.session import run_for_each, run_together
+from tillhouse.storage.scratch import scratch_table
 from tillhouse.storage.store import Change, TableStore
 from tillhouse.warehouse.dimensions import (
     SOURCE_OF,
@@ -47,6 +50,9 @@ class Match(Enum):
     LINE = "line"
 
 
+MATCH_ON = {Match.SALE_PRODUCT: ["branch_key", "sale_id", "product_id"], Match.LINE: [*FACT.key]}
+
+
 class LoadCounts(NamedTuple):
     """The rows that one load added to each warehouse table."""
 
@@ -107,10 +113,10 @@ def load_in_steps(
         enforce(change)
 
     sales, lines = source.read(BRANCH_SALE), source.read(BRANCH_SALE_ITEM)
-    for _, code in sorted(warehouse.read(DIM_BRANCH).collect()):
-        in_branch = F.col("branch_code") == code
+    for key, code in sorted(warehouse.read(DIM_BRANCH).collect()):
+        own = F.col("branch_code") == code
         with warehouse.change() as change:
-            added = add_facts(change, sales.where(in_branch), lines.where(in_branch), Match.LINE)
+            added = add_facts(change, sales.where(own), lines.where(own), Match.LINE, key)
             enforce(change)
         yield code, added
 
@@ -135,25 +141,32 @@ def scratch_warehouse(spark: SparkSession, source: TableSource) -> TableStore:
     return warehouse
 
 
-def add_facts(change: Change, sales: DataFrame, lines: DataFrame, match: Match) -> int:
+def add_facts(
+    change: Change, sales: DataFrame, lines: DataFrame, match: Match, branch_key: int | None = None
+) -> int:
     """Append the unseen lines whose sale, customer and product are known; return their number.
 
-    Measures are copied. ``list_price`` is the dimension's, hence the first price ever loaded.
+    Stored lines are set aside first, so that only the rest, and their sales, are looked up. If all
+    ``lines`` are of one branch, its ``branch_key`` spares reading the facts of the others.
     """
-    stored = change.read(FACT)
-    lines = with_branch_key(lines, change)
-    if match is Match.LINE:
-        lines = lines.join(stored, list(FACT.key), "left_anti")
-    lines = with_key(lines, change, DIM_PRODUCT, "list_price")
-    if match is Match.SALE_PRODUCT:
-        seen = stored.select("sale_id", "product_key").distinct()
-        lines = join_summary(lines, seen, seen.columns, "left_anti")
+    lines = with_branch_key(lines.drop(*AUDIT_TYPES), change)
+    if not change.has_rows(FACT):
+        return change.append(FACT, keyed_facts(change, sales, lines))
+    stored = change.read(FACT, None if branch_key is None else F.col("branch_key") == branch_key)
+    with scratch_table(change.spark, lines.join(stored, MATCH_ON[match], "left_anti")) as unseen:
+        return change.append(FACT, keyed_facts(change, used_by(sales, unseen, SALE_KEY), unseen))
+
 
+def keyed_facts(star: TableSource, sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give ``lines``, which have their ``branch_key``, their other keys; orphans drop out.
+
+    Measures are copied. ``list_price`` is the dimension's, hence the first price ever loaded.
+    """
     # Customers are looked up once per header rather than once per line.
-    headers = with_key(with_branch_key(sales, change), change, DIM_CUSTOMER)
+    headers = with_key(with_branch_key(sales, star), star, DIM_CUSTOMER)
     headers = headers.select("branch_key", "sale_id", "customer_key", "sale_date")
-    facts = lines.join(headers, ["branch_key", "sale_id"])
-    return change.append(FACT, with_date_key(facts, change))
+    lines = with_key(lines, star, DIM_PRODUCT, "list_price")
+    return with_date_key(lines.join(headers, ["branch_key", "sale_id"]), star)
 
 
 def unloaded_facts(source: TableSource, star: TableSource) -> DataFrame:
