@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.plans import plan_of
 from tests.shop import Shop
 from tillhouse.session import build_session
 from tillhouse.storage.store import TableStore
@@ -48,6 +49,19 @@ def settings(spark: SparkSession) -> Iterator:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plan of every frame that the test's jobs store, which reading their result hides."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at three scales."""

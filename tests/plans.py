@@ -15,6 +15,7 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-def assert_scalable_plan(rows: DataFrame) -> None:
-    plan = plan_of(rows)
+def assert_scalable_plan(rows: DataFrame, *written: str) -> None:
+    """Check the plan of a result, and those of the frames ``written`` on the way to it."""
+    plan = "".join([plan_of(rows), *written])
     assert [operator for operator in UNSCALABLE if operator in plan] == []

@@ -4,9 +4,10 @@ import pytest
 
 from tests.shop import ALL_WEEKS, period
 from tests.tables import values
-from tillhouse.errors import ConstraintViolation
-from tillhouse.model.branch import SALE_ITEM
+from tillhouse.errors import EdgeWeekStored
+from tillhouse.model.branch import SALE, SALE_ITEM
 from tillhouse.model.warehouse import DIM_WEEK, FACT, FACT_WEEK_SALES, WEEK_MEASURES
+from tillhouse.quality.reconcile import stale_weeks
 from tillhouse.warehouse import mart
 from tillhouse.warehouse.load import Match, incremental_load
 
@@ -29,8 +30,10 @@ def test_measures_follow_iso_weeks_and_round_ties_up(warehouse):
 def test_clipped_edge_week_is_partial_and_cannot_be_repeated_but_an_expanded_one_can(warehouse):
     from_wednesday = period("2025-01-01", "2025-01-05")
     mart.refresh_mart(warehouse, from_wednesday)
-    with pytest.raises(ConstraintViolation, match="fact_week_sales breaks unique"):
-        mart.refresh_mart(warehouse, from_wednesday)
+    day_without_sales = period("2025-01-02", "2025-01-02")
+    for days in (from_wednesday, day_without_sales):
+        with pytest.raises(EdgeWeekStored, match="week of 2024-12-30"):
+            mart.refresh_mart(warehouse, days)
     assert revenues(warehouse) == [("east", 1, "12.00"), ("west", 1, "15.00")]
     assert values(warehouse.read(DIM_WEEK)) == [(1, 2025, 1, "2024-12-30", "2025-01-05")]
 
@@ -77,3 +80,23 @@ def test_nightly_run_refreshes_the_weeks_of_a_load_that_stopped_before_its_refre
     ]
     untouched = warehouse.read(FACT_WEEK_SALES).intersect(before.read(FACT_WEEK_SALES))
     assert untouched.count() == 3
+
+
+def test_catching_up_leaves_the_other_branches_of_a_week_alone(shop, warehouse):
+    mart.catch_up_mart(warehouse)
+    before = warehouse.read(FACT_WEEK_SALES)
+    shop.put("east", SALE_ITEM, (3, 1, 1, "1", "4.00", "4.00"))
+    mart.nightly_refresh(shop, warehouse)
+    assert values(warehouse.read(FACT_WEEK_SALES).subtract(before), "revenue_total") == [("16.00",)]
+    assert warehouse.read(FACT_WEEK_SALES).count() == before.count()
+
+
+def test_stale_weeks_are_those_that_the_stored_mart_has_wrong_or_lacks(shop, store):
+    mart.build_mart(store, shop)
+    shop.put("west", SALE, (6, 1, "2025-02-03", "1.00"))
+    shop.put("west", SALE_ITEM, (6, 1, 1, "1", "5.00", "5.00"), (7, 6, 1, "1", "1.00", "1.00"))
+    columns = ("week_start_date", "status", "stored_revenue", "current_revenue")
+    assert values(stale_weeks(shop, store), *columns) == [
+        ("2024-12-23", "stale", "20.00", "25.00"),
+        ("2025-02-03", "missing", None, "1.00"),
+    ]

@@ -24,10 +24,10 @@ BUILD_STORES = {
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition_on_the_sample(spark, sample_dir, name):
+def test_query_matches_its_definition_on_the_sample(spark, sample_dir, written, name):
     result = DEFINED[name](spark, sample_dir)
     assert_matches_sql(result, sql_definition(DEFINED[name]), sample_dir)
-    assert_scalable_plan(result)
+    assert_scalable_plan(result, *written)
 
 
 @pytest.mark.parametrize("name", [name for name in DEFINED if name not in BUILD_STORES])

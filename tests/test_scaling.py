@@ -7,13 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.plans import plan_of
-from tests.shop import period
+from tests.shop import feed_row, period
 from tests.tables import frame, values
 from tillhouse.model.branch import BRANCH_CUSTOMER, BRANCH_PRODUCT, BRANCH_SALE, BRANCH_SALE_ITEM
-from tillhouse.operators import groups, joins
+from tillhouse.model.incoming import SALE_FEED
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, FACT
+from tillhouse.operators import groups, joins, ranges
 from tillhouse.plans.sales import judged_lines, sale_baskets, sale_facts, sale_orders
 from tillhouse.plans.star import fact_slice, facts_of_weeks
 from tillhouse.sources.parquet import DataFolder
+from tillhouse.streaming.facts import load_deliveries
+from tillhouse.warehouse.load import keyed_facts, load_in_steps
 
 ROWS = 60_000
 
@@ -92,12 +96,68 @@ def test_fact_slice_prunes_months_and_pushes_the_branch_down(warehouse):
     assert "EqualTo(branch_key,1)" in plan
 
 
-def test_refreshing_some_weeks_reads_only_their_months(spark, warehouse):
-    facts = facts_of_weeks(warehouse, frame(spark, "week_start_date date", [("2025-01-06",)]))
+def test_refreshing_some_weeks_reads_only_their_months_and_branches(spark, warehouse):
+    weeks = frame(spark, "branch_key bigint, week_start_date date", [(1, "2025-01-06")])
+    facts = facts_of_weeks(warehouse, weeks)
     assert re.search(r"PartitionFilters: .*\(sale_month#\d+ = 202501\)", plan_of(facts))
+    assert "EqualTo(branch_key,1)" in plan_of(facts)
     assert values(facts, "sale_item_id") == [(5,)]
 
 
+def test_a_short_refresh_drops_other_lines_before_looking_up_products(spark, sample_dir):
+    orders = sale_orders(DataFolder(spark, sample_dir), period("2025-06-23", "2025-06-29"))
+    joined_on = re.findall(r"Left keys \[2\]: \[branch_code#\d+, (\w+)#", plan_of(orders))
+    assert joined_on[:2] == ["sale_id", "product_id"]
+
+
+def pushed_into(table, plans):
+    """The filters that reach each scan of a stored table."""
+    scan = rf"Location: .*/{table.name}/batch=v1-.*\n(?:Partition.*\n)?(PushedFilters: .*)?"
+    filters = re.findall(scan, "".join(plans))
+    assert filters
+    return filters
+
+
+def test_a_batch_pushes_its_ids_into_the_scans_of_stored_tables(spark, warehouse, written):
+    load_deliveries(warehouse, frame(spark, SALE_FEED, [feed_row(1, customer_id=2)]))
+    ids = {FACT: "sale_id,10", DIM_CUSTOMER: "customer_id,2", DIM_PRODUCT: "product_id,1"}
+    for table, own in ids.items():
+        for filters in pushed_into(table, written):
+            assert "EqualTo(branch_key,1)" in filters and f"EqualTo({own})" in filters
+
+
+def test_a_step_of_a_load_reads_the_facts_of_its_own_branch(shop, warehouse, written):
+    assert next(load_in_steps(shop, warehouse)) == ("west", 0)
+    assert all("EqualTo(branch_key,1)" in filters for filters in pushed_into(FACT, written))
+
+
+def test_a_load_splits_the_best_seller_and_the_walk_in_customer(as_if_huge, spark, hot, warehouse):
+    def read(table):
+        if table not in (DIM_CUSTOMER, DIM_PRODUCT):
+            return warehouse.read(table)
+        ids = (f"id AS {column}" for column in (table.surrogate, table.key[1], "list_price"))
+        return spark.range(500).selectExpr("sign(id + 1)::bigint AS branch_key", *ids)
+
+    sales = hot.selectExpr("'west' branch_code", "id sale_id", "key customer_id", "day sale_date")
+    lines = hot.selectExpr("sign(id + 1)::bigint branch_key", "id sale_id", "key product_id")
+    facts = keyed_facts(SimpleNamespace(read=read), sales, lines).select("sale_id")
+    assert len(facts.collect()) == ROWS
+    split = re.findall(r"Join\(skew=true\).*\nLeft keys .* \[?(\w+)#\d+L\]", plan_of(facts))
+    assert {"product_id", "customer_id"} <= set(split)
+
+
+@pytest.mark.parametrize(("max_ranges", "max_blocks"), [(32, 4096), (3, 4096), (1, 4), (32, 1)])
+def test_key_ranges_hold_the_whole_batch_however_few(spark, monkeypatch, max_ranges, max_blocks):
+    monkeypatch.setattr(ranges, "MAX_RANGES", max_ranges)
+    monkeypatch.setattr(ranges, "MAX_BLOCKS", max_blocks)
+    shape = "branch string, id bigint"
+    keys = [("a", 7), ("a", 90_000), ("a", 91_000), ("c", 5), ("c", 6)]
+    batch = frame(spark, shape, [*keys, (None, 1), ("a", None)])
+    stored = frame(spark, shape, [*keys, ("a", 40_000), ("b", 7), ("c", 7)])
+    found = values(stored.where(ranges.key_ranges(batch, ["branch", "id"])))
+    assert found == keys if max_blocks > 4 else set(found) >= set(keys)
+
+
 def test_order_totals_read_only_the_columns_they_use(spark, sample_dir):
     revenue = sale_orders(DataFolder(spark, sample_dir)).agg(F.sum("line_amount"))
     scan = re.search(rf"{BRANCH_SALE_ITEM.name}.*?ReadSchema: (\S+)", plan_of(revenue), re.DOTALL)

@@ -8,13 +8,13 @@ from tests.shop import AUDIT, feed_row
 from tests.tables import deliver, frame, values
 from tillhouse.model.branch import BRANCH_PRODUCT, BRANCH_SALE, BRANCH_SALE_ITEM, CUSTOMER
 from tillhouse.model.incoming import PRODUCT_DELTA, SALE_FEED
-from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, STAR_TABLES
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_WEEK, STAR_TABLES
 from tillhouse.quality.checks import audit
 from tillhouse.quality.feed import FEED_QUARANTINE
 from tillhouse.sources.parquet import DataFolder
 from tillhouse.streaming import facts, health, pairing, products, runner, totals
 from tillhouse.warehouse.load import load_dimensions
-from tillhouse.warehouse.mart import read_mart
+from tillhouse.warehouse.mart import catch_up_mart, read_mart
 
 
 @pytest.fixture
@@ -71,11 +71,17 @@ def test_facts_take_each_line_once_and_late_ones_reopen_their_week(run, warehous
         (7, "unknown_branch"),
         (8, "missing_value"),
     ]
-    assert warehouse.snapshot().row_count(DIM_DATE) == 15
+    assert warehouse.snapshot().row_count(DIM_DATE) == 9 + 2
     assert values(audit(warehouse, STAR_TABLES)) == []
 
 
-def test_lines_wait_for_their_header_across_restarts(run, store):
+def test_a_far_off_date_adds_one_day_and_one_week(spark, warehouse):
+    facts.load_deliveries(warehouse, frame(spark, SALE_FEED, [feed_row(1, sale_date="9999-12-31")]))
+    catch_up_mart(warehouse)
+    assert [warehouse.snapshot().row_count(table) for table in (DIM_DATE, DIM_WEEK)] == [10, 4]
+
+
+def test_lines_wait_for_their_header_across_restarts_and_repeats_pair_once(run, store):
     def arrival(sale_ids, lines):
         return {
             BRANCH_SALE: [(sale, 7, "2025-01-01", "1", *AUDIT, "west") for sale in sale_ids],
@@ -84,12 +90,13 @@ def test_lines_wait_for_their_header_across_restarts(run, store):
             ],
         }
 
-    first = arrival([1], [("west", 1, 10), ("west", 2, 20), ("east", 1, 30)])
-    run(pairing.stream_pairs, store, first, arrival([2, 3], [("west", 1, 11), ("west", 4, 40)]))
+    first = arrival([1, 1], [("west", 1, 10), ("west", 2, 20), ("east", 1, 30)] * 2)
+    second = arrival([1, 2, 2, 3], [("west", 1, 11), ("west", 2, 20), ("west", 4, 40)])
+    run(pairing.stream_pairs, store, first, second)
 
     paired = values(store.read(pairing.PAIRED_LINES), "sale_item_id", "customer_id")
     assert paired == [(10, 7), (11, 7), (20, 7)]
-    assert values(store.read(pairing.WAITING_LINES), "sale_item_id") == [(30,), (40,)]
+    assert values(pairing.waiting_lines(store), "sale_item_id") == [(30,), (40,)]
 
 
 def test_running_stream_works_off_a_backlog_in_batches_and_compacts(store, tmp_path, monkeypatch):

@@ -54,7 +54,8 @@ STORED_TABLES = (
     health.FEED_HEALTH,
     products.CURRENT_PRODUCT,
     pairing.PAIRED_LINES,
-    pairing.WAITING_LINES,
+    pairing.EARLY_LINES,
+    pairing.KNOWN_HEADERS,
 )
 
 # How the text of a query's setting is read, by the type of its parameter.

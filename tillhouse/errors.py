@@ -21,6 +21,10 @@ class WarehouseNotEmpty(TillhouseError):
     """A full load was pointed at a warehouse that already holds rows."""
 
 
+class EdgeWeekStored(TillhouseError):
+    """A refresh would fill a week from some of its days, but that week is already stored."""
+
+
 class ConstraintViolation(TillhouseError):
     """New rows break declared constraints; ``violations`` has one row per broken constraint."""
 

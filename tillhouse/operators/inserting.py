@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.table import Table
 from tillhouse.operators.groups import first_per_key
 from tillhouse.operators.joins import not_stored
+from tillhouse.operators.ranges import stored_near
 from tillhouse.storage.store import Change
 
 
@@ -15,7 +16,7 @@ def insert_ignore(change: Change, table: Table, rows: DataFrame, *order: Column
     If a key can repeat within ``rows``, pass an ``order``; the row that sorts first is taken.
     """
     if change.has_rows(table):
-        rows = not_stored(rows, change.read(table), table.key)
+        rows = not_stored(rows, stored_near(change, table, rows), table.key)
     return change.append(table, first_per_key(rows, table.key, *order) if order else rows)
 
 

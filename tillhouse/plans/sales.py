@@ -24,6 +24,7 @@ from tillhouse.model.branch import (
     PRODUCT_KEY,
     SALE_KEY,
 )
+from tillhouse.model.period import Period
 from tillhouse.model.table import TableSource
 from tillhouse.operators.groups import union_all
 from tillhouse.operators.joins import with_flag
@@ -86,14 +87,19 @@ def with_line_counts(sales: DataFrame, lines: DataFrame) -> DataFrame:
     return sales.join(counts, SALE_KEY, "left").fillna({"line_count": 0})
 
 
-def sale_orders(source: TableSource) -> DataFrame:
+def sale_orders(source: TableSource, period: Period | None = None) -> DataFrame:
     """One row per sale that has facts: its header and the :func:`line_totals` of those facts.
 
-    Lines are added up before they meet their header, so even a huge sale joins as one row.
+    Lines are added up before they meet their header, so even a huge sale joins as one row. With a
+    ``period``, the lines of other dates are dropped before anything else is done with them.
     """
-    products = source.read(BRANCH_PRODUCT)
-    lines = source.read(BRANCH_SALE_ITEM).join(products, PRODUCT_KEY, "left_semi")
-    headers = known_sales(source).select(*SALE_KEY, "customer_id", "sale_date", "total_amount")
+    lines, headers = source.read(BRANCH_SALE_ITEM), known_sales(source)
+    if period is not None:
+        in_period = period.contains("sale_date")
+        lines = lines.join(source.read(BRANCH_SALE).where(in_period), SALE_KEY, "left_semi")
+        headers = headers.where(in_period)
+    lines = lines.join(source.read(BRANCH_PRODUCT), PRODUCT_KEY, "left_semi")
+    headers = headers.select(*SALE_KEY, "customer_id", "sale_date", "total_amount")
     return line_totals(lines).join(headers, SALE_KEY)
 
 

@@ -1,13 +1,13 @@
 """Ways through the star schema: from source ids to surrogate keys, and back to ids and names.
 
-The branch and date dimensions grow only with the chain and the calendar, so they are broadcast.
-Customers and products grow with the sales; Spark picks those joins by their measured size.
+The branch dimension grows only with the chain, so it is broadcast. Spark picks the other joins by
+their measured size.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import each_day, month_number
+from tillhouse.functions.dates import month_number, week_start
 from tillhouse.model.period import Period
 from tillhouse.model.table import AMOUNT, PRICE, Table, TableSource
 from tillhouse.model.warehouse import (
@@ -20,6 +20,8 @@ from tillhouse.model.warehouse import (
     FACT,
 )
 
+BRANCH_WEEK = ["branch_key", "week_start_date"]
+
 # A stored fact in terms of the branch it came from.
 FACT_COLUMNS = [
     "branch_code",
@@ -60,15 +62,23 @@ def with_sale_date(facts: DataFrame, star: TableSource) -> DataFrame:
 
 
 def facts_of_weeks(star: TableSource, weeks: DataFrame) -> DataFrame:
-    """The stored facts, with their ``sale_date``, of the weeks that start on ``week_start_date``.
+    """The stored facts, with their ``sale_date``, of each ``branch_key`` and ``week_start_date``.
 
-    Only the month folders that those weeks reach into are read.
+    Only the month folders that those weeks reach into are read, and in each only their branches.
     """
-    days = weeks.select(each_day(F.col("week_start_date"), F.date_add("week_start_date", 6)))
-    days = days.toDF("sale_date")
-    (months,) = days.agg(F.collect_set(month_number("sale_date"))).first()
-    facts = with_sale_date(star.read(FACT).where(F.col("sale_month").isin(months)), star)
-    return facts.join(F.broadcast(days), "sale_date", "left_semi")
+    ends = F.array(*(month_number(F.date_add("week_start_date", days)) for days in (0, 6)))
+    months = weeks.select("branch_key", F.explode(ends).alias("month"))
+    wanted = F.lit(False)
+    for branch_key, own in months.groupBy("branch_key").agg(F.collect_set("month")).collect():
+        wanted |= (F.col("branch_key") == branch_key) & F.col("sale_month").isin(own)
+    facts = with_sale_date(star.read(FACT).where(wanted), star)
+    facts = facts.withColumn("week_start_date", week_start("sale_date"))
+    return facts.join(weeks, BRANCH_WEEK, "left_semi")
+
+
+def weeks_of(facts: DataFrame) -> DataFrame:
+    """The distinct ``branch_key`` and ``week_start_date`` of rows that have a ``sale_date``."""
+    return facts.select("branch_key", week_start("sale_date").alias("week_start_date")).distinct()
 
 
 def with_key(rows: DataFrame, star: TableSource, dimension: Table, *attributes: str) -> DataFrame:
@@ -140,9 +150,8 @@ def fact_slice(star: TableSource, branch_key: int, period: Period) -> DataFrame:
 
 
 def _sale_days(star: TableSource) -> DataFrame:
-    days = star.read(DIM_DATE).select(
+    return star.read(DIM_DATE).select(
         "date_key",
         F.col("full_date").alias("sale_date"),
         month_number("full_date").alias("sale_month"),
     )
-    return F.broadcast(days)

@@ -27,6 +27,7 @@ FEED_QUARANTINE = Table(
     key=SALE_FEED.key,
     optional=tuple(column for column in SALE_FEED.columns if column not in SALE_FEED.key),
     checks_domains=False,
+    sort_by=SALE_FEED.key,
 )
 
 

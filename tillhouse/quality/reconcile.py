@@ -7,9 +7,10 @@ from tillhouse.functions.money import total
 from tillhouse.model.table import TableSource
 from tillhouse.model.warehouse import FACT, FACT_WEEK_SALES
 from tillhouse.operators.groups import union_all
-from tillhouse.plans.sales import judged_lines
+from tillhouse.plans.sales import judged_lines, sale_orders
 from tillhouse.plans.star import with_branch_code
 from tillhouse.plans.weekly import measures_of_orders
+from tillhouse.warehouse.mart import read_mart
 
 DROP_REASONS = ("no_sale", "no_customer", "no_product")
 
@@ -48,15 +49,15 @@ def reconcile_layers(source: TableSource, star: TableSource) -> DataFrame:
     )
 
 
-def stale_weeks(mart: DataFrame, orders: DataFrame) -> DataFrame:
-    """The weeks of ``orders`` that ``mart`` has wrong (``stale``) or lacks (``missing``)."""
+def stale_weeks(source: TableSource, star: TableSource) -> DataFrame:
+    """The source's weeks that the stored mart has wrong (``stale``) or lacks (``missing``)."""
     week = ["branch_code", "week_start_date"]
 
     def figures(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*week, F.struct(*COMPARED_MEASURES.values()).alias(name))
 
-    current = figures(measures_of_orders(orders), "current")
-    compared = current.join(figures(mart, "stored"), week, "left")
+    current = figures(measures_of_orders(sale_orders(source)), "current")
+    compared = current.join(figures(read_mart(star), "stored"), week, "left")
     return compared.where(~F.col("stored").eqNullSafe(F.col("current"))).select(
         *week,
         F.when(F.isnull("stored"), "missing").otherwise("stale").alias("status"),

@@ -23,10 +23,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip a join's sorts once its smaller side is known to come in partitions of at most this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # No sale is too late to count, so streaming state never expires and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A job is dozens of small queries around a few large ones. These three cut the fixed cost of
     # each: generated code is reused, compiles without remote class lookups, and builds faster.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT
 from tillhouse.operators.inserting import insert_ignore
 from tillhouse.operators.joins import join_summary, used_by
+from tillhouse.operators.ranges import stored_near
 from tillhouse.plans.star import with_branch_key, with_date_key
 from tillhouse.quality.feed import FEED_QUARANTINE, line_problem, with_copies
 from tillhouse.session import run_together
 from tillhouse.storage.scratch import scratch_table
 from tillhouse.storage.store import Change, TableStore
 from tillhouse.streaming.runner import start_stream
-from tillhouse.warehouse.dimensions import add_days
+from tillhouse.warehouse.dimensions import add_dates
 from tillhouse.warehouse.mart import catch_up_mart
 
 
@@ -39,12 +40,17 @@ def load_deliveries(warehouse: TableStore, deliveries: DataFrame) -> int:
     its reason instead of failing the batch. Both tables skip keys that they already hold, which
     makes a replayed batch harmless.
     """
-    with warehouse.change() as change, _judged(change, with_copies(deliveries)) as judged:
-        added, _ = run_together(
-            change.spark,
-            lambda: _add_valid(change, judged),
-            lambda: insert_ignore(change, FEED_QUARANTINE, judged.where("status IS NOT NULL")),
-        )
+    with warehouse.change() as change, judge(change, with_copies(deliveries)) as judged:
+        return store_judged(change, judged)
+
+
+def store_judged(change: Change, judged: DataFrame) -> int:
+    """Add the unseen lines as facts, quarantine the invalid rows, and count the new facts."""
+    added, _ = run_together(
+        change.spark,
+        lambda: _add_valid(change, judged),
+        lambda: insert_ignore(change, FEED_QUARANTINE, judged.where("status IS NOT NULL")),
+    )
     return added
 
 
@@ -53,20 +59,20 @@ def retry_quarantined(warehouse: TableStore) -> int:
 
     The others stay in quarantine, under the reason that applies now. Returns the new facts' number.
     """
-    with warehouse.change() as change, _judged(change, change.read(FEED_QUARANTINE)) as judged:
+    with warehouse.change() as change, judge(change, change.read(FEED_QUARANTINE)) as judged:
         added = _add_valid(change, judged)
         change.replace(FEED_QUARANTINE, judged.where("status IS NOT NULL"))
     return added
 
 
-def _judged(change: Change, deliveries: DataFrame) -> AbstractContextManager[DataFrame]:
+def judge(change: Change, deliveries: DataFrame) -> AbstractContextManager[DataFrame]:
     """The deliveries with their surrogate keys, and a ``status`` that is null for valid ones.
 
-    The dimensions are narrowed to the batch first, so that a small batch does not shuffle them.
+    The dimensions are narrowed to the batch first, so a small batch reads little of them.
     """
     rows = keyed = with_branch_key(deliveries, change, how="left")
     for dimension in (DIM_CUSTOMER, DIM_PRODUCT):
-        members = used_by(change.read(dimension), keyed, dimension.key)
+        members = used_by(stored_near(change, dimension, keyed), keyed, dimension.key)
         rows = join_summary(rows, members, dimension.key, "left")
     status = line_problem(*map(F.isnotnull, ("branch_key", "customer_key", "product_key")))
     rows = rows.drop("customer_name", "product_name").withColumn("status", status)
@@ -75,8 +81,8 @@ def _judged(change: Change, deliveries: DataFrame) -> AbstractContextManager[Dat
 
 def _add_valid(change: Change, judged: DataFrame) -> int:
     valid = judged.where("status IS NULL")
-    # Counting the stored days in keeps the calendar free of gaps between batches.
-    add_days(change, valid.select("sale_date").union(change.read(DIM_DATE).select("full_date")))
+    # Only the dates that occur, or one mistyped year would add thousands of years of days.
+    add_dates(change, valid.select("sale_date").distinct())
     columns = [column for column in FACT.columns if column != FACT.surrogate]
     facts = with_date_key(valid, change).select("feed_id", *columns)
     return insert_ignore(change, FACT, facts, "feed_id")

@@ -6,7 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import utc_date, week_start
 from tillhouse.functions.money import total
-from tillhouse.model.table import TOTAL_AMOUNT, Table
+from tillhouse.model.table import ID, TOTAL_AMOUNT, Table
+from tillhouse.operators.inserting import insert_ignore
+from tillhouse.operators.joins import used_by
 from tillhouse.quality.feed import value_problem
 from tillhouse.storage.store import TableStore
 from tillhouse.streaming.runner import start_stream
@@ -23,10 +25,11 @@ FEED_HEALTH = Table(
     },
     key=("branch_code", "hour_start"),
 )
+SEEN_DELIVERIES = Table("seen_deliveries", {"feed_id": ID}, key=("feed_id",), sort_by=("feed_id",))
 
 
 def hourly_health(feed: DataFrame) -> DataFrame:
-    """The figures per branch and UTC hour of arrival, for a stream or a table of feed rows.
+    """The figures per branch and UTC hour of arrival. Repeated rows count once.
 
     A valid row is ``late`` if its sale lies in an earlier week than its arrival, so that it reopens
     a week of the mart.
@@ -51,10 +54,15 @@ def hourly_health(feed: DataFrame) -> DataFrame:
 def stream_feed_health(
     feed: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain ``FEED_HEALTH``. Spark's state holds the running figures and the ids it has seen."""
-    return start_stream("feed_health", hourly_health(feed), store, _store_hours, every)
+    """Maintain ``FEED_HEALTH``. The ids seen so far are in a sorted table, not in Spark's state."""
+    return start_stream("feed_health", feed, store, _count_new, every, [SEEN_DELIVERIES])
 
 
-def _store_hours(store: TableStore, hours: DataFrame) -> None:
+def _count_new(store: TableStore, feed: DataFrame) -> None:
+    key = FEED_HEALTH.key
     with store.change() as change:
-        change.upsert(FEED_HEALTH, hours)
+        insert_ignore(change, SEEN_DELIVERIES, feed.select("feed_id").distinct())
+        hours = hourly_health(feed.join(change.new_rows(SEEN_DELIVERIES), "feed_id", "left_semi"))
+        both = hours.unionByName(used_by(change.read(FEED_HEALTH), hours, key))
+        sums = (F.sum(column).alias(column) for column in FEED_HEALTH.columns if column not in key)
+        change.upsert(FEED_HEALTH, both.groupBy(*key).agg(*sums))

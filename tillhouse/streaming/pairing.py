@@ -1,21 +1,23 @@
 """Pairing order lines with their headers when the two arrive as separate streams.
 
 A line may come any time before or after its header. A stream-stream join without a watermark would
-hold every line in its state for ever, and all lines of one sale in one task. Here only headers are
-kept, and a line waits in a table just until its header is known.
+hold every line in its state for ever, and all lines of one sale in one task. Here tables keep the
+headers, and those lines that came before theirs.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.model.branch import AUDIT_TYPES, BRANCH_SALE, BRANCH_SALE_ITEM, SALE_KEY
-from tillhouse.model.table import Table
-from tillhouse.operators.groups import union_all
+from tillhouse.model.branch import AUDIT_TYPES, BRANCH_SALE, BRANCH_SALE_ITEM, LINE_KEY, SALE_KEY
+from tillhouse.model.table import Table, TableSource
+from tillhouse.operators.groups import first_per_key, union_all
 from tillhouse.operators.inserting import insert_ignore
-from tillhouse.operators.joins import not_stored
+from tillhouse.operators.joins import not_stored, used_by
+from tillhouse.operators.ranges import stored_near
 from tillhouse.plans.sales import SALE_LINE_COLUMNS, join_sale_lines
 from tillhouse.session import run_together
+from tillhouse.storage.scratch import scratch_table
 from tillhouse.storage.store import TableStore
 from tillhouse.streaming.runner import start_stream
 
@@ -25,16 +27,19 @@ KNOWN_HEADERS = Table(
     "known_headers",
     {column: _TYPES[column] for column in (*SALE_KEY, "customer_id", "sale_date")},
     key=BRANCH_SALE.key,
+    sort_by=BRANCH_SALE.key,
 )
-WAITING_LINES = Table(
-    "waiting_lines",
+EARLY_LINES = Table(
+    "early_lines",
     {column: _TYPES[column] for column in BRANCH_SALE_ITEM.columns if column not in AUDIT_TYPES},
-    key=BRANCH_SALE_ITEM.key,
+    key=tuple(LINE_KEY),
+    sort_by=BRANCH_SALE.key,
 )
 PAIRED_LINES = Table(
     "paired_lines",
     {column: _TYPES[column] for column in SALE_LINE_COLUMNS},
     key=BRANCH_SALE_ITEM.key,
+    sort_by=BRANCH_SALE_ITEM.key,
 )
 
 
@@ -45,22 +50,35 @@ def stream_pairs(
     arrivals = union_all(
         [
             sales.select(*KNOWN_HEADERS.columns, F.lit(True).alias("is_header")),
-            lines.select(*WAITING_LINES.columns, F.lit(False).alias("is_header")),
+            lines.select(*EARLY_LINES.columns, F.lit(False).alias("is_header")),
         ]
     )
-    return start_stream("pairs", arrivals, store, _pair_up, every, (KNOWN_HEADERS, PAIRED_LINES))
+    tables = (KNOWN_HEADERS, EARLY_LINES, PAIRED_LINES)
+    return start_stream("pairs", arrivals, store, _pair_up, every, tables)
+
+
+def waiting_lines(stored: TableSource) -> DataFrame:
+    """The lines whose header has not arrived so far."""
+    return not_stored(stored.read(EARLY_LINES), stored.read(KNOWN_HEADERS), SALE_KEY)
 
 
 def _pair_up(store: TableStore, arrivals: DataFrame) -> None:
+    """The tables are read only in the batch's id ranges, and only ever appended to."""
+    headers, lines = arrivals.where("is_header"), arrivals.where("NOT is_header")
     with store.change() as change:
-        insert_ignore(change, KNOWN_HEADERS, arrivals.where("is_header"))
-        headers = change.read(KNOWN_HEADERS)
+        known = used_by(stored_near(change, KNOWN_HEADERS, arrivals), arrivals, SALE_KEY)
+        # A stored header beats a repeat of it, and repeats within the batch count once.
+        offered = union_all([known, headers.select(*KNOWN_HEADERS.columns, "is_header")])
+        chosen = first_per_key(offered, SALE_KEY, "is_header", "sale_date", "customer_id")
+        released = used_by(stored_near(change, EARLY_LINES, headers), headers, SALE_KEY)
+        lines = lines.select(*EARLY_LINES.columns)
 
-        lines = arrivals.where("NOT is_header").select(*WAITING_LINES.columns)
-        waiting = change.read(WAITING_LINES).join(lines, list(WAITING_LINES.key), "left_anti")
-        lines = lines.unionByName(waiting)
-        run_together(
-            store.spark,
-            lambda: insert_ignore(change, PAIRED_LINES, join_sale_lines(headers, lines)),
-            lambda: change.replace(WAITING_LINES, not_stored(lines, headers, SALE_KEY)),
-        )
+        with scratch_table(store.spark, chosen) as sales:
+            pairs = join_sale_lines(sales, lines.unionByName(released))
+            early = lines.join(sales, SALE_KEY, "left_anti")
+            run_together(
+                store.spark,
+                lambda: change.append(KNOWN_HEADERS, sales.where("is_header")),
+                lambda: insert_ignore(change, PAIRED_LINES, pairs, *EARLY_LINES.columns),
+                lambda: insert_ignore(change, EARLY_LINES, early, *EARLY_LINES.columns),
+            )

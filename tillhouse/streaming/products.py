@@ -10,6 +10,7 @@ from tillhouse.model.table import ID, PRICE, Table
 from tillhouse.model.warehouse import DIM_PRODUCT
 from tillhouse.operators.groups import last_per_key
 from tillhouse.operators.joins import used_by
+from tillhouse.operators.ranges import stored_near
 from tillhouse.storage.store import TableStore
 from tillhouse.streaming.runner import start_stream
 
@@ -30,6 +31,7 @@ CURRENT_PRODUCT = Table(
     key=tuple(PRODUCT_KEY),
     surrogate="product_key",
     optional=("delta_id",),
+    sort_by=tuple(PRODUCT_KEY),
 )
 
 
@@ -54,7 +56,7 @@ def _merge_newer(store: TableStore, products: DataFrame) -> None:
     """Upsert one row per product, keeping stored keys; an older version never replaces a newer."""
     version = F.struct(*VERSION)
     with store.change() as change:
-        known = used_by(change.read(CURRENT_PRODUCT), products, PRODUCT_KEY)
+        known = used_by(stored_near(change, CURRENT_PRODUCT, products), products, PRODUCT_KEY)
         known = known.select(*PRODUCT_KEY, "product_key", version.alias("stored"))
         offered = products.join(known, PRODUCT_KEY, "left")
         newer = offered.where(F.isnull("stored") | (version > F.col("stored")))

@@ -9,6 +9,7 @@ from tillhouse.model.incoming import SALE_FEED
 from tillhouse.model.table import ID, WEEK_AMOUNT, WEEK_QUANTITY, Table
 from tillhouse.operators.groups import last_per_key
 from tillhouse.operators.joins import used_by
+from tillhouse.operators.ranges import stored_near
 from tillhouse.quality.feed import valid_rows
 from tillhouse.session import run_together
 from tillhouse.storage.scratch import scratch_table
@@ -18,13 +19,18 @@ from tillhouse.streaming.runner import start_stream
 LINE_VALUES = ("feed_id", "quantity", "line_amount")
 TOTAL_TYPES = {"line_count": "bigint", "items_qty": WEEK_QUANTITY, "total_amount": WEEK_AMOUNT}
 
-CURRENT_LINES = Table(
-    "current_lines",
+# Every delivery that has counted. A line's latest one is what a correction takes back.
+COUNTED_LINES = Table(
+    "counted_lines",
     {column: SALE_FEED.types[column] for column in (*LINE_KEY, *LINE_VALUES)},
-    key=tuple(LINE_KEY),
+    key=(*LINE_KEY, "feed_id"),
+    sort_by=tuple(SALE_KEY),
 )
 SALE_TOTALS = Table(
-    "sale_totals", {"branch_code": "string", "sale_id": ID, **TOTAL_TYPES}, key=tuple(SALE_KEY)
+    "sale_totals",
+    {"branch_code": "string", "sale_id": ID, **TOTAL_TYPES},
+    key=tuple(SALE_KEY),
+    sort_by=tuple(SALE_KEY),
 )
 
 
@@ -32,14 +38,15 @@ def stream_sale_totals(
     feed: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Maintain ``SALE_TOTALS``, where a line counts as its valid delivery with the highest id."""
-    deliveries = valid_rows(feed).select(*CURRENT_LINES.columns)
-    return start_stream("sale_totals", deliveries, store, _apply_deliveries, every)
+    deliveries = valid_rows(feed).select(*COUNTED_LINES.columns)
+    return start_stream("sale_totals", deliveries, store, _apply_deliveries, every, [COUNTED_LINES])
 
 
 def _apply_deliveries(store: TableStore, deliveries: DataFrame) -> None:
     """Totals move by the difference that each line makes, so a long sale is never summed again."""
     with store.change() as change:
-        known = used_by(change.read(CURRENT_LINES), deliveries, LINE_KEY)
+        known = used_by(stored_near(change, COUNTED_LINES, deliveries), deliveries, LINE_KEY)
+        known = last_per_key(known, LINE_KEY, "feed_id")
         newer = (
             last_per_key(deliveries, LINE_KEY, "feed_id")
             .join(known.select(*LINE_KEY, F.struct(*LINE_VALUES).alias("old")), LINE_KEY, "left")
@@ -52,14 +59,15 @@ def _apply_deliveries(store: TableStore, deliveries: DataFrame) -> None:
                 _difference("quantity").alias("items_qty"),
                 _difference("line_amount").alias("total_amount"),
             )
+            so_far = used_by(stored_near(change, SALE_TOTALS, lines), lines, SALE_KEY)
             totals = (
-                differences.unionByName(used_by(change.read(SALE_TOTALS), lines, SALE_KEY))
+                differences.unionByName(so_far)
                 .groupBy(*SALE_KEY)
                 .agg(*(F.sum(column).alias(column) for column in TOTAL_TYPES))
             )
             run_together(
                 store.spark,
-                lambda: change.upsert(CURRENT_LINES, lines),
+                lambda: change.append(COUNTED_LINES, lines),
                 lambda: change.upsert(SALE_TOTALS, totals),
             )
 

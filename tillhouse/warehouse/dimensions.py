@@ -44,8 +44,12 @@ def add_branches(change: Change, *tables: DataFrame, first: Sequence[str] = ())
 def add_days(change: Change, sales: DataFrame) -> int:
     """Add every missing day from the first to the last ``sale_date``, keyed in date order."""
     bounds = sales.agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))
-    days = bounds.select(each_day(F.col("first"), F.col("last")).alias("full_date"))
-    new = days.join(change.read(DIM_DATE), "full_date", "left_anti")
+    return add_dates(change, bounds.select(each_day(F.col("first"), F.col("last"))))
+
+
+def add_dates(change: Change, dates: DataFrame) -> int:
+    """Add those of the distinct ``dates`` that are missing, and no day between them."""
+    new = dates.toDF("full_date").join(change.read(DIM_DATE), "full_date", "left_anti")
     new = new.withColumns(calendar_parts("full_date"))
     return change.append(DIM_DATE, in_one_run(new, "full_date"))
 

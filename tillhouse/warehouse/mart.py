@@ -8,6 +8,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import EdgeWeekStored
 from tillhouse.functions.dates import week_parts, week_start
 from tillhouse.model.branch import BRANCH_SALE
 from tillhouse.model.period import Period
@@ -17,7 +18,13 @@ from tillhouse.operators.constraints import enforce
 from tillhouse.operators.groups import union_all
 from tillhouse.operators.ordering import in_one_run
 from tillhouse.plans.sales import sale_orders
-from tillhouse.plans.star import facts_of_weeks, with_branch_code, with_branch_key, with_sale_date
+from tillhouse.plans.star import (
+    facts_of_weeks,
+    weeks_of,
+    with_branch_code,
+    with_branch_key,
+    with_sale_date,
+)
 from tillhouse.plans.weekly import measures_of_facts, measures_of_orders, weeks_touched
 from tillhouse.storage.scratch import scratch_table
 from tillhouse.storage.store import Change, Snapshot, TableStore
@@ -40,7 +47,7 @@ MART_COLUMNS = [
 class Edges(Enum):
     """What a refresh does with a week that lies only partly inside its period."""
 
-    #: Add the week from the days inside the period, and fail if its row is already stored.
+    #: Add the week from the days inside the period, and fail if it already has a stored row.
     CLIP = "clip"
     #: Replace the whole week. Such a refresh can always be repeated.
     EXPAND = "expand"
@@ -61,21 +68,26 @@ def refresh_mart(
         return
     if edges is Edges.EXPAND:
         period = period.whole_weeks()
-    in_period = period.contains("sale_date")
     with warehouse.change() as change:
+        _refuse_stored_edges(change, period)
         if source is None:
-            measures = measures_of_facts(with_sale_date(change.read(FACT), change).where(in_period))
+            facts = with_sale_date(change.read(FACT), change)
+            measures = measures_of_facts(facts.where(period.contains("sale_date")))
         else:
-            add_branches(change, source.read(BRANCH_SALE))
-            measures = measures_of_orders(sale_orders(source).where(in_period))
-            measures = with_branch_key(measures, change)
-        touched = weeks_touched(change.spark, period)
-        _replace_weeks(change, weeks_within(change, period), touched, measures)
-        enforce(change)
+            measures = _measures_of_source(change, source, period)
+        _replace_period(change, period, measures)
+
+
+def build_mart(warehouse: TableStore, source: TableSource) -> None:
+    """Compute the mart for all dates, straight from the branch tables."""
+    all_dates = Period.spanning(source.read(BRANCH_SALE), "sale_date")
+    if all_dates.is_valid:
+        with warehouse.change() as change:
+            _replace_period(change, all_dates.whole_weeks(), _measures_of_source(change, source))
 
 
 def catch_up_mart(warehouse: TableStore) -> None:
-    """Recompute every week that has gained facts since the mart last caught up.
+    """Recompute each branch's weeks that have gained facts since the mart last caught up.
 
     How far it got is published together with the mart's rows. Facts that were loaded just before a
     crash are therefore still waiting when it runs again.
@@ -85,12 +97,13 @@ def catch_up_mart(warehouse: TableStore) -> None:
         if seen == change.last_key(FACT):
             return
         new_facts = with_sale_date(change.read_after(FACT, seen), change)
-        weeks = new_facts.select(week_start("sale_date").alias("week_start_date")).distinct()
-        with scratch_table(change.spark, weeks) as touched:
+        with scratch_table(change.spark, weeks_of(new_facts)) as touched:
+            weeks = change.read(DIM_WEEK)
+            outdated = touched.join(weeks, "week_start_date")
+            kept = change.read(FACT_WEEK_SALES).join(outdated, [*FACT_WEEK_SALES.key], "left_anti")
             measures = measures_of_facts(facts_of_weeks(change, touched))
-            _replace_weeks(change, touched, touched, measures)
+            _rewrite(change, weeks, kept, touched.select("week_start_date").distinct(), measures)
         change.notes[CAUGHT_UP_TO] = change.last_key(FACT)
-        enforce(change)
 
 
 def nightly_refresh(source: TableSource, warehouse: TableStore) -> LoadCounts:
@@ -147,14 +160,41 @@ def _without_weeks(star: TableSource, evicted: DataFrame) -> tuple[DataFrame, Da
     return weeks, star.read(FACT_WEEK_SALES).join(weeks, "week_key", "left_semi")
 
 
-def _replace_weeks(
-    change: Change, evicted: DataFrame, mondays: DataFrame, measures: DataFrame
+def _refuse_stored_edges(star: Snapshot, period: Period) -> None:
+    if period == period.whole_weeks() or not star.has_rows(FACT_WEEK_SALES):
+        return
+    touched = read_mart(star).where(period.whole_weeks().contains("week_start_date"))
+    edge = touched.where(~(period.contains("week_start_date") & period.contains("week_end_date")))
+    if stored := edge.first():
+        raise EdgeWeekStored(
+            f"{period} covers only part of the stored week of {stored.week_start_date}"
+        )
+
+
+def _measures_of_source(
+    change: Change, source: TableSource, period: Period | None = None
+) -> DataFrame:
+    add_branches(change, source.read(BRANCH_SALE))
+    return with_branch_key(measures_of_orders(sale_orders(source, period)), change)
+
+
+def _replace_period(change: Change, period: Period, measures: DataFrame) -> None:
+    kept = _without_weeks(change, weeks_within(change, period))
+    _rewrite(change, *kept, weeks_touched(change.spark, period), measures)
+
+
+def _rewrite(
+    change: Change,
+    kept_weeks: DataFrame,
+    kept_rows: DataFrame,
+    mondays: DataFrame,
+    measures: DataFrame,
 ) -> None:
     """Both tables are only branches times weeks in size, so each is rewritten whole."""
-    kept_weeks, kept_rows = _without_weeks(change, evicted)
     weeks = union_all([kept_weeks, _missing_weeks(mondays, kept_weeks)])
     change.replace(DIM_WEEK, in_one_run(weeks, "week_start_date"))
 
     new_rows = measures.join(F.broadcast(change.read(DIM_WEEK)), "week_start_date")
     rows = union_all([kept_rows, new_rows])
     change.replace(FACT_WEEK_SALES, in_one_run(rows, "week_key", "branch_key"))
+    enforce(change)

@@ -135,6 +135,5 @@ def mart_dim_week(spark: SparkSession, data_dir: str, first: Period = YEAR_TO_DA
 
 def _mart_of_all_dates(source: DataFolder) -> TableStore:
     warehouse = TableStore.temporary(source.spark)
-    all_dates = Period.spanning(source.read(BRANCH_SALE), "sale_date")
-    mart.refresh_mart(warehouse, all_dates, source=source)
+    mart.build_mart(warehouse, source)
     return warehouse
