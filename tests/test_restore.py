@@ -4,11 +4,14 @@ import pytest
 
 from tests.shop import ALL_WEEKS, AUDIT, FIRST_WEEK, feed_row, period
 from tests.tables import frame, values
-from tillhouse.errors import ConstraintViolation, RestoreRefused
+from tillhouse.errors import RestoreRefused
+from tillhouse.functions.audit import run_time
 from tillhouse.model.branch import (
+    BRANCH_CUSTOMER,
     BRANCH_SALE_ITEM,
     CATEGORY,
     CUSTOMER,
+    CUSTOMER_KEY,
     LOCAL_TABLES,
     PRODUCT,
     PRODUCT_CATEGORY,
@@ -17,12 +20,14 @@ from tillhouse.model.branch import (
     business_columns,
 )
 from tillhouse.model.incoming import SALE_FEED
-from tillhouse.model.warehouse import RESTORE_COUNTS, RESTORE_LOG
+from tillhouse.model.warehouse import RENUMBERED, RESTORE_COUNTS, RESTORE_LOG
 from tillhouse.operators.groups import union_all
 from tillhouse.plans.sales import sale_facts
+from tillhouse.plans.star import described_facts
 from tillhouse.restore.by_id import restore_branch
 from tillhouse.restore.by_name import merge_branch, preview_merge
 from tillhouse.restore.clearing import delete_sales
+from tillhouse.restore.log import LogEntry, log_restores
 from tillhouse.restore.recovery import recover_chain, recover_in_steps
 from tillhouse.restore.requests import judge_requests
 from tillhouse.sources.branches import BranchFolders, BranchStore, OneBranch
@@ -138,12 +143,30 @@ def test_merge_collapses_namesakes_and_repeating_it_doubles_only_the_sales(wareh
     assert held(target, SALE_ITEM)[-1] == (10, 8, 2, "3.000", "1.01", "3.03")
 
 
-def test_line_id_that_the_feed_reused_can_be_merged_but_not_restored(spark, warehouse, target):
-    load_deliveries(warehouse, frame(spark, SALE_FEED, [feed_row(1, sale_item_id=5)]))
-    with pytest.raises(ConstraintViolation, match="sale_item breaks unique"):
-        restore_branch(warehouse, target, "west", ALL_WEEKS)
-    assert target.snapshot().version == 0 and warehouse.read(RESTORE_LOG).isEmpty()
-    assert merge_branch(warehouse, target, "west", ALL_WEEKS).inserted[SALE_ITEM] == 6
+def test_reused_line_ids_and_disagreeing_sales_return_in_every_restore(spark, warehouse, tmp_path):
+    reused_id = feed_row(1, sale_item_id=5)
+    other_day_and_customer = feed_row(2, sale_id=1, sale_item_id=7, customer_id=2)
+    load_deliveries(warehouse, frame(spark, SALE_FEED, [reused_id, other_day_and_customer]))
+    by_id, by_name, recovered = (BranchFolders(spark, str(tmp_path / name)) for name in "abc")
+    restore_branch(warehouse, by_id.store("west"), "west", ALL_WEEKS)
+    merge_branch(warehouse, by_name.store("west"), "west", ALL_WEEKS)
+    recover_chain(warehouse, recovered)
+
+    in_west, compared = "branch_code = 'west'", ("customer_name", "line_amount")
+    stored = values(described_facts(warehouse).where(in_west), "full_date", *compared)
+    for targets in (by_id, by_name, recovered):
+        lines = sale_facts(targets).join(targets.read(BRANCH_CUSTOMER), CUSTOMER_KEY)
+        assert values(lines.where(in_west), "sale_date", *compared) == stored
+    for table in (SALE, SALE_ITEM):
+        assert held(by_id.store("west"), table) == held(recovered.store("west"), table)
+    moves = values(warehouse.read(RENUMBERED), "table_name", "old_id", "new_id")
+    assert moves == [("sale", 1, 11), ("sale_item", 5, 8)]
+
+
+def test_counts_beyond_32_bits_are_logged(store):
+    inserted = dict.fromkeys(LOCAL_TABLES, 2**31)
+    log_restores(store, [LogEntry("west", FIRST_WEEK, inserted, run_time())])
+    assert values(store.read(RESTORE_LOG), *RESTORE_COUNTS) == [(2**31,) * 5]
 
 
 def test_merge_matches_name_and_price_and_links_products_it_did_not_add(warehouse, target, store):

@@ -27,7 +27,7 @@ PACKAGES = (
 )
 
 # Relations that every definition may use, each defined by a file in the plans package.
-SHARED_RELATIONS = ("facts", "links")
+SHARED_RELATIONS = ("facts", "links", "line_versions")
 
 
 def all_queries() -> dict[str, Query]:

@@ -105,13 +105,25 @@ RESTORE_LOG = Table(
         "branch_code": "string",
         "start_date": "date",
         "end_date": "date",
-        **dict.fromkeys(RESTORE_COUNTS, "int"),
+        **dict.fromkeys(RESTORE_COUNTS, "bigint"),
         "run_at": "timestamp",
     },
     key=("id",),
     surrogate="id",
     optional=RESTORE_COUNTS,
 )
+# The sales and lines that a recovery could not give their own id, because another had it first.
+RENUMBERED = Table(
+    "renumbered",
+    {
+        "branch_code": "string",
+        "run_at": "timestamp",
+        "table_name": "string",
+        "old_id": ID,
+        "new_id": ID,
+    },
+    key=("branch_code", "run_at", "table_name", "new_id"),
+)
 MERGE_LOG = Table(
     "merge_log",
     {

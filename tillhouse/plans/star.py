@@ -108,12 +108,10 @@ def stored_orders(star: TableSource, facts: DataFrame | None = None) -> DataFram
     """Stored facts, by default all, added up to one row per sale, as the reports take them.
 
     The warehouse keeps no headers, so ``total_amount`` is the sum of the lines. Lines loaded at
-    different times can disagree about customer and date; the first line decides.
+    different times can disagree about customer and date; each combination is then an order.
     """
     facts = with_sale_date(star.read(FACT), star) if facts is None else facts
-    orders = facts.groupBy("branch_key", "sale_id").agg(
-        F.min_by("customer_key", "sale_item_id").alias("customer_key"),
-        F.min_by("sale_date", "sale_item_id").alias("sale_date"),
+    orders = facts.groupBy("branch_key", "sale_id", "sale_date", "customer_key").agg(
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("quantity"),
         F.sum("line_amount").alias("line_amount"),

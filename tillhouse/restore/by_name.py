@@ -14,6 +14,7 @@ from tillhouse.model.table import Table, TableSource
 from tillhouse.model.warehouse import MERGE_LOG
 from tillhouse.operators.groups import union_all
 from tillhouse.plans.star import described_links, fact_slice
+from tillhouse.restore.clashes import settle_ids
 from tillhouse.restore.ids import apply_new_ids, with_fresh_ids
 from tillhouse.restore.matching import INSERTED, match_records
 from tillhouse.restore.rebuild import RestoreTarget, find_branch_key, rebuild_tables
@@ -79,8 +80,8 @@ def _source_rows(
     """The branch's rows for the period, and all of its links whatever the period."""
     branch_key = find_branch_key(star, branch_code)
     in_branch = F.col("branch_key") == branch_key
-    rows = rebuild_tables(star, fact_slice(star, branch_key, period), in_branch)
-    return rows, described_links(star).where(in_branch)
+    facts = settle_ids(star, fact_slice(star, branch_key, period)).facts
+    return rebuild_tables(star, facts, in_branch), described_links(star).where(in_branch)
 
 
 def _new_rows(table: Table, plan: Mapping[Table, DataFrame]) -> DataFrame:

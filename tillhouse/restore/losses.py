@@ -19,7 +19,7 @@ from tillhouse.model.branch import (
 )
 from tillhouse.model.table import TOTAL_AMOUNT, Table, TableSource
 from tillhouse.operators.groups import union_all
-from tillhouse.operators.joins import unused_by, with_flag
+from tillhouse.operators.joins import unused_by, used_by, with_flag
 from tillhouse.plans.sales import judged_lines, known_links
 from tillhouse.storage.scratch import materialize
 
@@ -44,9 +44,11 @@ def restore_losses(source: TableSource) -> DataFrame:
     sales = source.read(BRANCH_SALE).join(totals, SALE_KEY, "left")
     sales = sales.withColumn("amount_change", F.col("restored_total") - F.col("total_amount"))
 
+    # The restore of a branch without facts is refused, so not even its categories return.
+    restorable = used_by(known_links(source), facts, ["branch_code"])
     affected = {
         BRANCH_CUSTOMER: unused_by(source.read(BRANCH_CUSTOMER), facts, CUSTOMER_KEY),
-        BRANCH_CATEGORY: unused_by(categories, known_links(source), CATEGORY_KEY),
+        BRANCH_CATEGORY: unused_by(categories, restorable, CATEGORY_KEY),
         BRANCH_PRODUCT: source.read(BRANCH_PRODUCT).join(sold, PRODUCT_KEY, "left_anti"),
         BRANCH_PRODUCT_CATEGORY: links.where("NOT (has_category AND is_sold)"),
         BRANCH_SALE: sales.where(~F.col("amount_change").eqNullSafe(0)),

@@ -10,7 +10,7 @@ from tillhouse.model.branch import (
     LOCAL_TABLE_OF,
     LOCAL_TABLES,
 )
-from tillhouse.model.incoming import RESTORE_REQUEST
+from tillhouse.model.incoming import RESTORE_REQUEST, SALE_FEED
 from tillhouse.model.period import Period
 from tillhouse.model.warehouse import RESTORE_LOG
 from tillhouse.operators.groups import union_all
@@ -22,6 +22,7 @@ from tillhouse.restore.rebuild import find_branch_key
 from tillhouse.sources.branches import BranchFolders, BranchStore, OneBranch
 from tillhouse.sources.parquet import DataFolder
 from tillhouse.storage.scratch import scratch_location
+from tillhouse.streaming.facts import load_deliveries
 from tillhouse.warehouse.load import scratch_warehouse
 
 
@@ -56,6 +57,19 @@ def recovery_drill(
     return recovery.recovery_drill(warehouse, OneBranch(source, branch), branch, period)
 
 
+def recover_streamed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover all branches from a warehouse that the feed has extended, and list their lines."""
+    source, targets = DataFolder(spark, data_dir), BranchFolders(spark, scratch_location(spark))
+    warehouse = scratch_warehouse(spark, source)
+    load_deliveries(warehouse, source.read(SALE_FEED))
+    recovery.recover_chain(warehouse, targets)
+    return recovery.recovered_lines(warehouse, targets).select(
+        *("branch_code", "old_sale_id", "old_sale_item_id", "sale_id", "sale_item_id"),
+        *("sale_date", "customer_id", "total_amount"),
+        *("product_id", "quantity", "unit_price", "line_amount"),
+    )
+
+
 def delete_matching(
     spark: SparkSession, data_dir: str, branch: str = MAIN_BRANCH, period: Period = YEAR_TO_DATE
 ) -> DataFrame:
@@ -90,7 +104,8 @@ def restore_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_restores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest entries of the audit log."""
-    return log.latest_restores(DataFolder(spark, data_dir).read(RESTORE_LOG))
+    entries = DataFolder(spark, data_dir).read(RESTORE_LOG)
+    return log.with_narrow_counts(log.latest_restores(entries))
 
 
 def merge_customers_name_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import RestoreRefused
 from tillhouse.functions.audit import run_time, stamp_audit
-from tillhouse.model.branch import GENERATIONS, LOCAL_TABLES, chain_wide
+from tillhouse.model.branch import GENERATIONS, LOCAL_TABLES, SALE, SALE_ITEM, SALE_KEY, chain_wide
 from tillhouse.model.period import Period
 from tillhouse.model.table import Table, TableSource
-from tillhouse.model.warehouse import FACT, RESTORE_LOG
+from tillhouse.model.warehouse import FACT, RENUMBERED, RESTORE_LOG
 from tillhouse.plans.star import with_branch_code, with_sale_date
 from tillhouse.quality.counts import headline_counts
 from tillhouse.restore.by_id import restore_if_possible
+from tillhouse.restore.clashes import settle_ids
 from tillhouse.restore.log import LogEntry, latest_restores, log_restores
 from tillhouse.restore.rebuild import rebuild_tables
 from tillhouse.restore.requests import TARGET_NOT_EMPTY
@@ -52,6 +53,7 @@ def recover_in_steps(warehouse: TableStore, targets: BranchFolders) -> Iterator[
     branches = sorted(with_branch_code(spans, star).collect())
     stores = {branch: targets.store(branch.branch_code) for branch in branches}
 
+    facts, moves = settle_ids(star, facts)
     for tables in GENERATIONS:
         waiting = [b.branch_key for b in branches if not any(map(stores[b].has_rows, tables))]
         if waiting:
@@ -66,7 +68,21 @@ def recover_in_steps(warehouse: TableStore, targets: BranchFolders) -> Iterator[
             LogEntry(b.branch_code, Period(b.start, b.end), _row_counts(stores[b]), run_at)
             for b in branches
         ]
-        log_restores(warehouse, entries)
+        log_restores(warehouse, entries, moves)
+
+
+def recovered_lines(star: TableSource, targets: TableSource) -> DataFrame:
+    """Each recovered line with its sale's columns, and the ids that both have in the warehouse."""
+
+    def traced(table: Table) -> DataFrame:
+        (own,) = table.key
+        moves = star.read(RENUMBERED).where(F.col("table_name") == table.name)
+        moves = moves.selectExpr("branch_code", "run_at modifieddate", f"new_id {own}", "old_id")
+        rows = targets.read(chain_wide(table)).join(moves, moves.columns[:3], "left")
+        old = rows.withColumn(f"old_{own}", F.coalesce("old_id", own))
+        return old.drop("old_id", "rowguid", "modifieddate")
+
+    return traced(SALE_ITEM).join(traced(SALE), SALE_KEY)
 
 
 def recovery_drill(

@@ -11,7 +11,8 @@ WITH lost (table_name, branch_code, row_id, category_id) AS (
     FROM branch_product ANTI JOIN facts USING (branch_code, product_id)
     UNION ALL
     SELECT 'category', branch_code, category_id, NULL
-    FROM branch_category ANTI JOIN links USING (branch_code, category_id)
+    FROM branch_category
+    ANTI JOIN (FROM links SEMI JOIN facts USING (branch_code)) USING (branch_code, category_id)
     UNION ALL
     SELECT 'sale', branch_code, sale_id, NULL
     FROM branch_sale ANTI JOIN facts USING (branch_code, sale_id)
