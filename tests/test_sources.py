@@ -10,12 +10,13 @@ from py4j.protocol import Py4JJavaError
 
 from tests.shop import AUDIT, FIRST_WEEK
 from tests.tables import deliver, frame, values
-from tillhouse.errors import ConstraintViolation, RestoreRefused, SchemaMismatch
+from tillhouse.errors import ConstraintViolation, RestoreRefused, SchemaMismatch, TillhouseError
 from tillhouse.model.branch import BRANCH_CUSTOMER, BRANCH_SALE, CUSTOMER, LOCAL_TABLES, SALE
 from tillhouse.model.incoming import RAW_EXTRACT
 from tillhouse.restore.by_id import restore_branch
-from tillhouse.sources.branches import BranchFolders, Chain
+from tillhouse.sources.branches import BranchFolders, Chain, Landed
 from tillhouse.sources.delimited import read_extract, write_extract
+from tillhouse.sources.dialects import create_statement
 from tillhouse.sources.extracts import SALE_EXPORT, ingest, ingested_lines
 from tillhouse.sources.jdbc import BranchDatabase
 
@@ -136,3 +137,32 @@ def test_rows_that_fail_the_checks_never_reach_the_database(spark, database):
     with pytest.raises(ConstraintViolation):
         database.insert(rows)
     assert not database.has_rows(CUSTOMER)
+
+
+@pytest.mark.parametrize(("given_id", "next_id"), [(2**40, 2**40 + 1), (-5, 1)])
+def test_set_up_can_be_repeated_and_new_rows_follow_given_ids(spark, database, given_id, next_id):
+    database.insert({CUSTOMER: frame(spark, CUSTOMER, [(given_id, "Restored", *AUDIT)])})
+    landed = Landed(database)
+    landed.read(CUSTOMER)
+    database.create_tables()
+    database.append(CUSTOMER, frame(spark, "customer_name string, rowguid string", [("New", "x")]))
+    found = values(database.read(CUSTOMER), "customer_id", "customer_name")
+    assert found == [(given_id, "Restored"), (next_id, "New")]
+    assert landed.read(CUSTOMER).count() == 1
+
+
+def test_postgresql_gets_its_own_types_defaults_and_settings(spark):
+    # A made-up address; nothing connects to it.
+    url = "jdbc:postgresql://host/west"
+    assert create_statement(url, SALE) == (
+        "CREATE TABLE sale (sale_id BIGINT GENERATED BY DEFAULT AS IDENTITY NOT NULL, "
+        "customer_id BIGINT NOT NULL, sale_date DATE NOT NULL, "
+        "total_amount DECIMAL(14,2) NOT NULL, rowguid UUID DEFAULT gen_random_uuid() NOT NULL, "
+        "modifieddate TIMESTAMPTZ DEFAULT CURRENT_TIMESTAMP NOT NULL, PRIMARY KEY (sale_id), "
+        "CHECK (total_amount >= 0), FOREIGN KEY (customer_id) REFERENCES customer)"
+    )
+    assert "customer_name TEXT NOT NULL" in create_statement(url, CUSTOMER)
+    settings = BranchDatabase(spark, url, {"user": "till"}).settings
+    assert settings == {"stringtype": "unspecified", "user": "till"}
+    with pytest.raises(TillhouseError, match="can be created only"):
+        create_statement("jdbc:example://west", SALE)

@@ -13,6 +13,7 @@ from tillhouse.operators.groups import union_all
 from tillhouse.session import run_for_each
 from tillhouse.sources.parquet import DataFolder, holds_plain_tables
 from tillhouse.storage.files import Folder, OwnFolder
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.store import TableStore
 
 FOLDER_PREFIX = "branch_"
@@ -34,6 +35,19 @@ class Chain:
         return union_all(parts.values()) if parts else table.empty(self.spark)
 
 
+class Landed:
+    """A source whose tables are each fetched once, however often a job reads them."""
+
+    def __init__(self, source: TableSource):
+        self._source = source
+        self._tables: dict[Table, DataFrame] = {}
+
+    def read(self, table: Table) -> DataFrame:
+        if table not in self._tables:
+            self._tables[table] = materialize(self._source.read(table))
+        return self._tables[table]
+
+
 class OneBranch:
     """The tables of a single branch, taken out of the chain-wide ones."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.errors import TillhouseError
 from tillhouse.model.table import TableSource
-from tillhouse.sources.branches import BranchFolders, BranchStore, Chain
+from tillhouse.sources.branches import BranchFolders, BranchStore, Chain, Landed
 from tillhouse.sources.jdbc import BranchDatabase
 from tillhouse.sources.parquet import DataFolder, holds_plain_tables
 from tillhouse.storage.files import Folder
@@ -22,7 +22,7 @@ from tillhouse.storage.store import TableStore
 def open_source(spark: SparkSession, location: str) -> TableSource:
     """All branches: from their databases, from chain-wide files, or from a folder for each."""
     if location.endswith(".json"):
-        return Chain(spark, _databases(spark, location))
+        return Landed(Chain(spark, open_databases(spark, location)))
     if holds_plain_tables(Folder(spark, location)):
         return DataFolder(spark, location, verify=True)
     folders = BranchFolders(spark, location)
@@ -47,13 +47,14 @@ def open_target(
         if holds_plain_tables(Folder(spark, location)):
             raise TillhouseError(f"{location} is a plain export, which can only be read")
         return BranchStore(spark, location)
-    databases = _databases(spark, location)
+    databases = open_databases(spark, location)
     if branch_code not in databases:
         raise TillhouseError(f"{location} has no connection settings for {branch_code!r}")
     return databases[branch_code]
 
 
-def _databases(spark: SparkSession, location: str) -> dict[str, BranchDatabase]:
+def open_databases(spark: SparkSession, location: str) -> dict[str, BranchDatabase]:
+    """The database of each branch in a file of connection settings."""
     parent, name = posixpath.split(location)
     settings = json.loads(Folder(spark, parent or ".").read_text(name))
     return {code: BranchDatabase(spark, **connection) for code, connection in settings.items()}
