@@ -8,7 +8,7 @@ from tests.shop import AUDIT, feed_row
 from tests.tables import deliver, values
 from tillhouse.cli import COMMANDS, build_parser, main
 from tillhouse.errors import TillhouseError
-from tillhouse.model.branch import BRANCH_CUSTOMER, BRANCH_PRODUCT, CHAIN_TABLES
+from tillhouse.model.branch import BRANCH_CUSTOMER, BRANCH_PRODUCT, CHAIN_TABLES, LOCAL_TABLES
 from tillhouse.model.incoming import CUSTOMER_DELTA, PRODUCT_DELTA, RAW_EXTRACT, SALE_FEED
 from tillhouse.sources.locations import open_target
 
@@ -40,6 +40,15 @@ def test_load_report_and_restore(spark, shop, tmp_path, run):
     assert "target_not_empty" in run(*restore)[1]
     assert "2024-12-30" in run("restore-log", dwh)[1]
 
+    assert "missing" in run("stale-weeks", data, dwh)[1]
+    assert "refused" in run("purge-records", west, "2999-01-01")[1]
+    assert "Toys" not in run("sql", west, "SELECT category_name FROM category")[1]
+    assert run("clear", west, "west") == (0, "")
+    assert not any(map(open_target(spark, west, "west").has_rows, LOCAL_TABLES))
+    assert run("retire-products", data, dwh, "2999-01-01", "--categories", "Toys")[0] == 0
+    assert "east" in run("sql", dwh, "SELECT * FROM refused_products")[1]
+    assert "fact_sale_item=2" in run("retire-branch", dwh, tmp_path / "archive", "east")[1]
+
     weeks = ("query", "mart_dim_week", data, "--output", out, "--set")
     assert run(*weeks, "last=2025-01-01") == (1, "tillhouse: mart_dim_week takes: first\n")
     assert "cannot read" in run(*weeks, "first=2025-01-01")[1]
@@ -81,7 +90,8 @@ def test_connection_file_gives_each_branch_its_settings_and_hides_them(spark, tm
 
 
 @pytest.mark.parametrize(
-    "command", ["nightly TYPO STORE", "check dwh TYPO", "stream totals TYPO STORE"]
+    "command",
+    ["nightly TYPO STORE", "check dwh TYPO", "stream totals TYPO STORE", "clear TYPO west"],
 )
 def test_mistyped_location_is_an_error_and_not_an_empty_result(tmp_path, run, command):
     status, text = run(*(tmp_path / word if word.isupper() else word for word in command.split()))

@@ -1,8 +1,12 @@
 """Jobs that change stored tables in place: marks, dimension changes, orders and purges."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.shop import feed_row
 from tests.tables import frame, values
 from tillhouse.changes import marks, members
+from tillhouse.errors import StillReferenced
 from tillhouse.model.branch import (
     BRANCH_CATEGORY,
     BRANCH_CUSTOMER,
@@ -14,9 +18,10 @@ from tillhouse.model.incoming import PRODUCT_DELTA, SALE_FEED
 from tillhouse.model.warehouse import DIM_PRODUCT, FACT, STAR_TABLES
 from tillhouse.operators.groups import union_all
 from tillhouse.orders.prepare import correct_totals, prepare_orders
-from tillhouse.plans.star import described_links
+from tillhouse.plans.star import described_facts, described_links
 from tillhouse.quality.checks import audit
 from tillhouse.quality.feed import FEED_QUARANTINE, gate_decisions, gate_feed
+from tillhouse.warehouse.closing import retire_branch
 from tillhouse.warehouse.purge import retire_from_catalogue
 
 
@@ -104,3 +109,23 @@ def test_retiring_takes_bridge_rows_along_and_spares_products_with_facts(shop, w
     assert links == [("Blue Lamp", "Home Goods"), ("Green Ball", "Toys")]
     assert warehouse.snapshot().listing(FACT) == before.listing(FACT)
     assert values(audit(warehouse, STAR_TABLES)) == []
+
+
+def test_a_branch_is_archived_once_and_removed_only_when_nothing_refers_to_it(warehouse, store):
+    before = warehouse.snapshot()
+    borrowed = before.read(FACT).where("branch_key = 2").withColumn("branch_key", F.lit(1))
+    with warehouse.change() as change:
+        change.append(FACT, borrowed.drop("fact_key"))
+    with pytest.raises(StillReferenced):
+        retire_branch(warehouse, store, "east")
+    assert warehouse.snapshot().version == change.version
+
+    with warehouse.change() as change:
+        change.replace(FACT, before.read(FACT))
+    assert not any(retire_branch(warehouse, store, "east").values())
+    for stored, code in ((warehouse, "west"), (store, "east")):
+        own = described_facts(before).where(F.col("branch_code") == code)
+        assert values(described_facts(stored)) == values(own)
+        assert values(audit(stored, STAR_TABLES)) == []
+    assert retire_branch(warehouse, store, "east") == retire_branch(warehouse, store, "West") == {}
+    assert (warehouse.snapshot().version, store.snapshot().version) == (change.version + 1, 1)

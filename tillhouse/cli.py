@@ -9,28 +9,42 @@ from inspect import signature
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.catalogue import all_queries
 from tillhouse.changes.members import upsert_members
 from tillhouse.errors import ConstraintViolation, TillhouseError
-from tillhouse.model.branch import BRANCH_CUSTOMER, BRANCH_PRODUCT, BRANCH_SALE, BRANCH_SALE_ITEM
+from tillhouse.model.branch import (
+    BRANCH_CATEGORY,
+    BRANCH_CUSTOMER,
+    BRANCH_PRODUCT,
+    BRANCH_SALE,
+    BRANCH_SALE_ITEM,
+)
 from tillhouse.model.incoming import CUSTOMER_DELTA, PRODUCT_DELTA, RAW_EXTRACT, SALE_FEED
 from tillhouse.model.period import Period
 from tillhouse.model.table import Table
-from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, LAYERS, MERGE_LOG, RESTORE_LOG
-from tillhouse.quality import feed
+from tillhouse.model.warehouse import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    LAYERS,
+    MERGE_LOG,
+    RENUMBERED,
+    RESTORE_LOG,
+)
+from tillhouse.quality import feed, reconcile
 from tillhouse.quality.checks import audit
 from tillhouse.restore import by_id, by_name, clearing, recovery
 from tillhouse.restore.log import latest_restores
 from tillhouse.session import build_session
 from tillhouse.sources import extracts
 from tillhouse.sources.branches import BranchFolders, OneBranch
-from tillhouse.sources.locations import open_source, open_store, open_target
+from tillhouse.sources.locations import open_databases, open_source, open_store, open_target
 from tillhouse.sources.parquet import DataFolder
 from tillhouse.storage import layers
 from tillhouse.storage.store import TableStore
 from tillhouse.streaming import facts, health, pairing, products, totals
-from tillhouse.warehouse import load, mart
+from tillhouse.warehouse import closing, load, mart, purge
 
 SHOWN_ROWS = 50
 
@@ -48,6 +62,8 @@ STORED_TABLES = (
     *(table for layer in LAYERS.values() for table in layer),
     *(table for export in extracts.EXPORTS for table in (export.accepted, export.quarantine)),
     MERGE_LOG,
+    RENUMBERED,
+    purge.REFUSED_PRODUCTS,
     feed.FEED_ACCEPTED,
     feed.FEED_QUARANTINE,
     totals.SALE_TOTALS,
@@ -72,16 +88,20 @@ ARGUMENTS = {
     "store": {"help": "the folder of a warehouse, of one branch or of a job's own tables"},
     "target": {"help": "the branch's folder, or a .json of connections"},
     "folders": {"help": "the folder that receives one subfolder per branch"},
+    "databases": {"help": "a .json of connections"},
+    "archive": {"help": "the folder that keeps the rows of closed branches"},
     "inbox": {"help": "the data folder in which files keep arriving"},
     "data": {"help": "a data folder, with one <table>.parquet per input table"},
     "branch": {"help": "the branch's code"},
     "start": {"type": date.fromisoformat, "help": "the first day, YYYY-MM-DD"},
     "end": {"type": date.fromisoformat, "help": "the last day, included"},
+    "before": {"type": PARSERS[datetime], "help": "records modified before this UTC time are old"},
     "layer": {"choices": list(LAYERS)},
     "stream": {"choices": list(STREAMS)},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of %(choices)s"},
     "statement": {"help": "Spark SQL over the store's tables"},
     "--first-branches": {"nargs": "+", "default": (), "help": "codes that get the lowest keys"},
+    "--categories": {"nargs": "+", "default": (), "help": "names of categories to delete"},
     "--match": {"choices": [match.value for match in load.Match], "default": "sale-product"},
     "--edges": {"choices": [edges.value for edges in mart.Edges], "default": "clip"},
     "--force": {"action": "store_true", "help": "add to a branch that is not empty"},
@@ -103,6 +123,12 @@ def create_tables(spark: SparkSession, args: Namespace) -> None:
     layers.create_tables(args.layer, TableStore(spark, args.store))
 
 
+def provision(spark: SparkSession, args: Namespace) -> None:
+    """Create the missing tables in the database of every branch."""
+    for database in open_databases(spark, args.databases).values():
+        database.create_tables()
+
+
 def full_load(spark: SparkSession, args: Namespace) -> None:
     """Load all branches into an empty warehouse."""
     source, warehouse = open_source(spark, args.source), TableStore(spark, args.warehouse)
@@ -150,6 +176,12 @@ def refresh_mart(spark: SparkSession, args: Namespace) -> None:
     mart.refresh_mart(open_store(spark, args.warehouse), _period(args), mart.Edges(args.edges))
 
 
+def stale_weeks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the weeks that the stored mart has wrong or lacks."""
+    star = open_store(spark, args.warehouse).snapshot()
+    return reconcile.stale_weeks(open_source(spark, args.source), star)
+
+
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Load all new lines and recompute the weeks they touch."""
     print(mart.nightly_refresh(open_source(spark, args.source), TableStore(spark, args.warehouse)))
@@ -193,6 +225,33 @@ def delete_sales(spark: SparkSession, args: Namespace) -> None:
     _print_counts("deleted", clearing.delete_sales(open_store(spark, args.store), _period(args)))
 
 
+def clear(spark: SparkSession, args: Namespace) -> None:
+    """Empty the six tables of a branch."""
+    open_target(spark, args.target, args.branch, must_exist=True).clear()
+
+
+def purge_records(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Delete a stored branch's old records, and list those that are still referenced."""
+    verdicts = purge.purge_old_records(open_store(spark, args.store), args.before)
+    return verdicts.where("outcome = 'refused'")
+
+
+def retire_products(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Delete old products and named categories with their links; list the products with facts."""
+    source = open_source(spark, args.source)
+    return purge.retire_from_catalogue(
+        open_store(spark, args.warehouse),
+        source.read(BRANCH_PRODUCT).where(F.col("modifieddate") < args.before),
+        source.read(BRANCH_CATEGORY).where(F.col("category_name").isin(*args.categories)),
+    )
+
+
+def retire_branch(spark: SparkSession, args: Namespace) -> None:
+    """Move all rows of a closed branch to an archive."""
+    warehouse, archive = open_store(spark, args.warehouse), TableStore(spark, args.archive)
+    _print_counts("archived", closing.retire_branch(warehouse, archive, args.branch))
+
+
 def check(spark: SparkSession, args: Namespace) -> None:
     """Fail if a layer's stored rows break any declared constraint."""
     broken = audit(open_store(spark, args.store).snapshot(), LAYERS[args.layer]).collect()
@@ -247,6 +306,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 # Each command, and which of the arguments above it takes.
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     create_tables: "layer store",
+    provision: "databases",
     full_load: "source warehouse --first-branches",
     incremental_load: "source warehouse --match",
     stepwise_load: "source warehouse --first-branches",
@@ -254,6 +314,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     gate_feed: "data store",
     ingest: "data store",
     refresh_mart: "warehouse start end --edges",
+    stale_weeks: "source warehouse --output",
     nightly: "source warehouse",
     restore: "warehouse target branch start end --force",
     merge: "warehouse target branch start end --ignore-spaces",
@@ -261,6 +322,10 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     drill: "source warehouse branch start end",
     restore_log: "warehouse",
     delete_sales: "store start end",
+    clear: "target branch",
+    purge_records: "store before --output",
+    retire_products: "source warehouse before --categories --output",
+    retire_branch: "warehouse archive branch",
     check: "layer store",
     compact: "store",
     stream: "stream inbox store --every --files-per-batch",

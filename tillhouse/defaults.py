@@ -7,6 +7,7 @@ from tillhouse.model.period import Period
 # The chain's first two branches, which hold branch keys 1 and 2.
 FOUNDING_BRANCHES = ("west", "east")
 MAIN_BRANCH = "west"
+CLOSING_BRANCH = "east"
 
 # When the warehouse was last loaded, the period that is reported and restored, and a drill's day.
 PREVIOUS_LOAD = datetime(2025, 12, 16, 10, tzinfo=timezone.utc)

@@ -25,6 +25,10 @@ class EdgeWeekStored(TillhouseError):
     """A refresh would fill a week from some of its days, but that week is already stored."""
 
 
+class StillReferenced(TillhouseError):
+    """Rows that had to be deleted are still referred to by others."""
+
+
 class ConstraintViolation(TillhouseError):
     """New rows break declared constraints; ``violations`` has one row per broken constraint."""
 

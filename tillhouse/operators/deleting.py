@@ -10,40 +10,37 @@ from tillhouse.operators.groups import union_all
 from tillhouse.operators.joins import used_by
 from tillhouse.session import run_for_each
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.store import TableStore
+from tillhouse.storage.store import Change
 
 
 def delete_rows(
-    store: TableStore, layer: Sequence[Table], requests: Mapping[Table, DataFrame]
+    change: Change, layer: Sequence[Table], requests: Mapping[Table, DataFrame]
 ) -> dict[Table, DataFrame]:
     """Delete the rows whose business keys are in ``requests``, unless they are still referenced.
 
-    Every request is judged against the tables of ``layer`` as they were before any deletion. Rows
+    Every request is judged against the tables of ``layer`` as they were before this call. Rows
     behind a cascading foreign key do not hold their parent back; they go with it.
 
     Returns the keys of the requested rows by table, with their ``reference_count`` and an
     ``outcome`` of ``deleted`` or ``refused``.
     """
-    with store.change() as change:
-        before = change.before
 
-        def decide(table: Table) -> DataFrame:
-            return materialize(_verdicts(before, layer, table, requests[table]))
+    def decide(table: Table) -> DataFrame:
+        return materialize(_verdicts(change, layer, table, requests[table]))
 
-        verdicts = run_for_each(store.spark, requests, decide)
-        deleted = {table: rows.where("outcome = 'deleted'") for table, rows in verdicts.items()}
+    verdicts = run_for_each(change.spark, requests, decide)
+    deleted = {table: rows.where("outcome = 'deleted'") for table, rows in verdicts.items()}
 
-        remaining = {
-            table: before.read(table).join(rows, _identity(table), "left_anti")
-            for table, rows in deleted.items()
-        }
-        for child in layer:
-            for link in child.foreign_keys:
-                if link.cascade and link.parent in deleted:
-                    rows = remaining[child] if child in remaining else before.read(child)
-                    gone = deleted[link.parent]
-                    remaining[child] = rows.join(gone, list(link.columns), "left_anti")
-        run_for_each(store.spark, remaining, lambda table: change.replace(table, remaining[table]))
+    remaining = {
+        table: change.read(table).join(rows, _identity(table), "left_anti")
+        for table, rows in deleted.items()
+    }
+    for child in layer:
+        for link in child.foreign_keys:
+            if link.cascade and link.parent in deleted:
+                rows = remaining[child] if child in remaining else change.read(child)
+                remaining[child] = rows.join(deleted[link.parent], list(link.columns), "left_anti")
+    run_for_each(change.spark, remaining, lambda table: change.replace(table, remaining[table]))
     return verdicts
 
 

@@ -40,12 +40,14 @@ def open_store(spark: SparkSession, location: str) -> TableStore:
 
 
 def open_target(
-    spark: SparkSession, location: str, branch_code: str
+    spark: SparkSession, location: str, branch_code: str, must_exist: bool = False
 ) -> BranchStore | BranchDatabase:
-    """One branch to restore into: its database, or a store in the given folder."""
+    """One branch to write to: its database, or a store in the given folder."""
     if not location.endswith(".json"):
         if holds_plain_tables(Folder(spark, location)):
             raise TillhouseError(f"{location} is a plain export, which can only be read")
+        if must_exist:
+            open_store(spark, location)
         return BranchStore(spark, location)
     databases = open_databases(spark, location)
     if branch_code not in databases:

@@ -9,38 +9,51 @@ from tillhouse.model.branch import (
     CATEGORY,
     CHAIN_TABLES,
     CUSTOMER,
+    LOCAL_TABLES,
     PRODUCT,
     PRODUCT_KEY,
     SALE,
     chain_wide,
 )
+from tillhouse.model.table import ID, Table
 from tillhouse.model.warehouse import DIM_CATEGORY, DIM_PRODUCT, STAR_TABLES
 from tillhouse.operators.deleting import delete_rows
 from tillhouse.operators.groups import union_all
 from tillhouse.plans.star import with_branch_code, with_branch_key
+from tillhouse.storage.layers import existing_tables
 from tillhouse.storage.store import TableStore
 
 PURGED_TABLES = (CUSTOMER, PRODUCT, CATEGORY, SALE)
 
+# The products that the latest retirement had to keep, with the number of their facts.
+REFUSED_PRODUCTS = Table(
+    "refused_products",
+    {"branch_code": "string", "product_id": ID, "reference_count": "bigint"},
+    key=tuple(PRODUCT_KEY),
+)
+
 
 def purge_old_records(store: TableStore, modified_before: datetime) -> DataFrame:
     """Delete the old customers, products, categories and sales that nothing refers to.
 
-    ``store`` holds the chain-wide branch tables. Returns every old record with its
+    ``store`` holds one branch's tables or the chain-wide ones. Returns every old record with its
     ``reference_count`` and whether it was ``deleted`` or ``refused``.
     """
+    is_chain = bool(existing_tables(store, CHAIN_TABLES))
+    names = {chain_wide(table) if is_chain else table: table.name for table in PURGED_TABLES}
     is_old = F.col("modifieddate") < modified_before
-    requests = {table: store.read(table).where(is_old) for table in map(chain_wide, PURGED_TABLES)}
-    verdicts = delete_rows(store, CHAIN_TABLES, requests)
+    with store.change() as change:
+        requests = {table: change.read(table).where(is_old) for table in names}
+        verdicts = delete_rows(change, CHAIN_TABLES if is_chain else LOCAL_TABLES, requests)
     return union_all(
-        verdicts[chain_wide(table)].selectExpr(
-            f"'{table.name}' AS table_name",
-            "branch_code",
-            f"{table.key[0]} AS row_id",
+        verdicts[table].selectExpr(
+            f"'{name}' AS table_name",
+            *table.key[:-1],
+            f"{table.key[-1]} AS row_id",
             "reference_count",
             "outcome",
         )
-        for table in PURGED_TABLES
+        for table, name in names.items()
     )
 
 
@@ -49,12 +62,14 @@ def retire_from_catalogue(
 ) -> DataFrame:
     """Delete products and categories, given by branch code and id, along with their bridge rows.
 
-    Products that have facts stay. They are returned, with their ``reference_count``.
+    Products that have facts stay. They are stored as ``REFUSED_PRODUCTS``, and returned.
     """
     requests = {
         DIM_PRODUCT: with_branch_key(products, warehouse),
         DIM_CATEGORY: with_branch_key(categories, warehouse),
     }
-    verdicts = delete_rows(warehouse, STAR_TABLES, requests)
-    refused = verdicts[DIM_PRODUCT].where("outcome = 'refused'")
-    return with_branch_code(refused, warehouse).select(*PRODUCT_KEY, "reference_count")
+    with warehouse.change() as change:
+        verdicts = delete_rows(change, STAR_TABLES, requests)
+        refused = verdicts[DIM_PRODUCT].where("outcome = 'refused'")
+        change.replace(REFUSED_PRODUCTS, with_branch_code(refused, change))
+    return change.read(REFUSED_PRODUCTS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import (
     CLEARANCE_CATEGORY,
+    CLOSING_BRANCH,
     FOUNDING_BRANCHES,
     KEEP_SINCE,
     PREVIOUS_LOAD,
@@ -30,7 +31,7 @@ from tillhouse.plans.star import described_facts, described_links, list_members,
 from tillhouse.sources.parquet import DataFolder
 from tillhouse.storage.layers import copy_tables
 from tillhouse.storage.store import TableStore
-from tillhouse.warehouse import dimensions, load, mart, purge
+from tillhouse.warehouse import closing, dimensions, load, mart, purge
 
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +112,15 @@ def delete_cascade(
     return with_branch_code(named, star).select("table_name", *BRANCH_PRODUCT_CATEGORY.key)
 
 
+def retire_branch(spark: SparkSession, data_dir: str, branch: str = CLOSING_BRANCH) -> DataFrame:
+    """Store all three layers, close one branch, and count what is live and what is archived."""
+    store, archive = TableStore.temporary(spark), TableStore.temporary(spark)
+    copy_tables(DataFolder(spark, data_dir), store, CHAIN_TABLES)
+    mart.nightly_refresh(store.snapshot(), store)
+    closing.retire_branch(store, archive, branch)
+    return closing.holdings(store.snapshot(), archive.snapshot())
+
+
 def mart_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the weekly sales mart over all dates."""
     return mart.read_mart(_mart_of_all_dates(DataFolder(spark, data_dir)).snapshot())
