@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.shop import feed_row
 from tests.tables import frame, values
-from tillhouse.changes import marks, members
+from tillhouse.changes import corrections, marks, members
 from tillhouse.errors import StillReferenced
 from tillhouse.model.branch import (
     BRANCH_CATEGORY,
@@ -129,3 +129,26 @@ def test_a_branch_is_archived_once_and_removed_only_when_nothing_refers_to_it(wa
         assert values(audit(stored, STAR_TABLES)) == []
     assert retire_branch(warehouse, store, "east") == retire_branch(warehouse, store, "West") == {}
     assert (warehouse.snapshot().version, store.snapshot().version) == (change.version + 1, 1)
+
+
+def test_corrections_are_booked_once_across_postings_and_leave_facts_alone(spark, warehouse):
+    line = {"sale_id": 1, "sale_item_id": 1}
+    moved, repriced = feed_row(1, **line), feed_row(3, **line, line_amount="7.00")
+    whole_feed = [moved, feed_row(2, **line), repriced]
+    facts = warehouse.snapshot().listing(FACT)
+    for rows, entries in (([moved], 2), (whole_feed, 2), (whole_feed, 0)):
+        assert corrections.post_corrections(warehouse, frame(spark, SALE_FEED, rows)) == entries
+
+    stored = warehouse.snapshot()
+    assert stored.listing(FACT) == facts and stored.version == 3
+    assert values(stored.read(corrections.LEDGER), "feed_id", "sale_date", "line_amount") == [
+        (1, "2024-12-29", "-20.00"),
+        (1, "2025-01-07", "10.00"),
+        (3, "2025-01-07", "-10.00"),
+        (3, "2025-01-07", "7.00"),
+    ]
+    assert values(stored.read(corrections.RESTATED_WEEKS).where("branch_key = 1")) == [
+        (1, "2024-12-23", "20.00", 1, "-20.00", "0.00", "0.000", 0, 0),
+        (1, "2024-12-30", "26.01", 0, "0.00", "26.01", "3.500", 2, 2),
+        (1, "2025-01-06", "3.03", 3, "7.00", "10.03", "4.000", 2, 2),
+    ]

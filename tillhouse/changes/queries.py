@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.changes import drift, marks, members, prices
+from tillhouse.changes import corrections, drift, marks, members, prices
 from tillhouse.functions.audit import run_time, stamp_audit
 from tillhouse.model.branch import (
     BRANCH_CUSTOMER,
@@ -24,7 +24,7 @@ from tillhouse.quality.feed import valid_rows
 from tillhouse.sources.parquet import DataFolder
 from tillhouse.storage.layers import copy_tables
 from tillhouse.storage.store import TableStore
-from tillhouse.warehouse.load import load_dimensions
+from tillhouse.warehouse.load import load_dimensions, scratch_warehouse
 
 # Each incoming table, and the branch table whose changes it delivers.
 CONTINUES = {
@@ -122,3 +122,12 @@ def fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = source.read(SALE_FEED)
     delivered_again = used_by(source.read(BRANCH_SALE_ITEM), feed, LINE_KEY)
     return drift.fact_drift(sale_facts(source, delivered_again), feed)
+
+
+def post_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, book the feed's corrections, and return the restated weeks."""
+    source = DataFolder(spark, data_dir)
+    warehouse = scratch_warehouse(spark, source)
+    corrections.post_corrections(warehouse, source.read(SALE_FEED))
+    weeks = with_branch_code(warehouse.read(corrections.RESTATED_WEEKS), warehouse)
+    return weeks.select("branch_code", *corrections.RESTATED_WEEKS.columns[1:])

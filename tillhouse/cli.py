@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalogue import all_queries
+from tillhouse.changes import corrections
 from tillhouse.changes.members import upsert_members
 from tillhouse.errors import ConstraintViolation, TillhouseError
 from tillhouse.model.branch import (
@@ -44,7 +45,7 @@ from tillhouse.sources.parquet import DataFolder
 from tillhouse.storage import layers
 from tillhouse.storage.store import TableStore
 from tillhouse.streaming import facts, health, pairing, products, totals
-from tillhouse.warehouse import closing, load, mart, purge
+from tillhouse.warehouse import articles, closing, load, mart, purge
 
 SHOWN_ROWS = 50
 
@@ -64,6 +65,9 @@ STORED_TABLES = (
     MERGE_LOG,
     RENUMBERED,
     purge.REFUSED_PRODUCTS,
+    *articles.ARTICLE_TABLES,
+    corrections.LEDGER,
+    corrections.RESTATED_WEEKS,
     feed.FEED_ACCEPTED,
     feed.FEED_QUARANTINE,
     totals.SALE_TOTALS,
@@ -162,6 +166,13 @@ def gate_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return feed.gate_decisions(store).groupBy("status").count()
 
 
+def post_corrections(spark: SparkSession, args: Namespace) -> None:
+    """Book the feed's corrections in the ledger, and restate their weeks."""
+    deliveries = DataFolder(spark, args.data, verify=True).read(SALE_FEED)
+    booked = corrections.post_corrections(open_store(spark, args.warehouse), deliveries)
+    print(f"{booked} new entries")
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Parse exported product and sale lines, and quarantine those that cannot be read."""
     data, store = DataFolder(spark, args.data, verify=True), TableStore(spark, args.store)
@@ -176,6 +187,12 @@ def refresh_mart(spark: SparkSession, args: Namespace) -> None:
     mart.refresh_mart(open_store(spark, args.warehouse), _period(args), mart.Edges(args.edges))
 
 
+def article_mart(spark: SparkSession, args: Namespace) -> None:
+    """Unite the products of all branches into articles, and total their weeks."""
+    source, store = open_source(spark, args.source), TableStore(spark, args.store)
+    _print_counts("stored", articles.build_article_mart(source, store))
+
+
 def stale_weeks(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the weeks that the stored mart has wrong or lacks."""
     star = open_store(spark, args.warehouse).snapshot()
@@ -312,8 +329,10 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     stepwise_load: "source warehouse --first-branches",
     apply_changes: "data warehouse",
     gate_feed: "data store",
+    post_corrections: "data warehouse",
     ingest: "data store",
     refresh_mart: "warehouse start end --edges",
+    article_mart: "source store",
     stale_weeks: "source warehouse --output",
     nightly: "source warehouse",
     restore: "warehouse target branch start end --force",

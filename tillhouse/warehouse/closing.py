@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.changes.corrections import LEDGER, RESTATED_WEEKS
 from tillhouse.errors import StillReferenced
 from tillhouse.functions.money import total
 from tillhouse.model.branch import (
@@ -32,7 +33,7 @@ from tillhouse.session import run_for_each
 from tillhouse.storage.store import Change, TableStore
 from tillhouse.warehouse.dimensions import SOURCE_OF
 
-MEASURED = (FACT_WEEK_SALES, FACT)
+MEASURED = (FACT_WEEK_SALES, FACT, RESTATED_WEEKS, LEDGER)
 OWNED = (DIM_BRANCH, *SOURCE_OF, *MEASURED)
 
 # The column that says what a table's rows are worth.
@@ -77,7 +78,7 @@ def retire_branch(store: TableStore, archive: TableStore, branch_code: str) -> d
 
 def holdings(live: TableSource, archive: TableSource) -> DataFrame:
     """Per branch and table, the rows and amounts that are live and that are archived."""
-    tables = (*CHAIN_TABLES, *OWNED, BRIDGE)
+    tables = (*CHAIN_TABLES, DIM_BRANCH, *SOURCE_OF, BRIDGE, FACT, FACT_WEEK_SALES)
 
     def listed(stored: TableSource, table: Table) -> DataFrame:
         rows = stored.read(table)

@@ -31,7 +31,7 @@ from tillhouse.plans.star import described_facts, described_links, list_members,
 from tillhouse.sources.parquet import DataFolder
 from tillhouse.storage.layers import copy_tables
 from tillhouse.storage.store import TableStore
-from tillhouse.warehouse import closing, dimensions, load, mart, purge
+from tillhouse.warehouse import articles, closing, dimensions, load, mart, purge
 
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +126,13 @@ def mart_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read_mart(_mart_of_all_dates(DataFolder(spark, data_dir)).snapshot())
 
 
+def chain_product_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unite the branches' products into articles, and store and return their weekly sales."""
+    store = TableStore.temporary(spark)
+    articles.build_article_mart(DataFolder(spark, data_dir), store)
+    return articles.read_article_mart(store.snapshot())
+
+
 def mart_evict(spark: SparkSession, data_dir: str, period: Period = YEAR_TO_DATE) -> DataFrame:
     """The mart of all dates after the weeks that lie wholly inside ``period`` are removed."""
     warehouse = _mart_of_all_dates(DataFolder(spark, data_dir))
