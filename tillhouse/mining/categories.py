@@ -10,7 +10,7 @@ from tillhouse.storage.scratch import materialize
 
 # Each word is counted as if this many more products had it and lay in other categories, which
 # keeps a word seen once, such as an article number, from looking certain.
-DOUBT = 2
+DOUBT = 1
 
 
 def suggest_categories(products: DataFrame, links: DataFrame) -> DataFrame:
