@@ -6,6 +6,7 @@ namesakes, repeats and orphans occur all the time.
 
 import random
 from collections.abc import Callable
+from dataclasses import replace
 from pathlib import Path
 
 from tests.tables import deliver
@@ -21,7 +22,9 @@ from tillhouse.model.table import Table
 from tillhouse.model.warehouse import RESTORE_COUNTS, RESTORE_LOG
 
 DELIVERIES = (SALE_FEED, CUSTOMER_DELTA, PRODUCT_DELTA, RAW_EXTRACT)
-INPUT_TABLES = (*CHAIN_TABLES, *DELIVERIES, RESTORE_REQUEST, RESTORE_LOG)
+NARROW_COUNTS = dict.fromkeys(RESTORE_COUNTS, "int")
+EXPORTED_LOG = replace(RESTORE_LOG, types={**RESTORE_LOG.types, **NARROW_COUNTS})
+INPUT_TABLES = (*CHAIN_TABLES, *DELIVERIES, RESTORE_REQUEST, EXPORTED_LOG)
 DRAWS = dict(zip(INPUT_TABLES, (70, 30, 70, 120, 200, 1500, 900, 200, 300, 600, 80, 8)))
 
 CODES = ["west"] * 4 + ["east", "east", "West", "west ", "", "007", "юг/1%*'"]
