@@ -49,7 +49,7 @@ def test_edited_texts_match_in_part_and_similar_licenses_are_told_apart(spark):
         2: TEXTS["BSD-2-Clause"] + BSD_THIRD_CLAUSE,
         3: TEXTS["BSD-2-Clause"],
         4: "Released under the Tin License. " + TEXTS["MIT"][:200],
-        5: "All rights reserved. All rights reserved. Licensed under CC BY-NC-SA 4.0",
+        5: "All rights reserved. All rights reserved. So it is. Licensed under CC BY-NC-SA 4.0",
     }
     result = by_id(scan_licenses(documents(spark, texts), standard_templates(spark)))
     assert {i: [match.license for match in row.matches] for i, row in result.items()} == {
@@ -59,6 +59,7 @@ def test_edited_texts_match_in_part_and_similar_licenses_are_told_apart(spark):
         4: [],
         5: ["All-Rights-Reserved", "All-Rights-Reserved", "CC-BY-NC-SA-4.0"],
     }
+    assert [match.coverage for match in result[5].matches] == [1, 1, 1]
     (match,) = result[1].matches
     assert texts[1][match.start : match.stop] + "." == " ".join(edited).upper()
     assert match.coverage == match.n_matched / (match.n_matched + 4)

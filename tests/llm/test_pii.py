@@ -57,7 +57,7 @@ def test_the_query_digests_the_formatted_spans(spark, sample_dir, sample_texts):
 
 
 def test_formats_on_random_fragments(spark):
-    parts = "a@b.c _ @ . - + ( ) 1 255 256 0001 1.2.3.4 😀 é x 4111111111111111 +4930123456".split()
+    parts = [*"_@.-+()1😀éx", *"a@b.c 255 256 0001 1.2.3.4 4111111111111111 +4930123456".split()]
     draw = random.Random(0)
     texts = {i: "".join(draw.choices([*parts, " ", " ", "\n"], k=i % 40)) for i in range(600)}
     texts[-1] = " ".join(f"😀 user{i}@example.org" for i in range(1500))

@@ -36,7 +36,7 @@ def scan_licenses(
     the ``n_matched`` words and their share of the template, its ``coverage``. It holds all required
     words and strays at most ``band`` words from its hit. Case and punctuation are ignored.
 
-    Of overlapping matches the highest score stays; ties go to the better coverage and then to the
+    Of overlapping matches, the one with the highest score times coverage stays; a tie goes to the
     later license name. Null or empty texts and templates of under three words match nothing. Long
     texts are read whole. Rows without an id are left out; rows that share one, and repeated
     templates, count once. Other columns are ignored; an empty table gives an empty result.
@@ -59,6 +59,12 @@ def scan_licenses(
     return every.withColumn("matches", F.coalesce("matches", F.array()))
 
 
+def strength(match: Column) -> Column:
+    """What matches are ranked by. A whole template beats a longer one that is partly there."""
+    weight = (match["score"] * match["coverage"]).alias("weight")
+    return F.struct(weight, *(match[name].alias(name) for name in ("license", "coverage")))
+
+
 def fingerprint_index(templates: DataFrame) -> DataFrame:
     """Each winnowed ``seed`` with its ``template``, its place there and the template's total."""
     words = templates.select("template", word_hashes("wording").alias("words"))
@@ -139,15 +145,12 @@ def _align_all(min_coverage: float, band: int, *columns: pa.Array) -> pa.Array:
 
 
 def _best_of_overlapping(matches: Column) -> Column:
-    def rank(match: Column) -> Column:
-        return F.struct(*(match[name].alias(name) for name in ("score", "coverage", "license")))
-
     def add(kept: Column, match: Column) -> Column:
         last = F.element_at(kept, -1)
         replaced = F.array_append(F.slice(kept, 1, F.size(kept) - 1), match)
         return (
             F.when(match["start"] >= last["stop"], F.array_append(kept, match))
-            .when(rank(match) > rank(last), replaced)
+            .when(strength(match) > strength(last), replaced)
             .otherwise(kept)
         )
 

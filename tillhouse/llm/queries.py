@@ -12,7 +12,7 @@ from tillhouse.llm.cotraining import classify_quality
 from tillhouse.llm.decontamination import contamination
 from tillhouse.llm.jaccard import jaccard_join
 from tillhouse.llm.license_templates import standard_templates
-from tillhouse.llm.licenses import scan_licenses
+from tillhouse.llm.licenses import scan_licenses, strength
 from tillhouse.llm.packing import pack_sequences, sequence_pieces
 from tillhouse.llm.pii import FORMATS, find_personal_data
 from tillhouse.llm.quality_rules import judge_quality
@@ -104,8 +104,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's strongest license match, if any, and the spans of all its matches."""
     scanned = scan_licenses(read_table(spark, data_dir), standard_templates(spark))
-    rank, place = ("score", "coverage", "license"), ("license", "start", "stop")
-    best = F.array_max(F.transform("matches", lambda m: F.struct(*(m[n].alias(n) for n in rank))))
+    best, place = F.array_max(F.transform("matches", strength)), ("license", "start", "stop")
     spans = F.transform("matches", lambda match: F.concat_ws(":", *(match[n] for n in place)))
     return scanned.select(
         "doc_id",
