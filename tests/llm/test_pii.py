@@ -62,8 +62,11 @@ def test_formats_on_random_fragments(spark):
     texts = {i: "".join(draw.choices([*parts, " ", " ", "\n"], k=i % 40)) for i in range(600)}
     texts[-1] = " ".join(f"😀 user{i}@example.org" for i in range(1500))
     result = by_id(find_personal_data(documents(spark, texts), turns=0))
+    seeds = {text[start:stop] for text in texts.values() for start, stop, _ in formatted(text)}
     for doc_id, text in texts.items():
-        assert [span[:3] for span in result[doc_id].spans] == sorted(formatted(text))
+        spans = result[doc_id].spans
+        assert [span[:3] for span in spans if span.kind in PATTERNS] == sorted(formatted(text))
+        assert all(text[span.start : span.stop] in seeds for span in spans)
 
 
 def test_each_turn_reaches_identifiers_further_from_the_seeds(spark):

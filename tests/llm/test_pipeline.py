@@ -25,7 +25,7 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp
         2: "### ".join(prose(2, 120)),
         30: clean[10],
         31: clean[11] + " and more",
-        4: " ".join([*prose(4, 60), QUESTION.upper()]),
+        4: " ".join([*prose(4, 60), QUESTION.title()]),
         # The address is made up for the test.
         5: " ".join([*prose(5, 60), "someone@example.org"]),
     }
