@@ -17,7 +17,8 @@ from tillhouse.llm.queries import PACKING_TOKENIZER, STORAGE_TOKENIZER, read_tab
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.tokenizing import Encoder, tokenizer_file
 
-FRAGMENTS = [*" \n\t\x1c\x85\xa0\u1680\u2003\u3000\u0301éΣİ😀'.1", " ", " the", "s", "<|endoftext|>"]
+CHARACTERS = " \n\t\x1c\x85\xa0\u1680\u2003\u3000\u0301éΣİ😀'.-1"
+FRAGMENTS = [*CHARACTERS, " ", " the", "s", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=5)
 VALUES = st.one_of(st.integers(0, 40), st.integers(0, 2**32 - 1))
 

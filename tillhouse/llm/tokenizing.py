@@ -1,11 +1,13 @@
 """Token ids from the ``tokenizers`` library, without tokenizing the same word twice.
 
-A tokenizer that splits its input into words never merges across the space before one. Texts are
-cut there, each distinct piece is tokenized once, and its ids are copied wherever it occurs. That
-gives the same ids several times faster. Any other tokenizer is given whole texts.
+A tokenizer that splits its input into words never merges across the space before one, nor with
+the punctuation after it. Texts are cut there, each distinct piece is tokenized once, and its ids
+are copied wherever it occurs. That gives the same ids several times faster. Any other tokenizer is
+given whole texts.
 """
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -25,8 +27,14 @@ PIECES_PER_CALL = 64
 
 # The first UTF-8 bytes of the white-space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+VISIBLE = bytes(byte for byte in range(0x21, 0x100) if byte not in WIDE_SPACE_LEADS)
+LETTERS = string.ascii_letters.encode()
 
-# A tokenizer is used piece by piece only if that changes nothing for this text.
+# Punctuation that is part of no contraction and no special token.
+MARKS = b'!"#$%&()*,-./:;?'
+
+# A tokenizer is used piece by piece only if that changes nothing for this text and its own
+# added tokens.
 PROBE = "It's one of the 12 345  cafés ,\n\n in the U.S. - and \t so on , of the kind.\nEnd "
 
 
@@ -78,7 +86,8 @@ class Encoder:
         self._tokenizer = tokenizer
         self._pieces = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
-        probe = pa.array([PROBE, PROBE[::-1]])
+        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([PROBE, PROBE[::-1], "a".join(MARKS.decode()), added])
         self.by_pieces = np.array_equal(self._by_pieces(probe)[0], self._whole(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +102,9 @@ class Encoder:
     def _by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         _, offsets, data = pa.concat_arrays([texts.cast(pa.string())]).buffers()
         text_bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
-        is_cut = _word_starts(np.frombuffer(data, np.uint8, text_bounds[-1]))
+        text = data[: text_bounds[-1]].to_pybytes()
+        is_cut = _word_starts(text)
+        is_cut[1:-1] |= _among(LETTERS, text)[:-1] & _among(MARKS, text)[1:]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         pieces = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
@@ -119,8 +130,8 @@ class Encoder:
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
         """Calls are costly, so pieces that start a word are joined and told apart by offsets."""
         spellings = pieces.to_pylist()
-        data = np.frombuffer("".join(spellings).encode(), np.uint8)
-        joins = _word_starts(data)[bounds_of(pc.binary_length(pieces).to_numpy())]
+        joins = _word_starts("".join(spellings).encode())
+        joins = joins[bounds_of(pc.binary_length(pieces).to_numpy())]
         joins[::PIECES_PER_CALL] = False
         bounds = bounds_of(pc.utf8_length(pieces).to_numpy())
         ids, starts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
@@ -133,10 +144,12 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate(ids))
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def _word_starts(text: bytes) -> np.ndarray:
     """For each byte and the end: is it a space, followed by what cannot be white space?"""
-    visible = np.arange(256) > 0x20
-    visible[list(WIDE_SPACE_LEADS)] = False
-    starts = np.zeros(len(data) + 1, bool)
-    starts[:-2] = (data[:-1] == 0x20) & visible[data[1:]]
+    starts = np.zeros(len(text) + 1, bool)
+    starts[:-2] = _among(b" ", text)[:-1] & _among(VISIBLE, text)[1:]
     return starts
+
+
+def _among(wanted: bytes, text: bytes) -> np.ndarray:
+    return np.frombuffer(text.translate(bytes(byte in wanted for byte in range(256))), bool)
