@@ -100,6 +100,8 @@ def _count(parcels: pa.Table) -> pa.Table:
 
 def _parcels(entries: np.ndarray, span: int) -> pa.Table:
     """One parcel for each range of ``span`` buckets that has entries."""
+    # Taking columns from a matrix in any other layout would copy all of it for every parcel.
+    entries = np.ascontiguousarray(entries)
     targets = (entries[BUCKET] // span % FAN_OUT).astype(np.uint16)
     order = np.argsort(targets, kind="stable")
     parts = [part for part in np.split(order, np.cumsum(np.bincount(targets))) if len(part)]

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # Odd multipliers for two independent polynomial hashes modulo 2^64.
 BASES = (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03)
