@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import checkpoint, identified, whole_text
@@ -27,6 +27,7 @@ WIDTHS = {"content": len(COUNTS) + WORD_SLOTS, "page": 256}
 TEACHERS = {"content": "page", "page": "content"}
 CALIBRATION_EVERY = 4
 LOTS = 1 << 40
+HEATS = 1024
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,7 @@ def view_features(documents: DataFrame, metadata: Sequence[str]) -> DataFrame:
     width = F.lit(WIDTHS["page"])
     page = let(
         F.transform(F.concat("origin", binned), lambda fact: F.pmod(fact, width).cast("int")),
-        lambda hot: F.transform(indices(width), lambda i: F.array_contains(hot, i).cast("float")),
+        lambda hot: F.transform(indices(width), lambda i: F.array_contains(hot, i).cast("byte")),
     )
     vectors = F.col("content.vector").alias("content"), page.alias("page")
     return checkpoint(described.select("doc_id", *vectors))
@@ -168,13 +169,15 @@ def _surest(
         F.struct(F.lit(view).alias("teacher"), model.column(F.col(view)).alias("odds"))
         for view, model in views.items()
     )
-    rated = unlabelled.select("*", F.inline(F.array(*opinions)))
+    rated = unlabelled.select("doc_id", F.inline(F.array(*opinions)))
     sure = rated.where(probability(F.abs("odds")) >= confidence)
     sure = sure.withColumn("label", (F.col("odds") > 0).cast("double"))
-    best = top_per_key(sure, ["teacher", "label"], [F.abs("odds").desc(), "doc_id"], count)
-    return best.toArrow().sort_by("doc_id")
+    # Tasks compete in a fixed number of heats first, so the final does not grow with the corpus.
+    best = sure.withColumn("heat", F.spark_partition_id() % HEATS)
+    for keys in (["teacher", "label", "heat"], ["teacher", "label"]):
+        best = top_per_key(best, keys, [F.abs("odds").desc(), "doc_id"], count)
+    return unlabelled.join(F.broadcast(best), "doc_id").toArrow().sort_by("doc_id")
 
 
 def _matrix(rows: pa.Table, view: str) -> np.ndarray:
-    values = rows[view].combine_chunks().flatten().to_numpy()
-    return values.astype(np.float64).reshape(-1, WIDTHS[view])
+    return rows[view].combine_chunks().flatten().to_numpy().reshape(-1, WIDTHS[view])

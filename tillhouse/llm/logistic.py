@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 PENALTY = 0.3
 MAX_STEPS = 50
 TOLERANCE = 1e-6
+ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -42,18 +44,27 @@ def probability(log_odds: Column) -> Column:
 
 def fit_logistic(vectors: np.ndarray, labels: np.ndarray) -> Linear:
     """Fit by Newton's method. A ridge penalty keeps separable, one-sided or empty data finite."""
-    design = np.column_stack([vectors, np.ones(len(vectors))])
-    weights = np.zeros(design.shape[1])
+    weights = np.zeros(vectors.shape[1] + 1)
+
+    def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The sample may be single precision; only a part at a time is widened."""
+        for start in range(0, len(vectors), ROWS_AT_ONCE):
+            rows, answers = (whole[start : start + ROWS_AT_ONCE] for whole in (vectors, labels))
+            yield np.column_stack([rows, np.ones(len(rows))]), answers
 
     def loss(candidate: np.ndarray) -> float:
-        odds = design @ candidate
-        return np.sum(np.logaddexp(0, odds) - labels * odds) + PENALTY * candidate @ candidate / 2
+        scored = ((design @ candidate, answers) for design, answers in parts())
+        misfit = sum(np.sum(np.logaddexp(0, odds) - answers * odds) for odds, answers in scored)
+        return misfit + PENALTY * candidate @ candidate / 2
 
     for _ in range(MAX_STEPS):
-        chances = (1 + np.tanh(design @ weights / 2)) / 2
-        gradient = design.T @ (chances - labels) + PENALTY * weights
-        scaled = design * np.sqrt(chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + PENALTY * np.eye(len(weights)), gradient)
+        gradient, curvature = PENALTY * weights, PENALTY * np.eye(len(weights))
+        for design, answers in parts():
+            chances = (1 + np.tanh(design @ weights / 2)) / 2
+            gradient += design.T @ (chances - answers)
+            design *= np.sqrt(chances * (1 - chances))[:, None]
+            curvature += design.T @ design
+        step = np.linalg.solve(curvature, gradient)
         if step @ gradient < TOLERANCE:
             break
         while loss(weights - step) > loss(weights):
