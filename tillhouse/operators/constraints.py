@@ -13,7 +13,9 @@ Counting is an aggregation, so a key that most rows refer to is reduced before t
 rows are first narrowed to the values of the new ones, so a small change does not shuffle them.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,6 +34,9 @@ NEVER, ONCE, ANY_NUMBER, NO_SAY = "0L", "1L", f"{2**63 - 1}L", "bigint(NULL)"
 # A value is carried as up to three ids, and one text for any further columns.
 ID_SLOTS = ("id1", "id2", "id3")
 
+# Narrowing old rows takes a join, which pays once they outnumber the new ones that many times.
+NARROWING_RATIO = 4
+
 # Gives the rows that a table already holds, or None if there are none.
 OldRows = Callable[[Table], DataFrame | None]
 
@@ -58,17 +63,21 @@ def constraints_of(table: Table) -> Iterator[Constraint]:
         yield Constraint(table, "foreign_key", link.columns, parent=link.parent)
 
 
-def violations(new: Mapping[Table, DataFrame], old: OldRows) -> DataFrame:
+def violations(
+    new: Mapping[Table, DataFrame], old: OldRows, taken_whole: Container[Table] = ()
+) -> DataFrame:
     """What adding the ``new`` rows to the ``old`` would break, as one row per broken constraint.
 
     The columns are ``table_name``, ``constraint``, ``columns``, ``violations`` (the number of keys
     at fault) and one such key as an ``example``. A row with several bad values counts for each of
-    them. Faults among the old rows alone are not reported.
+    them. Faults among the old rows alone are not reported. ``taken_whole`` names the tables whose
+    old rows are not worth narrowing, which changes only the plan.
     """
     rules = [rule for table in new for rule in constraints_of(table)]
     numbers = {rule: number for number, rule in enumerate(rules)}
     tables = dict.fromkeys([*new, *(rule.parent for rule in rules if rule.parent)])
-    values = union_all(part for t in tables for part in _values(t, new, old(t), numbers))
+    parts = (_values(table, new, old(table), numbers, table in taken_whole) for table in tables)
+    values = union_all(chain.from_iterable(parts))
     names = [f"'{rule.table.name}|{rule.kind}|{', '.join(rule.columns)}'" for rule in rules]
     example = f"concat_ws(', ', text, {', '.join(f'string({slot})' for slot in ID_SLOTS)})"
     return (
@@ -82,9 +91,11 @@ def violations(new: Mapping[Table, DataFrame], old: OldRows) -> DataFrame:
     )
 
 
-def require_valid(new: Mapping[Table, DataFrame], old: OldRows) -> None:
+def require_valid(
+    new: Mapping[Table, DataFrame], old: OldRows, taken_whole: Container[Table] = ()
+) -> None:
     """Raise ``ConstraintViolation`` if :func:`violations` finds anything."""
-    broken = violations(new, old).collect() if new else []
+    broken = violations(new, old, taken_whole).collect() if new else []
     if broken:
         raise ConstraintViolation(broken)
 
@@ -93,6 +104,11 @@ def enforce(change: Change) -> None:
     """Check every row that ``change`` wrote. Raising keeps all of them from being published."""
     new = {table: change.new_rows(table) for table in change.written_tables()}
     parents = {link.parent for table in new for link in table.foreign_keys}
+    lookups = Counter()
+    for table in new:
+        for concerned in (table, *(link.parent for link in table.foreign_keys)):
+            lookups[concerned] += change.new_row_count(table)
+    sizes = {table: change.before.listing(table).rows for table in lookups}
 
     def old(table: Table) -> DataFrame | None:
         rows = change.old_rows(table)
@@ -100,7 +116,7 @@ def enforce(change: Change) -> None:
             return rows
         return rows.where(key_ranges(new[table], table.sort_by))
 
-    require_valid(new, old)
+    require_valid(new, old, [t for t in lookups if sizes[t] < NARROWING_RATIO * lookups[t]])
 
 
 def _values(
@@ -108,6 +124,7 @@ def _values(
     new: Mapping[Table, DataFrame],
     old: DataFrame | None,
     numbers: Mapping[Constraint, int],
+    take_whole: bool,
 ) -> Iterator[DataFrame]:
     """The values that the new and the old rows of one table put forward."""
     own = [rule for rule in numbers if rule.table is table]
@@ -124,7 +141,10 @@ def _values(
         faults = [_value(f"IF({tests[n]}, {n}, NULL)", table, table.key, NEVER) for n in tests]
         values = f"IF({' OR '.join(tests.values())}, {_array(sound + faults)}, {_array(sound)})"
         yield new[table].selectExpr(f"inline({values})")
-    if old is not None:
+    if old is not None and take_whole:
+        values = _array([*under(unique, NO_SAY), *under(referring, ANY_NUMBER)])
+        yield old.selectExpr(f"inline({values})")
+    elif old is not None:
         for rule in unique:
             clashing = old.join(new[table], list(rule.columns), "left_semi")
             yield clashing.selectExpr(f"inline({_array(under([rule], NO_SAY))})")

@@ -60,6 +60,11 @@ class Listing:
     def folders(self) -> set[str]:
         return {batch.folder for batch in self.batches + self.patch}
 
+    @property
+    def rows(self) -> int:
+        """How many rows the folders hold, counting those that the patch stands in for."""
+        return _row_count(self.batches + self.patch)
+
     @classmethod
     def from_json(cls, entry: dict[str, Any]) -> Listing:
         batches = tuple(Batch(**batch) for batch in entry["batches"])
@@ -207,6 +212,9 @@ class Change(Snapshot):
         """The rows of ``table`` that this change wrote."""
         return self._scan(table, self._own(table))
 
+    def new_row_count(self, table: Table) -> int:
+        return _row_count(self._own(table))
+
     def old_rows(self, table: Table) -> DataFrame | None:
         """The rows of ``table`` that stay as an earlier change wrote them; None without any."""
         listing, own = self.listing(table), self._own(table)

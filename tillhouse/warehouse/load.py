@@ -5,6 +5,7 @@ they were entered. Nothing stored is ever updated or deleted.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from enum import Enum
 from typing import NamedTuple
 
@@ -30,7 +31,7 @@ from tillhouse.plans.sales import sale_facts
 from tillhouse.plans.star import with_branch_code, with_branch_key, with_date_key, with_key
 from tillhouse.session import run_for_each, run_together
 from tillhouse.storage.scratch import scratch_table
-from tillhouse.storage.store import Change, TableStore
+from tillhouse.storage.store import Change, Snapshot, TableStore
 from tillhouse.warehouse.dimensions import (
     SOURCE_OF,
     add_branches,
@@ -88,12 +89,15 @@ def incremental_load(
     """
     links = source.read(BRANCH_PRODUCT_CATEGORY)
     sales, lines = source.read(BRANCH_SALE), source.read(BRANCH_SALE_ITEM)
-    with warehouse.change() as change:
-        added = _add_all_dimensions(change, source, first_branches)
-        added += run_together(
+    with warehouse.change() as change, ExitStack() as scratch:
+        added = _add_branches_and_days(change, source, first_branches)
+        members, unseen = run_together(
             change.spark,
-            lambda: add_links(change, links),
-            lambda: add_facts(change, sales, lines, match),
+            lambda: _add_all_members(change, source),
+            lambda: scratch.enter_context(unseen_lines(change, lines, match)),
+        )
+        added += members + run_together(
+            change.spark, lambda: add_links(change, links), lambda: add_facts(change, sales, unseen)
         )
         enforce(change)
     return LoadCounts(*added)
@@ -108,7 +112,8 @@ def load_in_steps(
     facts once they are published. If it stops, any load that matches by line finishes the work.
     """
     with warehouse.change() as change:
-        _add_all_dimensions(change, source, first_branches)
+        _add_branches_and_days(change, source, first_branches)
+        _add_all_members(change, source)
         add_links(change, source.read(BRANCH_PRODUCT_CATEGORY))
         enforce(change)
 
@@ -116,7 +121,8 @@ def load_in_steps(
     for key, code in sorted(warehouse.read(DIM_BRANCH).collect()):
         own = F.col("branch_code") == code
         with warehouse.change() as change:
-            added = add_facts(change, sales.where(own), lines.where(own), Match.LINE, key)
+            with unseen_lines(change, lines.where(own), Match.LINE, key) as unseen:
+                added = add_facts(change, sales.where(own), unseen)
             enforce(change)
         yield code, added
 
@@ -141,20 +147,25 @@ def scratch_warehouse(spark: SparkSession, source: TableSource) -> TableStore:
     return warehouse
 
 
-def add_facts(
-    change: Change, sales: DataFrame, lines: DataFrame, match: Match, branch_key: int | None = None
-) -> int:
-    """Append the unseen lines whose sale, customer and product are known; return their number.
+def unseen_lines(
+    star: Snapshot, lines: DataFrame, match: Match, branch_key: int | None = None
+) -> AbstractContextManager[DataFrame]:
+    """The ``lines`` that match no stored fact, found by one join before anything is looked up.
 
-    Stored lines are set aside first, so that only the rest, and their sales, are looked up. If all
-    ``lines`` are of one branch, its ``branch_key`` spares reading the facts of the others.
+    If all ``lines`` are of one branch, its ``branch_key`` spares reading the facts of the others.
     """
-    lines = with_branch_key(lines.drop(*AUDIT_TYPES), change)
-    if not change.has_rows(FACT):
-        return change.append(FACT, keyed_facts(change, sales, lines))
-    stored = change.read(FACT, None if branch_key is None else F.col("branch_key") == branch_key)
-    with scratch_table(change.spark, lines.join(stored, MATCH_ON[match], "left_anti")) as unseen:
-        return change.append(FACT, keyed_facts(change, used_by(sales, unseen, SALE_KEY), unseen))
+    lines = with_branch_key(lines.drop(*AUDIT_TYPES), star)
+    if not star.has_rows(FACT):
+        return nullcontext(lines)
+    stored = star.read(FACT, None if branch_key is None else F.col("branch_key") == branch_key)
+    return scratch_table(star.spark, lines.join(stored, MATCH_ON[match], "left_anti"))
+
+
+def add_facts(change: Change, sales: DataFrame, unseen: DataFrame) -> int:
+    """Append the ``unseen`` lines whose sale, customer and product are known, and count them."""
+    if change.has_rows(FACT):
+        sales = used_by(sales, unseen, SALE_KEY)
+    return change.append(FACT, keyed_facts(change, sales, unseen))
 
 
 def keyed_facts(star: TableSource, sales: DataFrame, lines: DataFrame) -> DataFrame:
@@ -175,19 +186,19 @@ def unloaded_facts(source: TableSource, star: TableSource) -> DataFrame:
     return sale_facts(source, source.read(BRANCH_SALE_ITEM).join(stored, LINE_KEY, "left_anti"))
 
 
-def _add_all_dimensions(
-    change: Change, source: TableSource, first_branches: Sequence[str]
-) -> list[int]:
-    """Extend the five dimensions; the counts come in the order of :class:`LoadCounts`."""
+def _add_branches_and_days(change: Change, source: TableSource, first: Sequence[str]) -> list[int]:
     for table in STAR_TABLES:
         change.create(table)
     rows = {table: source.read(table) for table in CHAIN_TABLES}
-    branches_and_days = run_together(
+    return run_together(
         change.spark,
-        lambda: add_branches(change, *rows.values(), first=first_branches),
+        lambda: add_branches(change, *rows.values(), first=first),
         lambda: add_days(change, rows[BRANCH_SALE]),
     )
-    members = run_for_each(
-        change.spark, SOURCE_OF, lambda dim: add_members(change, dim, rows[SOURCE_OF[dim]])
-    )
-    return [*branches_and_days, *members.values()]
+
+
+def _add_all_members(change: Change, source: TableSource) -> list[int]:
+    """The counts come in the order of :class:`LoadCounts`."""
+    rows = {dimension: source.read(table) for dimension, table in SOURCE_OF.items()}
+    added = run_for_each(change.spark, rows, lambda dim: add_members(change, dim, rows[dim]))
+    return list(added.values())
