@@ -81,10 +81,13 @@ def violations(
     names = [f"'{rule.table.name}|{rule.kind}|{', '.join(rule.columns)}'" for rule in rules]
     example = f"concat_ws(', ', text, {', '.join(f'string({slot})' for slot in ID_SLOTS)})"
     return (
-        values.groupBy("rule", "text", *ID_SLOTS)
-        .agg(F.expr("count(*) > max(allowance) AS at_fault"))
-        .where("at_fault AND rule IS NOT NULL")
-        .groupBy(F.expr(f"split(array({', '.join(names)})[rule], '[|]') AS name"))
+        values.where("bits > 0")
+        .groupBy("rule", "text", *ID_SLOTS)
+        .agg(F.expr("count(*) > max(allowance) AS at_fault"), F.expr("bit_or(bits) AS bits"))
+        .where("at_fault")
+        .withColumn("bit", F.expr("explode(sequence(0, length(bin(bits)) - 1))"))
+        .where("getbit(bits, bit) = 1")
+        .groupBy(F.expr(f"split(array({', '.join(names)})[rule + bit], '[|]') AS name"))
         .agg(F.expr("count(*) AS violations"), F.expr(f"min({example}) AS example"))
         .selectExpr("name[0]", "name[1]", "name[2]", "violations", "example")
         .toDF("table_name", "constraint", "columns", "violations", "example")
@@ -134,27 +137,28 @@ def _values(
         return [_value(numbers[rule], table, rule.columns, allowance) for rule in rules]
 
     referring = [rule for rule in numbers if rule.parent is table]
+    as_parent = under(referring, ANY_NUMBER)
     if table in new:
         as_child = under((rule for rule in own if rule.parent), NEVER)
-        sound = [*under(unique, ONCE), *as_child, *under(referring, ANY_NUMBER)]
-        tests = {numbers[rule]: rule.broken_when for rule in own if rule.broken_when}
-        faults = [_value(f"IF({tests[n]}, {n}, NULL)", table, table.key, NEVER) for n in tests]
-        values = f"IF({' OR '.join(tests.values())}, {_array(sound + faults)}, {_array(sound)})"
-        yield new[table].selectExpr(f"inline({values})")
+        tests = [rule for rule in own if rule.broken_when]
+        broken = " + ".join(f"IF({r.broken_when}, {1 << bit}L, 0L)" for bit, r in enumerate(tests))
+        bad_row = _value(numbers[tests[0]], table, table.key, NEVER, broken)
+        yield _put_forward(new[table], [bad_row, *under(unique, ONCE), *as_child, *as_parent])
     if old is not None and take_whole:
-        values = _array([*under(unique, NO_SAY), *under(referring, ANY_NUMBER)])
-        yield old.selectExpr(f"inline({values})")
+        yield _put_forward(old, [*under(unique, NO_SAY), *as_parent])
     elif old is not None:
         for rule in unique:
             clashing = old.join(new[table], list(rule.columns), "left_semi")
-            yield clashing.selectExpr(f"inline({_array(under([rule], NO_SAY))})")
+            yield _put_forward(clashing, under([rule], NO_SAY))
         for rule in referring:
             referred = used_by(old, new[rule.table], rule.columns)
-            yield referred.selectExpr(f"inline({_array(under([rule], ANY_NUMBER))})")
+            yield _put_forward(referred, under([rule], ANY_NUMBER))
 
 
-def _value(rule: int | str, table: Table, columns: Sequence[str], allowance: str) -> str:
-    """SQL for one value that a row puts forward under a numbered rule."""
+def _value(
+    rule: int, table: Table, columns: Sequence[str], allowance: str, bits: str = "1L"
+) -> str:
+    """SQL for one value that a row puts forward. Bit n of ``bits`` stands for ``rule`` + n."""
     ids = [column for column in columns if table.types[column] == ID][: len(ID_SLOTS)]
     texts = [f"string({column})" for column in columns if column not in ids] or ["string(NULL)"]
     fields = {
@@ -163,9 +167,10 @@ def _value(rule: int | str, table: Table, columns: Sequence[str], allowance: str
         **dict.fromkeys(ID_SLOTS, "bigint(NULL)"),
         **dict(zip(ID_SLOTS, ids)),
         "allowance": allowance,
+        "bits": bits,
     }
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
-def _array(values: Sequence[str]) -> str:
-    return f"array({', '.join(values)})"
+def _put_forward(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(f"inline(array({', '.join(values)}))")
