@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tests.plans import plan_of
 from tests.shop import feed_row, period
 from tests.tables import frame, values
-from tillhouse.model.branch import BRANCH_CUSTOMER, BRANCH_PRODUCT, BRANCH_SALE, BRANCH_SALE_ITEM
+from tillhouse.model.branch import (
+    BRANCH_CUSTOMER,
+    BRANCH_PRODUCT,
+    BRANCH_SALE,
+    BRANCH_SALE_ITEM,
+    SALE_ITEM,
+)
 from tillhouse.model.incoming import SALE_FEED
 from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, FACT
 from tillhouse.operators import groups, joins, ranges
@@ -17,7 +23,7 @@ from tillhouse.plans.sales import judged_lines, sale_baskets, sale_facts, sale_o
 from tillhouse.plans.star import fact_slice, facts_of_weeks
 from tillhouse.sources.parquet import DataFolder
 from tillhouse.streaming.facts import load_deliveries
-from tillhouse.warehouse.load import keyed_facts, load_in_steps
+from tillhouse.warehouse.load import Match, keyed_facts, load_in_steps, unseen_lines
 
 ROWS = 60_000
 
@@ -127,10 +133,20 @@ def test_a_batch_pushes_its_ids_into_the_scans_of_stored_tables(spark, warehouse
 
 
 def test_a_step_of_a_load_reads_the_facts_of_its_own_branch(shop, warehouse, written):
-    assert next(load_in_steps(shop, warehouse)) == ("west", 0)
+    shop.put("west", SALE_ITEM, (6, 2, 1, "1", "10.00", "10.00"))
+    assert next(load_in_steps(shop, warehouse)) == ("west", 1)
     assert all("EqualTo(branch_key,1)" in filters for filters in pushed_into(FACT, written))
 
 
+@pytest.mark.parametrize("match", Match)
+def test_only_new_lines_are_passed_on_to_the_lookups(as_if_huge, shop, warehouse, written, match):
+    shop.put("west", SALE_ITEM, (6, 1, 2, "1", "1.01", "1.01"))
+    with unseen_lines(warehouse.snapshot(), shop.read(BRANCH_SALE_ITEM), match) as unseen:
+        assert values(unseen, "sale_item_id") == [(6,)]
+    (plan,) = written
+    assert plan.count("hashpartitioning") == 2 and DIM_PRODUCT.name not in plan
+
+
 def test_a_load_splits_the_best_seller_and_the_walk_in_customer(as_if_huge, spark, hot, warehouse):
     def read(table):
         if table not in (DIM_CUSTOMER, DIM_PRODUCT):

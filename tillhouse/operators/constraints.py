@@ -18,14 +18,13 @@ from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Se
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConstraintViolation
 from tillhouse.model.table import ID, Table
 from tillhouse.operators.groups import union_all
 from tillhouse.operators.joins import used_by
-from tillhouse.operators.ranges import key_ranges
 from tillhouse.storage.store import Change
 
 # Allowances, as SQL. The keys of old rows count as occurrences but have no say in the allowance.
@@ -103,23 +102,23 @@ def require_valid(
         raise ConstraintViolation(broken)
 
 
-def enforce(change: Change) -> None:
-    """Check every row that ``change`` wrote. Raising keeps all of them from being published."""
+def enforce(change: Change, only: Mapping[Table, Column] | None = None) -> None:
+    """Check every row that ``change`` wrote. Raising keeps all of them from being published.
+
+    ``only`` says for some tables which of their old rows the new ones can concern at all.
+    """
+
+    def old(table: Table) -> DataFrame | None:
+        rows = change.old_rows(table)
+        return rows.where(only[table]) if rows is not None and table in (only or ()) else rows
+
     new = {table: change.new_rows(table) for table in change.written_tables()}
-    parents = {link.parent for table in new for link in table.foreign_keys}
     lookups = Counter()
     for table in new:
         for concerned in (table, *(link.parent for link in table.foreign_keys)):
             lookups[concerned] += change.new_row_count(table)
-    sizes = {table: change.before.listing(table).rows for table in lookups}
-
-    def old(table: Table) -> DataFrame | None:
-        rows = change.old_rows(table)
-        if rows is None or not table.sort_by or table.also_unique or table in parents:
-            return rows
-        return rows.where(key_ranges(new[table], table.sort_by))
-
-    require_valid(new, old, [t for t in lookups if sizes[t] < NARROWING_RATIO * lookups[t]])
+    few = [t for t in lookups if change.before.listing(t).rows < NARROWING_RATIO * lookups[t]]
+    require_valid(new, old, few)
 
 
 def _values(

@@ -9,7 +9,7 @@ from contextlib import AbstractContextManager, ExitStack, nullcontext
 from enum import Enum
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import FOUNDING_BRANCHES
@@ -119,11 +119,11 @@ def load_in_steps(
 
     sales, lines = source.read(BRANCH_SALE), source.read(BRANCH_SALE_ITEM)
     for key, code in sorted(warehouse.read(DIM_BRANCH).collect()):
-        own = F.col("branch_code") == code
+        own, stored = F.col("branch_code") == code, F.col("branch_key") == key
         with warehouse.change() as change:
-            with unseen_lines(change, lines.where(own), Match.LINE, key) as unseen:
+            with unseen_lines(change, lines.where(own), Match.LINE, stored) as unseen:
                 added = add_facts(change, sales.where(own), unseen)
-            enforce(change)
+            enforce(change, only={FACT: stored})
         yield code, added
 
 
@@ -148,16 +148,16 @@ def scratch_warehouse(spark: SparkSession, source: TableSource) -> TableStore:
 
 
 def unseen_lines(
-    star: Snapshot, lines: DataFrame, match: Match, branch_key: int | None = None
+    star: Snapshot, lines: DataFrame, match: Match, among: Column | None = None
 ) -> AbstractContextManager[DataFrame]:
     """The ``lines`` that match no stored fact, found by one join before anything is looked up.
 
-    If all ``lines`` are of one branch, its ``branch_key`` spares reading the facts of the others.
+    ``among`` is a condition on the facts that could match, such as being of the lines' branch.
     """
     lines = with_branch_key(lines.drop(*AUDIT_TYPES), star)
     if not star.has_rows(FACT):
         return nullcontext(lines)
-    stored = star.read(FACT, None if branch_key is None else F.col("branch_key") == branch_key)
+    stored = star.read(FACT, among)
     return scratch_table(star.spark, lines.join(stored, MATCH_ON[match], "left_anti"))
 
 
