@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import by_id, documents, prose, words_of
+from tests.plans import plan_of
 from tillhouse.llm import sketches
 from tillhouse.llm.quality_rules import judge_quality, keep_good_documents
 from tillhouse.llm.queries import quality_verdicts, read_table
@@ -68,5 +69,6 @@ def test_odd_rows_and_no_rows(odd, nothing):
     assert Counter(judged.select("doc_id", *BASE).collect()) == expected
     kept = keep_good_documents(odd)
     assert kept.columns == odd.columns
+    assert plan_of(kept).count(") ArrowEvalPython") == 1
     assert sorted(row.doc_id for row in kept.collect()) == [-(2**63), 5, 7, 7, 8, 2**63 - 1]
     assert judge_quality(nothing).collect() == []

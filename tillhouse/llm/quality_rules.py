@@ -107,9 +107,9 @@ def _judged(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
         return F.when(too_low | (_value(name) > limits["high"]), name)
 
     reasons = F.array_compact(F.array(*map(broken, SIGNALS)))
-    kept = ~_base_failed() & (F.size(reasons) == 0)
-    # As one condition on both sides of the join, ``kept`` cannot be pushed under the measuring.
-    verdict = {"base_failed": _base_failed(), "kept": kept.cast("int") > 0, "reasons": reasons}
+    # Written as a conjunction, half of it would be pushed down and measure every text once more.
+    kept = F.size(reasons) + _base_failed().cast("int") == 0
+    verdict = {"base_failed": _base_failed(), "kept": kept, "reasons": reasons}
     return measured.join(thresholds, "group", "left").withColumns(verdict)
 
 
