@@ -16,10 +16,16 @@ SLICE_BYTES = 2 << 20
 BASES = (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03)
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
-    """Cut a batch into runs of about ``size`` bytes, which bounds the memory of a task."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of about ``size`` bytes, which bounds the memory of a task.
+
+    A worker outlives its tasks, so what its allocators have freed is handed back along the way.
+    """
+    pa.system_memory_pool().release_unused()
     cuts = runs_of_about(size, pc.binary_length(texts).to_numpy())
-    return [slice(start, stop) for start, stop in pairwise(cuts.tolist())]
+    for start, stop in pairwise(cuts.tolist()):
+        pa.default_memory_pool().release_unused()
+        yield slice(start, stop)
 
 
 def text_slices(
@@ -35,7 +41,7 @@ def text_function(function: Callable[..., pa.Array], result_type: str) -> Callab
     """A column function that applies ``function`` to slices of a text column and any others."""
 
     def apply(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        parts = slices(texts) or [slice(0, 0)]
+        parts = slices(texts) if len(texts) else [slice(0, 0)]
         return pa.concat_arrays([function(*(c[part] for c in (texts, *others))) for part in parts])
 
     return F.arrow_udf(apply, result_type)
