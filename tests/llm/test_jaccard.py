@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
 from tillhouse.llm import jaccard
-from tillhouse.llm.jaccard import drop_near_duplicates, jaccard_join
+from tillhouse.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from tillhouse.llm.queries import near_duplicates
 
 
@@ -43,6 +43,21 @@ def families():
     return {doc_id: " ".join(words) for doc_id, words in enumerate(texts)}
 
 
+def crowd(size):
+    """Near copies of one text with edits from a common stock; one in a hundred strays too far."""
+    draw, texts = random.Random(0), {}
+    for doc_id in range(size):
+        words = prose(0, 300)
+        for at in draw.sample(range(0, 300, 6), 2 if doc_id % 100 else 9):
+            words[at] = "edited"
+        texts[doc_id] = " ".join(words)
+    return texts
+
+
+def without_counts(expected):
+    return {doc_id: row[:3] for doc_id, row in expected.items()}
+
+
 def test_the_query_finds_every_link_of_the_sample(spark, sample_dir, sample_texts):
     assert by_id(near_duplicates(spark, sample_dir)) == all_pairs(sample_texts, 4, 85)
 
@@ -55,6 +70,32 @@ def test_no_link_is_lost_however_groups_are_split(spark, monkeypatch, width, per
     assert by_id(result) == all_pairs(texts, width, percent)
 
 
+@pytest.mark.parametrize("width, percent, members", [(5, 80, 1), (1, 50, 3)])
+def test_hubs_change_no_component(spark, monkeypatch, width, percent, members):
+    monkeypatch.setattr(jaccard, "GROUP_MEMBERS", members)
+    monkeypatch.setattr(jaccard, "CROWD", 2)
+    texts = families()
+    result = jaccard_components(documents(spark, texts), width, percent)
+    assert by_id(result) == without_counts(all_pairs(texts, width, percent))
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    opened, paired = [], jaccard._paired
+
+    def counted(groups, pairs):
+        opened.append(pairs.count())
+        return paired(groups, pairs)
+
+    monkeypatch.setattr(jaccard, "_paired", counted)
+    monkeypatch.setattr(jaccard, "GROUP_MEMBERS", 2)
+    texts = crowd(400)
+    result = by_id(jaccard_components(documents(spark, texts)))
+    assert result == without_counts(all_pairs(texts, 5, 80))
+    assert len({row.component_id for row in result.values()}) == 5
+    # Some 200 groups each meet a hub and the four strays, where all pairs would be 20,000.
+    assert sum(opened) <= 5 * 200
+
+
 def test_a_tie_with_the_threshold_links(spark):
     def text(letter, length):
         return " ".join(f"{letter}{i}" for i in range(length))

@@ -11,9 +11,12 @@ groups that pass the bound are opened (Li, Yu and Koudas, "LES3", VLDB 2021). Th
 4. Look up each member's rarest tokens in the sparse matrix to find the groups worth bounding.
 5. Bound, and open what qualifies. An opened pair of groups yields link counts and a spanning
    forest, one row per linked member, never the pairs themselves.
+
+A crowd of near copies fills many groups that all qualify for each other. Where only components are
+wanted, each of those groups first meets a single hub, and what that connects is not compared again.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -32,6 +35,9 @@ from tillhouse.operators.joins import join_summary
 GROUP_MEMBERS = 512
 GROUP_TOKENS = 1 << 16
 
+# Groups are a crowd if more than this many share one of their rarest tokens.
+CROWD = 8
+
 
 def jaccard_join(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of ``percent`` or more.
@@ -44,6 +50,34 @@ def jaccard_join(documents: DataFrame, shingle_words: int = 5, percent: int = 80
     texts are read whole, and a tie with the threshold links. Rows without an id are left out and
     rows that share one count once. Other columns are ignored; no documents give no rows.
     """
+    return _join(documents, shingle_words, percent, _all_links)
+
+
+def jaccard_components(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80
+) -> DataFrame:
+    """Exactly the rows of :func:`jaccard_join`, without ``n_links``.
+
+    Links between documents that are already connected need not be found, so the work on a large
+    group of near copies grows with its size rather than with its square.
+    """
+    return _join(documents, shingle_words, percent, _spanning_links).drop("n_links")
+
+
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80
+) -> DataFrame:
+    """Keep the document with the least id of each component, with all its columns."""
+    classes = jaccard_components(documents, shingle_words, percent)
+    return without(documents, classes.where("doc_id <> component_id"))
+
+
+def _join(
+    documents: DataFrame,
+    shingle_words: int,
+    percent: int,
+    find_links: Callable[[DataFrame, int], DataFrame],
+) -> DataFrame:
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word, and the similarity must be 1 to 100 percent")
     profiles = _profiles(identified_texts(documents), shingle_words, percent)
@@ -56,9 +90,7 @@ def jaccard_join(documents: DataFrame, shingle_words: int = 5, percent: int = 80
             F.first("tokens").alias("tokens"),
         )
     )
-    groups = _groups(sets)
-    links = _links(groups, _neighbours(groups, percent), percent)
-    classes = checkpoint(_classes(sets, links, percent))
+    classes = checkpoint(_classes(sets, find_links(sets, percent), percent))
 
     # Documents that cannot link have no digest, and would all meet in one partition of a join.
     alone = profiles.where(F.col("digest").isNull()).select("doc_id", "size")
@@ -72,12 +104,34 @@ def jaccard_join(documents: DataFrame, shingle_words: int = 5, percent: int = 80
     )
 
 
-def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 5, percent: int = 80
-) -> DataFrame:
-    """Keep the document with the least id of each component, with all its columns."""
-    classes = jaccard_join(documents, shingle_words, percent)
-    return without(documents, classes.where("doc_id <> component_id"))
+def _all_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Every link, counted once."""
+    groups = _groups(sets)
+    return _links(groups, _neighbours(_rare_tokens(groups, percent)), percent)
+
+
+def _spanning_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Enough links to connect all that :func:`_all_links` connects.
+
+    A large component found through hubs is a ``camp``. Its members are regrouped among themselves,
+    and their groups are compared with those of outsiders only.
+    """
+    groups = _groups(sets)
+    probes = _rare_tokens(groups, percent)
+    spokes = _spokes(probes)
+    if spokes.isEmpty():
+        return _links(groups, _neighbours(probes), percent)
+
+    through_hubs = _opened(_paired(groups, spokes), percent)
+    camps = _camps(through_hubs)
+    apart = F.when(F.col("camp").isNull(), F.col("least")).otherwise(F.xxhash64("camp", "least"))
+    groups = _groups(sets.join(camps, "member", "left").withColumn("least", apart))
+    probes = (
+        _rare_tokens(groups, percent)
+        .join(camps.withColumnRenamed("member", "group_id"), "group_id", "left")
+        .withColumn("camp", F.coalesce("camp", "group_id"))
+    )
+    return through_hubs.unionByName(_links(groups, _strangers(checkpoint(probes)), percent))
 
 
 def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -136,8 +190,8 @@ def _groups(sets: DataFrame) -> DataFrame:
     return checkpoint(members.groupBy("least", "part").applyInArrow(build_group, GROUP))
 
 
-def _neighbours(groups: DataFrame, percent: int) -> DataFrame:
-    """The pairs of groups, the lighter as ``query``, that share one of their rarest tokens."""
+def _rare_tokens(groups: DataFrame, percent: int) -> DataFrame:
+    """The probes: each ``token`` through which a member of a group could first meet another."""
     matrix = groups.select("group_id", F.posexplode("tokens").alias("column", "token"))
     degrees = matrix.groupBy("token").agg(F.count("*").alias("degree")).where("degree > 1")
     crossings = (
@@ -145,14 +199,57 @@ def _neighbours(groups: DataFrame, percent: int) -> DataFrame:
         .groupBy("group_id")
         .agg(F.collect_list(F.struct("column", "degree")).alias("crossings"))
     )
-    probes = checkpoint(
+    return checkpoint(
         groups.join(crossings, "group_id").mapInArrow(
             partial(_probes, percent), "token bigint, early boolean, weight bigint, group_id bigint"
         )
     )
-    owner = F.struct("weight", "group_id")
-    early = probes.where("early").select("token", owner.alias("one"))
-    met = early.join(probes.select("token", owner.alias("other")), "token").where("one <> other")
+
+
+def _neighbours(probes: DataFrame) -> DataFrame:
+    """The pairs of groups that share one of their rarest tokens."""
+    early = probes.where("early").select("token", _owner("one"))
+    met = early.join(probes.select("token", _owner("other")), "token")
+    return _lighter_first(met.where("one <> other"))
+
+
+def _strangers(probes: DataFrame) -> DataFrame:
+    """The :func:`_neighbours` of different camps. Pairs within a camp are never even formed."""
+    early = probes.where("early").select("token", F.col("camp").alias("home"), _owner("one"))
+    abroad = join_summary(early, probes.select("token", "camp").distinct(), ["token"])
+    others = probes.select("token", "camp", _owner("other"))
+    return _lighter_first(abroad.where("home <> camp").join(others, ["token", "camp"]))
+
+
+def _spokes(probes: DataFrame) -> DataFrame:
+    """Each group of a crowd with one hub: the heaviest group that has its most shared probe."""
+    hubs = probes.groupBy("token").agg(
+        F.count("*").alias("holders"), F.max(_owner("hub")).alias("hub")
+    )
+    choices = join_summary(probes, hubs.where(F.col("holders") > CROWD), ["token"])
+    target = F.max(F.struct("holders", "hub"))["hub"]["group_id"].alias("target")
+    chosen = choices.groupBy(F.col("group_id").alias("query")).agg(target)
+    return checkpoint(chosen.where("query <> target"))
+
+
+def _camps(links: DataFrame) -> DataFrame:
+    """The ``camp`` of each ``member`` whose component is too large for one group."""
+    components = _components(links)
+    large = components.groupBy("component").count().where(F.col("count") > GROUP_MEMBERS)
+    members = join_summary(components, large, ["component"])
+    return checkpoint(members.selectExpr("node AS member", "component AS camp"))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return checkpoint(connected_components(links.selectExpr("member AS a", "root AS b")))
+
+
+def _owner(name: str) -> Column:
+    return F.struct("weight", "group_id").alias(name)
+
+
+def _lighter_first(met: DataFrame) -> DataFrame:
+    """Each pair of groups ``one`` and ``other`` once, the lighter as ``query``."""
     return met.select(
         F.least("one", "other")["group_id"].alias("query"),
         F.greatest("one", "other")["group_id"].alias("target"),
@@ -172,15 +269,24 @@ def _probes(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _links(groups: DataFrame, neighbours: DataFrame, percent: int) -> DataFrame:
-    def stored(side: str) -> DataFrame:
-        return groups.select(F.col("group_id").alias(side), F.struct("*").alias(f"{side}_group"))
+    """The links within every group and between the ``neighbours``."""
+    own = _as_side(groups, "query").where(F.size("query_group.members") > 1)
+    return _opened(_paired(groups, neighbours).unionByName(own, allowMissingColumns=True), percent)
+
+
+def _paired(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The heavier group is joined last, so that no copy of it is shuffled per neighbour."""
+    return pairs.join(_as_side(groups, "query"), "query").join(_as_side(groups, "target"), "target")
+
+
+def _as_side(groups: DataFrame, side: str) -> DataFrame:
+    return groups.select(F.col("group_id").alias(side), F.struct("*").alias(f"{side}_group"))
+
 
-    # The heavier group is joined last, so that no copy of it is shuffled per neighbour.
-    pairs = neighbours.join(stored("query"), "query").join(stored("target"), "target")
-    own = stored("query").where(F.size("query_group.members") > 1)
-    work = pairs.unionByName(own, allowMissingColumns=True).select("query_group", "target_group")
+def _opened(work: DataFrame, percent: int) -> DataFrame:
+    sides = work.select("query_group", "target_group")
     schema = "member bigint, root bigint, links bigint"
-    return checkpoint(work.mapInArrow(partial(_open, percent), schema))
+    return checkpoint(sides.mapInArrow(partial(_open, percent), schema))
 
 
 def _open(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +300,7 @@ def _open(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _classes(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """The ``component_id`` and ``n_links`` of the documents behind each set that has a link."""
-    components = checkpoint(connected_components(links.selectExpr("member AS a", "root AS b")))
+    components = _components(links)
     least = components.groupBy("component").agg(F.min("node").alias("component_id"))
     labels = join_summary(components, least, ["component"]).withColumnRenamed("node", "member")
     outer = links.groupBy("member").agg(F.sum("links").alias("links"))
