@@ -1,6 +1,6 @@
 """Formats against plain regular expressions, and discovery on planted contexts.
 
-Every address and number here is made up for the test.
+Every address, number and credential here is made up for the test.
 """
 
 import hashlib
@@ -89,6 +89,23 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert marked(table, seeds=seeds) == expected
 
 
+def test_labelled_values_are_seeds_for_kinds_without_a_format(spark):
+    keys = [hashlib.sha1(bytes([i])).hexdigest() for i in range(12)]
+    texts = [f'API_KEY = "{key}"' for key in keys[:10]]
+    texts += [f"Authorization: Bearer {key}" for key in keys]
+    texts += ["SSN: 000-12-3456", "iban:XX00123456789012", "commit 0a1b2c3d4e5f6a7b"]
+    texts += ["a token 7654321 of thanks", "betoken: 87654321"]
+    expected = dict.fromkeys(keys, "secret") | dict.fromkeys(keys[10:], "likely_secret")
+    expected |= {"000-12-3456": "government_id", "XX00123456789012": "account"}
+    assert marked(documents(spark, dict(enumerate(texts)))) == expected
+
+
+def test_a_short_labelled_value_is_left_alone_elsewhere(spark):
+    table = documents(spark, {1: "password: 123456", 2: "a town of 123456 people"})
+    texts = {doc_id: row.text for doc_id, row in by_id(redact_personal_data(table)).items()}
+    assert texts == {1: "password: [SECRET]", 2: "a town of 123456 people"}
+
+
 def test_redaction_merges_overlaps_and_survives_long_runs(spark):
     texts = {
         1: "\ufeff😀 a@example.org, root@10.0.0.1 and 4111 1111 1111 1111!",

@@ -1,10 +1,10 @@
 """Finding personal data by its format and by the words around it, with built-in functions only.
 
-Well-formed e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words
-beside a seed make patterns such as ``call on _``. Patterns and the values that fill them form a
-graph, which is scored in turns: a pattern by the share of its values that are known, and an
-unknown value by its best pattern. Values accepted in one turn vouch for more patterns in the next
-(Agichtein and Gravano, "Snowball", 2000).
+The seeds are well-formed e-mail addresses, IP addresses, card numbers and phone numbers, and values
+that a label such as ``password:`` announces. The words beside a seed make patterns such as
+``call on _``. Patterns and the values that fill them form a graph, which is scored in turns: a
+pattern by the share of its values that are known, and an unknown value by its best pattern. Values
+accepted in one turn vouch for more patterns in the next (Agichtein and Gravano, "Snowball", 2000).
 """
 
 from collections.abc import Callable
@@ -55,6 +55,17 @@ CANDIDATE = (
 MIN_CANDIDATE_LENGTH = 6
 CONTEXT_CHARACTERS = 64
 
+# Kinds that have no fixed format, and the labels that announce them before a colon or equals sign.
+LABELS = {
+    "account": "iban|account[ _-]?(?:no|number)",
+    "government_id": "ssn|tax[ _-]?id|(?:passport|social[ _-]security)[ _-]?(?:no|number)",
+    "secret": "(?:access|api|private|secret)[ _-]?key|passwd|password|secret|token",
+}
+ANNOUNCED = r"""(?i)(?<![a-z])(?:{})[."']?[ \t]*+[:=][ \t]*+["']?\z"""
+
+# A shorter labelled value, such as the password 123456, may be an ordinary number elsewhere.
+MIN_LABELLED_SEED_LENGTH = 11
+
 # How many words before and after a value each of its patterns takes.
 PATTERN_SHAPES = ((1, 0), (2, 0), (1, 1), (0, 2))
 
@@ -71,7 +82,8 @@ def find_personal_data(
     """The ``doc_id`` and ``spans`` of every document.
 
     A span has a ``start`` and exclusive ``stop`` in code points, a ``kind`` and a ``confidence``.
-    Matches of ``FORMATS`` have confidence 1, and those of different kinds may overlap. A value
+    Matches of ``FORMATS`` have confidence 1, and those of different kinds may overlap. So has a
+    candidate behind one of the ``LABELS``, which is a seed as well unless it is short. A value
     found by patterns is marked wherever it is a candidate outside such a match, as ``likely_``
     and its kind. ``seeds`` adds known identifiers, as ``value`` and ``kind``, of any kind.
 
@@ -144,8 +156,9 @@ def _spans(texts: DataFrame, seeds: DataFrame | None, turns: int, least: float)
     found = let(F.col("text"), lambda text: _in_context(text, _mentions(text)))
     possible = texts.where(F.col("text").rlike("[0-9@]"))
     mentions = checkpoint(possible.select("doc_id", F.inline(found)))
-    formatted = mentions.where(F.col("kind").isNotNull())
-    known = formatted.select("value", "kind")
+    certain = mentions.where(F.col("kind").isNotNull())
+    distinctive = F.col("kind").isin(*FORMATS) | (F.length("value") >= MIN_LABELLED_SEED_LENGTH)
+    known = certain.where(distinctive).select("value", "kind")
     if seeds is not None:
         known = known.unionByName(seeds.select("value", "kind").dropna())
     edges = mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
@@ -155,7 +168,7 @@ def _spans(texts: DataFrame, seeds: DataFrame | None, turns: int, least: float)
     kind = F.when(inferred, F.concat(F.lit("likely_"), "kind"))
     learned = mentions.where(F.col("kind").isNull()).drop("kind").join(known, "value")
     learned = learned.withColumn("kind", F.coalesce(kind, "kind"))
-    spans = formatted.withColumn("confidence", F.lit(1.0)).unionByName(learned)
+    spans = certain.withColumn("confidence", F.lit(1.0)).unionByName(learned)
     span = F.struct("start", "stop", "kind", "confidence")
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
@@ -186,7 +199,14 @@ def _mentions(text: Column) -> Column:
 
 
 def _in_context(text: Column, mentions: Column) -> Column:
-    """Add to each mention its ``patterns``, in lower case and with every number as 0."""
+    """Add to each mention its ``patterns``, in lower case and with every number as 0.
+
+    A candidate behind a label also gets the ``kind`` that the label announces.
+    """
+
+    def announced(before: Column) -> Column:
+        fits = {kind: before.rlike(ANNOUNCED.format(labels)) for kind, labels in LABELS.items()}
+        return F.coalesce(*(F.when(fit, kind) for kind, fit in fits.items()))
 
     def words(points: Column, start: Column) -> Column:
         near = F.lower(excerpt(points, start, start + CONTEXT_CHARACTERS))
@@ -203,7 +223,9 @@ def _in_context(text: Column, mentions: Column) -> Column:
     def described(points: Column, mention: Column) -> Column:
         starts = (mention["start"] - CONTEXT_CHARACTERS, mention["stop"])
         sides = F.array(*(words(points, start) for start in starts))
-        return mention.withField("patterns", let(sides, patterns))
+        label = let(excerpt(points, starts[0], mention["start"]), announced)
+        labelled = mention.withField("kind", F.coalesce(mention["kind"], label))
+        return labelled.withField("patterns", let(sides, patterns))
 
     return let(code_points(text), lambda p: F.transform(mentions, lambda m: described(p, m)))
 
