@@ -4,12 +4,15 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 from html.parser import HTMLParser
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tillhouse.llm.html_text import BLOCK_ELEMENTS, HIDDEN_ELEMENTS, visible_text
+from tillhouse.llm.payloads import MAX_UNPACKED_BYTES
 from tillhouse.llm.queries import read_table
 from tillhouse.llm.warc import read_warc, write_warc
 from tillhouse.llm.warc_derivatives import derive_records
@@ -48,6 +51,19 @@ def records(spark, rows):
     return spark.createDataFrame(rows, "head string, block binary")
 
 
+def chunked(data):
+    parts = [data[start : start + 26] for start in range(0, len(data), 26)]
+    return b"".join(b"%X;note=1\r\n%s\r\n" % (len(part), part) for part in [*parts, b""])
+
+
+def derived_by_name(spark, rows):
+    """The converted texts and the metadata of some responses."""
+    found = {"conversion": {}, "metadata": {}}
+    for row in derive_records(records(spark, rows)).collect():
+        found[row.warc_type][row.target_uri.rpartition("/")[2]] = row.block.decode()
+    return found["conversion"], {name: json.loads(text) for name, text in found["metadata"].items()}
+
+
 def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
     source = response("a", PAGE)
     conversion, metadata = sorted(derive_records(records(spark, [source])).collect())
@@ -71,6 +87,44 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
     assert (facts["http_status"], facts["block_digest_matches"]) == (200, True)
 
 
+def test_packed_payloads_are_converted_and_damaged_ones_say_why_not(spark):
+    unsized = zstandard.ZstdCompressor(write_content_size=False)
+    whole = {
+        "chunks": (chunked(PAGE), "identity\r\nTransfer-Encoding: chunked"),
+        "both": (chunked(gzip.compress(PAGE)), "GZIP\r\nTransfer-Encoding: chunked"),
+        "wrapped": (zlib.compress(PAGE), "deflate"),
+        "raw": (zlib.compress(PAGE)[2:-4], "deflate"),
+        "twice": (zstandard.compress(gzip.compress(PAGE)), "gzip, zstd"),
+        "unsized": (unsized.compress(PAGE), "zstd"),
+    }
+    # These are cut short, mislabelled or blown up on purpose.
+    damaged = {f"cut-{name}": (data[:-20], coding) for name, (data, coding) in whole.items()}
+    damaged["unknown"] = (PAGE, "br")
+    damaged["bomb"] = (gzip.compress(bytes(MAX_UNPACKED_BYTES + 1), 1), "gzip")
+    sent = whole | damaged
+    http = "Content-Type: text/html\r\nContent-Encoding: "
+    rows = [response(name, data, http + coding) for name, (data, coding) in sent.items()]
+    texts, facts = derived_by_name(spark, rows)
+    assert texts == dict.fromkeys(whole, PAGE_TEXT)
+    assert {name for name in sent if "conversion_error" in facts[name]} == damaged.keys()
+    assert all(facts[name]["payload_digest"] == sha1(data) for name, (data, _) in sent.items())
+
+
+def test_the_header_or_else_the_page_names_the_charset(spark):
+    html, meta = "Content-Type: text/html", b'<meta charset="windows-1251">'
+    cases = {
+        "header": ("日本語".encode("shift_jis"), f"{html}; charset=Shift_JIS", "日本語"),
+        "page": (meta + "чек".encode("cp1251"), html, "чек"),
+        "both": (meta + "чек".encode(), f"{html}; charset=UTF-8", "чек"),
+        "quotes": (b"\x93hi\x94", f'{html}; charset="iso-8859-1"', "“hi”"),
+        "unknown": ("é".encode(), f"{html}; charset=hex", "é"),
+        "wide": (b"<meta charset=utf-16>narrow", html, "narrow"),
+        "plain": (meta + "é".encode(), "Content-Type: text/plain", meta.decode() + "é"),
+    }
+    texts, _ = derived_by_name(spark, [response(name, *case[:2]) for name, case in cases.items()])
+    assert texts == {name: case[2] for name, case in cases.items()}
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_files_round_trip(spark, tmp_path, compression):
     source = records(spark, [response("a", PAGE), response("b", bytes(range(256)))])

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import let
 from tillhouse.llm.html_text import page_links, page_title, visible_text
+from tillhouse.llm.payloads import decoded_payload
 from tillhouse.llm.warc import HEAD_END, digest, field, header_fields, record_head, record_id
 
 HTML_TYPES = ("text/html", "application/xhtml+xml")
-LATIN_CHARSET = r"""(?i)charset=["']?(iso-8859-1|latin-?1|windows-1252)\b"""
+HEADER_CHARSET = r"""(?i)charset=["']?+([\w-]++)"""
+
+# A page names its charset within its first bytes. One that could be read so far is not UTF-16.
+META_CHARSET = r"""(?i)<meta\s[^<>]*?charset=["']?+(?!utf-16)([\w-]++)"""
+META_BYTES = 1024
 
 
 def derive_records(records: DataFrame) -> DataFrame:
@@ -22,8 +27,9 @@ def derive_records(records: DataFrame) -> DataFrame:
 
     Records of other types or without a head are skipped. A null block is an empty one. Missing
     digests are computed and a missing id is derived from the record. HTML and plain text of any
-    length are converted whole, from Latin-1 if so declared and otherwise from UTF-8; payloads that
-    are compressed, chunked or of another type get metadata only. Repeated records give repeated
+    length are converted whole, also if chunked or compressed, from the charset that the HTTP header
+    or else the page declares, by default UTF-8. Other types get metadata only, as does a payload
+    that cannot be unpacked, with a ``conversion_error``. Repeated records give repeated
     derivatives. Other columns are ignored; no records give none.
     """
     block = F.coalesce("block", F.lit(b"")).alias("block")
@@ -39,6 +45,10 @@ def derive_records(records: DataFrame) -> DataFrame:
         http=header_fields(F.make_valid_utf8("http_head")),
         payload=F.substring("block", F.octet_length("http_head") + 5, F.length("block")),
     )
+    codings = (field("http", name) for name in ("Content-Encoding", "Transfer-Encoding"))
+    responses = _with(
+        responses, media_type=_media_type(), codings=F.concat_ws(",", *codings), charset=_charset()
+    ).withColumn("decoded", _decoded())
     derived_id = record_id(F.col("head"), F.col("computed_digest"))
     responses = _with(
         responses,
@@ -47,7 +57,7 @@ def derive_records(records: DataFrame) -> DataFrame:
         date=field("warc", "WARC-Date"),
         block_digest=F.coalesce(field("warc", "WARC-Block-Digest"), "computed_digest"),
         payload_digest=F.coalesce(field("warc", "WARC-Payload-Digest"), digest(F.col("payload"))),
-        is_html=_media_type().isin(*HTML_TYPES),
+        is_html=F.col("media_type").isin(*HTML_TYPES),
         content=_content(),
     )
     html = F.when(F.col("is_html"), F.col("content"))
@@ -70,13 +80,34 @@ def _media_type() -> Column:
     return F.lower(F.trim(F.substring_index(field("http", "Content-Type"), ";", 1)))
 
 
+def _charset() -> Column:
+    opening = F.make_valid_utf8(F.substring("payload", 1, META_BYTES).cast("string"))
+    choices = F.array(
+        F.regexp_extract(field("http", "Content-Type"), HEADER_CHARSET, 1),
+        F.when(_media_type().isin(*HTML_TYPES), F.regexp_extract(opening, META_CHARSET, 1)),
+        F.lit("utf-8"),
+    )
+    return F.filter(choices, lambda name: name != "")[0]
+
+
+def _is_text() -> Column:
+    return F.col("media_type").isin(*HTML_TYPES, "text/plain")
+
+
+def _is_plain_utf8() -> Column:
+    return F.col("codings").rlike("(?i)^(identity,?)*$") & F.col("charset").rlike("(?i)^utf-?8$")
+
+
+def _decoded() -> Column:
+    """Only the payloads that Spark cannot read by itself are sent to Python."""
+    payload = F.when(_is_text() & ~_is_plain_utf8(), F.col("payload"))
+    return decoded_payload(payload, F.col("codings"), F.col("charset"))
+
+
 def _content() -> Column:
-    """The payload as a string; null unless it is text that is stored as it was written."""
-    codings = F.concat_ws("", field("http", "Content-Encoding"), field("http", "Transfer-Encoding"))
-    readable = _media_type().isin(*HTML_TYPES, "text/plain") & codings.rlike("(?i)^(identity)*$")
-    latin = field("http", "Content-Type").rlike(LATIN_CHARSET)
+    """The payload as a string; null unless it is text that could be unpacked."""
     utf8 = F.make_valid_utf8(F.col("payload").cast("string"))
-    return F.when(readable, F.when(latin, F.decode("payload", "ISO-8859-1")).otherwise(utf8))
+    return F.when(_is_text() & _is_plain_utf8(), utf8).otherwise(F.col("decoded.text"))
 
 
 def _metadata(html: Column) -> Column:
@@ -91,6 +122,7 @@ def _metadata(html: Column) -> Column:
         "block_digest_matches": intact,
         "payload_digest": F.col("payload_digest"),
         "payload_length": F.length("payload"),
+        "conversion_error": F.col("decoded.error"),
         "title": page_title(html),
         "links": page_links(html),
     }
