@@ -20,22 +20,23 @@ BLOCK_ELEMENTS = (
 TAG_END = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+>"""
 HIDDEN = rf"!--.*?(?:-->|\z)|({'|'.join(HIDDEN_ELEMENTS)})(?![\w-]).*?(?:</\1\s*+>|\z)"
 BLOCK_TAG = rf"/?(?:{'|'.join(BLOCK_ELEMENTS)})(?![\w-])"
-ENTITY = r"^&(#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z0-9]{2,8});"
+AFTER_AMPERSAND = r"^(#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z0-9]{2,8});"
 LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?+((?<=")[^"<]++|(?<=')[^'<]++|[^\s"'<>]++)"""
 
 
 def visible_text(html: Column) -> Column:
     """What a reader sees, with a line for each block element and each line of the source."""
     inline = F.regexp_replace(html, rf"(?is)<(?:{HIDDEN}|(?!{BLOCK_TAG})[a-z/!?]{TAG_END})", "")
-    lines = F.split(inline, rf"\n|<[A-Za-z/]{TAG_END}")
-    tidy = F.transform(lines, lambda line: _tidy(line))
-    return F.array_join(F.array_remove(tidy, ""), "\n")
+    # One split at tags or line breaks would try both choices at every character, which is slow.
+    lines = F.split(F.regexp_replace(inline, rf"<[A-Za-z/]{TAG_END}", "\n"), "\n")
+    spaced = F.transform(F.array_remove(lines, ""), _single_spaced)
+    return unescape(F.array_join(F.array_remove(spaced, ""), "\n"))
 
 
 def page_title(html: Column) -> Column:
     """The text of the first title element; null if there is none."""
-    title = _tidy(F.regexp_extract(html, r"(?i)<title[^<>]*+>([^<]*+)", 1))
-    return let(title, lambda text: F.when(text != "", text))
+    title = F.regexp_extract(html, r"(?i)<title[^<>]*+>([^<]*+)", 1)
+    return let(unescape(let(title, _single_spaced)), lambda text: F.when(text != "", text))
 
 
 def page_links(html: Column) -> Column:
@@ -46,26 +47,25 @@ def page_links(html: Column) -> Column:
 def unescape(text: Column) -> Column:
     """Replace numeric character references and the named ones of HTML 4; leave any others."""
 
-    def decoded(part: Column) -> Column:
+    def decoded(part: Column, i: Column) -> Column:
         def replaced(name: Column) -> Column:
-            rest = F.substring(part, F.length(name) + 3, F.length(part))
-            return F.coalesce(F.concat(let(_code_point(name), _character), rest), part)
+            rest = F.substring(part, F.length(name) + 2, F.octet_length(part))
+            character = let(_code_point(name), _character)
+            return F.coalesce(F.concat(character, rest), F.concat(F.lit("&"), part))
 
-        return let(F.regexp_extract(part, ENTITY, 1), replaced)
+        name = F.regexp_extract(part, AFTER_AMPERSAND, 1)
+        return F.when(i > 0, let(name, replaced)).otherwise(part)
 
     def whole(value: Column) -> Column:
-        parts = F.transform(F.split(value, "(?=&[#A-Za-z])"), decoded)
-        return F.when(value.contains(";"), F.array_join(parts, "")).otherwise(value)
+        parts = F.transform(F.split(value, "&"), decoded)
+        return F.when(value.contains("&"), F.array_join(parts, "")).otherwise(value)
 
     return let(text, whole)
 
 
-def _tidy(line: Column) -> Column:
-    def spaced(text: Column) -> Column:
-        loose = text.contains("  ") | text.contains("\t") | text.contains("\r")
-        return F.when(loose, F.regexp_replace(text, r"\s+", " ")).otherwise(text)
-
-    return unescape(F.trim(let(line, spaced)))
+def _single_spaced(line: Column) -> Column:
+    loose = line.contains("  ") | line.contains("\t") | line.contains("\r")
+    return F.trim(F.when(loose, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
 def _code_point(name: Column) -> Column:

@@ -66,8 +66,11 @@ def header_fields(head: Column) -> Column:
 
 def field(fields: Column | str, name: str) -> Column:
     """The value of the first of :func:`header_fields` with that name in any case, or null."""
-    named = F.filter(fields, lambda entry: entry["name"].rlike(f"(?i)^{name}$"))
-    return F.get(named, 0)["value"]
+
+    def is_named(entry: Column) -> Column:
+        return (F.octet_length(entry["name"]) == len(name)) & entry["name"].rlike(f"(?i)^{name}$")
+
+    return F.get(F.filter(fields, is_named), 0)["value"]
 
 
 def digest(data: Column) -> Column:

@@ -46,13 +46,18 @@ def derive_records(records: DataFrame) -> DataFrame:
         payload=F.substring("block", F.octet_length("http_head") + 5, F.length("block")),
     )
     codings = (field("http", name) for name in ("Content-Encoding", "Transfer-Encoding"))
-    responses = _with(
-        responses, media_type=_media_type(), codings=F.concat_ws(",", *codings), charset=_charset()
-    ).withColumn("decoded", _decoded())
     derived_id = record_id(F.col("head"), F.col("computed_digest"))
     responses = _with(
         responses,
         source_id=F.coalesce(field("warc", "WARC-Record-ID"), derived_id),
+        media_type=_media_type(),
+        codings=F.concat_ws(",", *codings),
+        charset=_charset(),
+    )
+    responses = _with(
+        responses.withColumn("decoded", _decoded()),
+        metadata_id=record_id(F.col("source_id"), F.lit("metadata")),
+        conversion_id=record_id(F.col("source_id"), F.lit("conversion")),
         uri=field("warc", "WARC-Target-URI"),
         date=field("warc", "WARC-Date"),
         block_digest=F.coalesce(field("warc", "WARC-Block-Digest"), "computed_digest"),
@@ -62,7 +67,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     )
     html = F.when(F.col("is_html"), F.col("content"))
     text = F.when(F.col("is_html"), visible_text(F.col("content"))).otherwise(F.col("content"))
-    sibling = F.when(F.col("content").isNotNull(), _own_id("conversion"))
+    sibling = F.when(F.col("content").isNotNull(), F.col("conversion_id"))
     both = F.array(
         _derivative("metadata", "application/json", _metadata(html), sibling),
         _derivative("conversion", "text/plain; charset=utf-8", text, F.lit(None)),
@@ -81,13 +86,15 @@ def _media_type() -> Column:
 
 
 def _charset() -> Column:
+    def declared(text: Column, pattern: str) -> Column:
+        return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
     opening = F.make_valid_utf8(F.substring("payload", 1, META_BYTES).cast("string"))
-    choices = F.array(
-        F.regexp_extract(field("http", "Content-Type"), HEADER_CHARSET, 1),
-        F.when(_media_type().isin(*HTML_TYPES), F.regexp_extract(opening, META_CHARSET, 1)),
+    return F.coalesce(
+        declared(field("http", "Content-Type"), HEADER_CHARSET),
+        F.when(_media_type().isin(*HTML_TYPES), declared(opening, META_CHARSET)),
         F.lit("utf-8"),
     )
-    return F.filter(choices, lambda name: name != "")[0]
 
 
 def _is_text() -> Column:
@@ -129,15 +136,11 @@ def _metadata(html: Column) -> Column:
     return F.to_json(F.struct(*(value.alias(name) for name, value in facts.items())))
 
 
-def _own_id(kind: str) -> Column:
-    return record_id(F.col("source_id"), F.lit(kind))
-
-
 def _derivative(kind: str, content_type: str, content: Column, sibling: Column) -> Column:
     """One derived record as a struct; null if it has no ``content``."""
     fields = {
         "WARC-Type": F.lit(kind),
-        "WARC-Record-ID": _own_id(kind),
+        "WARC-Record-ID": F.col(f"{kind}_id"),
         "WARC-Date": F.col("date"),
         "WARC-Target-URI": F.col("uri"),
         "WARC-Refers-To": F.col("source_id"),
@@ -150,7 +153,7 @@ def _derivative(kind: str, content_type: str, content: Column, sibling: Column)
     def record(block: Column) -> Column:
         row = F.struct(
             F.lit(kind).alias("warc_type"),
-            _own_id(kind).alias("record_id"),
+            F.col(f"{kind}_id").alias("record_id"),
             F.col("source_id").alias("refers_to"),
             F.col("uri").alias("target_uri"),
             F.col("payload_digest").alias("source_payload_digest"),
