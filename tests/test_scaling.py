@@ -23,6 +23,7 @@ from tillhouse.plans.sales import judged_lines, sale_baskets, sale_facts, sale_o
 from tillhouse.plans.star import fact_slice, facts_of_weeks
 from tillhouse.sources.parquet import DataFolder
 from tillhouse.streaming.facts import load_deliveries
+from tillhouse.warehouse import articles
 from tillhouse.warehouse.load import Match, keyed_facts, load_in_steps, unseen_lines
 
 ROWS = 60_000
@@ -84,6 +85,41 @@ def test_best_seller_and_walk_in_customer_are_both_split(as_if_huge, spark, hot,
     assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", plan_of(result), re.MULTILINE)) == 2
 
 
+@pytest.mark.parametrize(("products", "customers"), [(ROWS, 500), (1, ROWS), (1, 1)])
+def test_article_weeks_are_totalled_in_tasks_of_bounded_size(
+    spark, store, monkeypatch, written, products, customers
+):
+    monkeypatch.setattr(articles, "LINES_PER_TASK", ROWS // 24, raising=False)
+    sales = spark.range(ROWS).selectExpr(
+        "'west' AS branch_code",
+        "id AS sale_id",
+        f"id % {customers} AS customer_id",
+        f"id % {products} AS product_id",
+        "DATE '2025-01-01' AS sale_date",
+    )
+    columns = {
+        BRANCH_CUSTOMER: ["customer_id"],
+        BRANCH_PRODUCT: ["product_id", "string(product_id) AS product_name"],
+        BRANCH_SALE: ["sale_id", "customer_id", "sale_date"],
+        BRANCH_SALE_ITEM: ["sale_id", "product_id", "1 AS quantity", "2 AS line_amount"],
+    }
+
+    def read(table):
+        rows = sales.selectExpr("branch_code", *columns[table]).distinct()
+        return groups.union_all([table.empty(spark), rows])
+
+    articles.build_article_mart(SimpleNamespace(read=read), store)
+    weeks = store.read(articles.ARTICLE_WEEK_SALES)
+    measures = ("revenue_total", "branches_count", "orders_count", "customers_count")
+    orders = ROWS // products
+    expected = (f"{2 * orders}.00", 1, orders, min(orders, customers), products)
+    assert values(weeks.groupBy(*measures).count()) == [expected]
+
+    shuffle = r"hashpartitioning\(article_key#\d+L, week_start_date.*, (\d+)\), (\w+)"
+    tasks = max(24, spark.sparkContext.defaultParallelism)
+    assert set(re.findall(shuffle, written[-1])) == {(str(tasks), "REPARTITION_BY_NUM")}
+
+
 def test_group_totals_spread_a_hot_group_without_adaptive_execution(as_if_huge, settings, hot):
     settings({"spark.sql.adaptive.enabled": "false"})
     rows = groups.with_group_totals(hot, ["key"], F.count("*").alias("size"), spread_by=["id"])

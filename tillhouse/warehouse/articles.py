@@ -4,13 +4,16 @@ Branches number their products separately. Products whose names are equal apart
 space are one article, whatever their price; a product without a name is an article of its own.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import week_start
 from tillhouse.functions.text import name_key
-from tillhouse.model.branch import BRANCH_PRODUCT, CUSTOMER_KEY, PRODUCT_KEY
+from tillhouse.model.branch import BRANCH_PRODUCT, BRANCH_SALE_ITEM, CUSTOMER_KEY, PRODUCT_KEY
 from tillhouse.model.table import ID, TOTAL_AMOUNT, TOTAL_QUANTITY, ForeignKey, Table, TableSource
+from tillhouse.operators.groups import SALTS
 from tillhouse.plans.sales import known_sale_lines
 from tillhouse.storage.store import TableStore
 
@@ -47,6 +50,10 @@ ARTICLE_WEEK_SALES = Table(
 )
 ARTICLE_TABLES = (DIM_ARTICLE, PRODUCT_ARTICLE, ARTICLE_WEEK_SALES)
 
+# There are nearly as many groups as lines, and a group takes many times more room in memory than
+# in a shuffle. Tasks are therefore sized by their rows, where Spark would go by shuffled bytes.
+LINES_PER_TASK = 250_000
+
 
 def build_article_mart(source: TableSource, store: TableStore) -> dict[Table, int]:
     """Replace the ``ARTICLE_TABLES`` together and count their rows. Articles keep their key."""
@@ -59,7 +66,7 @@ def build_article_mart(source: TableSource, store: TableStore) -> dict[Table, in
         change.replace(DIM_ARTICLE, _articles(products).join(keys, "match_name", "left"))
         change.replace(PRODUCT_ARTICLE, products.join(change.read(DIM_ARTICLE), "match_name"))
         lines = known_sale_lines(source).join(change.read(PRODUCT_ARTICLE), PRODUCT_KEY)
-        change.replace(ARTICLE_WEEK_SALES, _weekly(lines))
+        change.replace(ARTICLE_WEEK_SALES, _weekly(lines, source.read(BRANCH_SALE_ITEM).count()))
     return {table: change.row_count(table) for table in ARTICLE_TABLES}
 
 
@@ -75,16 +82,26 @@ def _articles(products: DataFrame) -> DataFrame:
     return articles.select("match_name", "first.*", "product_count").toDF(*DIM_ARTICLE.columns[1:])
 
 
-def _weekly(lines: DataFrame) -> DataFrame:
-    """Counting per customer first spreads a best seller. Orders add up, as a sale has only one."""
-    week = week_start("sale_date").alias("week_start_date")
-    buyers = lines.groupBy("article_key", week, *CUSTOMER_KEY).agg(
-        F.sum("line_amount").alias("revenue_total"),
-        F.sum("quantity").alias("items_qty_total"),
-        F.count_distinct("sale_id").alias("orders_count"),
-    )
-    return buyers.groupBy(*ARTICLE_WEEK_SALES.key).agg(
-        *(F.sum(name).alias(name) for name in ("revenue_total", "items_qty_total", "orders_count")),
-        F.count_distinct("branch_code").alias("branches_count"),
-        F.count("*").alias("customers_count"),
-    )
+def _weekly(lines: DataFrame, line_count: int) -> DataFrame:
+    """Count a customer's orders, then a branch's customers, then the branches.
+
+    Each count adds up in the next step, as a sale has one customer and a customer one branch.
+    Salting by what is counted spreads a best seller, even among a walk-in customer's orders.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(line_count / LINES_PER_TASK), cores)
+    rows = lines.withColumn("week_start_date", week_start("sale_date"))
+    totals = ["revenue_total", "items_qty_total"]
+    rows = rows.withColumnsRenamed(dict(zip(("line_amount", "quantity"), totals)))
+    for within, counted, name in (
+        ([*CUSTOMER_KEY, "salt"], "sale_id", "orders_count"),
+        (["branch_code", "salt"], "customer_id", "customers_count"),
+        ([], "branch_code", "branches_count"),
+    ):
+        keys = [*ARTICLE_WEEK_SALES.key, *within]
+        salted = rows.withColumn("salt", F.pmod(F.xxhash64(counted), F.lit(SALTS)))
+        groups = salted.repartition(tasks, *keys).groupBy(*keys)
+        sums = [F.sum(total).alias(total) for total in totals]
+        rows = groups.agg(*sums, F.count_distinct(counted).alias(name))
+        totals.append(name)
+    return rows
