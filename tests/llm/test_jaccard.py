@@ -1,14 +1,17 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from functools import partial
 from itertools import combinations
 
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
 from tillhouse.llm import jaccard
+from tillhouse.llm.corpus import checkpoint
 from tillhouse.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from tillhouse.llm.queries import near_duplicates
+from tillhouse.storage import scratch
 
 
 def all_pairs(texts, width, percent):
@@ -96,6 +99,33 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(opened) <= 5 * 200
 
 
+def test_a_crowd_without_a_large_component_is_grouped_only_once(spark, monkeypatch):
+    made = {"_groups": [], "_spokes": []}
+
+    def counted(name, step, rows):
+        result = step(rows)
+        made[name].append(result.count())
+        return result
+
+    for name in made:
+        monkeypatch.setattr(jaccard, name, partial(counted, name, getattr(jaccard, name)))
+    monkeypatch.setattr(jaccard, "CROWD", 1)
+    texts = families()
+    result = by_id(jaccard_components(documents(spark, texts)))
+    assert result == without_counts(all_pairs(texts, 5, 80))
+    assert made["_spokes"][0] > 0 and len(made["_groups"]) == 1
+
+
+@pytest.mark.parametrize("join", [jaccard_join, jaccard_components])
+def test_only_the_input_and_the_result_stay_on_disk(spark, monkeypatch, tmp_path, join):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    texts = {1: "a b c d e f g h i j", 2: "a b c d e f g h i j k", 3: "z"}
+    stored = checkpoint(documents(spark, texts))
+    result = by_id(join(stored))
+    assert [result[doc_id].component_id for doc_id in texts] == [1, 1, 3]
+    assert stored.count() == 3 and len(list(tmp_path.iterdir())) == 2
+
+
 def test_a_tie_with_the_threshold_links(spark):
     def text(letter, length):
         return " ".join(f"{letter}{i}" for i in range(length))

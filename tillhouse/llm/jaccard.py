@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import checkpoint, identified_texts, without
+from tillhouse.llm.corpus import checkpoint, checkpoint_result, identified_texts, without
 from tillhouse.llm.repeats import Windows, repeated_intervals
 from tillhouse.llm.token_groups import GROUP, TokenGroup, build_group, open_groups
 from tillhouse.llm.words import BASES, Words, bounds_of, covered, occurrences, text_function
@@ -50,7 +50,7 @@ def jaccard_join(documents: DataFrame, shingle_words: int = 5, percent: int = 80
     texts are read whole, and a tie with the threshold links. Rows without an id are left out and
     rows that share one count once. Other columns are ignored; no documents give no rows.
     """
-    return _join(documents, shingle_words, percent, _all_links)
+    return checkpoint_result(partial(_join, documents, shingle_words, percent, _all_links))
 
 
 def jaccard_components(
@@ -61,7 +61,8 @@ def jaccard_components(
     Links between documents that are already connected need not be found, so the work on a large
     group of near copies grows with its size rather than with its square.
     """
-    return _join(documents, shingle_words, percent, _spanning_links).drop("n_links")
+    join = partial(_join, documents, shingle_words, percent, _spanning_links)
+    return checkpoint_result(join).drop("n_links")
 
 
 def drop_near_duplicates(
@@ -114,7 +115,8 @@ def _spanning_links(sets: DataFrame, percent: int) -> DataFrame:
     """Enough links to connect all that :func:`_all_links` connects.
 
     A large component found through hubs is a ``camp``. Its members are regrouped among themselves,
-    and their groups are compared with those of outsiders only.
+    and their groups are compared with those of outsiders only. Without a camp, the first groups
+    and their probes serve as they are.
     """
     groups = _groups(sets)
     probes = _rare_tokens(groups, percent)
@@ -124,6 +126,9 @@ def _spanning_links(sets: DataFrame, percent: int) -> DataFrame:
 
     through_hubs = _opened(_paired(groups, spokes), percent)
     camps = _camps(through_hubs)
+    if camps.isEmpty():
+        return _links(groups, _neighbours(probes), percent)
+
     apart = F.when(F.col("camp").isNull(), F.col("least")).otherwise(F.xxhash64("camp", "least"))
     groups = _groups(sets.join(camps, "member", "left").withColumn("least", apart))
     probes = (
